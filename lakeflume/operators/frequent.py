@@ -1,0 +1,48 @@
+"""Finding the values that hold a large share of a table, in one pass and bounded memory."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A sketch with m counters is off by at most 3.5 / m of the rows.
+_COUNTERS_PER_FREQUENT_VALUE = 20
+_MERGE_TASKS = 64
+
+
+def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
+    """The non-null values estimated to occur in at least ``min_share`` of the rows.
+
+    Returns ``column_name``, ``key_value`` as text and ``approx_rows``. An estimate is off by less
+    than a fifth of ``min_share``. No values are shuffled, only sketches, and these are merged in
+    two steps so that no task receives one from every input split.
+    """
+    most = math.ceil(1 / min_share)
+    counters = F.lit(most * _COUNTERS_PER_FREQUENT_VALUE)
+
+    def sketch(function: str, name: str) -> Column:
+        return F.call_function(function, F.col(name), counters).alias(name)
+
+    def estimates(name: str) -> Column:
+        top = F.call_function("approx_top_k_estimate", F.col(name), F.lit(2 * most))
+        return F.transform(
+            top,
+            lambda entry: F.struct(
+                F.lit(name).alias("column_name"),
+                entry["item"].cast("string").alias("key_value"),
+                entry["count"].alias("approx_rows"),
+            ),
+        )
+
+    return (
+        df.select(*columns, (F.spark_partition_id() % _MERGE_TASKS).alias("_task"))
+        .groupBy("_task")
+        .agg(F.count("*").alias("_rows"), *(sketch("approx_top_k_accumulate", c) for c in columns))
+        .agg(F.sum("_rows").alias("_rows"), *(sketch("approx_top_k_combine", c) for c in columns))
+        .where(F.col("_rows") > 0)
+        .select("_rows", F.inline(F.concat(*map(estimates, columns))))
+        .where(F.col("key_value").isNotNull())
+        .where(F.col("approx_rows") >= min_share * F.col("_rows"))
+        .drop("_rows")
+    )
