@@ -35,12 +35,13 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
             ),
         )
 
+    # Grouping by a constant gives no row for empty input, where there is no sketch to combine.
     return (
         df.select(*columns, (F.spark_partition_id() % _MERGE_TASKS).alias("_task"))
         .groupBy("_task")
         .agg(F.count("*").alias("_rows"), *(sketch("approx_top_k_accumulate", c) for c in columns))
+        .groupBy(F.lit(True))
         .agg(F.sum("_rows").alias("_rows"), *(sketch("approx_top_k_combine", c) for c in columns))
-        .where(F.col("_rows") > 0)
         .select("_rows", F.inline(F.concat(*map(estimates, columns))))
         .where(F.col("key_value").isNotNull())
         .where(F.col("approx_rows") >= min_share * F.col("_rows"))

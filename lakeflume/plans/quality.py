@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeflume.functions.measures import measure_status
 from lakeflume.functions.text import clean_text, column, digest
-from lakeflume.operators.cleaning import normalize_text, refine, stack, text_columns
+from lakeflume.operators.cleaning import cells, normalize_text, refine, stack, text_columns
 from lakeflume.operators.joins import counted_join, lookup_join
 from lakeflume.operators.means import means_where
 from lakeflume.plans.athletes import known_athletes, match_outcomes, measured_athletes
@@ -24,10 +24,10 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     column. One scan serves all columns, and long texts are shuffled as digests.
     """
     keys = ["source_table", "column_name"]
-    cells = stack({name: _cells(df) for name, df in tables.items()}, keys[0])
     rows, cleaned = F.col("rows"), F.col("cleaned")
     return (
-        cells.groupBy(*keys, "cleaned", "raw")
+        stack({name: _described_cells(df) for name, df in tables.items()}, "source_table")
+        .groupBy(*keys, "cleaned", "raw")
         .agg(F.sum(rows).alias("rows"), F.max("length").alias("length"))
         .groupBy(*keys, "cleaned")
         .agg(F.sum(rows).alias("rows"), F.max("length").alias("length"), F.count("*").alias("forms"))
@@ -43,18 +43,12 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _cells(df: DataFrame) -> DataFrame:
-    """One row per cell, and a weightless one per column so that an empty table has a profile."""
-    as_text = df.select(*(column(name).cast("string").alias(name) for name in df.columns))
-    names = df.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(df.columns)).alias("column_name"), F.lit(0).alias("rows")
-    )
-    raw, cleaned = F.col("raw"), F.col("cleaned")
+def _described_cells(df: DataFrame) -> DataFrame:
+    """Each cell's length and cleaned value, and its raw value only where that is different."""
+    raw, cleaned = F.col("text"), F.col("cleaned")
     is_text = F.col("column_name").isin(text_columns(df))
     return (
-        as_text.unpivot([], None, "column_name", "raw")
-        .withColumn("rows", F.lit(1))
-        .unionByName(names, allowMissingColumns=True)
+        cells(df)
         .withColumn("cleaned", F.when(is_text, clean_text(raw)).otherwise(raw))
         .select(
             "column_name",

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 from lakeflume import scratch
 from lakeflume.functions.parsing import parse
 from lakeflume.functions.text import column
-from lakeflume.operators.cleaning import conform
+from lakeflume.operators.cleaning import cells, conform
 from lakeflume.schemas import text_schema
 
 Dialect = Mapping[str, str]
@@ -51,7 +51,10 @@ def read_fields(spark: SparkSession, path: str, dialect: Dialect = BACKSLASH_ESC
     reader = spark.read.options(**_FILE_OPTIONS, **dialect)
     if not (scratch.exists(spark, path) and reader.text(path).inputFiles()):
         raise FileNotFoundError(f"no CSV files have landed in {path}")
-    return reader.csv(path)
+    fields = reader.csv(path)
+    if not fields.columns:
+        raise FileNotFoundError(f"the CSV files in {path} are all empty")
+    return fields
 
 
 def read_csv(
@@ -63,6 +66,8 @@ def read_csv(
     """Typed records. Columns that ``schema`` leaves out are inferred, at the cost of a pass."""
     fields = read_fields(spark, path, dialect)
     types = list(schema)
+    if missing := [field.name for field in types if field.name not in fields.columns]:
+        raise ValueError(f"the CSV files in {path} lack the declared columns {missing}")
     undeclared = fields.drop(*(field.name for field in types))
     if undeclared.columns:
         types += [
@@ -94,21 +99,17 @@ def infer_types(fields: DataFrame) -> DataFrame:
     Returns ``column_name``, ``column_no`` from 1 and ``inferred_type``. A column is a string if
     nothing else fits or it has no values.
     """
-    masks = fields.agg(
-        *(
-            F.bit_and(_fitting_types(column(name))).alias(f"mask_{number}")
-            for number, name in enumerate(fields.columns, 1)
+    column_no = F.array_position(F.lit(fields.columns), F.col("column_name")).cast("int")
+    return (
+        cells(fields)
+        .groupBy("column_name")
+        .agg(F.bit_and(_fitting_types(F.col("text"))).alias("mask"))
+        .select(
+            "column_name",
+            column_no.alias("column_no"),
+            _narrowest_type(F.col("mask")).alias("inferred_type"),
         )
     )
-    verdicts = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            _narrowest_type(F.col(f"mask_{number}")).alias("inferred_type"),
-        )
-        for number, name in enumerate(fields.columns, 1)
-    )
-    return masks.select(F.inline(F.array(*verdicts)))
 
 
 def _fitting_types(text: Column) -> Column:

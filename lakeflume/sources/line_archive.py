@@ -3,7 +3,7 @@
 Unlike the files themselves, such a table knows which record came last and where a bad one stood.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,7 @@ from lakeflume.sources.csv_files import BACKSLASH_ESCAPED
 
 def body_lines(lines: DataFrame) -> DataFrame:
     """All lines but the headers."""
-    return lines.where(F.col("line_no") > 1)
+    return lines.where(_is_body())
 
 
 def records(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -32,17 +32,20 @@ def latest_records(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
 
 
 def unpack(lines: DataFrame, schema: StructType, folder: str) -> None:
-    """Add the lines to a landing folder as CSV files, unchanged.
+    """Add the lines to a landing folder as CSV files, with every record unchanged.
 
     Each task writes what it has read under a header of its own, so nothing is shuffled and an
-    archived file of any size is written in parallel.
+    archived file of any size is written in parallel. The archived headers become blank lines.
     """
-    header = F.lit(",".join(schema.names) + "\n")
-    opening = F.when(row_in_task() == 0, header).otherwise("")
-    text = body_lines(lines).select(F.concat(opening, "line_text"))
+    header = F.when(row_in_task() == 0, ",".join(schema.names))
+    text = lines.select(F.concat_ws("\n", header, F.when(_is_body(), F.col("line_text"))))
     text.write.mode("append").option("maxRecordsPerFile", 0).text(folder)
 
 
+def _is_body() -> Column:
+    return F.col("line_no") > 1
+
+
 def _located_records(lines: DataFrame, schema: StructType) -> DataFrame:
     filled = body_lines(lines).where(~is_blank(F.col("line_text")))
     fields = F.from_csv("line_text", text_schema(schema.names).toDDL(), dict(BACKSLASH_ESCAPED))
