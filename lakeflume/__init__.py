@@ -8,4 +8,5 @@ The packages build on each other in this order:
 - ``plans``: the batch jobs and reports.
 - ``streaming``: the Structured Streaming jobs.
 - ``queries``: every job as a function of a session and a dataset folder.
+- ``cli``: every job as a command, on the lakes, tables and topics that the user names.
 """

@@ -17,6 +17,11 @@ def is_well_quoted(line: Column) -> Column:
     return matches(line, rf"{_FIELD}(?:,{_FIELD})*+")
 
 
+def has_fields(line: Column, count: int, position: int, pattern: str) -> Column:
+    """Whether the line is ``count`` well-quoted fields, with ``pattern`` at ``position``."""
+    return matches(line, ",".join(pattern if at == position else _FIELD for at in range(count)))
+
+
 def field_count(line: Column) -> Column:
     """The number of fields of a well-quoted line, empty ones included."""
     unquoted = F.regexp_replace(line, _QUOTED, "")

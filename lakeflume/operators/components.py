@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeflume.operators.joins import lookup_join
@@ -47,7 +47,7 @@ def connected_components(
     while not levels or not edges.isEmpty():
         merged = materialize(_contract(edges, len(levels), chunk_edges), "contraction")
         levels.append(merged.select("node", "root"))
-        edges = merged.select(F.explode("other_roots").alias("source"), F.col("root").alias("target"))
+        edges = merged.select(F.explode("other_roots"), "root").toDF("source", "target")
 
     roots = levels.pop()
     while levels:
@@ -74,18 +74,26 @@ def connected_components(
 
 def _contract(edges: DataFrame, level: int, chunk_edges: int) -> DataFrame:
     """One row per node: a ``root`` it was merged into, and those that other chunks chose."""
-    both_ways = F.array(
-        F.struct("source", "target"),
-        F.struct(F.col("target").alias("source"), F.col("source").alias("target")),
+    ranks = [F.xxhash64(end, F.lit(level)).alias(f"{end}_rank") for end in ("source", "target")]
+
+    def merge_locally(part: DataFrame) -> DataFrame:
+        ranked = part.select("source", "target", *ranks)
+        return ranked.mapInArrow(_chunk_merger(chunk_edges), "node long, root long")
+
+    def link(source: str, target: str) -> Column:
+        return F.struct(F.col(source).alias("source"), F.col(target).alias("target"))
+
+    # Merging before the shuffle as well hands a hot node's edges to another root in every chunk.
+    by_node = (
+        merge_locally(edges)
+        .where(F.col("node") != F.col("root"))
+        .select(F.inline(F.array(link("node", "root"), link("root", "node"))))
+        .hint("rebalance", "source")
+        .sortWithinPartitions("source")
     )
-    ranks = (F.xxhash64(end, F.lit(level)).alias(f"{end}_rank") for end in ("source", "target"))
     least_root = F.array_min("roots")
     return (
-        edges.select(F.inline(both_ways))
-        .hint("rebalance", "source")
-        .sortWithinPartitions("source")
-        .select("source", "target", *ranks)
-        .mapInArrow(_chunk_merger(chunk_edges), "node long, root long")
+        merge_locally(by_node)
         .groupBy("node")
         .agg(F.collect_set("root").alias("roots"))
         .select(
@@ -103,7 +111,8 @@ def _chunk_merger(
 
     def merge(batches):
         source, target, *ranks = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
-        nodes, first, ends = np.unique(np.r_[source, target], return_index=True, return_inverse=True)
+        ends = np.concatenate([source, target])
+        nodes, first, ends = np.unique(ends, return_index=True, return_inverse=True)
         by_rank = np.argsort(np.concatenate(ranks)[first])
         nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
         root = np.arange(len(nodes))

@@ -20,12 +20,13 @@ TASK_VALUES = 200_000
 
 
 def histogram(df: DataFrame, keys: Sequence[str], frequency: Column) -> DataFrame:
-    """Add up ``frequency`` per group and ``value``."""
-    return df.groupBy(*keys, "value").agg(F.sum(frequency).alias("frequency"))
+    """Add up ``frequency`` per group and ``value``, into a table that can be read many times."""
+    counts = df.groupBy(*keys, "value").agg(F.sum(frequency).alias("frequency"))
+    return materialize(counts, "histogram")
 
 
 def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each value's ``last_rank`` in its sorted group, and ``group_size`` and ``group_mean``."""
+    """Add each value's ``last_rank`` in its sorted group, ``group_size`` and ``group_mean``."""
     value = F.col("value")
     block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT)
     masses = counts.withColumn("mass", value * F.col("frequency"))
@@ -38,7 +39,7 @@ def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def nearest_rank_quantile(percent: int) -> Column:
-    """Aggregate of ``ranked`` rows: the least value that ``percent`` of the group do not exceed."""
+    """Aggregate of ``ranked`` rows: the least value not exceeded by ``percent`` of the group."""
     return _first_value(F.col("last_rank") * 100 >= F.col("group_size") * percent)
 
 
@@ -78,7 +79,6 @@ def clipped_mean(
     If no group has more than ``task_values`` distinct values, all passes run as windows behind
     one shuffle. Otherwise each pass aggregates and joins, which keeps large groups spread out.
     """
-    counts = materialize(counts, "histogram")
     fits_tasks = counts.groupBy(*keys).count().where(F.col("count") > task_values).isEmpty()
     attach = _attach_by_window if fits_tasks else _attach_by_join
 

@@ -2,50 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from lakeflume.functions.text import column
 from lakeflume.operators.frequent import frequent_values
+from lakeflume.scratch import materialize
+
+MAX_BROADCAST_BYTES = 128 << 20
 
 _SALT = "_salt"
 _LEAST_HOT_SHARE = 0.001
+# Salts reach tasks by hash, so it takes several per task for the tasks to get similar shares.
+_SALTS_PER_TASK = 8
+_BYTES_PER_CELL = 8
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's size statistics put ``df`` within the session's broadcast threshold.
+def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` is within both the session's broadcast threshold and ``max_bytes``.
 
-    A table of unknown size, such as one in a database, never fits.
+    Spark's statistics rule out a large table, or one of unknown size, without reading it. They go
+    by compressed files and can be far too low, so a table that passes is then measured.
     """
     threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > threshold:
+        return False
+    texts = (column(f.name) for f in df.schema if not isinstance(f.dataType, NumericType))
+    lengths = (F.zeroifnull(F.octet_length(text.cast("string"))) for text in texts)
+    row_bytes = sum(lengths, F.lit(_BYTES_PER_CELL * len(df.columns)).cast("long"))
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
 @dataclass(frozen=True)
 class Salting:
-    """A way to join that splits each hot key over ``ways`` tasks and leaves other keys alone.
+    """A way to join that splits each hot key over all ``tasks`` and leaves other keys alone.
 
     Hot keys are known by their hash. A cold key with the same hash is merely split as well.
     """
 
     keys: tuple[str, ...]
     hot_hashes: tuple[int, ...]
-    ways: int
+    tasks: int
 
     @classmethod
     def measure(cls, facts: DataFrame, keys: Sequence[str]) -> Salting:
         """Find the keys that alone would half fill a task. There are about 1,000 at most."""
-        ways = shuffle_partitions(facts.sparkSession)
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         hashes = facts.select(_key_hash(keys).alias("key_hash"))
-        hot = frequent_values(hashes, ["key_hash"], max(0.5 / ways, _LEAST_HOT_SHARE))
-        return cls(tuple(keys), tuple(int(row.key_value) for row in hot.collect()), ways)
+        hot = frequent_values(hashes, ["key_hash"], max(0.5 / tasks, _LEAST_HOT_SHARE))
+        return cls(tuple(keys), tuple(int(row.key_value) for row in hot.collect()), tasks)
+
+    @property
+    def salts(self) -> int:
+        """The number of parts into which a hot key is split."""
+        return self.tasks * _SALTS_PER_TASK
 
     @property
     def join_keys(self) -> list[str]:
@@ -60,20 +74,20 @@ class Salting:
         """
         if not self.hot_hashes:
             return facts
-        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(self.ways))
+        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(self.salts))
         return facts.withColumn(_SALT, F.when(self._is_hot(), salt).otherwise(0))
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once for every salt."""
         if not self.hot_hashes:
             return dimension
-        last_salt = F.when(self._is_hot(), self.ways - 1).otherwise(0)
+        last_salt = F.when(self._is_hot(), self.salts - 1).otherwise(0)
         return dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
     def pin(self, side: DataFrame) -> DataFrame:
         """Cache a prepared side in join order, so that repeated joins neither move nor sort it."""
         keys = self.join_keys
-        return side.repartition(self.ways, *keys).sortWithinPartitions(*keys).persist()
+        return side.repartition(self.tasks, *keys).sortWithinPartitions(*keys).persist()
 
     def _is_hot(self) -> Column:
         return _key_hash(self.keys).isin(*self.hot_hashes)
@@ -90,27 +104,30 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    typical: DataFrame | None = None,
+    typical: Callable[[], DataFrame] | None = None,
     cache: bool = False,
 ) -> DataFrame:
     """Join row by row: ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    A dimension within the broadcast threshold is broadcast. Beyond it both sides are shuffled,
-    with the hot keys salted. These are measured on the facts, or on the batch DataFrame
-    ``typical`` if the facts are a stream or costly to compute.
+    A dimension that ``fits_broadcast`` is broadcast. Otherwise both sides are shuffled, with the
+    hot keys salted. These are measured on the facts, or on the batch DataFrame that ``typical``
+    returns if the facts are a stream or costly to compute.
 
-    ``cache`` keeps the prepared dimension for the rest of the session, so that a stream does not
-    read and shuffle it again for every micro-batch.
+    ``cache`` computes the dimension once and keeps it for the rest of the session, so that a
+    stream does not read and shuffle it again for every micro-batch.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows, as a {how} join would")
+    if cache:
+        dimension = materialize(dimension, "dimension")
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension.persist() if cache else dimension), list(keys), how)
-    salting = Salting.measure(facts if typical is None else typical, keys)
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    salting = Salting.measure(facts if typical is None else typical(), keys)
     dimension = salting.replicate(dimension)
     if cache:
         dimension = salting.pin(dimension)
-    return salting.spread(facts).join(dimension, salting.join_keys, how).drop(_SALT)
+    # Left to itself, Spark may underestimate the facts and broadcast those instead.
+    return salting.spread(facts).join(dimension.hint("merge"), salting.join_keys, how).drop(_SALT)
 
 
 def enrich(facts: DataFrame, dimension: DataFrame, key: str, prefix: str) -> DataFrame:
@@ -132,20 +149,8 @@ def counted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return counted.join(dimension, key)
 
 
-def group_join(
-    rows: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    typical: DataFrame | None = None,
-) -> DataFrame:
+def group_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A ``lookup_join`` on grouping keys, where null is a value that matches null."""
     packed = F.struct(*keys).alias("_group")
-    return lookup_join(
-        rows.select("*", packed),
-        groups.select("*", packed).drop(*keys),
-        ["_group"],
-        how,
-        typical=None if typical is None else typical.select(packed),
-    ).drop("_group")
+    by_group = groups.select("*", packed).drop(*keys)
+    return lookup_join(rows.select("*", packed), by_group, ["_group"]).drop("_group")

@@ -28,8 +28,8 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
 
     def shed_copies(batches):
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
 
     return stream.mapInArrow(shed_copies, stream.schema).dropDuplicates()
 

@@ -9,6 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_WORD_BITS = 64
+
 
 def running_sums(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, columns: Sequence[str]
@@ -66,6 +68,32 @@ def _scan(
     )
 
 
+def consecutive_stretches(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Cover each key's whole numbers with stretches from ``first`` to ``last`` that have no gap.
+
+    The numbers are packed as the bits of 64-bit words before the shuffle, which shrinks dense
+    numbers 64-fold. No stretch leaves its word, so one may begin right after another.
+    """
+    number, bits = F.col(column), F.col("_bits")
+    place = number.bitwiseAND(_WORD_BITS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+    def numbers_without(neighbours: Column) -> Column:
+        lonely = bits.bitwiseAND(F.bitwise_not(neighbours))
+        all_places = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
+        places = F.filter(all_places, lambda at: F.bit_get(lonely, at) == 1)
+        return F.transform(places, lambda at: F.col("_word_start") + at)
+
+    ends = F.arrays_zip(
+        numbers_without(F.shiftleft(bits, 1)), numbers_without(F.shiftrightunsigned(bits, 1))
+    )
+    return (
+        df.groupBy(*keys, (number - place).alias("_word_start"))
+        .agg(F.bit_or(bit).alias("_bits"))
+        .select(*keys, F.inline(ends).alias("first", "last"))
+    )
+
+
 def unchanged_periods(
     df: DataFrame, keys: Sequence[str], time: str, block: Column, values: Sequence[str]
 ) -> DataFrame:

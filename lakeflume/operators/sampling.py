@@ -1,45 +1,46 @@
-"""Repeatable sampling of a fixed number of rows per stratum."""
+"""Repeatable sampling of about the same number of rows from every stratum."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeflume.operators.ordered import top_per_group
+from lakeflume.operators.joins import group_join
+from lakeflume.scratch import materialize
 
-_FRACTION_BITS = 53
+_FRACTION_BITS = 40
+_BUCKETS_PER_DRAWN_ROW = 16
 
 
 def sample_per_stratum(df: DataFrame, stratum: Column, size: int, seed: int = 0) -> DataFrame:
-    """Draw ``size`` rows from each stratum, or all if it has fewer, and add ``stratum_rows``.
+    """Keep each row of a stratum of n rows with probability ``size / n``; add ``stratum_rows``.
 
-    Every row has the same chance, and copies of a row are drawn independently. The sample depends
-    only on the rows' values and the seed, not on their order or partitioning.
+    The sample depends only on the rows' values and the seed, not on their order or partitioning.
+    Copies of a row get their fair number of places together, rounded up or down by the row's hash.
 
-    Each row waits an exponentially distributed time, taken from its hash, and the earliest win.
-    Copies share a hash, so they wait as a group: among k copies the first comes k times sooner,
-    the next k - 1 times, and so on. Only the earliest groups are ever expanded into their copies.
+    Counting all copies would shuffle the whole table. Rows are therefore counted in hash buckets
+    first. One that would get no place even if its whole bucket were its copies is dropped at the
+    scan, which leaves about a sixteenth.
     """
-    copies, copy_no = F.col("_copies"), F.col("_copy_no")
     # A hash skips nulls, so it has to be told which columns they are in.
     row_hash = F.xxhash64(F.lit(seed), *df.columns, *map(F.isnull, df.columns))
+    rows = df.withColumns({"_stratum": stratum, "_hash": row_hash}).withColumn(
+        "_bucket", F.pmod("_hash", F.lit(size * _BUCKETS_PER_DRAWN_ROW))
+    )
+    buckets = (
+        rows.groupBy("_stratum", "_bucket")
+        .agg(F.count("*").alias("_bucket_rows"))
+        .withColumn("stratum_rows", F.sum("_bucket_rows").over(Window.partitionBy("_stratum")))
+    )
 
-    def wait(number: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64("_row_hash", number), 64 - _FRACTION_BITS)
-        return -F.log((bits + 1) / 2**_FRACTION_BITS) / (copies - number)
+    def places(copies: str) -> Column:
+        share = F.least(size / F.col("stratum_rows"), F.lit(1.0))
+        fraction = F.shiftrightunsigned("_hash", 64 - _FRACTION_BITS) / 2**_FRACTION_BITS
+        return F.floor(F.col(copies) * share + fraction).cast("int")
 
-    first = F.lit(0).cast("long")
-    groups = (
-        df.groupBy(*df.columns)
+    return (
+        group_join(rows, materialize(buckets, "sample-buckets"), ["_stratum", "_bucket"])
+        .where(places("_bucket_rows") > 0)
+        .groupBy(*df.columns, "_hash", "stratum_rows")
         .agg(F.count("*").alias("_copies"))
-        .withColumns({"_stratum": stratum, "_row_hash": row_hash})
-        .withColumn("_time", wait(first))
-    )
-    same_group = Window.partitionBy("_stratum", "_group_no").orderBy("_copy_no")
-    candidates = (
-        top_per_group(groups, ["_stratum"], ["_time"], size, "_group_no")
-        .withColumn("_copy_no", F.explode(F.sequence(first, F.least(copies, F.lit(size)) - 1)))
-        .withColumn("_time", F.sum(wait(copy_no)).over(same_group))
+        .withColumn("_place", F.explode(F.array_repeat(F.lit(0), places("_copies"))))
+        .select(*df.columns, "stratum_rows")
     )
-    drawn = top_per_group(candidates, ["_stratum"], ["_time"], size, "_place")
-    sizes = df.groupBy(stratum.alias("_sized")).agg(F.count("*").alias("stratum_rows"))
-    same_stratum = F.col("_stratum").eqNullSafe(F.col("_sized"))
-    return drawn.join(sizes, same_stratum).select(*df.columns, "stratum_rows")

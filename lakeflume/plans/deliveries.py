@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from lakeflume import scratch
-from lakeflume.functions.csv_text import field_at, field_count, is_well_quoted
+from lakeflume.functions.csv_text import field_at, field_count, has_fields, is_well_quoted
 from lakeflume.functions.parsing import parse
 from lakeflume.functions.text import is_blank
 from lakeflume.operators.cleaning import conform, normalize_text, refine, require_not_null, stack
@@ -31,10 +31,12 @@ from lakeflume.sources.parquet import KeyedTable, Lake, Layer, ParquetTable
 
 def line_fault(line: Column, schema: StructType) -> Column:
     """Why the lenient load would skip, pad, cut or fail to join this line; null if it is sound."""
-    fields = field_count(line)
-    athlete_id = parse(field_at(line, schema.names.index("athlete_id")), LongType())
+    fields, id_position = field_count(line), schema.names.index("athlete_id")
+    athlete_id = parse(field_at(line, id_position), LongType())
+    # One match clears nearly all lines: any id of up to 18 digits fits 64 bits.
     return (
-        F.when(is_blank(line), "blank")
+        F.when(has_fields(line, len(schema), id_position, r"\d{1,18}+"), None)
+        .when(is_blank(line), "blank")
         .when(~is_well_quoted(line), "bad_quoting")
         .when(
             fields != len(schema),

@@ -20,18 +20,21 @@ SPORT_KEYS = ("sport", "sex", "measure")
 
 
 def _measure_values(athletes: DataFrame) -> DataFrame:
-    """One row per athlete row and finite measure, named in ``measure``."""
-    values = finite_measures(athletes).unpivot(["athlete_id", "sex"], MEASURES, "measure", "value")
-    return values.where(F.col("value").isNotNull())
+    """Each id's distinct finite values of each ``measure``, and how many ``rows`` have them."""
+    return (
+        finite_measures(athletes)
+        .unpivot(["athlete_id", "sex"], MEASURES, "measure", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("athlete_id", "sex", "measure", "value")
+        .agg(F.count("*").alias("rows"))
+    )
 
 
 def _pair_histogram(athletes: DataFrame, results: DataFrame, traits: Sequence[str]) -> DataFrame:
     """How many pairs have each value, per trait of the result, sex and measure."""
-    values = histograms.histogram(
-        _measure_values(athletes), ["athlete_id", "sex", "measure"], F.lit(1)
-    )
-    pairs = counted_join(results.select("athlete_id", *traits), values, "athlete_id")
-    frequency = F.col("repeats") * F.col("frequency")
+    entries = results.select("athlete_id", *traits)
+    pairs = counted_join(entries, _measure_values(athletes), "athlete_id")
+    frequency = F.col("repeats") * F.col("rows")
     return histograms.histogram(pairs, [*traits, "sex", "measure"], frequency)
 
 
@@ -82,9 +85,8 @@ def outliers(athletes: DataFrame, results: DataFrame, fence: float = 3) -> DataF
     Each distinct value of an athlete counts once per sport, so cleaned tables are enough.
     """
     sports = results.select("athlete_id", "sport").distinct()
-    observed = materialize(
-        sports.join(_measure_values(athletes).distinct(), "athlete_id"), "observations"
-    )
+    values = _measure_values(athletes).drop("rows")
+    observed = materialize(sports.join(values, "athlete_id"), "observations")
     quartiles = (
         histograms.ranked(histograms.histogram(observed, SPORT_KEYS, F.lit(1)), SPORT_KEYS)
         .groupBy(*SPORT_KEYS)

@@ -9,13 +9,13 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from lakeflume import scratch
 from lakeflume.operators.cleaning import refine
+from lakeflume.parallel import per_table
 from lakeflume.plans.summaries import gold_averages
 from lakeflume.schemas import ATHLETES, GOLD, RESULTS
 from lakeflume.sources.console import show
-from lakeflume.sources.csv_files import BACKSLASH_ESCAPED, Dialect, read_csv
-from lakeflume.sources.parquet import Lake, Layer, ParquetTable
+from lakeflume.sources.csv_files import BACKSLASH_ESCAPED, Dialect, landed_path, read_csv
+from lakeflume.sources.parquet import Lake, Layer
 
 TABLES = (ATHLETES, RESULTS)
 STAGES = ("bronze", "silver", "gold")
@@ -43,28 +43,26 @@ def load_bronze(
     Types that ``schemas`` does not declare are inferred. If any table has no files, nothing is
     written.
     """
-    spark = bronze.spark
-    landed = {}
-    for table in tables:
-        single_file = f"{landing}/{table}.csv"
-        path = single_file if scratch.exists(spark, single_file) else f"{landing}/{table}"
-        landed[table] = read_csv(spark, path, (schemas or {}).get(table, ()), dialect)
-    return {table: _store(rows, bronze.table(table)) for table, rows in landed.items()}
+
+    def read(table: str) -> DataFrame:
+        path = landed_path(bronze.spark, landing, table)
+        return read_csv(bronze.spark, path, (schemas or {}).get(table, ()), dialect)
+
+    return _store(per_table(bronze.spark, tables, read), bronze)
 
 
 def refine_silver(
     bronze: Layer, silver: Layer, tables: Sequence[str] = TABLES
 ) -> dict[str, DataFrame]:
     """Clean the text of bronze tables with any columns, drop their repeats, and return them."""
-    return {
-        table: _store(refine(bronze.table(table).read()), silver.table(table)) for table in tables
-    }
+    refined = per_table(bronze.spark, tables, lambda table: refine(bronze.table(table).read()))
+    return _store(refined, silver)
 
 
 def summarize_gold(silver: Layer, gold: Layer) -> DataFrame:
     """Write the averages of the two silver tables, and return them."""
     averages = gold_averages(silver.table(ATHLETES).read(), silver.table(RESULTS).read())
-    return _store(averages, gold.table(GOLD))
+    return _store({GOLD: averages}, gold)[GOLD]
 
 
 def build_lake(
@@ -88,8 +86,8 @@ def build_lake(
     return lake.gold.table(GOLD).read()
 
 
-def _store(rows: DataFrame, table: ParquetTable) -> DataFrame:
-    table.replace(rows)
-    written = table.read()
-    show(written, table.path)
+def _store(contents: Mapping[str, DataFrame], layer: Layer) -> dict[str, DataFrame]:
+    written = layer.replace(contents)
+    for name, rows in written.items():
+        show(rows, layer.path(name))
     return written

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeflume.functions.measures import is_plausible
 from lakeflume.functions.medals import won_medal
 from lakeflume.operators.cleaning import require_not_null
-from lakeflume.operators.joins import lookup_join
+from lakeflume.operators.joins import counted_join, lookup_join
 from lakeflume.plans.athletes import numeric_measures, plausible_athletes
 from lakeflume.schemas import MEASURES
 from lakeflume.scratch import materialize
@@ -23,6 +23,7 @@ TYPICAL_BMI = 22
 
 FIRST_SCORED_YEAR = 2012
 CATEGORIES = ("sport", "sex", "country_noc", "is_team_sport")
+_ENTRY_TRAITS = ("sport", "country_noc", "is_team_sport")
 _HASHED_FEATURES = 1 << 13
 
 
@@ -73,31 +74,38 @@ def medal_chances(
 ) -> DataFrame:
     """Score the entries from ``first_scored_year`` on, by a logistic regression on earlier ones.
 
-    Categories are hashed, so the model has a fixed size and an unseen or null value adds nothing.
+    Categories are hashed, so the model has a fixed size and takes unseen and null values.
     """
-    entries = require_not_null(results, ["edition_year"]).select(
-        "result_id",
-        "athlete_id",
-        "edition_year",
-        "sport",
-        "country_noc",
-        "is_team_sport",
-        won_medal().alias("won_medal"),
+    entries = results.select(
+        "result_id", "athlete_id", "edition_year", *_ENTRY_TRAITS, won_medal().alias("won_medal")
     )
     bodies = plausible_athletes(athletes).select("athlete_id", "sex", *MEASURES)
+    bodies = materialize(bodies, "bodies")
+    is_past = F.col("edition_year") < first_scored_year
+
+    cases = materialize(_training_cases(entries.where(is_past), bodies), "training-cases")
     columns = ["result_id", "athlete_id", "edition_year", *CATEGORIES, *MEASURES, "won_medal"]
-    pairs = materialize(lookup_join(entries, bodies, ["athlete_id"]).select(*columns), "entries")
+    later = lookup_join(entries.where(~is_past), bodies, ["athlete_id"]).select(*columns)
+
+    medal_rate = cases.agg(F.avg("label")).first()[0]
+    if medal_rate in (None, 0, 1):
+        # Without both winners and losers there is nothing to tell apart.
+        constant = 0.5 if medal_rate is None else medal_rate
+        return later.withColumn("medal_probability", F.lit(constant))
+    learner = LogisticRegression(weightCol="pairs", maxIter=15, regParam=0.001, tol=1e-4)
+    scored = learner.fit(_with_features(cases)).transform(_with_features(later))
+    probability = vector_to_array(F.col("probability"))[1].alias("medal_probability")
+    return scored.select(*columns, probability)
 
-    featured = _with_features(pairs)
-    is_past = F.col("edition_year") < first_scored_year
-    past, later = featured.where(is_past), featured.where(~is_past)
-    if past.isEmpty():
-        return later.select(*columns, F.lit(0.5).alias("medal_probability"))
-    model = LogisticRegression(maxIter=15, regParam=0.001, tol=1e-4).fit(
-        past.select("features", F.col("won_medal").cast("double").alias("label"))
+
+def _training_cases(entries: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Each combination of features and ``label`` once, with the number of ``pairs`` behind it."""
+    outcomes = entries.select("athlete_id", *_ENTRY_TRAITS, "won_medal")
+    return (
+        counted_join(outcomes, bodies, "athlete_id")
+        .groupBy(*CATEGORIES, *MEASURES, F.col("won_medal").cast("double").alias("label"))
+        .agg(F.sum("repeats").alias("pairs"))
     )
-    probability = vector_to_array(F.col("probability"))[1].alias("medal_probability")
-    return model.transform(later).select(*columns, probability)
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from lakeflume.functions.measures import measure_status
 from lakeflume.functions.text import clean_text, column, digest
-from lakeflume.operators.cleaning import cells, normalize_text, refine, stack, text_columns
+from lakeflume.operators.cleaning import (
+    cells,
+    normalize_text,
+    refine,
+    require_not_null,
+    stack,
+    text_columns,
+)
 from lakeflume.operators.joins import counted_join, lookup_join
 from lakeflume.operators.means import means_where
 from lakeflume.plans.athletes import known_athletes, match_outcomes, measured_athletes
 from lakeflume.plans.summaries import pair_totals
 from lakeflume.schemas import GROUP_KEYS, MEASURES
+from lakeflume.scratch import materialize
 
 _DIGEST_BYTES = 32
 
@@ -21,16 +29,16 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, blanks, the longest text and exact distinct counts of every column of the tables.
 
     Cells are counted per raw value, and those counts are rolled up per cleaned value and per
-    column. One scan serves all columns, and long texts are shuffled as digests.
+    column. One scan serves all columns, and each distinct value is cleaned only once.
     """
     keys = ["source_table", "column_name"]
     rows, cleaned = F.col("rows"), F.col("cleaned")
     return (
-        stack({name: _described_cells(df) for name, df in tables.items()}, "source_table")
-        .groupBy(*keys, "cleaned", "raw")
-        .agg(F.sum(rows).alias("rows"), F.max("length").alias("length"))
+        stack({name: _raw_values(df) for name, df in tables.items()}, "source_table")
         .groupBy(*keys, "cleaned")
-        .agg(F.sum(rows).alias("rows"), F.max("length").alias("length"), F.count("*").alias("forms"))
+        .agg(
+            F.sum(rows).alias("rows"), F.max("length").alias("length"), F.count("*").alias("forms")
+        )
         .groupBy(*keys)
         .agg(
             F.sum(rows).alias("row_count"),
@@ -43,19 +51,20 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _described_cells(df: DataFrame) -> DataFrame:
-    """Each cell's length and cleaned value, and its raw value only where that is different."""
-    raw, cleaned = F.col("text"), F.col("cleaned")
+def _raw_values(df: DataFrame) -> DataFrame:
+    """One row per column and distinct value, with its ``rows``, ``length`` and ``cleaned`` form."""
+    raw = F.col("text")
     is_text = F.col("column_name").isin(text_columns(df))
     return (
         cells(df)
+        .groupBy("column_name", "text")
+        .agg(F.sum("rows").alias("rows"))
         .withColumn("cleaned", F.when(is_text, clean_text(raw)).otherwise(raw))
         .select(
             "column_name",
             "rows",
             F.when(is_text, F.length(raw)).alias("length"),
-            _shortened(cleaned).alias("cleaned"),
-            F.when(raw != cleaned, _shortened(raw)).alias("raw"),
+            _shortened(F.col("cleaned")).alias("cleaned"),
         )
     )
 
@@ -102,8 +111,13 @@ def unmeasured_athletes(athletes: DataFrame, results: DataFrame) -> DataFrame:
 def conflicting_athletes(athletes: DataFrame, results: DataFrame) -> DataFrame:
     """The ids with several different rows, where these differ, and the pairs that this adds.
 
-    Takes cleaned athletes and silver results.
+    Takes cleaned tables. Only the rows of ids that occur more than once are compared in full.
     """
+    id_counts = require_not_null(athletes, ["athlete_id"]).groupBy("athlete_id").count()
+    repeated = materialize(id_counts.where(F.col("count") > 1).drop("count"), "repeated-ids")
+
+    def silver_rows(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, repeated, ["athlete_id"], "left_semi").distinct()
 
     def name_if_varying(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
@@ -111,16 +125,14 @@ def conflicting_athletes(athletes: DataFrame, results: DataFrame) -> DataFrame:
 
     details = [name for name in athletes.columns if name != "athlete_id"]
     return (
-        athletes.where(F.col("athlete_id").isNotNull())
-        .withColumn("description", digest(F.col("description")))
-        .distinct()
+        silver_rows(athletes.withColumn("description", digest(F.col("description"))))
         .groupBy("athlete_id")
         .agg(
             F.count("*").alias("version_count"),
             F.concat_ws(",", *map(name_if_varying, details)).alias("differing_columns"),
         )
         .where(F.col("version_count") > 1)
-        .join(_result_counts(results), "athlete_id", "left")
+        .join(_result_counts(silver_rows(results)), "athlete_id", "left")
         .fillna({"result_count": 0})
         .withColumn("surplus_pairs", F.col("result_count") * (F.col("version_count") - 1))
     )
@@ -133,8 +145,9 @@ def _result_counts(results: DataFrame) -> DataFrame:
 def match_coverage(athletes: DataFrame, results: DataFrame) -> DataFrame:
     """Per year and sport, how many distinct results find a measured athlete. Takes raw tables."""
     entries = refine(results).select("athlete_id", "edition_year", "sport")
+    known = known_athletes(athletes)
     return (
-        lookup_join(entries, known_athletes(athletes), ["athlete_id"], "left", typical=results)
+        lookup_join(entries, known, ["athlete_id"], "left", typical=lambda: results)
         .groupBy("edition_year", "sport")
         .agg(F.count("*").alias("result_count"), *match_outcomes("measured_count"))
     )
@@ -147,9 +160,9 @@ def country_changes(athletes: DataFrame, results: DataFrame) -> DataFrame:
         .groupBy("athlete_id", F.col("country_noc").alias("bio_country_noc"))
         .agg(F.count("*").alias("versions"))
     )
-    starts = results.where(F.col("country_noc") != "")
+    starts = results.select("athlete_id", "country_noc", "edition_year")
     return (
-        counted_join(starts.select("athlete_id", "country_noc", "edition_year"), homes, "athlete_id")
+        counted_join(starts.where(F.col("country_noc") != ""), homes, "athlete_id")
         .where(F.col("bio_country_noc") != F.col("country_noc"))
         .groupBy("bio_country_noc", "country_noc")
         .agg(

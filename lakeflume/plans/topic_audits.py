@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeflume.functions.times import MICROS_PER_SECOND, micros_between
 from lakeflume.operators.cleaning import require_not_null, stack
-from lakeflume.operators.ordered import preceding_max
+from lakeflume.operators.ordered import consecutive_stretches, preceding_max
 from lakeflume.plans.messages import decode_results
 from lakeflume.schemas import MESSAGE_POSITION
 
@@ -16,23 +16,20 @@ LATE_AFTER_SECONDS = 600
 _BLOCK_BITS = 14
 
 
-def _offset_block() -> Column:
-    return F.shiftright("msg_offset", _BLOCK_BITS)
-
-
 def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
     """The stretches of offsets that are missing between two messages of a partition."""
     keys = ["topic_name", "msg_partition"]
     offsets = stack({name: df.select(*MESSAGE_POSITION) for name, df in topics.items()}, keys[0])
-    offset, previous = F.col("msg_offset"), F.col("previous")
+    present = consecutive_stretches(offsets, keys, "msg_offset")
+    first, previous = F.col("first"), F.col("previous")
     return (
-        preceding_max(offsets, keys, ["msg_offset"], _offset_block(), "msg_offset", "previous")
-        .where(offset > previous + 1)
+        preceding_max(present, keys, ["first"], _block_of(first), "last", "previous")
+        .where(first > previous + 1)
         .select(
             *keys,
             (previous + 1).alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - previous - 1).alias("missing_count"),
+            (first - 1).alias("last_missing"),
+            (first - previous - 1).alias("missing_count"),
         )
     )
 
@@ -40,16 +37,19 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
 def late_messages(messages: DataFrame, after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """The messages made more than ``after_seconds`` before one ahead of them in their partition."""
     times = messages.select(*MESSAGE_POSITION, "msg_time")
+    block = _block_of(F.col("msg_offset"))
     delay = micros_between("msg_time", "newest_before")
     return (
-        preceding_max(
-            times, ["msg_partition"], ["msg_offset"], _offset_block(), "msg_time", "newest_before"
-        )
+        preceding_max(times, ["msg_partition"], ["msg_offset"], block, "msg_time", "newest_before")
         .where(delay > after_seconds * MICROS_PER_SECOND)
         .withColumn("late_seconds", F.floor(delay / MICROS_PER_SECOND))
     )
 
 
+def _block_of(offset: Column) -> Column:
+    return F.shiftright(offset, _BLOCK_BITS)
+
+
 def publication_balance(results: DataFrame, result_messages: DataFrame) -> DataFrame:
     """Per contest, how many results lack a message and how many messages lack a result.
 

@@ -28,6 +28,10 @@ LANDED_SCHEMAS = {
 }
 
 
+def _fill_silver(work: Workspace) -> None:
+    work.lake.silver.replace({name: refine(rows) for name, rows in work.data.raw_tables().items()})
+
+
 def landing_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the landed CSV files into bronze, uncleaned, and return both tables stacked.
 
@@ -68,7 +72,7 @@ SELECT 'athlete_event_results' AS source_table, * FROM {sql.SILVER_RESULTS}
 def silver_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store both tables as silver, and write their mean height and weight per group as gold."""
     work = Workspace(spark, sf_dir, "gold")
-    medallion.refine_silver(work.data.layer, work.lake.silver)
+    _fill_silver(work)
     return medallion.summarize_gold(work.lake.silver, work.lake.gold)
 
 
@@ -163,8 +167,7 @@ UNION ALL SELECT *, 'inserted' FROM delivered ANTI JOIN stored USING (athlete_id
 def refresh_gold_incrementally(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the landed results that silver lacks to silver and gold, and return gold."""
     work = Workspace(spark, sf_dir, "gold-refresh")
-    for table, rows in work.data.raw_tables().items():
-        work.lake.silver.table(table).replace(refine(rows))
+    _fill_silver(work)
     gold = deliveries.IncrementalGold(work.lake)
     gold.refresh(records(work.data.lines(RESULTS), RESULT_SCHEMA))
     return gold.read()

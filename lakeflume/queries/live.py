@@ -3,12 +3,13 @@
 ``max_messages`` limits the size of a micro-batch, and never changes a result.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeflume.operators.cleaning import stack
 from lakeflume.plans.deliveries import supersede_athletes
 from lakeflume.queries import sql_fragments as sql
 from lakeflume.queries.topics import RESULT_MESSAGES_SQL
@@ -24,11 +25,10 @@ from lakeflume.schemas import (
 from lakeflume.sources.dataset import RESULT_TOPIC
 from lakeflume.sources.line_archive import records
 from lakeflume.sources.parquet import KeyedTable
-from lakeflume.streaming import journal, replay, summary
+from lakeflume.streaming import drills, journal, replay, summary
 from lakeflume.streaming.feed import ResultFeed
+from lakeflume.streaming.replay import CUTOVER
 
-# Where the queries that run in two phases divide the messages, unless told otherwise.
-CUTOVER = datetime(2025, 3, 10, tzinfo=UTC)
 COUNTED_MEANS = (*GROUP_KEYS, "pair_count", "avg_height", "avg_weight")
 
 _IS_EARLY = f"msg_time < TIMESTAMP '{CUTOVER:%Y-%m-%d %H:%M:%S}'"
@@ -55,7 +55,7 @@ RUNNING_MEANS_SQL = f"SELECT {sql.GROUP}, {sql.MEANS} FROM {sql.STREAM_PAIRS} GR
 def publish_and_summarize(
     spark: SparkSession, sf_dir: str, max_messages: int | None = None
 ) -> DataFrame:
-    """Publish the results table, stream it back into the live summary, and return its last state."""
+    """Publish the results table, stream it into the live summary, and return its last state."""
     work = Workspace(spark, sf_dir, "replayed-summary", max_messages)
     results, athletes = work.data.raw(RESULTS), work.data.raw(ATHLETES)
     feed, topic, table = work.feed(work.inbox()), work.topic("summaries"), work.table("summary")
@@ -92,6 +92,26 @@ SELECT 2 AS run_no, {sql.GROUP}, {sql.COUNT_AND_MEANS} FROM pairs GROUP BY ALL
 """
 
 
+def live_summary_sink_retry(
+    spark: SparkSession, sf_dir: str, max_messages: int | None = None
+) -> DataFrame:
+    """Fail the live summary between its sinks, restart it, and return both sinks' last snapshot."""
+    work = Workspace(spark, sf_dir, "recovered-summary", max_messages)
+    topic, table = work.topic("summaries"), work.table("summary")
+    drills.rehearse_table_outage(work.feed(), work.data.raw(ATHLETES), topic, table)
+    sinks = {
+        "topic": summary.last_published_snapshot(topic),
+        "table": summary.last_stored_snapshot(table),
+    }
+    return stack(sinks, "sink").select("sink", *COUNTED_MEANS)
+
+
+MEANS_PER_SINK_SQL = f"""
+SELECT unnest(['topic', 'table']) AS sink, *
+FROM (SELECT {sql.GROUP}, {sql.COUNT_AND_MEANS} FROM {sql.STREAM_PAIRS} GROUP BY ALL)
+"""
+
+
 def live_summary_upsert(
     spark: SparkSession, sf_dir: str, max_messages: int | None = None
 ) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Models of physique."""
+"""Models of physique. The SQL beside each states its rows, without what the model adds."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeflume.plans import models
+from lakeflume.queries import sql_fragments as sql
 from lakeflume.schemas import ATHLETES, RESULTS
 from lakeflume.sources.dataset import Dataset
 
@@ -12,12 +13,33 @@ def impute_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     return models.imputed_weights(Dataset(spark, sf_dir).silver(ATHLETES))
 
 
+WEIGHT_SPLITS_SQL = f"""
+SELECT *, CASE WHEN weight IS NULL THEN 'missing'
+               WHEN athlete_id % 5 = 0 THEN 'test' ELSE 'train' END AS data_split
+FROM (SELECT athlete_id, sex, height, if(weight BETWEEN 25 AND 250, weight, NULL) AS weight
+      FROM {sql.numeric(sql.SILVER_ATHLETES)}
+      WHERE athlete_id IS NOT NULL AND height BETWEEN 100 AND 250)
+"""
+
+
 def predict_medals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from the games before 2012 who wins medals, and score the entries of later games."""
     data = Dataset(spark, sf_dir)
     return models.medal_chances(data.silver(ATHLETES), data.silver(RESULTS))
 
 
+LATER_ENTRIES_SQL = f"""
+SELECT result_id, athlete_id, edition_year, sport, sex, country_noc, is_team_sport, height, weight,
+       {sql.IS_MEDAL} AS won_medal
+FROM {sql.batch_pairs()} WHERE edition_year >= 2012 AND {sql.IS_PLAUSIBLE}
+"""
+
+
 def physique_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sort athletes into six body types by height and weight."""
     return models.body_types(Dataset(spark, sf_dir).silver(ATHLETES))
+
+
+PLAUSIBLE_BODIES_SQL = f"""
+SELECT athlete_id, height, weight FROM {sql.numeric(sql.SILVER_ATHLETES)} WHERE {sql.IS_PLAUSIBLE}
+"""

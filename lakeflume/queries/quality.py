@@ -110,7 +110,7 @@ DUPLICATE_LOSSES_SQL = " UNION ALL ".join(map(_losses_sql, TABLE_SCHEMAS))
 def conflicting_bios(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the athletes with several rows in silver, which multiply their results in gold."""
     data = Dataset(spark, sf_dir)
-    return quality.conflicting_athletes(data.cleaned(ATHLETES), data.silver(RESULTS))
+    return quality.conflicting_athletes(data.cleaned(ATHLETES), data.cleaned(RESULTS))
 
 
 _VARYING_COLUMNS = ", ".join(

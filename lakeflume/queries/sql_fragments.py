@@ -33,7 +33,8 @@ def typed(text: str, type_name: str) -> str:
         return number(text)
     patterns = {"boolean": "(?i)true|false", "date": r"\d{4}-\d\d-\d\d"}
     pattern = patterns.get(type_name, r"[+-]?\d+")
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {type_name}) END"
+    fits = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {fits} THEN TRY_CAST({text} AS {type_name}) END"
 
 
 def cleaned(rows: str, schema: StructType) -> str:

@@ -20,7 +20,7 @@ from lakeflume.schemas import (
 )
 from lakeflume.sources.dataset import RESULT_TOPIC, SUMMARY_TOPIC
 from lakeflume.sources.line_archive import latest_records, unpack
-from lakeflume.sources.parquet import KeyedTable, MicroBatchTable
+from lakeflume.sources.parquet import KeyedTable
 from lakeflume.streaming import archive, landing, monitors, readers, replay, windows
 
 DAILY_DELIVERIES = 3
@@ -87,8 +87,8 @@ def stream_decode_lossless(
 ) -> DataFrame:
     """Decode result messages with their escapes intact; return the accepted and the quarantined."""
     work = Workspace(spark, sf_dir, "sorted-messages", max_messages)
-    accepted = MicroBatchTable(spark, work.path("accepted"))
-    quarantine = MicroBatchTable(spark, work.path("quarantine"))
+    accepted = archive.judged_table(spark, work.path("accepted"))
+    quarantine = archive.judged_table(spark, work.path("quarantine"))
     archive.start_sorting(work.feed(), accepted, quarantine).awaitTermination()
     columns = [*MESSAGE_POSITION, "status", *RESULT_PAYLOAD.names]
     return accepted.read().select(*columns).union(quarantine.read().select(*columns))
@@ -100,7 +100,8 @@ WITH texts AS (SELECT *, decode(msg_value) AS t FROM result_messages),
          SELECT *, CASE WHEN t NOT LIKE '"%' THEN t WHEN json_valid(t) THEN t->>'$' END AS u
          FROM texts),
      fields AS (
-         SELECT *, {sql.RESULT_FIELDS} FROM (SELECT *, {sql.json_object("u")} AS body FROM unwrapped))
+         SELECT *, {sql.RESULT_FIELDS}
+         FROM (SELECT *, {sql.json_object("u")} AS body FROM unwrapped))
 SELECT msg_partition, msg_offset,
        CASE WHEN regexp_full_match(coalesce(t, ''), '{sql.WHITE_SPACE}') THEN 'empty'
             WHEN body IS NULL THEN 'malformed'
@@ -115,7 +116,7 @@ def stream_retry_unmatched(
 ) -> DataFrame:
     """Park messages of unknown athletes, retry them against the landed files, and return all."""
     work = Workspace(spark, sf_dir, "parked-messages", max_messages)
-    parked, recovered = MicroBatchTable(spark, work.path("parked")), work.table("recovered")
+    parked, recovered = archive.parking_table(spark, work.path("parked")), work.table("recovered")
     archive.start_parking(work.feed(), work.data.raw(ATHLETES), parked).awaitTermination()
     arrivals = latest_records(work.data.lines(ATHLETES), ATHLETE_SCHEMA, "athlete_id")
     archive.retry_parked(parked, arrivals, recovered)

@@ -75,6 +75,13 @@ MESSAGE_SCHEMA = _columns(
 
 RESULT_PAYLOAD = _columns(athlete_id=LongType(), sport=StringType(), medal=StringType())
 
+# A decoded result message with its place in the topic.
+LOCATED_RESULT_SCHEMA = StructType(
+    [*(MESSAGE_SCHEMA[name] for name in MESSAGE_POSITION), *RESULT_PAYLOAD]
+)
+# A whole result message, what could be read of it, and whether that is of use.
+JUDGED_RESULT_SCHEMA = StructType([*MESSAGE_SCHEMA, *RESULT_PAYLOAD, *text_schema(["status"])])
+
 SUMMARY_PAYLOAD = _columns(
     sport=StringType(),
     medal=StringType(),

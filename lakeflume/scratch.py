@@ -20,9 +20,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a working table and return that table.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the planner the
-    true size of the rows. The table stays, because the returned DataFrame reads it lazily.
+    size of the rows. The table is read lazily, so it stays until the application ends.
     """
-    return _store(df, new_folder(df.sparkSession, label))
+    folder = new_folder(df.sparkSession, label)
+    rows = _store(df, folder)
+    file_system, location = _locate(df.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return rows
 
 
 @contextmanager

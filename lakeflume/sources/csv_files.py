@@ -46,6 +46,12 @@ _CANDIDATES = (
 _TYPES = {data_type.simpleString(): data_type for data_type, _ in _CANDIDATES}
 
 
+def landed_path(spark: SparkSession, landing: str, table: str) -> str:
+    """A table's place in a landing folder: the file ``<table>.csv``, or else a folder of files."""
+    single_file = f"{landing}/{table}.csv"
+    return single_file if scratch.exists(spark, single_file) else f"{landing}/{table}"
+
+
 def read_fields(spark: SparkSession, path: str, dialect: Dialect = BACKSLASH_ESCAPED) -> DataFrame:
     """The records of a file or a folder of files as text, named by their header."""
     reader = spark.read.options(**_FILE_OPTIONS, **dialect)
@@ -114,7 +120,13 @@ def infer_types(fields: DataFrame) -> DataFrame:
 
 def _fitting_types(text: Column) -> Column:
     fits = (F.when(parse(text, data_type).isNotNull(), mask) for data_type, mask in _CANDIDATES)
-    return F.when(text.isNotNull(), F.coalesce(*fits, F.lit(0)))
+    _, int_mask = _CANDIDATES[0]
+    # Most cells are short whole numbers or free text, and are spared a try of every type.
+    return (
+        F.when(matches(text, r"\d{1,9}+"), int_mask)
+        .when(looks_typed(text), F.coalesce(*fits, F.lit(0)))
+        .when(text.isNotNull(), 0)
+    )
 
 
 def _narrowest_type(mask: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeflume import scratch
 from lakeflume.operators.cleaning import normalize_text, refine
+from lakeflume.parallel import per_table
 from lakeflume.schemas import ATHLETES, LINE_SCHEMA, RESULTS, TABLE_SCHEMAS
 from lakeflume.sources.line_archive import unpack
 from lakeflume.sources.parquet import Layer
@@ -47,8 +48,11 @@ class Dataset:
     def landing_folder(self) -> str:
         """A new landing folder with the CSV files of both tables."""
         folder = scratch.new_folder(self.spark, "landing")
-        for table, schema in TABLE_SCHEMAS.items():
-            unpack(self.lines(table), schema, f"{folder}/{table}")
+
+        def land(table: str) -> None:
+            unpack(self.lines(table), TABLE_SCHEMAS[table], f"{folder}/{table}")
+
+        per_table(self.spark, TABLE_SCHEMAS, land)
         return folder
 
     def messages(self, topic: str) -> DataFrame:
@@ -56,7 +60,7 @@ class Dataset:
         return self.topic(topic).read()
 
     def topic(self, topic: str, max_messages: int | None = None) -> FileTopic:
-        """A topic. With ``max_messages`` it is a copy that can be streamed in steps of that size."""
+        """A topic; with ``max_messages``, a copy that can be streamed in steps of that size."""
         stored = FileTopic(self.spark, self.layer.path(topic))
         if max_messages is None:
             return stored

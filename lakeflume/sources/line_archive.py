@@ -3,15 +3,17 @@
 Unlike the files themselves, such a table knows which record came last and where a bad one stood.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeflume.functions.rows import row_in_task
 from lakeflume.functions.text import is_blank
 from lakeflume.operators.cleaning import conform, flatten
+from lakeflume.operators.joins import lookup_join
 from lakeflume.operators.merging import latest_per_key
 from lakeflume.schemas import LINE_POSITION, text_schema
+from lakeflume.scratch import materialize
 from lakeflume.sources.csv_files import BACKSLASH_ESCAPED
 
 
@@ -31,6 +33,35 @@ def latest_records(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
     return latest_per_key(keyed, [key], LINE_POSITION).select(*schema.names)
 
 
+def pack(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file or a folder of files. File ids count from 1 in the order of landing.
+
+    Large files are read in blocks by many tasks. Only one row per block is sorted, to learn with
+    which line number each block begins.
+    """
+    file = F.struct("_metadata.file_modification_time", "_metadata.file_path")
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.struct(file.alias("file"), "_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line_text"),
+    )
+    lines = materialize(lines, "landed-lines")
+    in_file = Window.partitionBy("block.file").orderBy("block")
+    lines_before = F.sum("lines").over(in_file) - F.col("lines")
+    blocks = (
+        lines.groupBy("block")
+        .agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
+        .select(
+            "block",
+            F.dense_rank().over(Window.orderBy("block.file")).cast("long").alias("file_id"),
+            (lines_before - F.col("first_row") + 1).alias("shift"),
+        )
+    )
+    return lookup_join(lines, materialize(blocks, "landed-blocks"), ["block"]).select(
+        "file_id", (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
+    )
+
+
 def unpack(lines: DataFrame, schema: StructType, folder: str) -> None:
     """Add the lines to a landing folder as CSV files, with every record unchanged.
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeflume import scratch
+from lakeflume.parallel import per_table
 
 
 class ParquetTable:
@@ -72,12 +73,15 @@ class MicroBatchTable:
     The table therefore belongs to one checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.stored = ParquetTable(spark, path, partition_by=["batch_id"])
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        numbered = StructType([*schema, StructField("batch_id", LongType())])
+        self.schema = schema
+        self.stored = ParquetTable(spark, path, numbered, partition_by=["batch_id"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch."""
-        self.stored.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        """Store the table's columns of one micro-batch."""
+        subfolder = ParquetTable(self.stored.spark, f"{self.stored.path}/batch_id={batch_id}")
+        subfolder.replace(batch.select(*self.schema.names))
 
     def read(self) -> DataFrame:
         """The rows of all micro-batches."""
@@ -112,7 +116,7 @@ class KeyedTable:
         self.stored.replace(df.withColumn("shard", self.shard).hint("rebalance", "shard"))
 
     def upsert(self, changes: DataFrame) -> None:
-        """Insert new keys and replace known ones, null matching null. Repeating this is harmless."""
+        """Insert new keys and replace known ones, null matching null. A repeat is harmless."""
         changes = changes.withColumn("shard", self.shard)
         if not self.stored.exists():
             self._replace_shards(changes)
@@ -155,6 +159,16 @@ class Layer:
         """The named table."""
         return ParquetTable(self.spark, self.path(name), schema, partition_by)
 
+    def replace(self, contents: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace the named tables side by side, and return them as written."""
+
+        def replace_one(name: str) -> DataFrame:
+            table = self.table(name)
+            table.replace(contents[name])
+            return table.read()
+
+        return per_table(self.spark, contents, replace_one)
+
 
 @dataclass(frozen=True)
 class Lake:

@@ -3,6 +3,7 @@
 Both kinds give the columns of ``MESSAGE_SCHEMA``, and take ``msg_key`` and ``msg_value``.
 """
 
+import math
 import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -15,6 +16,8 @@ from lakeflume.functions.rows import row_in_task
 from lakeflume.schemas import MESSAGE_SCHEMA
 
 _KAFKA_COLUMNS = ("partition", "offset", "timestamp", "key", "value")
+_GLIMPSE_SECONDS = 24 * 3600
+_GLIMPSE_FILES = 64
 
 
 class Topic(Protocol):
@@ -23,6 +26,9 @@ class Topic(Protocol):
     def read(self) -> DataFrame:
         """The messages that the topic holds now, as a table."""
 
+    def glimpse(self) -> DataFrame:
+        """Some typical messages, at a cost that does not grow with the age of the topic."""
+
     def stream(self, max_messages: int | None = None) -> DataFrame:
         """The messages from the earliest on, at most ``max_messages`` per micro-batch.
 
@@ -48,6 +54,14 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return _as_messages(self.spark.read.load(format="kafka", **self._read_options()))
 
+    def glimpse(self) -> DataFrame:
+        """The messages of the last day."""
+        options = self._read_options() | {
+            "startingTimestamp": str(int(time.time() - _GLIMPSE_SECONDS) * 1000),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+        return _as_messages(self.spark.read.load(format="kafka", **options))
+
     def stream(self, max_messages: int | None = None) -> DataFrame:
         options = self._read_options()
         if max_messages is not None:
@@ -71,6 +85,22 @@ class KafkaTopic:
         }
 
 
+def plain_login(user: str, password: str, protocol: str = "SASL_SSL") -> dict[str, str]:
+    """The options of a ``KafkaTopic`` whose broker asks for a SASL/PLAIN login."""
+
+    def quoted(text: str) -> str:
+        return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
+
+    module = "org.apache.kafka.common.security.plain.PlainLoginModule"
+    return {
+        "kafka.security.protocol": protocol,
+        "kafka.sasl.mechanism": "PLAIN",
+        "kafka.sasl.jaas.config": (
+            f"{module} required username={quoted(user)} password={quoted(password)};"
+        ),
+    }
+
+
 def _as_messages(records: DataFrame) -> DataFrame:
     return records.select(*_KAFKA_COLUMNS).toDF(*MESSAGE_SCHEMA.names).to(MESSAGE_SCHEMA)
 
@@ -90,6 +120,15 @@ class FileTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
+    def glimpse(self) -> DataFrame:
+        """The messages of a few files from all over the topic."""
+        messages = self.read()
+        files = sorted(messages.inputFiles())
+        if len(files) <= _GLIMPSE_FILES:
+            return messages
+        step = math.ceil(len(files) / _GLIMPSE_FILES)
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*files[::step])
+
     def stream(self, max_messages: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("ignoreMissingFiles", True)
         if max_messages is not None:

@@ -1,6 +1,6 @@
 """Streams that store result messages row by row. None of them keeps state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,12 +9,17 @@ from lakeflume.operators.cleaning import require_not_null
 from lakeflume.operators.joins import lookup_join
 from lakeflume.plans.athletes import measured_athletes
 from lakeflume.plans.messages import decode_results_exactly
-from lakeflume.schemas import MEASURES, MESSAGE_POSITION, RESULT_PAYLOAD
+from lakeflume.schemas import (
+    JUDGED_RESULT_SCHEMA,
+    LOCATED_RESULT_SCHEMA,
+    MEASURES,
+    MESSAGE_POSITION,
+)
 from lakeflume.sources.parquet import MicroBatchTable, ParquetTable
 from lakeflume.streaming.feed import ResultFeed
 from lakeflume.streaming.runner import fan_out, start_appending, start_batches
 
-_RESULT_COLUMNS = (*MESSAGE_POSITION, *RESULT_PAYLOAD.names)
+_RESULT_COLUMNS = LOCATED_RESULT_SCHEMA.names
 
 
 def start_archive(feed: ResultFeed, archive: ParquetTable) -> StreamingQuery:
@@ -30,6 +35,11 @@ def start_enriching(feed: ResultFeed, athletes: DataFrame, table: ParquetTable)
     return start_appending(pairs.select(*_RESULT_COLUMNS, *details), table, feed.settings)
 
 
+def judged_table(spark: SparkSession, path: str) -> MicroBatchTable:
+    """Either of the tables that ``start_sorting`` fills."""
+    return MicroBatchTable(spark, path, JUDGED_RESULT_SCHEMA)
+
+
 def start_sorting(
     feed: ResultFeed, accepted: MicroBatchTable, quarantine: MicroBatchTable
 ) -> StreamingQuery:
@@ -39,7 +49,7 @@ def start_sorting(
     def deliver(batch: DataFrame, batch_id: int) -> None:
         fan_out(
             batch,
-            lambda rows: accepted.write_batch(rows.where(is_ok).drop("msg_value"), batch_id),
+            lambda rows: accepted.write_batch(rows.where(is_ok), batch_id),
             lambda rows: quarantine.write_batch(rows.where(~is_ok), batch_id),
         )
 
@@ -48,11 +58,16 @@ def start_sorting(
     return start_batches(slim, deliver, "append", feed.settings)
 
 
+def parking_table(spark: SparkSession, path: str) -> MicroBatchTable:
+    """The table that ``start_parking`` fills and ``retry_parked`` empties."""
+    return MicroBatchTable(spark, path, LOCATED_RESULT_SCHEMA)
+
+
 def start_parking(feed: ResultFeed, athletes: DataFrame, parked: MicroBatchTable) -> StreamingQuery:
     """Park the messages that name an athlete who is in no row of the table."""
     identified = require_not_null(feed.results(), ["athlete_id"]).select(*_RESULT_COLUMNS)
     unknown = feed.join(identified, athletes.select("athlete_id").distinct(), "left_anti")
-    return start_batches(unknown.select(*_RESULT_COLUMNS), parked.write_batch, "append", feed.settings)
+    return start_batches(unknown, parked.write_batch, "append", feed.settings)
 
 
 def retry_parked(parked: MicroBatchTable, arrivals: DataFrame, recovered: ParquetTable) -> None:

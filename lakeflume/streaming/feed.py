@@ -11,7 +11,7 @@ from lakeflume.plans.messages import decode_results
 from lakeflume.sources.topics import Topic
 from lakeflume.streaming.runner import StreamSettings
 
-# The share of the stored messages that is decoded to learn which athletes are hot.
+# The share of a glimpse of the topic that is decoded to learn which athletes are hot.
 _PROBE_SHARE = 0.02
 
 
@@ -34,11 +34,14 @@ class ResultFeed:
         """Join decoded messages to a table with an ``athlete_id``.
 
         A stateful stream gets no adaptive skew handling. If the table is too large to broadcast,
-        the athletes that are hot among the messages stored at the start are therefore salted.
+        the athletes that are hot in a glimpse of the topic at the start are therefore salted.
         """
-        stored = decode_results(self.topic.read().sample(_PROBE_SHARE, seed=0))
+
+        def typical() -> DataFrame:
+            return decode_results(self.topic.glimpse().sample(_PROBE_SHARE, seed=0))
+
         cache = self.settings.cache_athletes
-        return lookup_join(results, by_athlete, ["athlete_id"], how, typical=stored, cache=cache)
+        return lookup_join(results, by_athlete, ["athlete_id"], how, typical=typical, cache=cache)
 
     def pairs(
         self,

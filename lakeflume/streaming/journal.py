@@ -69,10 +69,13 @@ def start_journal(
 
     step_offset = F.col("msg_offset") - F.pmod("msg_offset", F.lit(step_messages))
     pairs = feed.pairs(feed.results(), athletes).withColumn("step_offset", step_offset)
-    return start_batches(pairs.select(*GROUP_KEYS, *step, *totals), deliver, "append", feed.settings)
+    stream = pairs.select(*GROUP_KEYS, *step, *totals)
+    return start_batches(stream, deliver, "append", feed.settings)
 
 
-def snapshot_at(journal: DataFrame, batch_id: int, step_offset: int, msg_partition: int) -> DataFrame:
+def snapshot_at(
+    journal: DataFrame, batch_id: int, step_offset: int, msg_partition: int
+) -> DataFrame:
     """All groups as they stood after the given step."""
     wanted = F.array(*(F.lit(part).cast("long") for part in (batch_id, step_offset, msg_partition)))
     so_far = journal.where((F.col("batch_id") <= batch_id) & (F.array(*SNAPSHOT_ID) <= wanted))

@@ -34,7 +34,9 @@ def start_summary_printer(
     return start_batches(rows, deliver, "append", from_the_start)
 
 
-def start_latest_summary(topic: Topic, table: KeyedTable, settings: StreamSettings) -> StreamingQuery:
+def start_latest_summary(
+    topic: Topic, table: KeyedTable, settings: StreamSettings
+) -> StreamingQuery:
     """Keep each group's newest averages in a table keyed by ``GROUP_KEYS``.
 
     The snapshot's own timestamp decides, so an old snapshot that is sent again replaces nothing.

@@ -1,10 +1,13 @@
 """Cutting a stored topic or line archive into the deliveries in which a stream is to meet it."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Where a replay in two phases divides the messages, unless told otherwise.
+CUTOVER = datetime(2025, 3, 10, tzinfo=UTC)
+
 
 def before_and_after(messages: DataFrame, moment: datetime) -> list[DataFrame]:
     """The messages made before ``moment``, and the rest."""
@@ -21,8 +24,10 @@ def in_arrival_order(messages: DataFrame, parts: int) -> list[DataFrame]:
     if not ends:
         return [messages]
     partitions, firsts, lasts = (F.lit(list(values)).cast("array<long>") for values in zip(*ends))
-    first, last = (F.map_from_arrays(partitions, e)[F.col("msg_partition")] for e in (firsts, lasts))
-    part = F.least(F.floor((F.col("msg_offset") - first) / (last - first + 1) * parts), F.lit(parts - 1))
+    first = F.map_from_arrays(partitions, firsts)[F.col("msg_partition")]
+    last = F.map_from_arrays(partitions, lasts)[F.col("msg_partition")]
+    progress = (F.col("msg_offset") - first) / (last - first + 1)
+    part = F.least(F.floor(progress * parts), F.lit(parts - 1))
     return [messages.where(part == number) for number in range(parts)]
 
 

@@ -10,8 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lakeflume.sources.parquet import KeyedTable, ParquetTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the rows for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -87,7 +92,7 @@ def _start(
     # Adaptive execution cannot resize state, so where the session is silent, follow the cores.
     defaults = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     if large_state:
-        defaults[_STATE_STORE] = _ROCKSDB
+        defaults |= _LARGE_STATE
     with _session_defaults(spark, defaults):
         return writer.option("checkpointLocation", settings.checkpoint).start()
 

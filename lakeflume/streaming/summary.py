@@ -58,7 +58,9 @@ def start_replayed_summary(
     return start_live_summary(feed, athletes, topic, table)
 
 
-def start_current_summary(feed: ResultFeed, athletes: DataFrame, table: KeyedTable) -> StreamingQuery:
+def start_current_summary(
+    feed: ResultFeed, athletes: DataFrame, table: KeyedTable
+) -> StreamingQuery:
     """Keep one row per group in a table keyed by ``GROUP_KEYS``, with its ``last_msg_time``."""
     groups = (
         feed.pairs(feed.results(), athletes)

@@ -25,7 +25,7 @@ def start_recent_summary(
     length: str = "24 hours",
     every: str = "6 hours",
 ) -> StreamingQuery:
-    """Keep the means per sport and sex in sliding windows, which any late message still corrects."""
+    """Keep the means per sport and sex in sliding windows, which late messages still correct."""
     pairs = feed.pairs(feed.results(), athletes, ["sex"])
     windows = merge_totals(pairs, [F.window("msg_time", length, every), "sport", "sex"], MEASURES)
     means = windows.select(

@@ -38,3 +38,10 @@ def odd_dataset(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dataset(tmp_path_factory) -> str:
     return datasets.write(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["generated", "odd", "empty"])
+def any_dataset(request) -> str:
+    if request.param == "generated":
+        return datasets.generated("sf0.01")
+    return request.getfixturevalue(f"{request.param}_dataset")

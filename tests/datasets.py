@@ -1,6 +1,7 @@
 """Small datasets for the tests. All names, texts and damaged messages in them are made up."""
 
 import json
+import os
 import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -23,12 +24,15 @@ START = datetime(2025, 3, 8, tzinfo=UTC)
 HOT_ATHLETE = 1
 
 IDS = [*range(2, 70), 0, -5, 2**31, 2**53 + 1, 2**63 - 1]
-SPORTS = ["Rowing", "Rowing", " ROWING ", "Judo", "Judo", "Épée, Team", 'Ski "X"', "\tJudo", "", None]
+ODD_SPORTS = ["Épée, Team", 'Ski "X"', "\tJudo", "", None]
+SPORTS = ["Rowing", "Rowing", " ROWING ", "Judo", "Judo", *ODD_SPORTS]
 MEDALS = [None, None, None, None, "Gold", " GOLD", "Silver", "bronze", "Gold ", "", " ", "NA"]
 COUNTRIES = ["AAA", "AAA", "aaa ", "BBB", "CCC", "", None]
 SEXES = ["Male", "Male", "Female", "Female", " MALE", "", None]
 ODD_HEIGHTS = [None, "", " ", " 180\t", "1.82", "1,75", "1.8e2", "180 CM", "0", "999", "250", "+.5"]
-ODD_WEIGHTS = [None, "70-75", "70,5", "68, 72", "60.5-61.5kg", "NA", "-1", "25", "81.", "-NaN", "kg"]
+LOOSE_WEIGHTS = ["70-75", "70,5", "68, 72", "60.5-61.5kg"]
+ODD_WEIGHTS = [None, *LOOSE_WEIGHTS, "NA", "-1", "25", "81.", "-NaN", "kg"]
+DESCRIPTIONS = [None, None, "", 'Said "no", twice', "Long " * 900, "LONG " * 900]
 NOT_FINITE = [("NaN", "70"), ("180", "-inf"), ("Infinity", "nan")]
 BROKEN_VALUES = [
     None,
@@ -52,6 +56,48 @@ BROKEN_VALUES = [
     '{"sport":"Judo","avg_height":170.0,"timestamp":"soon"}',
 ]
 
+# An example small enough to check by hand, in which the batch and the streaming rules disagree.
+EXAMPLE = {
+    "athlete_bio": [
+        "1,Ann,Male,,180,80,USA,",
+        "2,Bo,Male,,190,90,USA,",
+        "3,Cy,Female,,170,60-65,UKR,",
+        "4,Di,Female,,,55,UKR,",
+        "5,Ed,Male,,200,100,KEN,",
+        "6,Flo,Female,,,,FRA,",
+        "7,Gus,Male,,175,70,GER,",
+    ],
+    "athlete_event_results": [
+        "10,1,Rowing,Gold,USA,2000",
+        "10,1, ROWING ,Gold,USA,2000",
+        "11,1,Rowing,Gold,USA,2000",
+        "12,2,Rowing,Gold,USA,2004",
+        "12,2,Rowing,Gold,USA,2004",
+        "13,3,Judo,,UKR,2004",
+        "14,4,Judo,,UKR,2004",
+        "15,5,Athletics,,BRN,2004",
+        "16,6,Fencing,Silver,FRA,2004",
+        "17,99,Rowing,Gold,USA,",
+        "18,,Rowing,Gold,USA,",
+    ],
+}
+EXAMPLE_GOLD = [
+    ("rowing", "gold", "male", "usa", 550 / 3, 250 / 3),
+    ("judo", None, "female", "ukr", 170.0, 55.0),
+    ("athletics", None, "male", "brn", 200.0, 100.0),
+    ("fencing", "silver", "female", "fra", None, None),
+]
+EXAMPLE_LIVE = [
+    ("Rowing", "Gold", "Male", "USA", 185.0, 85.0),
+    (" ROWING ", "Gold", "Male", "USA", 180.0, 80.0),
+    ("Athletics", None, "Male", "KEN", 200.0, 100.0),
+]
+
+
+def generated(name: str) -> str:
+    """The folder of one of the larger, generated datasets."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
 
 def write(folder: Path, **tables: list[dict]) -> str:
     """Write a dataset. Tables that are not given have no records, and missing fields are null."""
@@ -64,7 +110,9 @@ def write(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def message(offset: int, value, minutes: float = 0, key: str | None = "1", partition: int = 0) -> dict:
+def message(
+    offset: int, value, minutes: float = 0, key: str | None = "1", partition: int = 0
+) -> dict:
     """A message made ``minutes`` after ``START``. A dict is sent as JSON."""
     text = json.dumps(value) if isinstance(value, dict) else value
     return {
@@ -85,6 +133,24 @@ def lines(names: list[str], *files: list[str]) -> list[dict]:
     ]
 
 
+def result_messages(*sent: tuple, first_offset: int = 0) -> list[dict]:
+    """One message in Judo for each ``(athlete_id, minutes)`` or ``(athlete_id, minutes, key)``."""
+    return [
+        message(offset, {"athlete_id": athlete_id, "sport": "Judo"}, *rest)
+        for offset, (athlete_id, *rest) in enumerate(sent, first_offset)
+    ]
+
+
+def land(folder: Path, **tables: list[str]) -> str:
+    """Write each table's CSV lines as a new file in a landing folder."""
+    for table, body in tables.items():
+        files = folder / table
+        files.mkdir(parents=True, exist_ok=True)
+        text = "\n".join([",".join(SCHEMAS[table].names), *body, ""])
+        (files / f"{len(list(files.iterdir()))}.csv").write_text(text, "utf-8")
+    return str(folder)
+
+
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """Tables full of nulls, repeats, respellings and junk, with a third of the rows on one id."""
     rng = random.Random(seed)
@@ -114,9 +180,11 @@ def _athlete(rng: random.Random, ids: list[int]) -> dict:
         "sex": rng.choice(SEXES),
         "born": rng.choice(["1984", "1984-03-07", "7 March 1984", "C. 1950", " ", None]),
         "height": rng.choice(ODD_HEIGHTS) if rng.random() < 0.25 else str(rng.randint(160, 200)),
-        "weight": rng.choice(ODD_WEIGHTS) if rng.random() < 0.25 else str(rng.randint(110, 200) / 2),
+        "weight": (
+            rng.choice(ODD_WEIGHTS) if rng.random() < 0.25 else str(rng.randint(110, 200) / 2)
+        ),
         "country_noc": rng.choice(COUNTRIES),
-        "description": rng.choice([None, None, "", 'Said "no", twice', "Long " * 900, "LONG " * 900]),
+        "description": rng.choice(DESCRIPTIONS),
     }
 
 
@@ -137,7 +205,7 @@ def _result(rng: random.Random, years: list[int]) -> dict:
 
 def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
     respelled = [
-        {name: f" {value.upper()}" if isinstance(value, str) else value for name, value in row.items()}
+        {name: f" {cell.upper()}" if isinstance(cell, str) else cell for name, cell in row.items()}
         for row in rng.sample(rows, len(rows) // 10)
     ]
     return rows + respelled + rng.choices(rows, k=len(rows) // 10)
@@ -156,7 +224,7 @@ def _landed(rng: random.Random, names: list[str], rows: list[dict]) -> list[dict
 
 
 def _encoded(rng: random.Random, fields: dict) -> str:
-    kept = {name: value for name, value in fields.items() if value is not None or rng.random() < 0.3}
+    kept = {name: cell for name, cell in fields.items() if cell is not None or rng.random() < 0.3}
     text = json.dumps(kept, ensure_ascii=rng.random() < 0.3)
     return json.dumps(text, ensure_ascii=False) if rng.random() < 0.2 else text
 
@@ -178,7 +246,8 @@ def _result_messages(rng: random.Random, results: list[dict]) -> list[dict]:
         key = rng.choice([str(row.get("result_id") or 7)] * 9 + ["7", "007", None])
         for _ in range(rng.choice([1, 1, 2, 4])):
             minutes += rng.choice([0, 10, 30, 31])
-            sent.append((_encoded(rng, fields), minutes - rng.choice([0] * 9 + [20, 25.01, 2500]), key))
+            value, delay = _encoded(rng, fields), rng.choice([0] * 9 + [20, 25.01, 2500])
+            sent.append((value, minutes - delay, key))
     sent += [(value, minutes, "7") for value in BROKEN_VALUES]
     return _log(rng, sent)
 

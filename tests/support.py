@@ -1,24 +1,21 @@
 """Comparing results, and running a query's SQL definition in DuckDB."""
 
 import math
-import os
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def shared_dataset(name: str) -> str:
-    """The folder of one of the generated datasets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
-
-
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns with their Spark types, and the rows, of a statement over a dataset."""
     with duckdb.connect() as connection:
@@ -30,6 +27,18 @@ def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
         return list(zip(result.columns, types)), result.fetchall()
 
 
+def sql_rows(folder: str, sql: str) -> list[tuple]:
+    """The rows of a statement over a dataset."""
+    return run_sql(folder, sql)[1]
+
+
+def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """A small DataFrame, built through Arrow so that reading it needs no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """The rows as tuples, with times in UTC and without a zone."""
 
@@ -40,7 +49,7 @@ def rows_of(df: DataFrame) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]):
-    """Both hold the same rows equally often, in any order. Doubles may differ in the last digits."""
+    """Both hold the same rows equally often, in any order, up to the last digits of doubles."""
     left, right = (
         sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_sort_key)
         for side in (actual, expected)
