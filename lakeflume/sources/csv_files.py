@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from lakeflume import scratch
-from lakeflume.functions.parsing import parse
+from lakeflume.functions.parsing import looks_typed, matches, parse
 from lakeflume.functions.text import column
 from lakeflume.operators.cleaning import cells, conform
 from lakeflume.schemas import text_schema

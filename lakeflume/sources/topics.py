@@ -8,6 +8,7 @@ import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,7 +124,7 @@ class FileTopic:
     def glimpse(self) -> DataFrame:
         """The messages of a few files from all over the topic."""
         messages = self.read()
-        files = sorted(messages.inputFiles())
+        files = sorted(map(unquote, messages.inputFiles()))
         if len(files) <= _GLIMPSE_FILES:
             return messages
         step = math.ceil(len(files) / _GLIMPSE_FILES)
