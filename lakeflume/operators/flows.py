@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeflume.operators.joins import Salting
+from lakeflume.operators.salting import Salting
 
 
 class EvenFlow:

@@ -14,9 +14,9 @@ _MERGE_TASKS = 64
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The non-null values estimated to occur in at least ``min_share`` of the rows.
 
-    Returns ``column_name``, ``key_value`` as text and ``approx_rows``. An estimate is off by less
-    than a fifth of ``min_share``. No values are shuffled, only sketches, and these are merged in
-    two steps so that no task receives one from every input split.
+    Returns ``column_name``, ``key_value`` as text, ``approx_rows`` and their ``share``, which is off
+    by less than a fifth of ``min_share``. No values are shuffled, only sketches, and these are
+    merged in two steps so that no task receives one from every input split.
     """
     most = math.ceil(1 / min_share)
     counters = F.lit(most * _COUNTERS_PER_FREQUENT_VALUE)
@@ -43,7 +43,7 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float) ->
         .groupBy(F.lit(True))
         .agg(F.sum("_rows").alias("_rows"), *(sketch("approx_top_k_combine", c) for c in columns))
         .select("_rows", F.inline(F.concat(*map(estimates, columns))))
-        .where(F.col("key_value").isNotNull())
-        .where(F.col("approx_rows") >= min_share * F.col("_rows"))
+        .withColumn("share", F.col("approx_rows") / F.col("_rows"))
+        .where(F.col("key_value").isNotNull() & (F.col("share") >= min_share))
         .drop("_rows")
     )

@@ -1,24 +1,17 @@
 """Joins of a large fact table to a dimension, balanced even if one key dominates the facts."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from lakeflume.functions.text import column
-from lakeflume.operators.frequent import frequent_values
-from lakeflume.scratch import materialize
+from lakeflume.operators.salting import SALT, Salting, key_hash
 
 MAX_BROADCAST_BYTES = 128 << 20
+MAX_BROADCAST_HASHES = 2_000_000
 
-_SALT = "_salt"
-_LEAST_HOT_SHARE = 0.001
-# Salts reach tasks by hash, so it takes several per task for the tasks to get similar shares.
-_SALTS_PER_TASK = 8
 _BYTES_PER_CELL = 8
 
 
@@ -28,8 +21,7 @@ def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     Spark's statistics rule out a large table, or one of unknown size, without reading it. They go
     by compressed files and can be far too low, so a table that passes is then measured.
     """
-    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > threshold:
+    if not _looks_small(df):
         return False
     texts = (column(f.name) for f in df.schema if not isinstance(f.dataType, NumericType))
     lengths = (F.zeroifnull(F.octet_length(text.cast("string"))) for text in texts)
@@ -37,65 +29,9 @@ def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
-@dataclass(frozen=True)
-class Salting:
-    """A way to join that splits each hot key over all ``tasks`` and leaves other keys alone.
-
-    Hot keys are known by their hash. A cold key with the same hash is merely split as well.
-    """
-
-    keys: tuple[str, ...]
-    hot_hashes: tuple[int, ...]
-    tasks: int
-
-    @classmethod
-    def measure(cls, facts: DataFrame, keys: Sequence[str]) -> Salting:
-        """Find the keys that alone would half fill a task. There are about 1,000 at most."""
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        hashes = facts.select(_key_hash(keys).alias("key_hash"))
-        hot = frequent_values(hashes, ["key_hash"], max(0.5 / tasks, _LEAST_HOT_SHARE))
-        return cls(tuple(keys), tuple(int(row.key_value) for row in hot.collect()), tasks)
-
-    @property
-    def salts(self) -> int:
-        """The number of parts into which a hot key is split."""
-        return self.tasks * _SALTS_PER_TASK
-
-    @property
-    def join_keys(self) -> list[str]:
-        """The columns on which the two prepared sides meet."""
-        return [*self.keys, _SALT] if self.hot_hashes else list(self.keys)
-
-    def spread(self, facts: DataFrame) -> DataFrame:
-        """Deal the rows of hot keys out over all salts.
-
-        The salt follows from the row and its input split. Copies of one row thus spread too,
-        and a task that is run again sends each row to the same place.
-        """
-        if not self.hot_hashes:
-            return facts
-        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(self.salts))
-        return facts.withColumn(_SALT, F.when(self._is_hot(), salt).otherwise(0))
-
-    def replicate(self, dimension: DataFrame) -> DataFrame:
-        """Repeat the rows of hot keys once for every salt."""
-        if not self.hot_hashes:
-            return dimension
-        last_salt = F.when(self._is_hot(), self.salts - 1).otherwise(0)
-        return dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-
-    def pin(self, side: DataFrame) -> DataFrame:
-        """Cache a prepared side in join order, so that repeated joins neither move nor sort it."""
-        keys = self.join_keys
-        return side.repartition(self.tasks, *keys).sortWithinPartitions(*keys).persist()
-
-    def _is_hot(self) -> Column:
-        return _key_hash(self.keys).isin(*self.hot_hashes)
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    # Hashing the text gives a 32-bit and a 64-bit id the same hash.
-    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+def _looks_small(df: DataFrame) -> bool:
+    threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
 def lookup_join(
@@ -105,7 +41,7 @@ def lookup_join(
     how: str = "inner",
     *,
     typical: Callable[[], DataFrame] | None = None,
-    cache: bool = False,
+    pin: bool = False,
 ) -> DataFrame:
     """Join row by row: ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
@@ -113,21 +49,19 @@ def lookup_join(
     hot keys salted. These are measured on the facts, or on the batch DataFrame that ``typical``
     returns if the facts are a stream or costly to compute.
 
-    ``cache`` computes the dimension once and keeps it for the rest of the session, so that a
-    stream does not read and shuffle it again for every micro-batch.
+    ``pin`` keeps a shuffled dimension cached for the rest of the session, so that a stream does
+    not shuffle it again for every micro-batch.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows, as a {how} join would")
-    if cache:
-        dimension = materialize(dimension, "dimension")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
     salting = Salting.measure(facts if typical is None else typical(), keys)
     dimension = salting.replicate(dimension)
-    if cache:
+    if pin:
         dimension = salting.pin(dimension)
     # Left to itself, Spark may underestimate the facts and broadcast those instead.
-    return salting.spread(facts).join(dimension.hint("merge"), salting.join_keys, how).drop(_SALT)
+    return salting.spread(facts).join(dimension.hint("merge"), salting.join_keys, how).drop(SALT)
 
 
 def enrich(facts: DataFrame, dimension: DataFrame, key: str, prefix: str) -> DataFrame:
@@ -154,3 +88,27 @@ def group_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataF
     packed = F.struct(*keys).alias("_group")
     by_group = groups.select("*", packed).drop(*keys)
     return lookup_join(rows.select("*", packed), by_group, ["_group"]).drop("_group")
+
+
+def narrowed_to(
+    stored: DataFrame,
+    delivered: DataFrame,
+    keys: Sequence[str],
+    max_hashes: int = MAX_BROADCAST_HASHES,
+) -> DataFrame:
+    """The stored rows that have the keys of a delivered row, null equalling null, and maybe more.
+
+    This keeps a small delivery from shuffling a large table. Rows outside the delivery's range of
+    a key are skipped by the scan. If it has at most ``max_hashes`` different keys, their hashes are
+    broadcast to drop nearly all other rows too. ``delivered`` is read twice.
+    """
+    if _looks_small(stored):
+        return stored
+    ranges = (F.array(F.min(key), F.max(key)) for key in keys)
+    hash_count, *ends = delivered.agg(F.count_distinct(key_hash(keys)), *ranges).first()
+    for key, (least, greatest) in zip(keys, ends):
+        stored = stored.where(F.col(key).between(least, greatest) | F.col(key).isNull())
+    if hash_count > max_hashes:
+        return stored
+    hashes = delivered.select(key_hash(keys).alias("_delivered")).distinct()
+    return stored.join(F.broadcast(hashes), key_hash(keys) == F.col("_delivered"), "left_semi")

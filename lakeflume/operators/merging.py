@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeflume.operators.joins import lookup_join
+from lakeflume.operators.joins import lookup_join, narrowed_to
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,27 +34,29 @@ def first_occurrences(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(shed_copies, stream.schema).dropDuplicates()
 
 
-def unseen_rows(delivered: DataFrame, stored: DataFrame, narrow_by: str) -> DataFrame:
+def compare_rows(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct row of either side, with ``is_delivered`` and ``is_stored``."""
+    is_stored = F.col("is_stored")
+    return (
+        delivered.withColumn("is_stored", F.lit(False))
+        .unionByName(stored.withColumn("is_stored", F.lit(True)))
+        .groupBy(*delivered.columns)
+        .agg(F.bool_or(~is_stored).alias("is_delivered"), F.bool_or(is_stored).alias("is_stored"))
+    )
+
+
+def unseen_rows(delivered: DataFrame, stored: DataFrame, narrow_by: Sequence[str]) -> DataFrame:
     """The distinct delivered rows that equal no stored row, null equalling null.
 
-    Only stored rows within the delivery's range of the column ``narrow_by`` are compared, and
-    that filter reaches the scan. One aggregate then drops both repeats and known rows.
+    The stored rows are first ``narrowed_to`` the delivery's values of the ``narrow_by`` columns.
+    One aggregate then drops both repeats and known rows.
 
     Both sides must have the same types, or appending the result would leave a table unreadable.
     """
     if dict(delivered.dtypes) != dict(stored.dtypes):
         raise ValueError(f"delivered columns {delivered.dtypes} differ from stored {stored.dtypes}")
-    column = F.col(narrow_by)
-    least, greatest = delivered.agg(F.min(column), F.max(column)).first()
-    candidates = stored.where(column.between(least, greatest) | column.isNull())
-    return (
-        delivered.withColumn("_stored", F.lit(False))
-        .unionByName(candidates.withColumn("_stored", F.lit(True)))
-        .groupBy(*delivered.columns)
-        .agg(F.bool_or("_stored").alias("_stored"))
-        .where(~F.col("_stored"))
-        .drop("_stored")
-    )
+    compared = compare_rows(delivered, narrowed_to(stored, delivered, narrow_by))
+    return compared.where(~F.col("is_stored")).select(*delivered.columns)
 
 
 def without_keys(stored: DataFrame, delivered: DataFrame, key: str) -> DataFrame:

@@ -12,12 +12,14 @@ from lakeflume.functions.csv_text import field_at, field_count, has_fields, is_w
 from lakeflume.functions.parsing import parse
 from lakeflume.functions.text import is_blank
 from lakeflume.operators.cleaning import conform, normalize_text, refine, require_not_null, stack
+from lakeflume.operators.joins import narrowed_to
 from lakeflume.operators.means import mean_columns, merge_totals, merged_totals, total_names
-from lakeflume.operators.merging import unseen_rows, without_keys
+from lakeflume.operators.merging import compare_rows, unseen_rows, without_keys
 from lakeflume.plans.summaries import pair_totals
 from lakeflume.schemas import (
     ATHLETE_SCHEMA,
     ATHLETES,
+    CONTEST_KEYS,
     GROUP_KEYS,
     LINE_POSITION,
     MEASURES,
@@ -81,7 +83,11 @@ def supersede_athletes(table: ParquetTable, delivered: DataFrame) -> None:
 
 
 class EditionTable:
-    """Silver results in one folder per year of the games, so that a year can be replaced alone."""
+    """Silver results in one folder per year of the games, so that a year can be replaced alone.
+
+    Rows are written by the tasks that dropped their repeats. That takes one shuffle and shares a
+    large year among all tasks, at the price of one file per task and year.
+    """
 
     def __init__(self, silver: Layer, name: str = "results_by_edition") -> None:
         self.stored = silver.table(name, RESULT_SCHEMA, partition_by=["edition_year"])
@@ -92,16 +98,31 @@ class EditionTable:
 
     def load(self, results: DataFrame) -> None:
         """Replace the whole table with raw results, refined."""
-        self.stored.replace(self._by_year(results))
+        self.stored.replace(refine(conform(results, RESULT_SCHEMA)))
 
     def replace_years(self, results: DataFrame) -> None:
         """Replace the years that these raw results cover. Results without a year are skipped."""
-        self.stored.replace_partitions(self._by_year(require_not_null(results, ["edition_year"])))
+        dated = require_not_null(conform(results, RESULT_SCHEMA), ["edition_year"])
+        self.stored.replace_partitions(refine(dated))
 
-    @staticmethod
-    def _by_year(results: DataFrame) -> DataFrame:
-        # Rebalancing gives a small year one file, and splits a large year over many tasks.
-        return refine(conform(results, RESULT_SCHEMA)).hint("rebalance", "edition_year")
+
+def delivery_effects(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Per year that a delivery covers, what taking it in would do. Takes cleaned results.
+
+    Of the distinct delivered rows, ``new_rows`` would be added and ``known_rows`` are stored
+    already. ``undelivered_rows`` are the stored ones that replacing the year would lose.
+    """
+    is_delivered, is_stored = F.col("is_delivered"), F.col("is_stored")
+    return (
+        compare_rows(delivered, narrowed_to(stored, delivered, ["edition_year"]))
+        .groupBy("edition_year")
+        .agg(
+            F.count_if(~is_stored).alias("new_rows"),
+            F.count_if(is_delivered & is_stored).alias("known_rows"),
+            F.count_if(~is_delivered).alias("undelivered_rows"),
+        )
+        .where(F.col("new_rows") + F.col("known_rows") > 0)
+    )
 
 
 class IncrementalGold:
@@ -125,7 +146,7 @@ class IncrementalGold:
 
     def rebuild(self) -> None:
         """Compute all groups from the whole of silver."""
-        groups = self._totals_of(self.results.read())
+        groups = _group_totals(self.athletes.read(), self.results.read())
         self.totals.replace(groups.withColumn("new_pair_count", F.lit(0).cast("long")))
         self._note_basis()
 
@@ -133,21 +154,24 @@ class IncrementalGold:
         """Append to silver those raw results that it lacks, and upsert the groups they change."""
         if not self._is_current():
             self.rebuild()
-        unseen = unseen_rows(normalize_text(results), self.results.read(), "edition_year")
-        with scratch.staged(unseen, "new-results") as added:
-            self.results.append(added)
-            gains = self._totals_of(added).withColumn("new_pair_count", F.col("pair_count"))
-            before = self.totals.read().select(*GROUP_KEYS, *total_names(MEASURES))
-            self.totals.upsert(
-                gains.unionByName(before, allowMissingColumns=True)
-                .groupBy(*GROUP_KEYS)
-                .agg(*merged_totals(MEASURES), F.sum("new_pair_count").alias("new_pair_count"))
-                .where(F.col("new_pair_count") > 0)
-            )
+        with scratch.cached(normalize_text(results)) as delivered:
+            unseen = unseen_rows(delivered, self.results.read(), CONTEST_KEYS)
+            with scratch.staged(unseen, "new-results") as added:
+                self.results.append(added)
+                self.totals.upsert(self._changed_groups(added))
         self._note_basis()
 
-    def _totals_of(self, results: DataFrame) -> DataFrame:
-        return merge_totals(pair_totals(self.athletes.read(), results), GROUP_KEYS, MEASURES)
+    def _changed_groups(self, added: DataFrame) -> DataFrame:
+        athletes = conform(self.athletes.read(), [ATHLETE_SCHEMA["athlete_id"]])
+        gains = _group_totals(narrowed_to(athletes, added, ["athlete_id"]), added)
+        before = self.totals.read().select(*GROUP_KEYS, *total_names(MEASURES))
+        return (
+            gains.withColumn("new_pair_count", F.col("pair_count"))
+            .unionByName(before, allowMissingColumns=True)
+            .groupBy(*GROUP_KEYS)
+            .agg(*merged_totals(MEASURES), F.sum("new_pair_count").alias("new_pair_count"))
+            .where(F.col("new_pair_count") > 0)
+        )
 
     def _silver_files(self) -> str:
         files = sorted(self.athletes.read().inputFiles() + self.results.read().inputFiles())
@@ -159,3 +183,7 @@ class IncrementalGold:
     def _note_basis(self) -> None:
         one_row = self.basis.spark.range(1, numPartitions=1)
         self.basis.replace(one_row.select(F.lit(self._silver_files()).alias("silver_files")))
+
+
+def _group_totals(athletes: DataFrame, results: DataFrame) -> DataFrame:
+    return merge_totals(pair_totals(athletes, results), GROUP_KEYS, MEASURES)

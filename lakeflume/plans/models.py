@@ -43,6 +43,7 @@ def imputed_weights(athletes: DataFrame) -> DataFrame:
         .where(is_plausible("height"))
         .select("athlete_id", "sex", "height", weight.alias("weight"), split.alias("data_split"))
     )
+    rows = materialize(rows, "weights")
     prediction = _fit_weight(rows.where(F.col("data_split") == "train"))
     return rows.withColumn("predicted_weight", prediction)
 

@@ -1,6 +1,6 @@
 """Reports on what is wrong with the tables, and what that does to the averages."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from lakeflume.plans.summaries import pair_totals
 from lakeflume.schemas import GROUP_KEYS, MEASURES
 from lakeflume.scratch import materialize
 
+ENTRY_KEYS = ("result_id", "athlete_id", "entrant")
+
 _DIGEST_BYTES = 32
 
 
@@ -113,28 +115,50 @@ def conflicting_athletes(athletes: DataFrame, results: DataFrame) -> DataFrame:
 
     Takes cleaned tables. Only the rows of ids that occur more than once are compared in full.
     """
-    id_counts = require_not_null(athletes, ["athlete_id"]).groupBy("athlete_id").count()
-    repeated = materialize(id_counts.where(F.col("count") > 1).drop("count"), "repeated-ids")
+    repeated = _repeated_keys(require_not_null(athletes, ["athlete_id"]), ["athlete_id"])
+    shortened = athletes.withColumn("description", digest(F.col("description")))
+    return (
+        _conflicts(_distinct_among(shortened, repeated), ["athlete_id"])
+        .join(_result_counts(_distinct_among(results, repeated)), "athlete_id", "left")
+        .fillna({"result_count": 0})
+        .withColumn("surplus_pairs", F.col("result_count") * (F.col("version_count") - 1))
+    )
+
+
+def conflicting_entries(results: DataFrame) -> DataFrame:
+    """The entrants with several different rows in one contest, and where these differ.
+
+    A correction is stored beside the row that it corrects, so gold counts such an entry more than
+    once. The name is part of an entry, as unidentified entrants share an id. Takes cleaned results.
+    """
+    entries = require_not_null(results, ENTRY_KEYS)
+    return _conflicts(_distinct_among(entries, _repeated_keys(entries, ENTRY_KEYS)), ENTRY_KEYS)
+
+
+def _repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1)
+    return materialize(repeated.drop("count"), "repeated-keys")
+
 
-    def silver_rows(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, repeated, ["athlete_id"], "left_semi").distinct()
+def _distinct_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return lookup_join(rows, keys, keys.columns, "left_semi").distinct()
+
+
+def _conflicts(distinct_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with several rows, with their ``version_count`` and ``differing_columns``."""
 
     def name_if_varying(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return F.when((F.min(name) != F.max(name)) | partly_null, name)
 
-    details = [name for name in athletes.columns if name != "athlete_id"]
+    details = [name for name in distinct_rows.columns if name not in keys]
     return (
-        silver_rows(athletes.withColumn("description", digest(F.col("description"))))
-        .groupBy("athlete_id")
+        distinct_rows.groupBy(*keys)
         .agg(
             F.count("*").alias("version_count"),
             F.concat_ws(",", *map(name_if_varying, details)).alias("differing_columns"),
         )
         .where(F.col("version_count") > 1)
-        .join(_result_counts(silver_rows(results)), "athlete_id", "left")
-        .fillna({"result_count": 0})
-        .withColumn("surplus_pairs", F.col("result_count") * (F.col("version_count") - 1))
     )
 
 

@@ -63,7 +63,7 @@ def scan_cuts(
 
 def hot_result_keys(results: DataFrame, min_share: float = HOT_SHARE) -> DataFrame:
     """The raw values of the join, message and grouping keys that hold many of the results."""
-    return frequent_values(results, RESULT_KEYS, min_share)
+    return frequent_values(results, RESULT_KEYS, min_share).drop("share")
 
 
 def sport_sample(results: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:

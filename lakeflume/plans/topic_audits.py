@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lakeflume.functions.times import MICROS_PER_SECOND, micros_between
 from lakeflume.operators.cleaning import require_not_null, stack
 from lakeflume.operators.ordered import consecutive_stretches, preceding_max
-from lakeflume.plans.messages import decode_results
-from lakeflume.schemas import MESSAGE_POSITION
+from lakeflume.plans.messages import decode_results, decode_summaries
+from lakeflume.schemas import GROUP_KEYS, MESSAGE_POSITION
 
 LATE_AFTER_SECONDS = 600
 # A topic has few partitions, so each is scanned in blocks of 2 ** 14 offsets.
@@ -73,3 +73,21 @@ def publication_balance(results: DataFrame, result_messages: DataFrame) -> DataF
             F.sum(F.greatest(-excess, F.lit(0))).alias("surplus_count"),
         )
     )
+
+
+def snapshot_deliveries(summary_messages: DataFrame) -> DataFrame:
+    """Per snapshot of the summary topic, its groups, and how many of them were sent repeatedly.
+
+    A running summary never loses a group, so a ``group_count`` that falls points to lost messages.
+    """
+    return (
+        decode_summaries(summary_messages)
+        .groupBy("timestamp", *GROUP_KEYS)
+        .agg(F.count("*").alias("copies"))
+        .groupBy("timestamp")
+        .agg(
+            F.sum("copies").alias("message_count"),
+            F.count("*").alias("group_count"),
+            F.count_if(F.col("copies") > 1).alias("repeated_groups"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from lakeflume.operators.cleaning import conform, refine, stack
+from lakeflume.operators.cleaning import conform, normalize_text, refine, stack
 from lakeflume.plans import deliveries, medallion
 from lakeflume.queries import sql_fragments as sql
 from lakeflume.queries.workspace import Workspace
@@ -15,6 +15,7 @@ from lakeflume.schemas import (
     TABLE_SCHEMAS,
     text_schema,
 )
+from lakeflume.scratch import materialize
 from lakeflume.sources.csv_files import infer_types, read_fields
 from lakeflume.sources.dataset import LINE_ARCHIVES, Dataset
 from lakeflume.sources.line_archive import records
@@ -198,3 +199,24 @@ FROM delivered
 UNION ALL BY NAME
 FROM {sql.SILVER_RESULTS} ANTI JOIN delivered USING (edition_year)
 """
+
+
+def preview_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count per year what the landed results would add, and what replacing the year would lose."""
+    data = Dataset(spark, sf_dir)
+    landed = normalize_text(records(data.lines(RESULTS), RESULT_SCHEMA))
+    return deliveries.delivery_effects(data.cleaned(RESULTS), materialize(landed, "delivery"))
+
+
+DELIVERY_EFFECTS_SQL = f"""
+WITH stored AS {sql.SILVER_RESULTS},
+     delivered AS {sql.refined(sql.LANDED_RESULTS, RESULT_SCHEMA)},
+     compared AS (
+         SELECT edition_year, 'new' AS effect FROM (FROM delivered EXCEPT FROM stored)
+         UNION ALL SELECT edition_year, 'known' FROM (FROM delivered INTERSECT FROM stored)
+         UNION ALL SELECT edition_year, 'undelivered' FROM (FROM stored EXCEPT FROM delivered))
+SELECT edition_year, count(*) FILTER (effect = 'new') AS new_rows,
+       count(*) FILTER (effect = 'known') AS known_rows,
+       count(*) FILTER (effect = 'undelivered') AS undelivered_rows
+FROM compared GROUP BY edition_year HAVING new_rows + known_rows > 0
+"""

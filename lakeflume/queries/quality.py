@@ -5,7 +5,7 @@ from pyspark.sql.types import StringType, StructField
 
 from lakeflume.plans import athletes, quality
 from lakeflume.queries import sql_fragments as sql
-from lakeflume.schemas import ATHLETE_SCHEMA, ATHLETES, MEASURES, RESULTS, TABLE_SCHEMAS
+from lakeflume.schemas import ATHLETES, MEASURES, RESULTS, TABLE_SCHEMAS
 from lakeflume.sources.dataset import Dataset
 
 
@@ -113,13 +113,16 @@ def conflicting_bios(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.conflicting_athletes(data.cleaned(ATHLETES), data.cleaned(RESULTS))
 
 
-_VARYING_COLUMNS = ", ".join(
-    f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in ATHLETE_SCHEMA.names
-)
+def _varying_columns_sql(table: str) -> str:
+    names = TABLE_SCHEMAS[table].names
+    cases = (f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in names)
+    return f"concat_ws(',', {', '.join(cases)})"
+
+
 CONFLICTING_ATHLETES_SQL = f"""
 WITH versions AS (
          SELECT athlete_id, count(*) AS version_count,
-                concat_ws(',', {_VARYING_COLUMNS}) AS differing_columns
+                {_varying_columns_sql(ATHLETES)} AS differing_columns
          FROM {sql.SILVER_ATHLETES} WHERE athlete_id IS NOT NULL GROUP BY athlete_id),
      counts AS (SELECT athlete_id, count(*) AS n FROM {sql.SILVER_RESULTS} GROUP BY ALL)
 SELECT versions.*, coalesce(n, 0) AS result_count,
@@ -128,6 +131,20 @@ FROM versions LEFT JOIN counts USING (athlete_id) WHERE version_count > 1
 """
 
 
+def corrected_results(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the entries with a correction beside the old row, which gold counts more than once."""
+    return quality.conflicting_entries(Dataset(spark, sf_dir).cleaned(RESULTS))
+
+
+CONFLICTING_ENTRIES_SQL = f"""
+SELECT result_id, athlete_id, entrant, count(*) AS version_count,
+       {_varying_columns_sql(RESULTS)} AS differing_columns
+FROM {sql.SILVER_RESULTS}
+WHERE result_id IS NOT NULL AND athlete_id IS NOT NULL AND entrant IS NOT NULL
+GROUP BY result_id, athlete_id, entrant HAVING version_count > 1
+"""
+
+
 def join_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show per year and sport how many results find an athlete with both measures."""
     data = Dataset(spark, sf_dir)

@@ -31,6 +31,7 @@ GOLD = "avg_stats"
 
 MEASURES = ("height", "weight")
 GROUP_KEYS = ("sport", "medal", "sex", "country_noc")
+CONTEST_KEYS = ("edition_year", "result_id")
 MESSAGE_POSITION = ("msg_partition", "msg_offset")
 LINE_POSITION = ("file_id", "line_no")
 

@@ -1,6 +1,5 @@
-"""Working folders on storage that every executor can reach."""
+"""Keeping intermediate rows: in working folders that every executor can reach, or in the cache."""
 
-import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,8 +11,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path below the shared folder that the session names."""
-    return f"{_shared_folder(spark).rstrip('/')}/lakeflume/{label}-{uuid.uuid4().hex}"
+    """Make an empty folder in the session's shared folder, to last until the application ends."""
+    folder = _unused_path(spark, label)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
@@ -22,11 +25,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives the planner the
     size of the rows. The table is read lazily, so it stays until the application ends.
     """
-    folder = new_folder(df.sparkSession, label)
-    rows = _store(df, folder)
-    file_system, location = _locate(df.sparkSession, folder)
-    file_system.deleteOnExit(location)
-    return rows
+    return _store(df, f"{new_folder(df.sparkSession, label)}/rows")
 
 
 @contextmanager
@@ -35,7 +34,7 @@ def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
 
     After a failure the table stays, as it may be the only whole copy of the rows.
     """
-    folder = new_folder(df.sparkSession, label)
+    folder = _unused_path(df.sparkSession, label)
     rows = _store(df, folder)
     try:
         yield rows
@@ -46,18 +45,31 @@ def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
     file_system.delete(location, True)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` for the length of a block. What is lost with an executor is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whichever file system it names."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def _unused_path(spark: SparkSession, label: str) -> str:
+    return f"{_shared_folder(spark).rstrip('/')}/lakeflume-{label}-{uuid.uuid4().hex}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
     if spark.sparkContext.master.startswith("local"):
-        return os.path.join(tempfile.gettempdir(), spark.sparkContext.applicationId)
+        return tempfile.gettempdir()
     raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 

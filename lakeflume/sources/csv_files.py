@@ -6,6 +6,7 @@ surplus fields are dropped, and a value that does not fit its column's type is n
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -54,10 +55,12 @@ def landed_path(spark: SparkSession, landing: str, table: str) -> str:
 
 def read_fields(spark: SparkSession, path: str, dialect: Dialect = BACKSLASH_ESCAPED) -> DataFrame:
     """The records of a file or a folder of files as text, named by their header."""
-    reader = spark.read.options(**_FILE_OPTIONS, **dialect)
-    if not (scratch.exists(spark, path) and reader.text(path).inputFiles()):
-        raise FileNotFoundError(f"no CSV files have landed in {path}")
-    fields = reader.csv(path)
+    try:
+        fields = spark.read.options(**_FILE_OPTIONS, **dialect).csv(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"no CSV files have landed in {path}") from error
+        raise
     if not fields.columns:
         raise FileNotFoundError(f"the CSV files in {path} are all empty")
     return fields

@@ -18,7 +18,7 @@ SUMMARY_TOPIC = "summary_messages"
 class Dataset:
     """Two database tables, their landed CSV lines and two topics, each as ``<name>.parquet``.
 
-    The folder is only read. What a job needs in another form is put in a working folder.
+    Queries only read the folder. What a job needs in another form is put in a working folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

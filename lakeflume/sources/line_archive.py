@@ -14,7 +14,7 @@ from lakeflume.operators.joins import lookup_join
 from lakeflume.operators.merging import latest_per_key
 from lakeflume.schemas import LINE_POSITION, text_schema
 from lakeflume.scratch import materialize
-from lakeflume.sources.csv_files import BACKSLASH_ESCAPED
+from lakeflume.sources.csv_files import BACKSLASH_ESCAPED, landed_path
 
 
 def body_lines(lines: DataFrame) -> DataFrame:
@@ -33,6 +33,11 @@ def latest_records(lines: DataFrame, schema: StructType, key: str) -> DataFrame:
     return latest_per_key(keyed, [key], LINE_POSITION).select(*schema.names)
 
 
+def landed_lines(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """The lines of a table's files in a landing folder."""
+    return pack(spark, landed_path(spark, landing, table))
+
+
 def pack(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file or a folder of files. File ids count from 1 in the order of landing.
 

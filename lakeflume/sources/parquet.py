@@ -16,8 +16,8 @@ from lakeflume.parallel import per_table
 class ParquetTable:
     """A table in one folder, with a subfolder per value of the ``partition_by`` columns.
 
-    One job at a time may write it. It remembers the schema that it was given or last written
-    with, so that reading needs no look at the files and also works when there are none.
+    One job at a time may write it. It remembers the schema that it was given, or last read or
+    written with, so that reading needs no look into the files and also works when there are none.
     """
 
     def __init__(
@@ -39,7 +39,9 @@ class ParquetTable:
     def read(self) -> DataFrame:
         """The rows of the files that the table has now."""
         if self.schema is None:
-            return self.spark.read.parquet(self.path)
+            rows = self.spark.read.parquet(self.path)
+            self.schema = rows.schema
+            return rows
         return self.spark.read.schema(self.schema).parquet(self.path).to(self.schema.toNullable())
 
     def append(self, df: DataFrame) -> None:
@@ -121,8 +123,7 @@ class KeyedTable:
         if not self.stored.exists():
             self._replace_shards(changes)
             return
-        changes.persist()
-        try:
+        with scratch.cached(changes):
             touched = [row.shard for row in changes.select("shard").distinct().collect()]
             self.stored.schema = changes.schema
             key = F.struct(*self.keys).alias("_key")
@@ -134,8 +135,6 @@ class KeyedTable:
                 .drop("_key")
             )
             self._replace_shards(changes.unionByName(unchanged))
-        finally:
-            changes.unpersist()
 
     def _replace_shards(self, rows: DataFrame) -> None:
         self.stored.replace_partitions(rows.hint("rebalance", "shard"))

@@ -17,6 +17,7 @@ from lakeflume.functions.rows import row_in_task
 from lakeflume.schemas import MESSAGE_SCHEMA
 
 _KAFKA_COLUMNS = ("partition", "offset", "timestamp", "key", "value")
+_TASK_MESSAGES = 5_000_000
 _GLIMPSE_SECONDS = 24 * 3600
 _GLIMPSE_FILES = 64
 
@@ -80,8 +81,9 @@ class KafkaTopic:
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
-            # Without this, a topic of two partitions would keep only two cores busy.
+            # Without these, a topic of two partitions would be read by only two tasks.
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxRecordsPerPartition": str(_TASK_MESSAGES),
             **self.options,
         }
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from lakeflume.operators.joins import lookup_join
 from lakeflume.plans.athletes import athlete_totals, measured_athletes
 from lakeflume.plans.messages import decode_results
+from lakeflume.scratch import materialize
 from lakeflume.sources.topics import Topic
 from lakeflume.streaming.runner import StreamSettings
 
@@ -33,6 +34,9 @@ class ResultFeed:
     def join(self, results: DataFrame, by_athlete: DataFrame, how: str = "inner") -> DataFrame:
         """Join decoded messages to a table with an ``athlete_id``.
 
+        A table in files is copied at the start. The stream would not see new files anyway, and
+        this way it neither prepares the table for every micro-batch nor fails if it is replaced.
+
         A stateful stream gets no adaptive skew handling. If the table is too large to broadcast,
         the athletes that are hot in a glimpse of the topic at the start are therefore salted.
         """
@@ -41,7 +45,9 @@ class ResultFeed:
             return decode_results(self.topic.glimpse().sample(_PROBE_SHARE, seed=0))
 
         cache = self.settings.cache_athletes
-        return lookup_join(results, by_athlete, ["athlete_id"], how, typical=typical, cache=cache)
+        if cache or by_athlete.inputFiles():
+            by_athlete = materialize(by_athlete, "athletes")
+        return lookup_join(results, by_athlete, ["athlete_id"], how, typical=typical, pin=cache)
 
     def pairs(
         self,

@@ -5,10 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeflume.operators.cleaning import deduplicate, normalize_text
 from lakeflume.operators.merging import unseen_rows
-from lakeflume.schemas import RESULT_SCHEMA
+from lakeflume.schemas import CONTEST_KEYS, RESULT_SCHEMA
+from lakeflume.scratch import cached
 from lakeflume.sources.csv_files import stream_csv
 from lakeflume.sources.parquet import ParquetTable
-from lakeflume.streaming.runner import StreamSettings, fan_out, start_batches
+from lakeflume.streaming.runner import StreamSettings, start_batches
 
 
 def start_silver_intake(
@@ -21,14 +22,12 @@ def start_silver_intake(
     delivered again adds nothing.
     """
 
-    def append_new(rows: DataFrame) -> None:
+    def deliver(batch: DataFrame, _batch_id: int) -> None:
         if silver.exists():
-            silver.append(unseen_rows(rows, silver.read(), narrow_by="edition_year"))
+            with cached(batch):
+                silver.append(unseen_rows(batch, silver.read(), CONTEST_KEYS))
         else:
-            silver.append(deduplicate(rows))
-
-    def deliver(batch: DataFrame, _batch_id: int) -> None:
-        fan_out(batch, append_new)
+            silver.append(deduplicate(batch))
 
     results = normalize_text(stream_csv(silver.spark, folder, RESULT_SCHEMA, max_files))
     return start_batches(results, deliver, "append", settings)

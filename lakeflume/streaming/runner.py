@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakeflume.scratch import cached
 from lakeflume.sources.parquet import KeyedTable, ParquetTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -14,6 +15,8 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Each commit then uploads only its changes, and the whole state follows in the background.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows for the progress report costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -29,7 +32,7 @@ class StreamSettings:
         until_stopped: Keep waiting for input. By default the job ends once it has read
             everything that was there at its start.
         cache_athletes: Read and partition the athletes once instead of for every micro-batch.
-            Changes to a database table then only show after a restart.
+            Changes to a database table then only show after a restart, as those to files do.
     """
 
     checkpoint: str
@@ -76,12 +79,9 @@ def start_upserting(
 
 def fan_out(batch: DataFrame, *sinks: Callable[[DataFrame], None]) -> None:
     """Give one micro-batch to several sinks in order, computing it only once."""
-    batch.persist()
-    try:
+    with cached(batch):
         for sink in sinks:
             sink(batch)
-    finally:
-        batch.unpersist()
 
 
 def _start(

@@ -5,20 +5,27 @@ from tests import datasets
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run thousands of tiny jobs, and these settings cut what each costs to start.
+QUICK_START = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    # The tests run many tiny jobs, for which the JVM's optimizing compiler is only a burden.
-    java_options = (
-        f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
-    )
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", java_options)
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
+        .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.sql.session.timeZone", "UTC")
+        .config(map=QUICK_START)
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.warehouse.dir", str(home))
         .config("spark.ui.enabled", "false")

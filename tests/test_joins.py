@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakeflume.operators.joins import Salting, enrich, fits_broadcast, group_join, lookup_join
+from lakeflume.operators.joins import enrich, fits_broadcast, group_join, lookup_join, narrowed_to
+from lakeflume.operators.salting import Salting
 from lakeflume.scratch import materialize
 from tests.support import NO_BROADCAST, assert_same_rows, frame, plan_of, settings
 
@@ -39,12 +40,29 @@ def test_a_lookup_refuses_to_keep_unmatched_dimension_rows(facts, dimension):
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, facts):
     with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
         salting = Salting.measure(facts, ["key"])
-    assert len(salting.hot_hashes) == 1
+    assert len(salting.salts) == 1
     tasks = salting.spread(facts).repartition(16, *salting.join_keys)
     sizes = [row[1] for row in tasks.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 1.5 * sum(sizes) / 16
 
 
+def test_the_salts_of_all_hot_keys_together_grow_only_with_the_tasks(spark):
+    keys = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 100).alias("key"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        salts = sorted(Salting.measure(keys, ["key"]).salts.values())
+    assert len(salts) == 101 and sum(salts) < 40 * 200
+    assert salts[-1] == pytest.approx(50 * salts[0], rel=0.05)
+
+
+@pytest.mark.parametrize(("max_hashes", "kept"), [(3, "IN (10, 20)"), (2, "BETWEEN 10 AND 20")])
+def test_a_delivery_narrows_a_table_by_its_keys_or_else_their_range(spark, facts, max_hashes, kept):
+    delivered = frame(spark, "key int", [(10,), (20,), (20,), (None,)])
+    with settings(spark, NO_BROADCAST):
+        narrowed = narrowed_to(facts, delivered, ["key"], max_hashes)
+        assert "PushedFilters: [Or(And(GreaterThanOrEqual(key,10)" in plan_of(narrowed)
+        assert_same_rows(narrowed, facts.where(f"key {kept} OR key IS NULL"))
+
+
 def test_a_table_that_compresses_well_is_measured_before_a_broadcast(spark):
     ten_megabytes = materialize(spark.range(10_000).select(F.lit("x" * 1000).alias("text")), "text")
     assert fits_broadcast(ten_megabytes, max_bytes=11_000_000)

@@ -155,9 +155,9 @@ def test_unseen_rows_treat_null_as_a_value(spark):
     schema = "year int, name string"
     stored = frame(spark, schema, [(2000, "a"), (2004, None), (None, "b"), (1990, "c")])
     delivered = frame(spark, schema, [(2000, "a"), (2004, None), (None, "b"), *[(2004, "c")] * 2])
-    assert_same_rows(unseen_rows(delivered, stored, "year"), [(2004, "c")])
+    assert_same_rows(unseen_rows(delivered, stored, ["year"]), [(2004, "c")])
     with pytest.raises(ValueError, match="differ"):
-        unseen_rows(delivered.withColumn("year", F.col("year").cast("long")), stored, "year")
+        unseen_rows(delivered.withColumn("year", F.col("year").cast("long")), stored, ["year"])
 
 
 def test_a_sample_gives_copies_their_share_whatever_the_partitioning(spark):

@@ -38,6 +38,14 @@ def test_declared_columns_are_not_inferred_and_must_exist(spark, tmp_path):
         read_csv(spark, str(tmp_path), text_schema(["name"]))
 
 
+def test_a_missing_folder_an_empty_one_and_empty_files_are_no_delivery(spark, tmp_path):
+    (tmp_path / "no files").mkdir()
+    (tmp_path / "no lines.csv").touch()
+    for name in ("missing", "no files", "no lines.csv"):
+        with pytest.raises(FileNotFoundError):
+            read_csv(spark, str(tmp_path / name))
+
+
 def test_doubled_quotes_and_line_breaks_survive_a_round_trip(spark, tmp_path):
     texts = [' a "b", c ', "one\n\ntwo\n", '\\"', "ends\\", '"', "#x", " ", "\t", "é" * 70_000]
     rows = [(None, None, None), *((None, text, text) for text in texts), (1, "x", None)]
@@ -88,15 +96,19 @@ def test_staged_rows_outlive_only_a_failure(spark):
     assert rows.count() == 3
 
 
-def test_on_a_cluster_working_folders_lie_only_in_the_shared_folder():
-    def cluster(session_settings: dict):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=session_settings, sparkContext=context)
+def test_working_folders_lie_in_the_shared_folder_that_the_session_names(spark):
+    folder = scratch.new_folder(spark, "rows")
+    assert os.path.dirname(folder) == spark.conf.get("spark.checkpoint.dir")
+    assert os.listdir(folder) == []
+
 
-    named = cluster({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch.new_folder(named, "rows").startswith("hdfs:///shared/lakeflume/rows-")
+def test_on_a_cluster_nothing_falls_back_to_one_machine():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch.new_folder(cluster({}), "rows")
+        scratch.new_folder(cluster, "rows")
+    with pytest.raises(ValueError, match="table on a server"):
+        embedded_table(cluster)
 
 
 @pytest.mark.parametrize(
@@ -125,6 +137,13 @@ def test_appends_to_a_database_keep_earlier_rows_and_values_it_cannot_store(spar
     assert_same_rows(table.read(), rows * 2)
 
 
+def test_a_database_table_can_keep_a_layout_with_fewer_columns(spark):
+    table = replace(embedded_table(spark), columns=["id", "mean"])
+    frame(spark, "id int, mean double", [(1, 1.5)]).write.jdbc(table.url, table.name)
+    table.append(frame(spark, "id int, mean double, extra int", [(2, 2.5, 0), (3, math.nan, 0)]))
+    assert_same_rows(table.read(), [(1, 1.5), (2, 2.5), (3, None)])
+
+
 def test_a_file_topic_numbers_its_messages_on_and_bounds_its_glimpse(spark, tmp_path):
     topic = FileTopic(spark, str(tmp_path / "a topic"), segment_messages=2)
     for start in (0, 100):

@@ -125,6 +125,22 @@ def test_a_running_stream_sees_new_athletes_unless_cached(rig, cache_athletes, s
     assert_same_rows(rig.stored_history(), [(0, 1, 160.0), second])
 
 
+def test_a_running_stream_outlives_the_replacement_of_its_athlete_files(rig):
+    stored = rig.table("athletes")
+    stored.replace(rig.athletes)
+    rig.athletes = stored.read()
+    rig.send((1, 0))
+    stream = rig.start_summary(until_stopped=True)
+    try:
+        stream.processAllAvailable()
+        stored.replace(frame(rig.spark, ATHLETE_COLUMNS, []))
+        rig.send((2, 0))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(rig.stored_history(), [(0, 1, 160.0), (1, 2, 175.0)])
+
+
 def test_repeats_are_recognised_after_a_restart(rig):
     for arrivals in ([(1, 0, "7"), (1, 0, None)], [(1, DAY, "7"), (1, DAY, None), (2, DAY, "7")]):
         rig.send(*arrivals)
