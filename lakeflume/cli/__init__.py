@@ -11,7 +11,7 @@ from lakeflume.cli.connections import Connections
 from lakeflume.plans.medallion import STAGES
 from lakeflume.streaming.runner import StreamSettings
 
-COMMANDS = (*batch.COMMANDS, *streams.COMMANDS, reports.query)
+COMMANDS = (*batch.COMMANDS, *streams.COMMANDS, *reports.COMMANDS)
 
 _TABLE = "a Parquet folder or db:NAME"
 _TOPIC = "a folder of messages or kafka:NAME"
@@ -21,8 +21,9 @@ _OPTIONS = {
     "declared": {"action": "store_true", "help": "use the known column types; infer none"},
     "quoting": {"choices": list(batch.DIALECTS), "help": "how a quote is written inside a field"},
     "start_at": {"choices": STAGES, "help": "resume at this stage"},
+    "table": {"help": _TABLE},
     "athletes": {"help": f"the athletes: {_TABLE}"},
-    "results": {"help": f"the results to publish: {_TABLE}"},
+    "results": {"help": f"the results: {_TABLE}"},
     "result_topic": {"help": _TOPIC},
     "summary_topic": {"help": _TOPIC},
     "summary_table": {"help": _TABLE},

@@ -6,7 +6,7 @@ from lakeflume.cli.connections import Connections
 from lakeflume.plans import deliveries, medallion, messages
 from lakeflume.schemas import ATHLETES, GOLD, RESULT_SCHEMA, RESULTS, TABLE_SCHEMAS
 from lakeflume.sources.csv_files import BACKSLASH_ESCAPED, DOUBLED_QUOTES, landed_path, read_csv
-from lakeflume.sources.line_archive import pack
+from lakeflume.sources.line_archive import landed_lines
 from lakeflume.sources.parquet import Lake, ParquetTable
 
 DIALECTS = {"backslash": BACKSLASH_ESCAPED, "doubled": DOUBLED_QUOTES}
@@ -35,7 +35,7 @@ def bronze(
 
 def strict_bronze(site: Connections, landing: str, lake: str, quarantine: str) -> None:
     """Load only sound CSV lines into bronze, and quarantine the others with a reason."""
-    lines = {table: _landed_lines(site, landing, table) for table in TABLE_SCHEMAS}
+    lines = {table: landed_lines(site.spark, landing, table) for table in TABLE_SCHEMAS}
     layer = Lake.at(site.spark, lake).bronze
     deliveries.load_strictly(lines, layer, ParquetTable(site.spark, quarantine))
 
@@ -55,7 +55,7 @@ def gold(site: Connections, lake: str) -> None:
 def merge_athletes(site: Connections, landing: str, lake: str) -> None:
     """Upsert landed athletes into silver, the newest record of each winning."""
     stored = Lake.at(site.spark, lake).silver.table(ATHLETES)
-    deliveries.merge_athletes(stored, _landed_lines(site, landing, ATHLETES))
+    deliveries.merge_athletes(stored, landed_lines(site.spark, landing, ATHLETES))
 
 
 def refresh_gold(site: Connections, landing: str, lake: str) -> None:
@@ -91,10 +91,6 @@ def refill_summary(site: Connections, summary_topic: str, summary_table: str) ->
     messages.refill_summary_table(site.topic(summary_topic).read(), site.table(summary_table))
 
 
-def _landed_lines(site: Connections, landing: str, table: str) -> DataFrame:
-    return pack(site.spark, landed_path(site.spark, landing, table))
-
-
 def _landed_results(site: Connections, landing: str) -> DataFrame:
     return read_csv(site.spark, landed_path(site.spark, landing, RESULTS), RESULT_SCHEMA)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeflume.operators.cleaning import conform
 from lakeflume.schemas import SCAN_KEYS, TABLE_SCHEMAS
-from lakeflume.sources.database import DatabaseTable, KeyRanges
+from lakeflume.sources.database import DatabaseTable, KeyCuts, KeyRanges
 from lakeflume.sources.parquet import ParquetTable
 from lakeflume.sources.tables import Table
 from lakeflume.sources.topics import FileTopic, KafkaTopic, Topic, plain_login
@@ -39,13 +39,16 @@ class Connections:
         return cls(spark, tomllib.loads(Path(path).read_text("utf-8")) if path else {})
 
     def table(self, location: str, scan_key: str | None = None) -> Table:
-        """The table at a location. A database table is read in ranges of ``scan_key``."""
+        """The table at a location. A database table is read in ranges of ``scan_key``.
+
+        The settings in ``[database.tables.NAME]`` win over those in ``[database]``.
+        """
         if not location.startswith(_DATABASE_PREFIX):
             return ParquetTable(self.spark, location)
-        section = self._section("database", location)
-        split = KeyRanges(scan_key, section.get("ranges", KeyRanges.count)) if scan_key else None
-        name, options = location.removeprefix(_DATABASE_PREFIX), _login(section) | _options(section)
-        return DatabaseTable(self.spark, section["url"], name, options, split)
+        name, shared = location.removeprefix(_DATABASE_PREFIX), self._section("database", location)
+        section = {"key": scan_key, **shared, **shared.get("tables", {}).get(name, {})}
+        options, columns = _login(section) | _options(section), section.get("columns")
+        return DatabaseTable(self.spark, section["url"], name, options, _split(section), columns)
 
     def read(self, location: str, table: str) -> DataFrame:
         """The rows of the athlete or results table at a location, with 64-bit athlete ids."""
@@ -67,6 +70,15 @@ class Connections:
         return self.sections[name]
 
 
+def _split(section: Mapping[str, Any]) -> KeyRanges | KeyCuts | None:
+    if section["key"] is None:
+        return None
+    if "cuts" in section:
+        return KeyCuts(section["key"], section["cuts"])
+    count = section.get("ranges", KeyRanges.count)
+    return KeyRanges(section["key"], count, section.get("lower"), section.get("upper"))
+
+
 def _login(section: Mapping[str, Any]) -> dict[str, str]:
     if "user" not in section:
         return {}

@@ -1,4 +1,4 @@
-"""The command that runs any query of ``lakeflume.queries`` on a dataset."""
+"""Commands that look at data: previews, exports, and every query of ``lakeflume.queries``."""
 
 import importlib
 import inspect
@@ -7,7 +7,11 @@ from collections.abc import Callable, Iterator
 
 from lakeflume import queries
 from lakeflume.cli.connections import Connections
+from lakeflume.operators.cleaning import conform
+from lakeflume.schemas import ATHLETES, RESULTS, TABLE_SCHEMAS
 from lakeflume.sources.console import show
+from lakeflume.sources.dataset import LINE_ARCHIVES, RESULT_TOPIC, SUMMARY_TOPIC, Dataset
+from lakeflume.sources.line_archive import landed_lines
 
 
 def _find_queries() -> Iterator[tuple[str, Callable]]:
@@ -21,6 +25,33 @@ def _find_queries() -> Iterator[tuple[str, Callable]]:
 QUERIES = dict(_find_queries())
 
 
+def show_table(site: Connections, table: str) -> None:
+    """Print 20 rows of a table."""
+    show(site.table(table).read(), table)
+
+
+def export(
+    site: Connections,
+    dataset: str,
+    athletes: str | None = None,
+    results: str | None = None,
+    landing: str | None = None,
+    result_topic: str | None = None,
+    summary_topic: str | None = None,
+) -> None:
+    """Copy the given tables, landed files and topics into a dataset folder, for queries to read."""
+    contents = {}
+    for name, location in {ATHLETES: athletes, RESULTS: results}.items():
+        if location:
+            contents[name] = conform(site.read(location, name), TABLE_SCHEMAS[name])
+        if landing:
+            contents[LINE_ARCHIVES[name]] = landed_lines(site.spark, landing, name)
+    for name, location in {RESULT_TOPIC: result_topic, SUMMARY_TOPIC: summary_topic}.items():
+        if location:
+            contents[name] = site.topic(location).read()
+    Dataset(site.spark, dataset).layer.replace(contents)
+
+
 def query(site: Connections, name: str, dataset: str, output: str | None = None) -> None:
     """Run a report or try a job on a dataset; show the result, or write it to a new folder."""
     result = QUERIES[name](site.spark, dataset)
@@ -28,3 +59,6 @@ def query(site: Connections, name: str, dataset: str, output: str | None = None)
         show(result, name)
     else:
         result.write.parquet(output, mode="errorifexists")
+
+
+COMMANDS = (show_table, export, query)

@@ -2,8 +2,7 @@
 
 from lakeflume.cli.connections import Connections
 from lakeflume.schemas import ATHLETE_SCHEMA, ATHLETES, GROUP_KEYS, RESULTS
-from lakeflume.sources.csv_files import landed_path
-from lakeflume.sources.line_archive import latest_records, pack
+from lakeflume.sources.line_archive import landed_lines, latest_records
 from lakeflume.sources.parquet import KeyedTable, Lake, ParquetTable
 from lakeflume.streaming import archive, journal, monitors, readers, summary, windows
 from lakeflume.streaming.feed import ResultFeed
@@ -130,7 +129,7 @@ def park_results(
 
 def retry_parked(site: Connections, parking: str, landing: str, output: str) -> None:
     """Move the parked messages of newly landed athletes to a table; stop park-results first."""
-    lines = pack(site.spark, landed_path(site.spark, landing, ATHLETES))
+    lines = landed_lines(site.spark, landing, ATHLETES)
     arrivals = latest_records(lines, ATHLETE_SCHEMA, "athlete_id")
     parked = archive.parking_table(site.spark, parking)
     archive.retry_parked(parked, arrivals, ParquetTable(site.spark, output))

@@ -1,11 +1,13 @@
 """The commands, run the way a team would chain them. All hosts and logins here are made up."""
 
+from dataclasses import replace
+
 import pytest
 
 from lakeflume.cli import main
 from lakeflume.cli.connections import Connections
 from lakeflume.schemas import RESULTS, SUMMARY_PAYLOAD, TABLE_SCHEMAS
-from lakeflume.sources.database import KeyRanges, embedded_table
+from lakeflume.sources.database import KeyCuts, KeyRanges, embedded_table
 from lakeflume.streaming.journal import snapshot_at
 from tests import datasets
 from tests.datasets import EXAMPLE, EXAMPLE_GOLD, EXAMPLE_LIVE
@@ -42,7 +44,8 @@ def test_gold_can_be_published_printed_and_stored_again(spark, home, tmp_path, c
 
 
 def test_the_streaming_job_runs_from_a_database_back_into_it(spark, home, tmp_path):
-    athletes, results, output = (embedded_table(spark) for _ in range(3))
+    output = embedded_table(spark)
+    athletes, results = (replace(output, name=name) for name in TABLE_SCHEMAS)
     for name, table in zip(TABLE_SCHEMAS, (athletes, results)):
         table.append(spark.read.parquet(f"{home}/bronze/{name}"))
     file = tmp_path / "connections.toml"
@@ -119,6 +122,27 @@ def test_any_query_can_be_shown_or_written(spark, odd_dataset, tmp_path, capsys)
     assert spark.read.parquet(f"{tmp_path}/rows").count() == 20
 
 
+def test_queries_run_on_an_export_of_tables_files_and_topics(spark, home, tmp_path, capsys):
+    dataset = f"--dataset {tmp_path}/export"
+    run(f"""export {dataset} --athletes {home}/bronze/athlete_bio --results {home}/bronze/{RESULTS}
+        --landing {home}/landing --result-topic {home}/topic""")
+    expected = dict(gold_summary=EXAMPLE_GOLD, build_lake=EXAMPLE_GOLD, live_summary=EXAMPLE_LIVE)
+    for name, rows in expected.items():
+        run(f"query --name {name} {dataset} --output {tmp_path}/{name}")
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}").select(*MEANS), rows)
+    capsys.readouterr()
+    run(f"show-table --table {tmp_path}/live_summary")
+    assert "Athletics" in capsys.readouterr().out
+
+
+def test_a_database_table_can_have_settings_of_its_own(spark):
+    tables = {"a": {"cuts": [5, 9]}, "b": {"key": "id", "upper": 99}, "c": {"columns": ["x"]}}
+    site = Connections(spark, {"database": {"url": "jdbc:none", "ranges": 4, "tables": tables}})
+    assert site.table("db:a", "result_id").split == KeyCuts("result_id", [5, 9])
+    assert site.table("db:b", "result_id").split == KeyRanges("id", 4, upper=99)
+    assert (site.table("db:c").split, site.table("db:c").columns) == (None, ["x"])
+
+
 def test_passwords_come_from_the_environment_and_are_not_shown(spark, monkeypatch):
     login = {"user": "ann", "password_variable": "MADE_UP_PASSWORD"}
     plaintext = {"kafka.security.protocol": "SASL_PLAINTEXT"}
