@@ -17,10 +17,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-_WHOLE_NUMBER = r"[+-]?\d++"
-_NUMBER = (
-    r"\s*+(?:[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|(?i:nan|[+-]?inf(?:inity)?))\s*+"
-)
+_WHOLE_NUMBER = r"[+-]?\d+"
+_NUMBER = r"\s*(?:[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|[+-]?inf(?:inity)?))\s*"
 _BOOLEAN = r"(?i:true|false)"
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d++)?"
@@ -39,11 +37,6 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"^(?:{pattern})\z")
 
 
-def looks_typed(text: Column) -> Column:
-    """Whether the text is spelled like a number, a boolean or a date."""
-    return matches(text, "|".join(pattern for _, pattern in _SPELLINGS))
-
-
 def parse(text: Column, data_type: DataType) -> Column:
     """Read text as a value of ``data_type``. A time without a zone is taken as UTC."""
     if isinstance(data_type, TimestampType):

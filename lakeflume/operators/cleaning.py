@@ -69,16 +69,9 @@ def flatten(df: DataFrame, struct: Column) -> DataFrame:
 
 
 def cells(df: DataFrame) -> DataFrame:
-    """One row per cell, with its ``column_name``, its value as ``text``, and ``rows`` set to 1.
-
-    Each column also gets a null cell with ``rows`` 0, so that it shows even if the table is empty.
-    """
+    """One row per cell, with its ``column_name`` and its value as ``text``."""
     texts = df.select(*(column(name).cast("string") for name in df.columns))
-    placeholders = df.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(df.columns)).alias("column_name"), F.lit(0).alias("rows")
-    )
-    filled = texts.unpivot([], None, "column_name", "text").withColumn("rows", F.lit(1))
-    return filled.unionByName(placeholders, allowMissingColumns=True)
+    return texts.unpivot([], None, "column_name", "text")
 
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:

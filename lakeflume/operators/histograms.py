@@ -83,8 +83,9 @@ def clipped_mean(
     attach = _attach_by_window if fits_tasks else _attach_by_join
 
     mass = F.sum(F.col("value") * F.col("frequency"))
-    reach = deviations * F.sqrt(F.try_divide("squares", F.col("group_size") - 1))
-    is_near = F.abs(F.col("value") - F.col("group_mean")) <= reach
+    # Without a root or a division, a value that lies exactly at the limit is not rounded over it.
+    square = (F.col("value") - F.col("group_mean")) ** 2
+    is_near = square * (F.col("group_size") - 1) <= deviations**2 * F.col("squares")
     is_alone = F.col("frequency") == F.col("group_size")
 
     kept = attach(counts, keys, value_count=F.sum("frequency"))

@@ -77,8 +77,11 @@ def counted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Inner join for aggregates: equal fact rows travel as one, with their number in ``repeats``.
 
     Pass only the fact columns that the aggregate needs. A hot key then shrinks to one row per
-    output group before anything is shuffled.
+    output group before anything is shuffled. Large facts are spared even that shuffle if the
+    dimension ``fits_broadcast``; for small ones, measuring it would cost more than it saves.
     """
+    if not _looks_small(facts) and fits_broadcast(dimension):
+        return facts.withColumn("repeats", F.lit(1).cast("long")).join(F.broadcast(dimension), key)
     counted = facts.groupBy(*facts.columns).agg(F.count("*").alias("repeats"))
     return counted.join(dimension, key)
 

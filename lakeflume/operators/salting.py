@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeflume.operators.frequent import frequent_values
+from lakeflume.operators.sketches import frequent_values
 
 SALT = "_salt"
 

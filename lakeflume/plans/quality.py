@@ -57,10 +57,15 @@ def _raw_values(df: DataFrame) -> DataFrame:
     """One row per column and distinct value, with its ``rows``, ``length`` and ``cleaned`` form."""
     raw = F.col("text")
     is_text = F.col("column_name").isin(text_columns(df))
+    # A null in no rows makes each column show even if the table is empty.
+    placeholders = df.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(df.columns)).alias("column_name"), F.lit(0).alias("rows")
+    )
     return (
         cells(df)
         .groupBy("column_name", "text")
-        .agg(F.sum("rows").alias("rows"))
+        .agg(F.count("*").alias("rows"))
+        .unionByName(placeholders, allowMissingColumns=True)
         .withColumn("cleaned", F.when(is_text, clean_text(raw)).otherwise(raw))
         .select(
             "column_name",

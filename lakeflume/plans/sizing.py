@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeflume.functions.text import clean_text
 from lakeflume.operators.cleaning import require_not_null, stack
-from lakeflume.operators.frequent import frequent_values
 from lakeflume.operators.sampling import sample_per_stratum
+from lakeflume.operators.sketches import even_cuts, frequent_values
 from lakeflume.schemas import SCAN_KEYS
 
 # 2 ** 14 registers give a standard error of 0.8%. A sketch of few ids takes only a few bytes.
@@ -16,8 +16,6 @@ SKETCH_PRECISION = 14
 RESULT_KEYS = ("athlete_id", "result_id", "sport", "country_noc")
 # With the sketch's error, this finds every value in 1% of the rows and none in under 0.5%.
 HOT_SHARE = 0.0075
-# A cut point is off by at most this fraction's inverse of the rows.
-_CUT_ACCURACY = 1000
 
 
 def distinct_athletes(results: DataFrame) -> DataFrame:
@@ -48,17 +46,8 @@ def scan_cuts(
     tables: Mapping[str, DataFrame], keys: Mapping[str, str] = SCAN_KEYS, ranges: int = 10
 ) -> DataFrame:
     """Keys that cut each table into ``ranges`` parts of about equal size, as ``KeyCuts`` takes."""
-    shares = [number / ranges for number in range(1, ranges)]
-
-    def cuts(df: DataFrame, key: str) -> DataFrame:
-        summary = df.agg(
-            F.count(key).alias("key_count"),
-            F.percentile_approx(key, shares, _CUT_ACCURACY).alias("cuts"),
-        )
-        numbered = summary.select("key_count", F.posexplode("cuts").alias("index", "cut_value"))
-        return numbered.select((F.col("index") + 1).alias("cut_no"), "key_count", "cut_value")
-
-    return stack({name: cuts(df, keys[name]) for name, df in tables.items()}, "source_table")
+    cuts = {name: even_cuts(df, keys[name], ranges) for name, df in tables.items()}
+    return stack(cuts, "source_table")
 
 
 def hot_result_keys(results: DataFrame, min_share: float = HOT_SHARE) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from lakeflume.operators.cleaning import conform, normalize_text, refine, stack
+from lakeflume.operators.inference import infer_types
 from lakeflume.plans import deliveries, medallion
 from lakeflume.queries import sql_fragments as sql
 from lakeflume.queries.workspace import Workspace
@@ -16,7 +17,7 @@ from lakeflume.schemas import (
     text_schema,
 )
 from lakeflume.scratch import materialize
-from lakeflume.sources.csv_files import infer_types, read_fields
+from lakeflume.sources.csv_files import read_fields
 from lakeflume.sources.dataset import LINE_ARCHIVES, Dataset
 from lakeflume.sources.line_archive import records
 

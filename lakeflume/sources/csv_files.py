@@ -1,4 +1,4 @@
-"""Landed CSV files: lenient reading, type inference and export.
+"""Landed CSV files: lenient reading, as a table or a stream, and export.
 
 Every file starts with a header, and blank lines are skipped. Empty and missing fields are null,
 surplus fields are dropped, and a value that does not fit its column's type is null.
@@ -7,24 +7,12 @@ surplus fields are dropped, and a value that does not fit its column's type is n
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, IntegralType, StringType, StructField, StructType
 
 from lakeflume import scratch
-from lakeflume.functions.parsing import looks_typed, matches, parse
-from lakeflume.functions.text import column
-from lakeflume.operators.cleaning import cells, conform
-from lakeflume.schemas import text_schema
+from lakeflume.operators.cleaning import conform
+from lakeflume.operators.inference import infer_schema
 
 Dialect = Mapping[str, str]
 
@@ -35,17 +23,6 @@ DOUBLED_QUOTES: Dialect = {"escape": '"', "multiLine": "true"}
 
 _FILE_OPTIONS = {"header": "true", "recursiveFileLookup": "true"}
 
-# The types that inference tries, narrowest first. Bit i of a mask says that a value of this type
-# also fits type i, so that an int fits the first three.
-_CANDIDATES = (
-    (IntegerType(), 0b00111),
-    (LongType(), 0b00110),
-    (DoubleType(), 0b00100),
-    (BooleanType(), 0b01000),
-    (DateType(), 0b10000),
-)
-_TYPES = {data_type.simpleString(): data_type for data_type, _ in _CANDIDATES}
-
 
 def landed_path(spark: SparkSession, landing: str, table: str) -> str:
     """A table's place in a landing folder: the file ``<table>.csv``, or else a folder of files."""
@@ -53,6 +30,21 @@ def landed_path(spark: SparkSession, landing: str, table: str) -> str:
     return single_file if scratch.exists(spark, single_file) else f"{landing}/{table}"
 
 
+def parser_schema(columns: Iterable[StructField]) -> StructType:
+    """The types in which to ask Spark's CSV parser for the columns.
+
+    It reads whole numbers and booleans as ``conform`` does, and faster. It has its own spellings
+    for the other types (``70d`` is a number, ``nan`` is none), so those are fetched as text.
+    """
+    native = IntegralType | BooleanType
+    return StructType(
+        [
+            StructField(f.name, f.dataType if isinstance(f.dataType, native) else StringType())
+            for f in columns
+        ]
+    )
+
+
 def read_fields(spark: SparkSession, path: str, dialect: Dialect = BACKSLASH_ESCAPED) -> DataFrame:
     """The records of a file or a folder of files as text, named by their header."""
     try:
@@ -74,23 +66,21 @@ def read_csv(
 ) -> DataFrame:
     """Typed records. Columns that ``schema`` leaves out are inferred, at the cost of a pass."""
     fields = read_fields(spark, path, dialect)
-    types = list(schema)
-    if missing := [field.name for field in types if field.name not in fields.columns]:
+    known = {field.name: field for field in schema}
+    if missing := [name for name in known if name not in fields.columns]:
         raise ValueError(f"the CSV files in {path} lack the declared columns {missing}")
-    undeclared = fields.drop(*(field.name for field in types))
-    if undeclared.columns:
-        types += [
-            StructField(row.column_name, _TYPES.get(row.inferred_type, StringType()))
-            for row in infer_types(undeclared).collect()
-        ]
-    return conform(fields, types)
+    if len(known) < len(fields.columns):
+        known |= {field.name: field for field in infer_schema(fields.drop(*known))}
+    columns = [known[name] for name in fields.columns]
+    reader = spark.read.schema(parser_schema(columns)).options(**_FILE_OPTIONS, **dialect)
+    return conform(reader.csv(path), columns)
 
 
 def stream_csv(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """Typed records of the files in a folder as they land, at most ``max_files`` at a time."""
-    reader = spark.readStream.schema(text_schema(schema.names))
+    reader = spark.readStream.schema(parser_schema(schema))
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return conform(reader.options(**_FILE_OPTIONS, **BACKSLASH_ESCAPED).csv(folder), schema)
@@ -100,38 +90,3 @@ def write_csv(df: DataFrame, folder: str, dialect: Dialect = DOUBLED_QUOTES) ->
     """Export rows to a new folder, one file per task, with their padding intact."""
     keep_padding = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     df.write.options(**keep_padding, **dialect).csv(folder, header=True)
-
-
-def infer_types(fields: DataFrame) -> DataFrame:
-    """For each text column, the narrowest type that all its values fit, in one aggregate.
-
-    Returns ``column_name``, ``column_no`` from 1 and ``inferred_type``. A column is a string if
-    nothing else fits or it has no values.
-    """
-    column_no = F.array_position(F.lit(fields.columns), F.col("column_name")).cast("int")
-    return (
-        cells(fields)
-        .groupBy("column_name")
-        .agg(F.bit_and(_fitting_types(F.col("text"))).alias("mask"))
-        .select(
-            "column_name",
-            column_no.alias("column_no"),
-            _narrowest_type(F.col("mask")).alias("inferred_type"),
-        )
-    )
-
-
-def _fitting_types(text: Column) -> Column:
-    fits = (F.when(parse(text, data_type).isNotNull(), mask) for data_type, mask in _CANDIDATES)
-    _, int_mask = _CANDIDATES[0]
-    # Most cells are short whole numbers or free text, and are spared a try of every type.
-    return (
-        F.when(matches(text, r"\d{1,9}+"), int_mask)
-        .when(looks_typed(text), F.coalesce(*fits, F.lit(0)))
-        .when(text.isNotNull(), 0)
-    )
-
-
-def _narrowest_type(mask: Column) -> Column:
-    names = (F.when(F.bit_get(mask, F.lit(bit)) == 1, name) for bit, name in enumerate(_TYPES))
-    return F.coalesce(*names, F.lit("string"))

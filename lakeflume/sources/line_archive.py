@@ -12,9 +12,9 @@ from lakeflume.functions.text import is_blank
 from lakeflume.operators.cleaning import conform, flatten
 from lakeflume.operators.joins import lookup_join
 from lakeflume.operators.merging import latest_per_key
-from lakeflume.schemas import LINE_POSITION, text_schema
+from lakeflume.schemas import LINE_POSITION
 from lakeflume.scratch import materialize
-from lakeflume.sources.csv_files import BACKSLASH_ESCAPED, landed_path
+from lakeflume.sources.csv_files import BACKSLASH_ESCAPED, landed_path, parser_schema
 
 
 def body_lines(lines: DataFrame) -> DataFrame:
@@ -84,5 +84,5 @@ def _is_body() -> Column:
 
 def _located_records(lines: DataFrame, schema: StructType) -> DataFrame:
     filled = body_lines(lines).where(~is_blank(F.col("line_text")))
-    fields = F.from_csv("line_text", text_schema(schema.names).toDDL(), dict(BACKSLASH_ESCAPED))
+    fields = F.from_csv("line_text", parser_schema(schema).toDDL(), dict(BACKSLASH_ESCAPED))
     return conform(flatten(filled, fields).drop("line_text"), schema)

@@ -3,7 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lakeflume.operators.joins import enrich, fits_broadcast, group_join, lookup_join, narrowed_to
+from lakeflume.operators.joins import (
+    counted_join,
+    enrich,
+    fits_broadcast,
+    group_join,
+    lookup_join,
+    narrowed_to,
+)
 from lakeflume.operators.salting import Salting
 from lakeflume.scratch import materialize
 from tests.support import NO_BROADCAST, assert_same_rows, frame, plan_of, settings
@@ -32,6 +39,17 @@ def test_a_lookup_equals_the_plain_join(spark, facts, dimension, how, session):
         assert_same_rows(joined, facts.join(dimension, "key", how))
 
 
+@pytest.mark.parametrize(("threshold", "shuffles"), [("6000", False), ("-1", True)])
+def test_a_counted_join_stands_for_all_pairs(spark, threshold, shuffles):
+    many = spark.range(9000).select((F.col("id") % 3 * (F.col("id") % 400)).alias("key"))
+    few = spark.range(600).select((F.col("id") % 500).alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = counted_join(many, few, "key")
+        assert ("hashpartitioning" in plan_of(joined)) == shuffles
+        pairs = many.join(few, "key").groupBy("key").count()
+        assert_same_rows(joined.groupBy("key").sum("repeats"), pairs)
+
+
 def test_a_lookup_refuses_to_keep_unmatched_dimension_rows(facts, dimension):
     with pytest.raises(ValueError, match="unmatched dimension rows"):
         lookup_join(facts, dimension, ["key"], "full")

@@ -16,9 +16,11 @@ from lakeflume.functions.json_text import unwrap_exactly
 from lakeflume.operators import histograms, ordered
 from lakeflume.operators.cleaning import refine, require_not_null, to_numeric
 from lakeflume.operators.codec import decode, encode
+from lakeflume.operators.inference import infer_types
 from lakeflume.operators.merging import unseen_rows
 from lakeflume.operators.sampling import sample_per_stratum
-from lakeflume.schemas import RESULT_PAYLOAD
+from lakeflume.operators.sketches import even_cuts
+from lakeflume.schemas import RESULT_PAYLOAD, text_schema
 from tests.support import assert_same_rows, frame, rows_of
 
 few_examples = examples(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -125,6 +127,36 @@ def test_clipping_removes_extremes_pass_by_pass(spark, task_values):
     )
 
 
+@pytest.mark.parametrize("distance", [1.0, 7.0, 23.0])
+def test_clipping_keeps_values_exactly_at_the_limit(spark, distance):
+    rows = [(0, 170 - distance, 1), (0, 170.0, 17), (0, 170 + distance, 1)]
+    counts = frame(spark, "key int, value double, frequency long", rows)
+    assert_same_rows(histograms.clipped_mean(counts, ["key"], 3, 1), [(0, 19, 19, 170.0)])
+
+
+@pytest.mark.parametrize("guess_rows", [0, 2, 100])
+def test_the_last_row_counts_for_a_type_whatever_was_guessed(spark, guess_rows):
+    columns = {
+        "int": [None, None, "1"],
+        "bigint": ["1", "2", "2147483648"],
+        "double": ["2147483648", "2", "0.5"],
+        "boolean": ["True", None, "FALSE"],
+        "date": [None, "2020-01-01", None],
+        "string": ["1.5", "2", "true"],
+    }
+    fields = frame(spark, text_schema(columns), zip(*columns.values()))
+    expected = [(name, number, name) for number, name in enumerate(columns, 1)]
+    assert_same_rows(infer_types(fields, guess_rows), expected)
+
+
+def test_cuts_are_keys_of_the_table_to_the_last_bit(spark):
+    first, count = 2**62 + 1, 100_000
+    cuts = rows_of(even_cuts(spark.range(first, first + 2 * count, 2, numPartitions=5), "id", 4))
+    assert [cut[:2] for cut in cuts] == [(1, count), (2, count), (3, count)]
+    for number, _, key in cuts:
+        assert key % 2 == 1 and (key - first) / 2 / count == pytest.approx(number / 4, abs=0.002)
+
+
 @few_examples
 @given(rows=st.lists(st.tuples(ids, texts, texts), min_size=1, max_size=30))
 def test_exact_decoding_undoes_encoding(spark, rows):

@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from lakeflume import scratch
+from lakeflume.operators.cleaning import conform
 from lakeflume.operators.codec import as_text
 from lakeflume.schemas import MESSAGE_SCHEMA, text_schema
 from lakeflume.sources.csv_files import DOUBLED_QUOTES, read_csv, write_csv
 from lakeflume.sources.database import KeyCuts, KeyRanges, embedded_table
-from lakeflume.sources.line_archive import pack
+from lakeflume.sources.line_archive import pack, records
 from lakeflume.sources.parquet import KeyedTable, MicroBatchTable
 from lakeflume.sources.topics import FileTopic, KafkaTopic, plain_login
 from tests.support import assert_same_rows, frame, rows_of, settings
@@ -31,6 +33,16 @@ def test_each_csv_column_gets_the_narrowest_type_that_fits_all_files(spark, tmp_
     assert_same_rows(rows.select("small", "flag"), [(1, True), (-(2**31), None), (4, False)])
 
 
+def test_csv_fields_are_typed_as_any_other_text_is(spark, tmp_path):
+    texts = ["7", "+7", "007", " 7", "7.0", "7d", "nan", "2147483648", "TRUE", " true", "1984", "x"]
+    schema = StructType.fromDDL("a int, b long, c double, d boolean, e date")
+    rows = [[text] * len(schema) for text in texts]
+    (tmp_path / "a.csv").write_text("\n".join(map(",".join, [schema.names, *rows])))
+    converted = conform(frame(spark, text_schema(schema.names), rows), schema)
+    assert_same_rows(read_csv(spark, str(tmp_path), schema), converted)
+    assert_same_rows(records(pack(spark, str(tmp_path)), schema), converted)
+
+
 def test_declared_columns_are_not_inferred_and_must_exist(spark, tmp_path):
     (tmp_path / "a.csv").write_text("code,number\n007,007\n")
     assert rows_of(read_csv(spark, str(tmp_path), text_schema(["code"]))) == [("007", 7)]
