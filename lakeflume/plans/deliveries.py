@@ -78,8 +78,8 @@ def merge_athletes(table: ParquetTable, lines: DataFrame) -> None:
 def supersede_athletes(table: ParquetTable, delivered: DataFrame) -> None:
     """Put all delivered rows, uncleaned, in the place of the stored rows with their ids."""
     stored = table.read()
-    kept = without_keys(stored, delivered, "athlete_id")
-    table.rewrite(kept.unionByName(delivered.select(*stored.columns)))
+    with scratch.cached(delivered.select(*stored.columns)) as rows:
+        table.rewrite(without_keys(stored, rows, "athlete_id").unionByName(rows))
 
 
 class EditionTable:

@@ -243,10 +243,10 @@ WITH delivered AS (
                       / (max(msg_offset) OVER p - min(msg_offset) OVER p + 1)
                       * {DAILY_DELIVERIES})::INT AS delivery
          FROM {sql.DECODED_RESULTS} WINDOW p AS (PARTITION BY msg_partition)),
+     newest AS (SELECT delivery, max(msg_time) AS msg_time FROM delivered GROUP BY delivery),
      in_time AS (
-         FROM delivered
-         QUALIFY closes_at <= max(msg_time) OVER () AND coalesce(closes_at > max(msg_time) OVER (
-             ORDER BY delivery RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
+         FROM delivered m
+         WHERE delivery <= (SELECT min(delivery) FROM newest WHERE msg_time >= m.closes_at))
 SELECT msg_time::DATE AS msg_day, {sql.GROUP}, {sql.COUNT_AND_MEANS}
 FROM {sql.stream_pairs("in_time")} GROUP BY ALL
 """

@@ -60,6 +60,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds anything but the hidden files that a broken-off write leaves."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return False
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def _unused_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/lakeflume-{label}-{uuid.uuid4().hex}"
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeflume import scratch
 from lakeflume.parallel import per_table
+from lakeflume.sources.tables import writers_for
 
 
 class ParquetTable:
@@ -33,8 +34,8 @@ class ParquetTable:
         self.partition_by = list(partition_by)
 
     def exists(self) -> bool:
-        """Whether the table has been created."""
-        return scratch.exists(self.spark, self.path)
+        """Whether a write to the table has ever been completed."""
+        return scratch.has_content(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The rows of the files that the table has now."""
@@ -119,25 +120,21 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert new keys and replace known ones, null matching null. A repeat is harmless."""
-        changes = changes.withColumn("shard", self.shard)
-        if not self.stored.exists():
-            self._replace_shards(changes)
-            return
-        with scratch.cached(changes):
-            touched = [row.shard for row in changes.select("shard").distinct().collect()]
-            self.stored.schema = changes.schema
-            key = F.struct(*self.keys).alias("_key")
-            unchanged = (
-                self.stored.read()
-                .where(F.col("shard").isin(touched))
-                .select("*", key)
-                .join(changes.select(key), "_key", "left_anti")
-                .drop("_key")
-            )
-            self._replace_shards(changes.unionByName(unchanged))
-
-    def _replace_shards(self, rows: DataFrame) -> None:
-        self.stored.replace_partitions(rows.hint("rebalance", "shard"))
+        with scratch.cached(changes.withColumn("shard", self.shard)) as rows:
+            touched = dict(rows.groupBy("shard").count().collect())
+            most_rows = sum(touched.values())
+            if self.stored.exists():
+                self.stored.schema = rows.schema
+                old = self.stored.read().where(F.col("shard").isin(list(touched)))
+                most_rows += old.count()
+                rows = rows.unionByName(self._unchanged(old, rows))
+            # Ranges keep a small shard in one file, and split a large one over many tasks.
+            by_shard = rows.repartitionByRange(writers_for(most_rows), "shard", F.hash(*self.keys))
+            self.stored.replace_partitions(by_shard)
+
+    def _unchanged(self, old: DataFrame, changes: DataFrame) -> DataFrame:
+        key = F.struct(*self.keys).alias("_key")
+        return old.select("*", key).join(changes.select(key), "_key", "left_anti").drop("_key")
 
 
 @dataclass(frozen=True)

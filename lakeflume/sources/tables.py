@@ -1,9 +1,12 @@
 """What the jobs need of a table, whether it lies in the lake or in a database."""
 
+import math
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+ROWS_PER_WRITER = 500_000
+
 
 class Table(Protocol):
     """Rows that can be read and added to."""
@@ -13,3 +16,11 @@ class Table(Protocol):
 
     def append(self, df: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
+
+
+def writers_for(rows: int) -> int:
+    """How many tasks should write this many rows, each making a file or opening a connection.
+
+    A stateful stream has to ask, because Spark does not merge its small partitions.
+    """
+    return max(1, math.ceil(rows / ROWS_PER_WRITER))

@@ -13,13 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeflume.operators.means import mean_columns, merge_totals, total_names
 from lakeflume.operators.merging import latest_per_key
 from lakeflume.operators.ordered import running_sums
-from lakeflume.plans.messages import publish_summary
 from lakeflume.schemas import GROUP_KEYS, MEASURES
 from lakeflume.sources.parquet import Layer
 from lakeflume.sources.tables import Table
 from lakeflume.sources.topics import Topic
 from lakeflume.streaming.feed import ResultFeed
-from lakeflume.streaming.runner import fan_out, start_batches
+from lakeflume.streaming.runner import deliver_summary, fan_out, start_batches
 
 STEP_MESSAGES = 5
 # Snapshots are ordered by these columns, so within a micro-batch the partitions take turns.
@@ -53,7 +52,7 @@ def start_journal(
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .select(*SNAPSHOT_ID, *GROUP_KEYS, "pair_count", *mean_columns(MEASURES))
         )
-        fan_out(entries, lambda rows: publish_summary(rows, topic), table.append)
+        deliver_summary(entries, topic, table)
 
     def deliver(pairs: DataFrame, batch_id: int) -> None:
         steps = merge_totals(pairs, [*GROUP_KEYS, *step], MEASURES)

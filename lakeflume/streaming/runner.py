@@ -7,8 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakeflume.plans.messages import publish_summary
 from lakeflume.scratch import cached
 from lakeflume.sources.parquet import KeyedTable, ParquetTable
+from lakeflume.sources.tables import Table, writers_for
+from lakeflume.sources.topics import Topic
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LARGE_STATE = {
@@ -84,6 +87,14 @@ def fan_out(batch: DataFrame, *sinks: Callable[[DataFrame], None]) -> None:
             sink(batch)
 
 
+def deliver_summary(summary: DataFrame, topic: Topic, table: Table) -> None:
+    """Publish rows to a topic and then append them to a table, from as few tasks as they need."""
+    with cached(summary):
+        rows = summary.coalesce(writers_for(summary.count()))
+        publish_summary(rows, topic)
+        table.append(rows)
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, settings: StreamSettings, large_state: bool
 ) -> StreamingQuery:

@@ -13,13 +13,13 @@ from lakeflume.functions.json_text import unwrap_exactly
 from lakeflume.operators.codec import decode
 from lakeflume.operators.means import group_means, mean_columns, merged_totals
 from lakeflume.operators.merging import first_occurrences, latest_per_key
-from lakeflume.plans.messages import publish_results, publish_summary
+from lakeflume.plans.messages import publish_results
 from lakeflume.schemas import GROUP_KEYS, MEASURES, RESULT_PAYLOAD, SNAPSHOT_SCHEMA
 from lakeflume.sources.parquet import KeyedTable
 from lakeflume.sources.tables import Table
 from lakeflume.sources.topics import Topic
 from lakeflume.streaming.feed import ResultFeed
-from lakeflume.streaming.runner import fan_out, start_batches, start_upserting
+from lakeflume.streaming.runner import deliver_summary, start_batches, start_upserting
 
 
 def start_live_summary(
@@ -41,7 +41,7 @@ def start_live_summary(
 
     def deliver(groups: DataFrame, batch_id: int) -> None:
         snapshot = groups.withColumn("batch_id", F.lit(batch_id)).to(SNAPSHOT_SCHEMA)
-        fan_out(snapshot, lambda rows: publish_summary(rows, topic), table.append)
+        deliver_summary(snapshot, topic, table)
 
     stamped = summary.withColumn("timestamp", F.current_timestamp())
     return start_batches(stamped, deliver, "complete", feed.settings, large_state=count_once)

@@ -18,7 +18,7 @@ from lakeflume.schemas import MESSAGE_SCHEMA, text_schema
 from lakeflume.sources.csv_files import DOUBLED_QUOTES, read_csv, write_csv
 from lakeflume.sources.database import KeyCuts, KeyRanges, embedded_table
 from lakeflume.sources.line_archive import pack, records
-from lakeflume.sources.parquet import KeyedTable, MicroBatchTable
+from lakeflume.sources.parquet import KeyedTable, MicroBatchTable, ParquetTable
 from lakeflume.sources.topics import FileTopic, KafkaTopic, plain_login
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -78,6 +78,15 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert_same_rows(packed, [(n, *line) for n, lines in numbered for line in enumerate(lines, 1)])
 
 
+def test_what_a_crashed_first_write_left_behind_is_no_table(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "t"))
+    assert not table.exists()
+    (tmp_path / "t" / "_temporary").mkdir(parents=True)
+    assert not table.exists()
+    table.append(spark.range(0))
+    assert table.exists()
+
+
 def test_an_upsert_matches_null_keys_and_leaves_other_shards_alone(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ["day", "name"], shard=F.col("day"))
     schema = "day int, name string, total int"
@@ -89,6 +98,18 @@ def test_an_upsert_matches_null_keys_and_leaves_other_shards_alone(spark, tmp_pa
     assert set((tmp_path / "t" / "shard=1").iterdir()) == resting
 
 
+@pytest.mark.parametrize(("rows_per_writer", "files"), [(1000, range(2, 3)), (100, range(9, 11))])
+def test_an_upsert_makes_files_by_rows_not_by_tasks(
+    spark, tmp_path, monkeypatch, rows_per_writer, files
+):
+    monkeypatch.setattr("lakeflume.sources.tables.ROWS_PER_WRITER", rows_per_writer)
+    table = KeyedTable(spark, str(tmp_path / "t"), ["id"], shard=(F.col("id") < 50).cast("int"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        table.upsert(spark.range(900, numPartitions=20))
+    assert_same_rows(table.read(), spark.range(900))
+    assert len(table.read().inputFiles()) in files
+
+
 def test_a_micro_batch_that_is_delivered_again_is_stored_once(spark, tmp_path):
     table = MicroBatchTable(spark, str(tmp_path / "t"), spark.range(0).schema)
     for batch_id in (0, 1, 1):

@@ -89,6 +89,7 @@ def test_both_sinks_get_a_snapshot_after_every_five_messages(rig):
     history = [(0, 5, 160.0), (1, 10, 175.0), (2, 12, 172.5)]
     assert_same_rows(rig.stored_history(), history)
     assert_same_rows(rig.published_history(), history)
+    assert len(rig.output.read().inputFiles()) == len(history)
 
 
 def test_after_a_table_outage_only_the_topic_has_the_snapshot_twice(rig):
