@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -45,6 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. The master and all other Spark settings come from the launcher."""
     options = vars(_parser().parse_args(arguments))
     command, connections = options.pop("command"), options.pop("connections")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lakeflume").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"lakeflume {_dashed(command.__name__)}").getOrCreate()
     command(Connections.load(spark, connections), **options)
 

@@ -42,5 +42,6 @@ def unwrap_exactly(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is a whole JSON object."""
-    return F.json_object_keys(text).isNotNull()
+    """Whether the text is a whole JSON object, to the same parser that reads its fields."""
+    parsed = F.from_json(text, "broken string", {"columnNameOfCorruptRecord": "broken"})
+    return parsed.isNotNull() & parsed["broken"].isNull()

@@ -20,7 +20,7 @@ def is_plausible(measure: str) -> Column:
 
 
 def measure_status(measure: str) -> Column:
-    """Judge a text column as ``missing``, ``ok`` (any number) or ``not_numeric``."""
+    """Classify a text column as ``missing``, ``ok`` (any number) or ``not_numeric``."""
     text = F.col(measure)
     return (
         F.when(text.isNull() | (F.trim(text) == ""), "missing")

@@ -29,7 +29,7 @@ def star_edges(members: DataFrame, group_keys: Sequence[str], node: str) -> Data
         .drop("_greatest")
     )
     return (
-        lookup_join(members.select(*group_keys, node), hubs, group_keys)
+        lookup_join(members.select(*group_keys, node), materialize(hubs, "hubs"), group_keys)
         .where(F.col(node) != F.col("target"))
         .select(F.col(node).alias("source"), "target")
     )

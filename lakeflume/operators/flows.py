@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from lakeflume.operators.salting import Salting
 
+# Spark does not merge the partitions of a cached table, so a small graph has to ask for few.
+_LEAST_EDGES_PER_TASK = 200_000
+
 
 class EvenFlow:
     """Edges over which each source splits an amount equally among its targets.
@@ -15,10 +18,14 @@ class EvenFlow:
 
     def __init__(self, edges: DataFrame, source: str, target: str) -> None:
         self._target = target
-        self._salting = salting = Salting.measure(edges, [source])
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        max_tasks = max(cores, edges.count() // _LEAST_EDGES_PER_TASK)
+        self._salting = salting = Salting.measure(edges, [source], max_tasks)
         degrees = edges.groupBy(source).agg(F.count("*").alias("degree"))
         spread = salting.spread(edges.select(source, target))
         self._edges = salting.pin(spread.join(salting.replicate(degrees), salting.join_keys))
+        # Otherwise every use of the edges in one plan would set out to fill the cache at once.
+        self._edges.count()
 
     def send(self, amounts: DataFrame, default: float = 0.0) -> DataFrame:
         """Turn an ``amount`` per source into one per target. Unlisted sources send ``default``."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lakeflume.operators.sketches import frequent_values
 
+_log = logging.getLogger(__name__)
+
 SALT = "_salt"
 
 _LEAST_HOT_SHARE = 0.001
@@ -37,12 +40,13 @@ class Salting:
     tasks: int
 
     @classmethod
-    def measure(cls, facts: DataFrame, keys: Sequence[str]) -> Salting:
+    def measure(cls, facts: DataFrame, keys: Sequence[str], max_tasks: float = math.inf) -> Salting:
         """Find the keys that alone would half fill a task. There are about 1,000 at most."""
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), max_tasks)
         hashes = facts.select(key_hash(keys).alias("key_hash"))
         hot = frequent_values(hashes, ["key_hash"], max(0.5 / tasks, _LEAST_HOT_SHARE)).collect()
         salts = {int(key.key_value): math.ceil(key.share * tasks * _SALTS_PER_TASK) for key in hot}
+        _log.info("Joining on %s in %d tasks, with %d hot keys salted", keys, tasks, len(salts))
         return cls(tuple(keys), salts, tasks)
 
     @property

@@ -50,14 +50,15 @@ def line_fault(line: Column, schema: StructType) -> Column:
 
 def load_strictly(lines: Mapping[str, DataFrame], bronze: Layer, quarantine: ParquetTable) -> None:
     """Replace bronze with each table's sound records, and the quarantine with the other lines."""
-    rejected = {}
+    sound, rejected = {}, {}
     for table, landed in lines.items():
         schema = TABLE_SCHEMAS[table]
         judged = body_lines(landed).select(
             *LINE_POSITION, line_fault(F.col("line_text"), schema).alias("reason"), "line_text"
         )
-        bronze.table(table).replace(records(judged.where(F.col("reason").isNull()), schema))
+        sound[table] = records(judged.where(F.col("reason").isNull()), schema)
         rejected[table] = judged.where(F.col("reason").isNotNull())
+    bronze.replace(sound)
     quarantine.replace(stack(rejected, "source_table"))
 
 

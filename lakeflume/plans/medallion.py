@@ -4,6 +4,7 @@ Each stage reads only what the one before has written and replaces its own table
 run alone and run again.
 """
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ STAGES = ("bronze", "silver", "gold")
 
 Schemas = Mapping[str, Iterable[StructField]]
 
+_log = logging.getLogger(__name__)
+
 
 class StageFailed(RuntimeError):
     """A stage of ``build_lake`` failed. Pass ``stage`` as ``start_at`` to resume."""
@@ -79,6 +82,7 @@ def build_lake(
         "gold": lambda: summarize_gold(lake.silver, lake.gold),
     }
     for stage in STAGES[STAGES.index(start_at) :]:
+        _log.info("Starting the %s stage", stage)
         try:
             stages[stage]()
         except Exception as error:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeflume.functions.measures import measure_status
-from lakeflume.functions.text import clean_text, column, digest
+from lakeflume.functions.text import clean_text, digest
 from lakeflume.operators.cleaning import (
     cells,
     normalize_text,

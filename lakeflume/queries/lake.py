@@ -5,6 +5,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from lakeflume.operators.cleaning import conform, normalize_text, refine, stack
 from lakeflume.operators.inference import infer_types
+from lakeflume.parallel import per_table
 from lakeflume.plans import deliveries, medallion
 from lakeflume.queries import sql_fragments as sql
 from lakeflume.queries.workspace import Workspace
@@ -96,8 +97,11 @@ LANDED_MEANS_SQL = f"SELECT {sql.GROUP}, {sql.MEANS} FROM {_LANDED_PAIRS} GROUP
 def infer_landing_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the narrowest type of each column of the landed files, for later loads to declare."""
     landing = Dataset(spark, sf_dir).landing_folder()
-    types = {name: infer_types(read_fields(spark, f"{landing}/{name}")) for name in TABLE_SCHEMAS}
-    return stack(types, "source_table")
+
+    def types_of(table: str) -> DataFrame:
+        return infer_types(read_fields(spark, f"{landing}/{table}"))
+
+    return stack(per_table(spark, TABLE_SCHEMAS, types_of), "source_table")
 
 
 def _column_types_sql(table: str) -> str:

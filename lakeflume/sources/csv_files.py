@@ -16,10 +16,12 @@ from lakeflume.operators.inference import infer_schema
 
 Dialect = Mapping[str, str]
 
+# The parser fails the whole job at a line with more fields than this, instead of cutting it.
+_LIMITS = {"maxColumns": "1000000"}
 # One record per line, and \" for a quote. Large files are split over tasks.
-BACKSLASH_ESCAPED: Dialect = {"escape": "\\"}
+BACKSLASH_ESCAPED: Dialect = {"escape": "\\", **_LIMITS}
 # "" for a quote, and line breaks inside quotes. A file cannot be split, so deliver many.
-DOUBLED_QUOTES: Dialect = {"escape": '"', "multiLine": "true"}
+DOUBLED_QUOTES: Dialect = {"escape": '"', "multiLine": "true", **_LIMITS}
 
 _FILE_OPTIONS = {"header": "true", "recursiveFileLookup": "true"}
 

@@ -77,7 +77,7 @@ def retry_parked(parked: MicroBatchTable, arrivals: DataFrame, recovered: Parque
     recovering a message twice.
     """
     newcomers = arrivals.select("athlete_id", "sex", "country_noc", F.lit(True).alias("arrived"))
-    waiting = parked.stored.read()
+    newcomers, waiting = scratch.materialize(newcomers, "newcomers"), parked.stored.read()
     with scratch.staged(lookup_join(waiting, newcomers, ["athlete_id"], "left"), "retry") as tried:
         matched = tried.where("arrived").select(*_RESULT_COLUMNS, "sex", "country_noc")
         if recovered.exists():

@@ -1,5 +1,7 @@
 """Starting streams: checkpoints, triggers, state settings and delivery to several sinks."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +15,8 @@ from lakeflume.sources.parquet import KeyedTable, ParquetTable
 from lakeflume.sources.tables import Table, writers_for
 from lakeflume.sources.topics import Topic
 
+_log = logging.getLogger(__name__)
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -56,7 +60,13 @@ def start_batches(
     Set ``large_state`` if the state grows with the messages. It is then kept on the executors'
     disks instead of their heaps, unless the session names a state store of its own.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(deliver)
+
+    def deliver_and_log(batch: DataFrame, batch_id: int) -> None:
+        start = time.monotonic()
+        deliver(batch, batch_id)
+        _log.info("Delivered micro-batch %d in %.1f s", batch_id, time.monotonic() - start)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(deliver_and_log)
     return _start(stream.sparkSession, writer, settings, large_state)
 
 

@@ -66,6 +66,13 @@ def test_exact_unwrapping_keeps_escapes(spark):
     check(spark, json_text.unwrap_exactly, cases)
 
 
+def test_only_a_whole_and_valid_object_is_a_json_object(spark):
+    objects = ["{}", ' {"a":[1]} ', '{"broken":"yes"}']
+    others = [None, "", " ", "null", "7", "[]", "[{}]", '{"a":1', '{"a":1,}', '{"a":"raw\ttab"}']
+    cases = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
+    check(spark, json_text.is_json_object, cases)
+
+
 def test_a_line_gets_the_first_fault_that_applies(spark):
     schema = text_schema(["name", "athlete_id", "note"])
     cases = {

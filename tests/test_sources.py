@@ -43,6 +43,13 @@ def test_csv_fields_are_typed_as_any_other_text_is(spark, tmp_path):
     assert_same_rows(records(pack(spark, str(tmp_path)), schema), converted)
 
 
+def test_a_line_with_a_flood_of_surplus_fields_is_cut(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2" + ",x" * 100_000)
+    loaded = read_csv(spark, str(tmp_path))
+    assert rows_of(loaded) == [(1, 2)]
+    assert rows_of(records(pack(spark, str(tmp_path)), loaded.schema)) == [(1, 2)]
+
+
 def test_declared_columns_are_not_inferred_and_must_exist(spark, tmp_path):
     (tmp_path / "a.csv").write_text("code,number\n007,007\n")
     assert rows_of(read_csv(spark, str(tmp_path), text_schema(["code"]))) == [("007", 7)]
