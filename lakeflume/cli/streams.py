@@ -32,6 +32,7 @@ def replay_summary(
     athletes: str,
     summary_topic: str,
     summary_table: str,
+    count_once: bool = False,
     **stream,
 ) -> None:
     """Publish the results table, then run the live summary on it.
@@ -45,6 +46,7 @@ def replay_summary(
         site.read(athletes, ATHLETES),
         site.topic(summary_topic),
         site.table(summary_table),
+        count_once,
     ).awaitTermination()
 
 
@@ -155,6 +157,11 @@ def contest_activity(site: Connections, result_topic: str, output: str, **stream
     monitors.start_activity(_feed(site, result_topic, stream), table).awaitTermination()
 
 
+def contest_bursts(site: Connections, table: str, output: str) -> None:
+    """Turn the table that contest-activity keeps into one row per burst of messages."""
+    ParquetTable(site.spark, output).replace(monitors.bursts(site.table(table).read()))
+
+
 def silver_intake(
     site: Connections,
     landing: str,
@@ -190,5 +197,6 @@ COMMANDS = (
     topic_health,
     headcount,
     contest_activity,
+    contest_bursts,
     silver_intake,
 )

@@ -77,7 +77,8 @@ def _contract(edges: DataFrame, level: int, chunk_edges: int) -> DataFrame:
     ranks = [F.xxhash64(end, F.lit(level)).alias(f"{end}_rank") for end in ("source", "target")]
 
     def merge_locally(part: DataFrame) -> DataFrame:
-        ranked = part.select("source", "target", *ranks)
+        # Sorting makes a task that is run again cut the same chunks, and so pick the same roots.
+        ranked = part.sortWithinPartitions("source", "target").select("source", "target", *ranks)
         return ranked.mapInArrow(_chunk_merger(chunk_edges), "node long, root long")
 
     def link(source: str, target: str) -> Column:
@@ -89,7 +90,6 @@ def _contract(edges: DataFrame, level: int, chunk_edges: int) -> DataFrame:
         .where(F.col("node") != F.col("root"))
         .select(F.inline(F.array(link("node", "root"), link("root", "node"))))
         .hint("rebalance", "source")
-        .sortWithinPartitions("source")
     )
     least_root = F.array_min("roots")
     return (

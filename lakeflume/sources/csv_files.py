@@ -82,7 +82,8 @@ def stream_csv(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
     """Typed records of the files in a folder as they land, at most ``max_files`` at a time."""
-    reader = spark.readStream.schema(parser_schema(schema))
+    # By default, a file that is moved in with a week-old modification time would be skipped.
+    reader = spark.readStream.schema(parser_schema(schema)).option("maxFileAge", "36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return conform(reader.options(**_FILE_OPTIONS, **BACKSLASH_ESCAPED).csv(folder), schema)

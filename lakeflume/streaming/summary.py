@@ -48,14 +48,20 @@ def start_live_summary(
 
 
 def start_replayed_summary(
-    results: DataFrame, feed: ResultFeed, athletes: DataFrame, topic: Topic, table: Table
+    results: DataFrame,
+    feed: ResultFeed,
+    athletes: DataFrame,
+    topic: Topic,
+    table: Table,
+    count_once: bool = False,
 ) -> StreamingQuery:
     """Publish a whole results table to the feed's topic, then start the live summary on it.
 
-    To resume, call ``start_live_summary``. Publishing again would count every result twice.
+    To resume, call ``start_live_summary``. Publishing again would count every result twice,
+    unless ``count_once`` is set.
     """
     publish_results(results, feed.topic)
-    return start_live_summary(feed, athletes, topic, table)
+    return start_live_summary(feed, athletes, topic, table, count_once)
 
 
 def start_current_summary(

@@ -80,6 +80,14 @@ def test_a_stream_command_fills_its_table(spark, home, tmp_path, command, rows):
     assert spark.read.parquet(str(places["output"])).count() == rows
 
 
+def test_bursts_follow_from_the_activity_table(spark, home, tmp_path):
+    slots, bursts = tmp_path / "slots", tmp_path / "bursts"
+    run(f"contest-activity --result-topic {home}/topic --output {slots} --checkpoint {tmp_path}/s")
+    run(f"contest-bursts --table {slots} --output {bursts}")
+    repeated = spark.read.parquet(str(bursts)).where("message_count > 1")
+    assert_same_rows(repeated.select("msg_key", "message_count"), [("10", 2), ("12", 2)])
+
+
 def test_the_journal_ends_with_the_live_averages(spark, home, tmp_path):
     run(f"""summary-journal --result-topic {home}/topic --athletes {home}/bronze/athlete_bio
         --summary-topic {tmp_path}/topic --summary-table {tmp_path}/journal

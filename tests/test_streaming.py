@@ -1,5 +1,6 @@
 """Streams over many micro-batches, restarts and failures."""
 
+import os
 from dataclasses import replace
 from datetime import date
 
@@ -206,6 +207,16 @@ def test_the_intake_reads_each_file_once_and_adds_only_unseen_rows(rig, tmp_path
     assert_same_rows(rig.output.read().select("result_id", "sport"), [(1, "judo"), (2, "judo")])
 
 
+def test_the_intake_takes_a_file_that_lands_with_an_old_date(rig, tmp_path):
+    for result_id in range(2):
+        datasets.land(tmp_path, athlete_event_results=[f"{result_id},1,Judo"])
+        if result_id:
+            os.utime(tmp_path / RESULTS / "1.csv", (1, 1))
+        stream = landing.start_silver_intake(str(tmp_path / RESULTS), rig.output, rig.settings)
+        stream.awaitTermination()
+    assert_same_rows(rig.output.read().select("result_id"), [(0,), (1,)])
+
+
 def test_starting_a_stream_leaves_the_session_settings_as_they_were(rig):
     before = rig.spark.conf.getAll
     rig.send((1, 0))
