@@ -47,8 +47,9 @@ class Connections:
             return ParquetTable(self.spark, location)
         name, shared = location.removeprefix(_DATABASE_PREFIX), self._section("database", location)
         section = {"key": scan_key, **shared, **shared.get("tables", {}).get(name, {})}
-        options, columns = _login(section) | _options(section), section.get("columns")
-        return DatabaseTable(self.spark, section["url"], name, options, _split(section), columns)
+        options = _login(section) | _options(section)
+        writing = {key: section[key] for key in ("columns", "direct") if key in section}
+        return DatabaseTable(self.spark, section["url"], name, options, _split(section), **writing)
 
     def read(self, location: str, table: str) -> DataFrame:
         """The rows of the athlete or results table at a location, with 64-bit athlete ids."""

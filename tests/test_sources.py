@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import nullcontext
 from dataclasses import replace
 from types import SimpleNamespace
 
@@ -16,7 +17,7 @@ from lakeflume.operators.cleaning import conform
 from lakeflume.operators.codec import as_text
 from lakeflume.schemas import MESSAGE_SCHEMA, text_schema
 from lakeflume.sources.csv_files import DOUBLED_QUOTES, read_csv, write_csv
-from lakeflume.sources.database import KeyCuts, KeyRanges, embedded_table
+from lakeflume.sources.database import DatabaseTable, KeyCuts, KeyRanges, embedded_table
 from lakeflume.sources.line_archive import pack, records
 from lakeflume.sources.parquet import KeyedTable, MicroBatchTable, ParquetTable
 from lakeflume.sources.topics import FileTopic, KafkaTopic, plain_login
@@ -177,8 +178,27 @@ def test_appends_to_a_database_keep_earlier_rows_and_values_it_cannot_store(spar
     assert_same_rows(table.read(), rows * 2)
 
 
-def test_a_database_table_can_keep_a_layout_with_fewer_columns(spark):
-    table = replace(embedded_table(spark), columns=["id", "mean"])
+@pytest.mark.parametrize(("spoiled_attempts", "stored"), [(2, [(0,), (1,), (1,)]), (3, [(0,)])])
+def test_a_task_that_commits_twice_adds_no_rows(spark, monkeypatch, spoiled_attempts, stored):
+    write, spoiled = DatabaseTable._write, iter([True] * spoiled_attempts)
+
+    def write_with_a_repeated_task(self, rows, name, mode):
+        write(self, rows, name, mode)
+        if mode == "overwrite" and next(spoiled, False):
+            write(self, rows, name, "append")
+
+    table = embedded_table(spark)
+    table.append(frame(spark, "id int", [(0,)]))
+    monkeypatch.setattr(DatabaseTable, "_write", write_with_a_repeated_task)
+    with pytest.raises(RuntimeError, match="staged") if len(stored) == 1 else nullcontext():
+        table.append(frame(spark, "id int", [(1,), (1,)]))
+    assert_same_rows(table.read(), stored)
+    assert replace(table, name="sys.systables").read().where("tabletype = 'T'").count() == 1
+
+
+@pytest.mark.parametrize("direct", [False, True])
+def test_a_database_table_can_keep_a_layout_with_fewer_columns(spark, direct):
+    table = replace(embedded_table(spark), columns=["id", "mean"], direct=direct)
     frame(spark, "id int, mean double", [(1, 1.5)]).write.jdbc(table.url, table.name)
     table.append(frame(spark, "id int, mean double, extra int", [(2, 2.5, 0), (3, math.nan, 0)]))
     assert_same_rows(table.read(), [(1, 1.5), (2, 2.5), (3, None)])
