@@ -35,7 +35,7 @@ class ResultFeed:
         """Join decoded messages to a table with an ``athlete_id``.
 
         A table in files is copied at the start. The stream would not see new files anyway, and
-        this way it neither prepares the table for every micro-batch nor fails if it is replaced.
+        this way it neither shuffles the table for every micro-batch nor fails if it is replaced.
 
         A stateful stream gets no adaptive skew handling. If the table is too large to broadcast,
         the athletes that are hot in a glimpse of the topic at the start are therefore salted.
@@ -44,10 +44,11 @@ class ResultFeed:
         def typical() -> DataFrame:
             return decode_results(self.topic.glimpse().sample(_PROBE_SHARE, seed=0))
 
-        cache = self.settings.cache_athletes
-        if cache or by_athlete.inputFiles():
+        is_fixed = self.settings.cache_athletes or bool(by_athlete.inputFiles())
+        if is_fixed:
             by_athlete = materialize(by_athlete, "athletes")
-        return lookup_join(results, by_athlete, ["athlete_id"], how, typical=typical, pin=cache)
+        pin = is_fixed and self.settings.has_many_batches
+        return lookup_join(results, by_athlete, ["athlete_id"], how, typical=typical, pin=pin)
 
     def pairs(
         self,

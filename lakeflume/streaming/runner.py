@@ -38,8 +38,8 @@ class StreamSettings:
         max_messages: The most messages in one micro-batch. By default it takes all that wait.
         until_stopped: Keep waiting for input. By default the job ends once it has read
             everything that was there at its start.
-        cache_athletes: Read and partition the athletes once instead of for every micro-batch.
-            Changes to a database table then only show after a restart, as those to files do.
+        cache_athletes: Read the athletes from their database once instead of for every
+            micro-batch. Changes then only show after a restart, as those to files always do.
     """
 
     checkpoint: str
@@ -47,6 +47,11 @@ class StreamSettings:
     until_stopped: bool = False
     cache_athletes: bool = False
 
+    @property
+    def has_many_batches(self) -> bool:
+        """Whether one run may read its input in more than one micro-batch."""
+        return self.until_stopped or self.max_messages is not None
+
 
 def start_batches(
     stream: DataFrame,
