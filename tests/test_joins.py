@@ -64,6 +64,13 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, facts):
     assert max(sizes) < 1.5 * sum(sizes) / 16
 
 
+def test_a_task_that_reads_its_rows_in_another_order_salts_them_alike(facts):
+    salting = Salting.measure(facts, ["key"])
+    reordered = facts.sortWithinPartitions(F.desc("id"))
+    assert salting.salts
+    assert_same_rows(salting.spread(reordered), salting.spread(facts))
+
+
 def test_the_salts_of_all_hot_keys_together_grow_only_with_the_tasks(spark):
     keys = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 100).alias("key"))
     with settings(spark, {"spark.sql.shuffle.partitions": "200"}):

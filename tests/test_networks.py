@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
-from lakeflume.operators.components import connected_components
+from lakeflume.operators.components import _contract, connected_components
 from lakeflume.queries import networks
 from lakeflume.queries import sql_fragments as sql
 from tests.support import NO_BROADCAST, assert_same_rows, frame, settings, sql_rows
@@ -51,6 +51,14 @@ def test_a_long_chain_and_a_hub_are_found_although_no_task_sees_them_whole(spark
         assert_same_rows(labelled, components(nodes, edges))
 
 
+def test_a_task_that_reads_its_edges_in_another_order_picks_the_same_roots(spark):
+    edges = list(pairwise(range(500)))
+    orders = (edges, random.Random(2).sample(edges, len(edges)))
+    with settings(spark, MANY_SMALL_CHUNKS):
+        graphs = [frame(spark, "source long, target long", order).coalesce(1) for order in orders]
+        assert_same_rows(*(_contract(graph, 0, 64).select("node", "root") for graph in graphs))
+
+
 def test_persons_are_chains_of_equal_name_and_birth(spark, any_dataset):
     rows = f"FROM {sql.CLEAN_ATHLETES} WHERE athlete_id IS NOT NULL"
     ids = [row[0] for row in sql_rows(any_dataset, f"SELECT athlete_id {rows}")]

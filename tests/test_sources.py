@@ -4,6 +4,7 @@ import math
 import os
 from contextlib import nullcontext
 from dataclasses import replace
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -168,6 +169,14 @@ def test_key_ranges_divide_a_database_table_without_losing_a_row(spark, split, t
     assert_same_rows(scanned, [(*row, task) for row, task in zip(rows, tasks)])
 
 
+def test_a_database_table_can_be_read_in_ranges_of_time(spark):
+    rows = [(None,), *((datetime(2025, 3, day),) for day in range(1, 10))]
+    table = embedded_table(spark, KeyRanges("made", count=3))
+    table.append(frame(spark, "made timestamp", rows))
+    assert table.read().rdd.getNumPartitions() == 3
+    assert_same_rows(table.read(), rows)
+
+
 def test_appends_to_a_database_keep_earlier_rows_and_values_it_cannot_store(spark):
     rows = [(1, 1.5), (2, math.nan), (3, -math.inf), (4, None)]
     table = embedded_table(spark)
