@@ -70,7 +70,7 @@ def pack_pieces(
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("length", "descending"), (number, "ascending")])
-        openers, offsets = sum_of_squares(shard["length"].to_pylist(), capacity)
+        openers, offsets = _place(shard["length"].to_numpy(), capacity)
         numbers = shard[number]
         return pa.table({number: numbers, "sequence_id": numbers.take(openers), "offset": offsets})
 
@@ -99,17 +99,19 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def sum_of_squares(
+    lengths: list[int], capacity: int, frugal: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """Per item, in the given order: the item that opened its bin, and its offset in that bin.
 
-    Among equally good bins the fullest is taken.
+    Among equally good bins the fullest is taken. If ``frugal``, no bin is opened while another fits.
     """
     openers, offsets = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
     bins_by_gap: list[list[int]] = [[] for _ in range(capacity)]
     # What the sum gains when a bin comes to have a gap, and loses when one ceases to. Full bins
     # (gap 0) and unopened ones (gap ``capacity``) are not counted.
     gain, loss = np.ones(capacity + 1), np.full(capacity + 1, -np.inf)
-    gain[0] = loss[capacity] = 0
+    gain[0], loss[capacity] = 0, -4 * len(lengths) if frugal else 0
 
     def recount(gap: int) -> None:
         count = len(bins_by_gap[gap])
@@ -126,6 +128,18 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
     return openers, offsets
 
 
+def _place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pack a shard, then pack the items of the bins that are not full again, frugally.
+
+    The rule holds gaps open for items still to come, which at the end of the input are waste.
+    """
+    openers, offsets = sum_of_squares(lengths.tolist(), capacity)
+    loose = np.flatnonzero(np.bincount(openers, lengths)[openers] < capacity)
+    among_loose, offsets[loose] = sum_of_squares(lengths[loose].tolist(), capacity, frugal=True)
+    openers[loose] = loose[among_loose]
+    return openers, offsets
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     doc, piece = ragged(counts)
