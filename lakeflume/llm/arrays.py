@@ -63,6 +63,12 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
+def length_class(lengths: np.ndarray) -> np.ndarray:
+    """Lengths rounded down to three leading bits, which takes off less than a fifth."""
+    dropped_bits = np.maximum(np.frexp(lengths)[1] - 3, 0)
+    return lengths >> dropped_bits << dropped_bits
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
     values = values * MULTIPLIER

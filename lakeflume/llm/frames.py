@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeflume.llm.arrays import SLICE_BYTES, run_heads, slices, text_bytes
 
@@ -84,18 +85,21 @@ def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
     function: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
-    order: Sequence[str | Column] = (),
+    schema: StructType | str,
+    order: Sequence[str] = (),
+    salt: Column | None = None,
 ) -> DataFrame:
     """Apply ``function`` to sorted batches of many whole groups each.
 
-    The keys are numbers without nulls, and the caller keeps the size of every group bounded.
+    The keys are numbers without nulls. The caller keeps the size of every group bounded, or gives a
+    ``salt`` that differs within the large ones, which are then dealt over all tasks.
     """
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(function, _whole_groups(batches, keys))
+        return map(function, whole_groups(batches, keys))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
+    dealt = rows.repartition(*keys) if salt is None else rows.repartition(*keys, salt)
+    return dealt.sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
 
 
 def type_of(df: DataFrame, column: str) -> str:
@@ -103,9 +107,10 @@ def type_of(df: DataFrame, column: str) -> str:
     return df.schema[column].dataType.simpleString()
 
 
-def _whole_groups(
+def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
+    """Sorted rows in batches that end only where the keys change."""
     held, added_bytes = [], 0
     for batch in batches:
         held.append(batch)
