@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeflume.llm import packing, quality_rules, secret_scan, url_filter
+from lakeflume.llm.decontamination import find_leaks
+from lakeflume.llm.line_dedup import dedup_lines
+from lakeflume.llm.near_dedup import near_duplicate_classes
+from lakeflume.llm.quality_classifier import classify_quality
+from lakeflume.llm.substring_dedup import remove_repeats
 
 # Host, path and verdict of the crawl's rules.
 URL_RULES = (
@@ -25,6 +30,7 @@ LISTED_URLS = (
     "https://spam-farm.example.org/",
 )
 REPORTED_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+GOOD_SCORE = 0.7
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -42,6 +48,11 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that copy an earlier one, exactly or within three edits."""
+    return dedup_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic measures, whether a base rule rejects it, and whether it is kept."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -50,6 +61,35 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *REPORTED_MEASURES, base_failed.alias("base_failed"), "kept")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses to repeats of 400 bytes or more, and a digest of what it keeps."""
+    removed_bytes = F.aggregate("removed", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed_bytes.cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's score from a model that has not seen the ``held_out`` quarter's labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    return classify_quality(read_table(spark, sf_dir, "documents"), labels).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with its class of exact and near copies."""
+    return near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: the matches of each pattern, a digest of their spans, and all spans found."""
 
@@ -68,6 +108,18 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with the benchmark items that it holds, and the fewest edits among them."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("item_ids"),
+        F.array_min("leaks.edits").alias("min_edits"),
+    )
+
+
 def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces with ``ids_crc32``. The folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
