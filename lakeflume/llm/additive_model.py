@@ -72,12 +72,14 @@ def fit(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting(
     def boost(terms: list[tuple[int, ...]]) -> None:
         places = {term: model.cells(bins, term) for term in terms}
         for term in terms * boosting.rounds:
-            step = boosting.learning_rate * _tree(*histograms(term, places[term]), boosting.depth)
+            sums = histograms(term, places[term])
+            tree = _line_tree(*sums, boosting.depth) if len(term) == 1 else _quadrant_tree(*sums)[0]
+            step = boosting.learning_rate * tree
             model.tables[term] = model.tables.get(term, 0) + step
             log_odds[:] += step.take(places[term])
 
     def interaction(pair: tuple[int, ...]) -> float:
-        return _quadrant_gain(*histograms(pair, model.cells(bins, pair)))
+        return _quadrant_tree(*histograms(pair, model.cells(bins, pair)))[1]
 
     numbers = range(features.shape[1])
     boost([(feature,) for feature in numbers])
@@ -85,34 +87,40 @@ def fit(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting(
     return model
 
 
-def _tree(gradient: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
-    """A tree of at most ``depth`` levels of cuts, as the Newton step of each cell's leaf."""
-    best, cut = _gain(gradient.sum(), curvature.sum()), None
-    for axis in range(gradient.ndim if depth else 0):
-        others = tuple(other for other in range(gradient.ndim) if other != axis)
-        slope, bend = (values.sum(others).cumsum() for values in (gradient, curvature))
-        gains = (_gain(slope, bend) + _gain(slope[-1] - slope, bend[-1] - bend))[:-1]
-        if gains.max(initial=best) > best:
-            best, cut = gains.max(), ([gains.argmax() + 1], axis)
-    if cut is None:
-        return np.full(gradient.shape, gradient.sum() / (curvature.sum() + SMOOTHING))
-    sides = zip(np.split(gradient, *cut), np.split(curvature, *cut))
-    return np.concatenate([_tree(*side, depth - 1) for side in sides], cut[1])
+def _line_tree(gradient: np.ndarray, curvature: np.ndarray, depth: int) -> np.ndarray:
+    """A tree with ``depth`` levels of cuts through one feature, as the step of each bin's leaf."""
+    slope, bend = gradient.cumsum(), curvature.cumsum()
+    if depth == 0 or len(gradient) == 1:
+        return np.full(len(gradient), _step(slope[-1], bend[-1]))
+    cut = [(_gain(slope, bend) + _gain(slope[-1] - slope, bend[-1] - bend))[:-1].argmax() + 1]
+    sides = zip(np.split(gradient, cut), np.split(curvature, cut))
+    return np.concatenate([_line_tree(*side, depth - 1) for side in sides])
 
 
-def _quadrant_gain(gradient: np.ndarray, curvature: np.ndarray) -> float:
-    """What the best single cut through both features of a pair would gain."""
+def _quadrant_tree(gradient: np.ndarray, curvature: np.ndarray) -> tuple[np.ndarray, float]:
+    """The best tree with one cut through each of two features, and its gain.
 
-    def quadrants(values: np.ndarray) -> list[np.ndarray]:
+    Both cuts are chosen together, as a pure interaction shows in neither alone.
+    """
+
+    def quadrants(values: np.ndarray) -> np.ndarray:
         corner = values.cumsum(0).cumsum(1)
         rows, columns, total = corner[:, -1:], corner[-1:], corner[-1, -1]
-        return [corner, rows - corner, columns - corner, total - rows - columns + corner]
+        return np.array([[corner, rows - corner], [columns - corner, total - rows - columns + corner]])
+
+    slope, bend = quadrants(gradient), quadrants(curvature)
+    gains = _gain(slope, bend).sum(axis=(0, 1))
+    cut = np.unravel_index(gains.argmax(), gains.shape)
+    sides = ((place > at).astype(int) for place, at in zip(np.indices(gains.shape), cut))
+    return _step(slope, bend)[*sides, *cut], gains[cut]
+
 
-    return sum(map(_gain, quadrants(gradient), quadrants(curvature))).max()
+def _step(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    return gradient / (curvature + SMOOTHING)
 
 
 def _gain(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    return gradient**2 / (curvature + SMOOTHING)
+    return gradient * _step(gradient, curvature)
 
 
 def _coarsening(term: tuple[int, ...]) -> int:
