@@ -17,7 +17,7 @@ SMOOTHING = 2.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the tables are learnt: ``rounds`` cycles over the features, then over the best ``pairs``."""
+    """Tables are learnt in ``rounds`` cycles over the features, then over the best ``pairs``."""
 
     bins: int = 128
     pairs: int = 6
@@ -28,7 +28,7 @@ class Boosting:
 
 @dataclass
 class AdditiveModel:
-    """The bin ``edges`` of each feature, and the table of each term (one feature's number or two)."""
+    """The bin ``edges`` of each feature, and a table per term of one feature or two."""
 
     edges: list[np.ndarray]
     intercept: float
@@ -106,7 +106,8 @@ def _quadrant_tree(gradient: np.ndarray, curvature: np.ndarray) -> tuple[np.ndar
     def quadrants(values: np.ndarray) -> np.ndarray:
         corner = values.cumsum(0).cumsum(1)
         rows, columns, total = corner[:, -1:], corner[-1:], corner[-1, -1]
-        return np.array([[corner, rows - corner], [columns - corner, total - rows - columns + corner]])
+        opposite = total - rows - columns + corner
+        return np.array([[corner, rows - corner], [columns - corner, opposite]])
 
     slope, bend = quadrants(gradient), quadrants(curvature)
     gains = _gain(slope, bend).sum(axis=(0, 1))

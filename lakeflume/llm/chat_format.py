@@ -18,8 +18,8 @@ from pyspark.sql.types import StructType
 from lakeflume.llm.frames import text_or_empty, type_of
 from lakeflume.llm.templates import compile_template
 
-# A conversation is cut into parts at every multiple of this turn number, which deals a huge one over
-# many tasks, and wherever a part has reached this many characters.
+# A conversation is cut into parts at every multiple of this turn number, which deals a huge one
+# over many tasks, and wherever a part has reached this many characters.
 PART_TURNS = 1024
 PART_CHARS = 1 << 20
 
@@ -88,12 +88,12 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans`` (``start`` and ``end`` in code
-    points). Most conversations are one row. A very long one is cut between turns into parts that are
-    each rendered on their own and sort by ``part``; a single text is never cut.
+    points). Most conversations are one row. A very long one is cut between turns into parts that
+    are each rendered on their own and sort by ``part``; a single text is never cut.
 
-    A null role or text is empty, null turns come last, and null ids form one conversation. Rows with
-    the same turn are all kept, ordered by role and text. An empty table gives no rows, and further
-    columns are ignored. A faulty template raises ``TemplateError`` at once.
+    A null role or text is empty, null turns come last, and null ids form one conversation. Rows
+    with the same turn are all kept, ordered by role and text. An empty table gives no rows, and
+    further columns are ignored. A faulty template raises ``TemplateError`` at once.
     """
     render = compile_template(chat_format.template, chat_format.constants)
     escape = chat_format.escaper()
@@ -153,7 +153,8 @@ def read_back(parts: DataFrame) -> DataFrame:
             yield {"conv_id": conv_id} | counts | digests
 
     fields = (
-        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
+        " formatted_chars long"
     )
     ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part")
     return _map_rows(ordered, digest, fields)

@@ -60,13 +60,15 @@ class LeakSearch:
         return words - gram + 1 - gram * self.max_edits(words)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """Add ``leaks``: each ``item_id`` found in the text, with the fewest word ``edits``, in order.
 
-    Case and punctuation do not count. Null and empty texts have no leaks, and long ones are searched
-    whole. Repeated documents are each searched. Items with a null text are ignored, and those that
-    share an id, or have none, are reported as one. Either table may be empty. Other columns pass
-    through, except ``leaks``.
+    Case and punctuation do not count. Null and empty texts have no leaks, and long ones are
+    searched whole. Repeated documents are each searched. Items with a null text are ignored, and
+    those that share an id, or have none, are reported as one. Either table may be empty. Other
+    columns pass through, except ``leaks``.
     """
     return _with_leaks(spread(docs), benchmark, search, "leaks")
 
@@ -80,14 +82,15 @@ def drop_contaminated(
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch, name: str) -> DataFrame:
-    items = benchmark.select("item_id", F.make_valid_utf8("text").alias("text")).dropna(subset="text")
+    text = F.make_valid_utf8("text").alias("text")
+    items = benchmark.where(F.col("text") != "").select("item_id", text)
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     count = math.ceil(size / search.block_bytes)
     if count == 1:
         return docs.withColumn(name, _best_per_item(_leaks_of(items, search)))
 
     def found_in(block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block).distinct()
+        chosen = items.distinct().where(F.pmod(F.hash("item_id", "text"), F.lit(count)) == block)
         leak = F.explode(_leaks_of(chosen, search)).alias(name)
         return materialize(docs.select(document_key().alias(owner), leak), "leaks")
 
@@ -120,7 +123,8 @@ class PassageIndex:
     def __init__(self, items: pa.Table, search: LeakSearch) -> None:
         found = list(_passages(items["text"].combine_chunks(), search))
         self._search, self._passages = search, [words for _, words in found]
-        self._item_ids = items["item_id"].combine_chunks().take(np.array([i for i, _ in found], int))
+        sources = np.array([item for item, _ in found], int)
+        self._item_ids = items["item_id"].combine_chunks().take(sources)
 
         lengths = np.array([len(words) for words in self._passages], int)
         self._gram = max(
@@ -157,7 +161,8 @@ class PassageIndex:
 
         rows = sorted((*key, edits) for key, edits in fewest.items())
         text, passage, edits = np.array(rows, np.int32).reshape(-1, 3).T
-        leaks = pa.StructArray.from_arrays([self._item_ids.take(passage), edits], ["item_id", "edits"])
+        item_ids = self._item_ids.take(passage)
+        leaks = pa.StructArray.from_arrays([item_ids, edits], ["item_id", "edits"])
         return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), leaks)
 
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
@@ -182,7 +187,8 @@ class _LengthClass:
         longest = max(self._lengths)
         self._sampler = Sampler.for_recall(width, longest, search.max_edits(longest), search.recall)
         heads = np.concatenate([passages[member][:width] for member in members])
-        starts = np.array_split(np.arange(0, len(heads), width), len(members) // WINDOWS_AT_ONCE + 1)
+        parts = math.ceil(len(members) / WINDOWS_AT_ONCE)
+        starts = np.array_split(np.arange(0, len(heads), width), parts)
         keys = np.concatenate([self._sampler.keys(heads, part) for part in starts])
         order = np.argsort(keys, axis=None)
         self._keys = keys.ravel()[order]
@@ -203,7 +209,8 @@ class _LengthClass:
         window, repetition = np.nonzero(self._keys.take(low, mode="clip") == keys)
         low = low[window, repetition]
         hit, place = ragged(np.searchsorted(self._keys, keys[window, repetition], "right") - low)
-        pairs = np.unique(self._owners[low[hit] + place].astype(np.int64) << 32 | starts[window[hit]])
+        passages = self._owners[low[hit] + place].astype(np.int64)
+        pairs = np.unique(passages << 32 | starts[window[hit]])
         for near in np.split(pairs, np.flatnonzero(np.diff(pairs) > self._sampler.width // 2) + 1):
             if near.size:
                 yield int(near[0] >> 32), int(near[0] & 0xFFFFFFFF), int(near[-1] & 0xFFFFFFFF)

@@ -44,7 +44,7 @@ VERIFIED_PAIRS = 1 << 15
 
 @dataclass(frozen=True)
 class LineMatching:
-    """Lines of at least ``min_length`` characters match within ``max_edits``; shorter ones if equal.
+    """Lines of ``min_length`` characters or more match within ``max_edits``, others if equal.
 
     A bucket is split into blocks of about ``block_lines`` lines.
     """
@@ -85,7 +85,9 @@ def dedup_lines(
     place = F.struct("owner", "number").alias("place")
     places = materialize(lines.select("line_id", F.hash("line").alias("check"), place), "lines")
     firsts = materialize(
-        places.groupBy("line_id", "check").agg(F.min("place").alias("first"), F.count("*").alias("n")),
+        places.groupBy("line_id", "check").agg(
+            F.min("place").alias("first"), F.count("*").alias("n")
+        ),
         "first-lines",
     )
     exact = places.join(firsts.where(F.col("n") > 1).hint("shuffle_hash"), ["line_id", "check"])
@@ -118,11 +120,12 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 def _near_copies(
     keyed: DataFrame, lines: DataFrame, firsts: DataFrame, matching: LineMatching
 ) -> DataFrame:
-    """``owner`` and ``number`` of the first occurrences that are near an earlier, different line."""
+    """``owner`` and ``number`` of the first occurrences that are near an earlier line."""
 
     def segments(of: DataFrame) -> DataFrame:
         cut = partial(_segment_batches, matching=matching)
-        return of.select("line_id", "line").mapInArrow(cut, "key long, line_id long, indexed boolean")
+        fields = "key long, line_id long, indexed boolean"
+        return of.select("line_id", "line").mapInArrow(cut, fields)
 
     sampled = segments(lines.sample(min(SAMPLED_PER_BLOCK / matching.block_lines, 1.0), seed=0))
     hot = materialize(_hot_keys(sampled, min(SAMPLED_PER_BLOCK, matching.block_lines)), "hot-keys")
@@ -144,7 +147,8 @@ def _near_copies(
         .groupBy("first.owner")
         .agg(F.collect_list(F.struct("first.number", "buckets")).alias("requests"))
     )
-    # All columns go along unused, so that this join and the last one share one shuffle of the texts.
+    # All columns go along unused, so that this join and the last one share one shuffle of the
+    # texts.
     fetched = keyed.join(requests.hint("shuffle_hash"), "owner").mapInArrow(
         _fetch_lines,
         f"owner {type_of(keyed, 'owner')}, number int, line string,"
@@ -267,7 +271,7 @@ def _fetch_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _match_blocks(rows: pa.RecordBatch, first_step: int, max_edits: int) -> pa.RecordBatch:
-    """Compare each seeking line with the earlier lines at home in its block, unless both only probe.
+    """Compare each seeker with the earlier lines at home in its block, unless both only probe.
 
     Returns the lines at home, and the visitors that found a partner.
     """

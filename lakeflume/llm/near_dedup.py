@@ -38,6 +38,7 @@ from lakeflume.llm.frames import (
     per_text,
     spread,
     unused_name,
+    with_fields,
 )
 from lakeflume.operators.components import connected_components
 from lakeflume.scratch import materialize
@@ -97,7 +98,7 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     """Per row: its ``owner`` key, and the ``first`` key and the ``class_size`` of its class."""
     texts = spread(docs.select(document_key().alias("owner"), "text"))
     sketch = per_text(partial(_sketch, method=method), "digest binary, keys array<bigint>")
-    sketched = materialize(texts.select("owner", sketch.alias("s")).select("owner", "s.*"), "sketches")
+    sketched = materialize(with_fields(texts, sketch).drop("text"), "sketches")
     nodes = materialize(
         sketched.groupBy("digest")
         .agg(F.min("owner").alias("least"), F.count_distinct("owner").alias("copies"))
@@ -218,7 +219,8 @@ def _links(seated: DataFrame, method: OrderMinHash) -> DataFrame:
     known = F.col("component" if "component" in seated.columns else "node").alias("component")
     rows = seated.select("key", "block", "node", known, "text")
     verify = partial(_link_blocks, method=method)
-    return materialize(map_groups(rows, ["key", "block"], verify, "source long, target long"), "links")
+    links = map_groups(rows, ["key", "block"], verify, "source long, target long")
+    return materialize(links, "links")
 
 
 def _labelled_shingles(words: Words, size: int) -> Words:
@@ -265,7 +267,7 @@ def _sketch(texts: pa.Array, method: OrderMinHash) -> pa.Array:
 
 
 def _shingle_batches(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """The distinct shingles of each slice: one ``node`` with it, that node's ``size``, their number."""
+    """Per slice, each shingle with its count ``n``, one ``node`` and that node's ``size``."""
     for batch in batches:
         for part in slices(text_bytes(batch["text"])[1]):
             shingles = _labelled_shingles(split_words(batch["text"][part]), words)

@@ -33,9 +33,9 @@ def cut_pieces(
 ) -> DataFrame:
     """Tokenize each document, append ``end_id``, and cut it if it is longer than ``capacity``.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit).
-    All pieces of a document but its first are full. A null or empty text is the end id alone. Rows
-    with a null or repeated id are cut like any other, and further columns are ignored.
+    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned
+    32-bit). All pieces of a document but its first are full. A null or empty text is the end id
+    alone. Rows with a null or repeated id are cut like any other, and further columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
@@ -104,7 +104,8 @@ def sum_of_squares(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per item, in the given order: the item that opened its bin, and its offset in that bin.
 
-    Among equally good bins the fullest is taken. If ``frugal``, no bin is opened while another fits.
+    Among equally good bins the fullest is taken. If ``frugal``, no bin is opened while another
+    fits.
     """
     openers, offsets = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
     bins_by_gap: list[list[int]] = [[] for _ in range(capacity)]

@@ -48,6 +48,21 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+URL_VERDICTS_SQL = f"""
+WITH parsed AS (
+         SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+                regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+         FROM pages),
+     rules (domain, prefix, ruling) AS (VALUES {", ".join(map(str, URL_RULES))}),
+     listed AS (SELECT split_part(unnest({list(LISTED_URLS)}), '/', 3) AS site)
+SELECT page_id, host, path, domain || prefix AS rule,
+       coalesce(ruling, (SELECT 'block' FROM listed WHERE ends_with('.' || host, '.' || site)),
+                'allow') AS verdict
+FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the lines that copy an earlier one, exactly or within three edits."""
     return dedup_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
@@ -61,9 +76,30 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *REPORTED_MEASURES, base_failed.alias("base_failed"), "kept")
 
 
+BASE_MEASURES_SQL = f"""
+WITH split AS (
+         SELECT doc_id, t, regexp_extract_all(t, '{quality_rules.WORD}') AS w,
+                [x FOR x IN split(t, chr(10)) IF regexp_matches(x, '{quality_rules.WORD}')] AS lines
+         FROM (SELECT doc_id, coalesce(text, '') AS t FROM documents)),
+     windows AS (
+         SELECT doc_id, place, word || ' ' || lead(word) OVER d || ' ' || lead(word, 2) OVER d AS x
+         FROM (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM split)
+         WINDOW d AS (PARTITION BY doc_id ORDER BY place)),
+     repeated AS (FROM windows QUALIFY count(x) OVER (PARTITION BY doc_id, x) > 1),
+     covered AS (
+         SELECT doc_id, count(DISTINCT place + step) AS n
+         FROM repeated, range(3) AS steps (step) GROUP BY doc_id)
+SELECT doc_id, len(w) AS n_words, length(coalesce(array_to_string(w, ''), '')) AS word_chars,
+       len(regexp_extract_all(t, '{quality_rules.SYMBOL}')) AS n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+       n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses to repeats of 400 bytes or more, and a digest of what it keeps."""
-    removed_bytes = F.aggregate("removed", F.lit(0), lambda n, span: n + span["end"] - span["start"])
+    removed_bytes = F.aggregate("removed", F.lit(0), lambda n, run: n + run["end"] - run["start"])
     return remove_repeats(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_bytes",

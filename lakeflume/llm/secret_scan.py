@@ -126,7 +126,7 @@ def score(name: str, value: str) -> float:
 
 
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[tuple[str, int, int]]:
-    """Kind, start and end of the secrets in one text, by start and then in the order of ``KINDS``."""
+    """Kind, start and end of a text's secrets, by start and then in the order of ``KINDS``."""
     spans = [
         (kind, *match.span())
         for kind, (pattern, group, least) in PATTERNS.items()
@@ -146,8 +146,8 @@ def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[tuple[str, int
 def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` (code points, exclusive) of each find.
 
-    The ``PATTERNS`` give their whole matches. The lexer adds, as kind ``literal``, the literals that
-    score at least ``min_score`` and that no match covers.
+    The ``PATTERNS`` give their whole matches. The lexer adds, as kind ``literal``, the literals
+    that score at least ``min_score`` and that no match covers.
 
     Null and empty texts have no secrets, and long ones are scanned whole. Repeated rows are each
     scanned, and an empty table stays empty. Other columns pass through, except ``secrets``.

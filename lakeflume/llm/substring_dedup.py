@@ -33,8 +33,8 @@ from lakeflume.llm.suffix_sort import sort_suffixes
 from lakeflume.scratch import materialize
 
 MIN_LENGTH = 400
-# A key is hot if it has more stretches than this. The limit rises where it has to, so that there are
-# never more than MAX_HOT_KEYS (32 MiB) to broadcast.
+# A key is hot if it has more stretches than this. The limit rises where it has to, so that there
+# are never more than MAX_HOT_KEYS (32 MiB) to broadcast.
 BUCKET_STRETCHES = 1000
 MAX_HOT_KEYS = 1 << 22
 
@@ -232,7 +232,8 @@ def _matched_spans(stretches: pa.RecordBatch, length: int, key_length: int) -> p
     members = sort_suffixes(data, forward_at, bounds[1:])
     backward_rank = np.argsort(sort_suffixes(mirrored, backward_at, backward_at + behind))
     one, other = members[:-1], members[1:]
-    agreed = Comparer(data)(forward_at[one], forward_at[other], np.minimum(ahead[one], ahead[other]))
+    room = np.minimum(ahead[one], ahead[other])
+    agreed = Comparer(data)(forward_at[one], forward_at[other], room)
     shared = np.append(0, np.where(agreed >= key_length, agreed, 0))
 
     compare_backward = Comparer(mirrored)

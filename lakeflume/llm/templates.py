@@ -1,11 +1,11 @@
 """A compiler for a small, sandboxed language of chat templates.
 
-A template is text with ``{{ expression }}``, ``{% if %}`` (with ``elif`` and ``else``),
-``{% for name in items %}`` (with ``loop.index0``, ``loop.first`` and ``loop.last``),
-``{% set name = expression %}``, ``{# comments #}``, and ``{% generation %}`` around what a model is
-to learn. Expressions have constants, names, fields, indexes, ``+ - %``, comparisons, ``and or not``,
-``a if b else c`` and the ``FILTERS``. There are no calls, and a field is only ever the key of a
-mapping, so a template can reach nothing but the values that it is given.
+A template is text with ``{{ expression }}``, ``{% if %}`` (with ``elif`` and ``else``), ``{% for
+name in items %}`` (with ``loop.index0``, ``loop.first`` and ``loop.last``), ``{% set name =
+expression %}``, ``{# comments #}``, and ``{% generation %}`` around what a model is to learn.
+Expressions have constants, names, fields, indexes, ``+ - %``, comparisons, ``and or not``, ``a if b
+else c`` and the ``FILTERS``. There are no calls, and a field is only ever the key of a mapping, so
+a template can reach nothing but the values that it is given.
 
 It is parsed into a syntax tree, its constants are folded, and the tree is turned into closures.
 """
@@ -147,7 +147,7 @@ def generate(node: Node) -> Step:
 
 
 def _tags(source: str) -> Iterator[tuple[str, str]]:
-    """Keyword and content of each tag, with ``text`` and ``output`` as keywords, and then ``end``."""
+    """Keyword and content of each tag, also of ``text`` and ``output``, and at last ``end``."""
     done = 0
     for tag in TAG.finditer(source):
         yield "text", source[done : tag.start()]
@@ -157,7 +157,9 @@ def _tags(source: str) -> Iterator[tuple[str, str]]:
     yield from [("text", source[done:]), ("end", "")]
 
 
-def _parse_block(tags: Iterator[tuple[str, str]], closers: tuple[str, ...]) -> tuple[Node, str, str]:
+def _parse_block(
+    tags: Iterator[tuple[str, str]], closers: tuple[str, ...]
+) -> tuple[Node, str, str]:
     """The statements up to one of ``closers``, and that tag's keyword and content."""
     statements = []
     while (tag := next(tags))[0] not in closers:

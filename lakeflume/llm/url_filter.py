@@ -145,13 +145,15 @@ def _keys(url: Column, path_lengths: list[int], most_labels: int) -> Column:
 
     def domains(host: Column) -> Column:
         counts = F.sequence(F.lit(1), F.least(F.size(_labels(host)), F.lit(most_labels)))
-        return F.transform(counts, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
+        dot = F.lit(".")
+        return F.transform(counts, lambda n: F.call_function("substring_index", host, dot, -n))
 
     def rule_keys(path: Column) -> Column:
         lengths = F.filter(F.lit(path_lengths).cast("array<int>"), lambda n: n <= F.length(path))
 
         def under(domain: Column) -> Column:
-            return F.transform(lengths, lambda n: F.concat(F.lit(RULE_TAG), domain, F.left(path, n)))
+            tagged = F.concat(F.lit(RULE_TAG), domain)
+            return F.transform(lengths, lambda n: F.concat(tagged, F.left(path, n)))
 
         return F.flatten(F.transform(bound(host_of(url), domains), under))
 

@@ -20,7 +20,7 @@ CALIBRATION_TRIALS = 600
 
 def embed(hashes: np.ndarray, starts: np.ndarray, steps: int, walks: int) -> np.ndarray:
     """How many words lie behind at each step (axis 0) of each walk (1) from each start (2)."""
-    counters = np.arange(1, steps, dtype=np.uint64)[:, None] << 32 | np.arange(walks, dtype=np.uint64)
+    counters = (np.arange(1, steps)[:, None] << 32 | np.arange(walks)).astype(np.uint64)
     passed = np.zeros((steps, walks, len(starts)), np.int16)
     for step, factors in enumerate(mix(counters)[..., None] | 1):
         coins = hashes.take(starts + passed[step], mode="clip") * factors
@@ -37,7 +37,8 @@ class Sampler:
         # a key rests on different words.
         self._steps = 2 * width
         draws = np.random.default_rng(width).random((walks, KEYS_PER_WALK, SAMPLED_STEPS))
-        self._sampled = ((np.arange(SAMPLED_STEPS) + draws) * self._steps // SAMPLED_STEPS).astype(int)
+        shares = (np.arange(SAMPLED_STEPS) + draws) / SAMPLED_STEPS
+        self._sampled = (shares * self._steps).astype(int)
 
     @classmethod
     def for_recall(cls, width: int, length: int, edits: int, recall: float) -> Self:
@@ -49,7 +50,8 @@ class Sampler:
         originals, copies = _edited_passages(length, edits)
         starts, walks = np.arange(0, originals.size, originals.shape[1]), 32
         while walks <= MAX_WALKS:
-            one, other = (cls(width, walks).keys(side.ravel(), starts) for side in (originals, copies))
+            trial = cls(width, walks)
+            one, other = (trial.keys(side.ravel(), starts) for side in (originals, copies))
             recalls = np.logical_or.accumulate(one == other, axis=1).mean(axis=0)
             if recalls[-1] >= recall:
                 return cls(width, int(np.argmax(recalls >= recall)) // KEYS_PER_WALK + 1)
@@ -58,7 +60,8 @@ class Sampler:
 
     def keys(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A row of keys, walk by walk, for the window of ``hashes`` at each start."""
-        passed, walk = embed(hashes, starts, self._steps, self.walks), np.arange(self.walks)[:, None]
+        passed = embed(hashes, starts, self._steps, self.walks)
+        walk = np.arange(self.walks)[:, None]
         keys = mix((walk * KEYS_PER_WALK + np.arange(KEYS_PER_WALK)).astype(np.uint64))[..., None]
         for steps in np.moveaxis(self._sampled, -1, 0):
             place = passed[steps, walk]
@@ -70,11 +73,13 @@ class Sampler:
 def _edited_passages(length: int, edits: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of random words, and the same after random edits among their first ``length``."""
     random, columns = np.random.default_rng(0), np.arange(2 * length)
-    originals, others = random.integers(1 << 64, size=(2, CALIBRATION_TRIALS, 2 * length), dtype="u8")
+    shape = (2, CALIBRATION_TRIALS, len(columns))
+    originals, others = random.integers(1 << 64, size=shape, dtype=np.uint64)
     source = np.tile(columns, (CALIBRATION_TRIALS, 1))
     for _ in range(edits):
         place = random.integers(length, size=(CALIBRATION_TRIALS, 1))
-        # The words from that place on move by -1 for an insertion, 0 for a change, 1 for a deletion.
+        # The words from that place on move by -1 for an insertion, 0 for a change, 1 for a
+        # deletion.
         move = random.integers(-1, 2, size=(CALIBRATION_TRIALS, 1))
         source = np.take_along_axis(source, (columns + move * (columns >= place)) % len(columns), 1)
         source[(columns == place) & (move <= 0)] = -1

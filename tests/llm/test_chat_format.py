@@ -27,7 +27,10 @@ def sha256(text: str) -> str:
     ("source", "text"),
     [
         ("{% for n in ns %}{{ n }}{{ '.' if loop.last else ', ' }}{% endfor %}", "1, 2, 3."),
-        ("{% for n in ns %}{% if n > 2 %}c{% elif n % 2 %}a{% else %}b{% endif %}{% endfor %}", "abc"),
+        (
+            "{% for n in ns %}{% if n > 2 %}c{% elif n % 2 %}a{% else %}b{% endif %}{% endfor %}",
+            "abc",
+        ),
         ("{% set name = user.name | trim | upper %}{# unseen #}{{ name + '!' }}", "KIM!"),
         ("{{ ns[-1] - (ns | length) }}{{ ns[9] }}{{ user.age or 'none' }}", "0none"),
         ("{{ 2 in ns and not missing and user['name'] not in ['x'] }}", "True"),
@@ -75,7 +78,8 @@ def test_turns_are_marked_and_control_strings_escaped(spark):
 
 
 def test_another_template_can_learn_its_end_marker(spark):
-    source = "{% for m in messages %}{% generation %}{{ m.text + end }}{% endgeneration %} {% endfor %}"
+    turn = "{% generation %}{{ m.text + end }}{% endgeneration %} "
+    source = "{% for m in messages %}" + turn + "{% endfor %}"
     own = ChatFormat(source, {"end": "<|end|>"}, ("<|end|>",))
     [row] = format_conversations(turns(spark, [(1, 0, "user", "<|end|>")]), own).collect()
     assert (row.formatted, row.loss_spans) == (r"<\|end|><|end|> ", [(0, 15)])
@@ -97,7 +101,8 @@ def test_odd_conversations_are_read_back_exactly(spark, limits):
 
     expected = []
     for conv_id in {row[0] for row in rows}:
-        own = [(n is None, n or 0, role or "", text or "") for c, n, role, text in rows if c == conv_id]
+        own = [row[1:] for row in rows if row[0] == conv_id]
+        own = [(turn is None, turn or 0, role or "", text or "") for turn, role, text in own]
         spoken = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         learnt = "".join(text for *_, role, text in sorted(own) if role == "assistant")
         expected.append((conv_id, len(own), sha256(spoken), len(learnt), sha256(learnt)))

@@ -17,7 +17,7 @@ from lakeflume.llm.queries import TOKENIZER_FILE
 from lakeflume.llm.tokenizing import BatchEncoder
 from tests.llm.support import CLASHING, documents, prose, with_clashes
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", " ", "\x1f", "a", "Word", "'s", "é", "я", "7", "!", "😀"]
+FRAGMENTS = ["Word", "'s", *"  \n\t\xa0 \x1faéя7!😀"]
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +71,8 @@ def test_sequences_hold_every_token_once_without_gaps(spark, tokenizer_file):
     for row in packed.orderBy("offset").collect():
         assert 4 * row.offset == len(sequences[row.sequence_id]) and row.offset + row.length <= 128
         sequences[row.sequence_id] += row.ids
-    assert dict(packing.assemble_sequences(packed).select("sequence_id", "ids").collect()) == sequences
+    assembled = packing.assemble_sequences(packed).select("sequence_id", "ids")
+    assert dict(assembled.collect()) == sequences
     assert len(sequences) <= 1.015 * sum(map(len, tokens.values())) / 128
 
 
@@ -83,4 +84,4 @@ def test_repeated_rows_and_clashing_columns_pass_through(spark, tokenizer_file):
 
 
 def test_an_empty_table_stays_empty(spark, tokenizer_file):
-    assert packing.pack_pieces(packing.cut_pieces(documents(spark, []), tokenizer_file)).count() == 0
+    assert packing.pack_pieces(packing.cut_pieces(documents(spark, []), tokenizer_file)).isEmpty()

@@ -31,7 +31,8 @@ def write_dataset(spark, folder, rows) -> str:
         {"lang": F.lit(None).cast("string"), "n_chars": F.length("text").cast("long")}
     )
     with_clashes(docs).write.parquet(f"{folder}/documents.parquet")
-    frame(spark, "item_id long, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
+    items = frame(spark, "item_id long, text string", [(1, ITEM)])
+    items.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

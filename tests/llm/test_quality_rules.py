@@ -36,7 +36,7 @@ def measures(text: str | None) -> tuple:
 
 
 def test_the_measures_match_plain_python(spark):
-    draw, parts = random.Random(1), ["a", "b", "é😀", "#", " ", " ", "\n", "\t", "\r", "\xa0", "\x1c"]
+    draw, parts = random.Random(1), ["é😀", *"ab#  \n\t\r\xa0\x1c"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(90))) for _ in range(400)]
     rows = list(enumerate([*texts, None, "", "a a a", "a a a a", prose(1, 150_000)]))
     judged = judge_quality(documents(spark, rows), report=REPORTED_MEASURES, sample_rows=20)

@@ -22,7 +22,7 @@ def found(text: str) -> list[tuple[str, str]]:
         ("secret=token=abcdef", [("assign", "secret=token=abcdef")]),
         (f'"api_key": "{HEX}"', [("assign", f'api_key": "{HEX}'), ("hex", HEX)]),
         (f"{ACCESS[:-1]} {ACCESS}z {HEX[1:]}", [("access", ACCESS)]),
-        ("toKen=abcdef", []),
+        ("to\N{KELVIN SIGN}en=abcdef", []),
     ],
 )
 def test_the_patterns(text, expected):
@@ -57,7 +57,8 @@ def test_hostile_repetition_takes_linear_time(unit):
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(1, 100_000)
     rows = [(1, None), (2, ""), (None, HEX), (None, HEX), (3, f"{long} {ACCESS}"), (4, long)]
-    spans = [[], [], [("hex", 0, 24)], [("hex", 0, 24)], [("access", len(long) + 1, len(long) + 21)], []]
+    at_the_end = ("access", len(long) + 1, len(long) + 21)
+    spans = [[], [], [("hex", 0, 24)], [("hex", 0, 24)], [at_the_end], []]
     scanned = scan_secrets(with_clashes(documents(spark, rows))).collect()
     assert_same_rows(
         [(*row[:-1], list(map(tuple, row.secrets))) for row in scanned],
