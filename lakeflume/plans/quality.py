@@ -19,10 +19,10 @@ from lakeflume.operators.joins import counted_join, lookup_join
 from lakeflume.operators.means import means_where
 from lakeflume.plans.athletes import known_athletes, match_outcomes, measured_athletes
 from lakeflume.plans.summaries import pair_totals
-from lakeflume.schemas import GROUP_KEYS, MEASURES
+from lakeflume.schemas import GROUP_KEYS, MEASURES, PLACEHOLDER_IDS
 from lakeflume.scratch import materialize
 
-ENTRY_KEYS = ("result_id", "athlete_id", "entrant")
+ENTRY_KEYS = ("result_id", "athlete_id")
 
 _DIGEST_BYTES = 32
 
@@ -130,13 +130,17 @@ def conflicting_athletes(athletes: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_entries(results: DataFrame) -> DataFrame:
-    """The entrants with several different rows in one contest, and where these differ.
+def conflicting_entries(
+    results: DataFrame, placeholder_ids: Sequence[int] = PLACEHOLDER_IDS
+) -> DataFrame:
+    """The athletes with several different rows in one contest, and where these differ.
 
     A correction is stored beside the row that it corrects, so gold counts such an entry more than
-    once. The name is part of an entry, as unidentified entrants share an id. Takes cleaned results.
+    once. The ``placeholder_ids`` stand for many people each, and are left out. Takes cleaned
+    results.
     """
-    entries = require_not_null(results, ENTRY_KEYS)
+    is_identified = ~F.col("athlete_id").isin(list(placeholder_ids))
+    entries = require_not_null(results, ENTRY_KEYS).where(is_identified)
     return _conflicts(_distinct_among(entries, _repeated_keys(entries, ENTRY_KEYS)), ENTRY_KEYS)
 
 

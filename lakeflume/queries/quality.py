@@ -5,7 +5,7 @@ from pyspark.sql.types import StringType, StructField
 
 from lakeflume.plans import athletes, quality
 from lakeflume.queries import sql_fragments as sql
-from lakeflume.schemas import ATHLETES, MEASURES, RESULTS, TABLE_SCHEMAS
+from lakeflume.schemas import ATHLETES, MEASURES, PLACEHOLDER_IDS, RESULTS, TABLE_SCHEMAS
 from lakeflume.sources.dataset import Dataset
 
 
@@ -137,11 +137,11 @@ def corrected_results(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CONFLICTING_ENTRIES_SQL = f"""
-SELECT result_id, athlete_id, entrant, count(*) AS version_count,
+SELECT result_id, athlete_id, count(*) AS version_count,
        {_varying_columns_sql(RESULTS)} AS differing_columns
 FROM {sql.SILVER_RESULTS}
-WHERE result_id IS NOT NULL AND athlete_id IS NOT NULL AND entrant IS NOT NULL
-GROUP BY result_id, athlete_id, entrant HAVING version_count > 1
+WHERE result_id IS NOT NULL AND athlete_id NOT IN {list(PLACEHOLDER_IDS)}
+GROUP BY result_id, athlete_id HAVING version_count > 1
 """
 
 

@@ -29,6 +29,9 @@ ATHLETES = "athlete_bio"
 RESULTS = "athlete_event_results"
 GOLD = "avg_stats"
 
+# The athlete ids under which all entrants who could not be identified are entered.
+PLACEHOLDER_IDS = (1,)
+
 MEASURES = ("height", "weight")
 GROUP_KEYS = ("sport", "medal", "sex", "country_noc")
 CONTEST_KEYS = ("edition_year", "result_id")
@@ -74,6 +77,15 @@ MESSAGE_SCHEMA = _columns(
     msg_value=BinaryType(),
 )
 
+# Which micro-batch took a message.
+LEDGER_SCHEMA = _columns(
+    msg_partition=LongType(),
+    msg_offset=LongType(),
+    msg_time=TimestampType(),
+    msg_key=StringType(),
+    batch_no=LongType(),
+)
+
 RESULT_PAYLOAD = _columns(athlete_id=LongType(), sport=StringType(), medal=StringType())
 
 # A decoded result message with its place in the topic.
@@ -96,3 +108,7 @@ SUMMARY_PAYLOAD = _columns(
 SNAPSHOT_SCHEMA = StructType(
     SUMMARY_PAYLOAD.fields + _columns(pair_count=LongType(), batch_id=LongType()).fields
 )
+# A group as it stood after a step: a few consecutive offsets of one partition of the result topic.
+JOURNAL_SCHEMA = StructType(
+    SNAPSHOT_SCHEMA.fields + _columns(msg_partition=LongType(), step_offset=LongType()).fields
+)
