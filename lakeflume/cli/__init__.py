@@ -22,6 +22,8 @@ _OPTIONS = {
     "declared": {"action": "store_true", "help": "use the known column types; infer none"},
     "quoting": {"choices": list(batch.DIALECTS), "help": "how a quote is written inside a field"},
     "start_at": {"choices": STAGES, "help": "resume at this stage"},
+    "silver_results": {"help": "folder of the silver results table"},
+    "file_rows": {"type": int, "help": "the number of rows that a file should have"},
     "table": {"help": _TABLE},
     "athletes": {"help": f"the athletes: {_TABLE}"},
     "results": {"help": f"the results: {_TABLE}"},
@@ -36,6 +38,7 @@ _OPTIONS = {
     "max_files": {"type": int, "help": "the most files per micro-batch"},
     "until_stopped": {"action": "store_true", "help": "keep waiting for new input"},
     "cache_athletes": {"action": "store_true", "help": "read the athletes only at the start"},
+    "hot_athletes": {"type": int, "nargs": "+", "help": "ids that may hold much of the stream"},
     "count_once": {"action": "store_true", "help": "ignore messages that were sent before"},
     "name": {"choices": sorted(reports.QUERIES), "metavar": "NAME", "help": "one of %(choices)s"},
     "dataset": {"help": "folder with a Parquet export of the tables, landed lines and topics"},

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 
 from lakeflume.cli.connections import Connections
 from lakeflume.plans import deliveries, medallion, messages
-from lakeflume.schemas import ATHLETES, GOLD, RESULT_SCHEMA, RESULTS, TABLE_SCHEMAS
+from lakeflume.plans.gold import GoldTable
+from lakeflume.plans.silver import SilverResults
+from lakeflume.schemas import ATHLETES, RESULT_SCHEMA, RESULTS, TABLE_SCHEMAS
 from lakeflume.sources.csv_files import BACKSLASH_ESCAPED, DOUBLED_QUOTES, landed_path, read_csv
 from lakeflume.sources.line_archive import landed_lines
 from lakeflume.sources.parquet import Lake, ParquetTable
@@ -59,20 +61,24 @@ def merge_athletes(site: Connections, landing: str, lake: str) -> None:
 
 
 def refresh_gold(site: Connections, landing: str, lake: str) -> None:
-    """Add unseen landed results to silver, and to the totals in gold/group_totals.
-
-    The lake must have been built with --declared, so that old and new rows have the same types.
-    """
-    deliveries.IncrementalGold(Lake.at(site.spark, lake)).refresh(_landed_results(site, landing))
+    """Add the landed results that silver lacks to silver and to the gold averages."""
+    _gold(site, lake).refresh(_landed_results(site, landing))
 
 
 def replace_editions(site: Connections, landing: str, lake: str) -> None:
-    """Replace the years that the landed results cover in silver/results_by_edition."""
-    layer = Lake.at(site.spark, lake).silver
-    editions = deliveries.EditionTable(layer)
-    if not editions.stored.exists():
-        editions.load(layer.table(RESULTS).read())
-    editions.replace_years(_landed_results(site, landing))
+    """Replace in silver the years that the landed results cover."""
+    SilverResults.of(Lake.at(site.spark, lake).silver).replace_years(_landed_results(site, landing))
+
+
+def apply_delivery(site: Connections, landing: str, lake: str) -> None:
+    """Merge the landed athletes, replace the landed years of results, and bring gold up to date."""
+    lines = {table: landed_lines(site.spark, landing, table) for table in TABLE_SCHEMAS}
+    deliveries.apply_delivery(lines, Lake.at(site.spark, lake))
+
+
+def compact_silver(site: Connections, silver_results: str, file_rows: int = 5_000_000) -> None:
+    """Rewrite the silver results as few files per year, in the order of the contests."""
+    SilverResults(site.spark, silver_results).compact(file_rows)
 
 
 def publish_results(site: Connections, results: str, result_topic: str) -> None:
@@ -80,15 +86,24 @@ def publish_results(site: Connections, results: str, result_topic: str) -> None:
     messages.publish_results(site.read(results, RESULTS), site.topic(result_topic))
 
 
+def publish_missing(site: Connections, results: str, result_topic: str) -> None:
+    """Send only those results that the result topic lacks."""
+    messages.publish_missing_results(site.read(results, RESULTS), site.topic(result_topic))
+
+
 def publish_gold(site: Connections, lake: str, summary_topic: str) -> None:
     """Send the gold averages to the summary topic."""
-    averages = Lake.at(site.spark, lake).gold.table(GOLD).read()
-    messages.publish_summary(averages, site.topic(summary_topic))
+    messages.publish_summary(_gold(site, lake).averages(), site.topic(summary_topic))
 
 
 def refill_summary(site: Connections, summary_topic: str, summary_table: str) -> None:
     """Append all readable messages of the summary topic to a table."""
-    messages.refill_summary_table(site.topic(summary_topic).read(), site.table(summary_table))
+    messages.refill_summary_table(site.topic(summary_topic).read(), site.history(summary_table))
+
+
+def _gold(site: Connections, lake: str) -> GoldTable:
+    layers = Lake.at(site.spark, lake)
+    return GoldTable(layers.silver, layers.gold)
 
 
 def _landed_results(site: Connections, landing: str) -> DataFrame:
@@ -104,7 +119,10 @@ COMMANDS = (
     merge_athletes,
     refresh_gold,
     replace_editions,
+    apply_delivery,
+    compact_silver,
     publish_results,
+    publish_missing,
     publish_gold,
     refill_summary,
 )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeflume.operators.cleaning import conform
 from lakeflume.schemas import SCAN_KEYS, TABLE_SCHEMAS
 from lakeflume.sources.database import DatabaseTable, KeyCuts, KeyRanges
-from lakeflume.sources.parquet import ParquetTable
+from lakeflume.sources.parquet import HistoryTable, ParquetTable
 from lakeflume.sources.tables import Table
 from lakeflume.sources.topics import FileTopic, KafkaTopic, Topic, plain_login
 
@@ -51,15 +51,20 @@ class Connections:
         writing = {key: section[key] for key in ("columns", "direct") if key in section}
         return DatabaseTable(self.spark, section["url"], name, options, _split(section), **writing)
 
+    def history(self, location: str) -> Table:
+        """The table of snapshots at a location. A folder is divided by day."""
+        is_folder = not location.startswith(_DATABASE_PREFIX)
+        return HistoryTable(self.spark, location) if is_folder else self.table(location)
+
     def read(self, location: str, table: str) -> DataFrame:
         """The rows of the athlete or results table at a location, with 64-bit athlete ids."""
         rows = self.table(location, SCAN_KEYS[table]).read()
         return conform(rows, [TABLE_SCHEMAS[table]["athlete_id"]])
 
-    def topic(self, location: str, segment_messages: int | None = None) -> Topic:
-        """The topic at a location. A folder is written in files of ``segment_messages``."""
+    def topic(self, location: str) -> Topic:
+        """The topic at a location."""
         if not location.startswith(_KAFKA_PREFIX):
-            return FileTopic(self.spark, location, segment_messages)
+            return FileTopic(self.spark, location)
         section = self._section("kafka", location)
         login = plain_login(**_login(section)) if "user" in section else {}
         name = location.removeprefix(_KAFKA_PREFIX)

@@ -1,6 +1,7 @@
 """Commands that run a stream. ``**stream`` holds the fields of its ``StreamSettings``."""
 
 from lakeflume.cli.connections import Connections
+from lakeflume.plans.silver import SilverResults
 from lakeflume.schemas import ATHLETE_SCHEMA, ATHLETES, GROUP_KEYS, RESULTS
 from lakeflume.sources.line_archive import landed_lines, latest_records
 from lakeflume.sources.parquet import KeyedTable, Lake, ParquetTable
@@ -21,7 +22,7 @@ def live_summary(
 ) -> None:
     """Deliver the running averages to a topic and a table after every micro-batch."""
     feed, rows = _feed(site, result_topic, stream), site.read(athletes, ATHLETES)
-    topic, table = site.topic(summary_topic), site.table(summary_table)
+    topic, table = site.topic(summary_topic), site.history(summary_table)
     summary.start_live_summary(feed, rows, topic, table, count_once).awaitTermination()
 
 
@@ -35,17 +36,16 @@ def replay_summary(
     count_once: bool = False,
     **stream,
 ) -> None:
-    """Publish the results table, then run the live summary on it.
+    """Show the inputs, publish the results table, then run the live summary on it.
 
     Resume with live-summary, because publishing again would count every result twice.
     """
-    settings = StreamSettings(**stream)
     summary.start_replayed_summary(
         site.read(results, RESULTS),
-        ResultFeed(site.topic(result_topic, settings.max_messages), settings),
+        _feed(site, result_topic, stream),
         site.read(athletes, ATHLETES),
         site.topic(summary_topic),
-        site.table(summary_table),
+        site.history(summary_table),
         count_once,
     ).awaitTermination()
 
@@ -68,7 +68,7 @@ def summary_journal(
 ) -> None:
     """Record in a topic and a table how the averages change with every five messages."""
     feed, rows = _feed(site, result_topic, stream), site.read(athletes, ATHLETES)
-    topic, table = site.topic(summary_topic), site.table(summary_table)
+    topic, table = site.topic(summary_topic), site.history(summary_table)
     journal.start_journal(feed, rows, topic, table).awaitTermination()
 
 
@@ -105,6 +105,12 @@ def archive_results(site: Connections, result_topic: str, output: str, **stream)
     archive.start_archive(feed, ParquetTable(site.spark, output)).awaitTermination()
 
 
+def batch_ledger(site: Connections, result_topic: str, output: str, **stream) -> None:
+    """Work off a topic, and note in a table which micro-batch took each message."""
+    ledger = archive.ledger_table(site.spark, output)
+    archive.start_ledger(_feed(site, result_topic, stream), ledger).awaitTermination()
+
+
 def enrich_results(
     site: Connections, result_topic: str, athletes: str, output: str, **stream
 ) -> None:
@@ -171,7 +177,7 @@ def silver_intake(
     until_stopped: bool = False,
 ) -> None:
     """Add the unseen rows of result files to silver as the files land."""
-    table = Lake.at(site.spark, lake).silver.table(RESULTS)
+    table = SilverResults.of(Lake.at(site.spark, lake).silver)
     settings = StreamSettings(checkpoint, until_stopped=until_stopped)
     start_silver_intake(f"{landing}/{RESULTS}", table, settings, max_files).awaitTermination()
 
@@ -190,6 +196,7 @@ COMMANDS = (
     read_summary,
     latest_summary,
     archive_results,
+    batch_ledger,
     enrich_results,
     sort_results,
     park_results,

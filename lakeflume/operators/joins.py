@@ -41,25 +41,27 @@ def lookup_join(
     how: str = "inner",
     *,
     typical: Callable[[], DataFrame] | None = None,
-    pin: bool = False,
+    expected: Sequence[tuple] = (),
+    pinned: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Join row by row: ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
     A dimension that ``fits_broadcast`` is broadcast. Otherwise both sides are shuffled, with the
     hot keys salted. These are measured on the facts, or on the batch DataFrame that ``typical``
-    returns if the facts are a stream or costly to compute.
+    returns if the facts are a stream or costly to compute. The key values in ``expected`` are
+    salted in any case.
 
-    ``pin`` keeps a shuffled dimension cached for the rest of the session, so that a stream does
-    not shuffle it again for every micro-batch.
+    With ``pinned``, a shuffled dimension is cached, so that a stream does not shuffle it again for
+    every micro-batch. It is added to that list, for the caller to release.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep unmatched dimension rows, as a {how} join would")
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), list(keys), how)
-    salting = Salting.measure(facts if typical is None else typical(), keys)
+    salting = Salting.measure(facts if typical is None else typical(), keys, expected=expected)
     dimension = salting.replicate(dimension)
-    if pin:
-        dimension = salting.pin(dimension)
+    if pinned is not None:
+        pinned.append(dimension := salting.pin(dimension))
     # Left to itself, Spark may underestimate the facts and broadcast those instead.
     return salting.spread(facts).join(dimension.hint("merge"), salting.join_keys, how).drop(SALT)
 
@@ -80,10 +82,12 @@ def counted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     output group before anything is shuffled. Large facts are spared even that shuffle if the
     dimension ``fits_broadcast``; for small ones, measuring it would cost more than it saves.
     """
-    if not _looks_small(facts) and fits_broadcast(dimension):
-        return facts.withColumn("repeats", F.lit(1).cast("long")).join(F.broadcast(dimension), key)
     counted = facts.groupBy(*facts.columns).agg(F.count("*").alias("repeats"))
-    return counted.join(dimension, key)
+    if _looks_small(facts):
+        return counted.join(dimension, key)
+    if fits_broadcast(dimension):
+        return facts.withColumn("repeats", F.lit(1).cast("long")).join(F.broadcast(dimension), key)
+    return counted.join(dimension.hint("merge"), key)
 
 
 def group_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -27,10 +27,23 @@ def preceding_max(
     return scanned.select(*df.columns, F.col(f"{column}_so_far").alias(name))
 
 
+def running_max(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    block: Column,
+    column: str,
+    name: str,
+) -> DataFrame:
+    """Add ``name``, the greatest ``column`` among the key's rows up to and including this one."""
+    scanned = _scan(df, keys, order, block, [column], F.max, Window.currentRow)
+    return scanned.select(*df.columns, F.col(f"{column}_so_far").alias(name))
+
+
 def _scan(
     df: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     block: Column,
     columns: Sequence[str],
     aggregate: Callable[[str], Column],

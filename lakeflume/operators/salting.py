@@ -17,6 +17,7 @@ _log = logging.getLogger(__name__)
 SALT = "_salt"
 
 _LEAST_HOT_SHARE = 0.001
+_EXPECTED_SHARE = 1 / 3
 # Salts reach tasks by hash, so a task's load must be made of many for the loads to be similar.
 _SALTS_PER_TASK = 32
 
@@ -40,12 +41,28 @@ class Salting:
     tasks: int
 
     @classmethod
-    def measure(cls, facts: DataFrame, keys: Sequence[str], max_tasks: float = math.inf) -> Salting:
-        """Find the keys that alone would half fill a task. There are about 1,000 at most."""
+    def measure(
+        cls,
+        facts: DataFrame,
+        keys: Sequence[str],
+        max_tasks: float = math.inf,
+        expected: Sequence[tuple] = (),
+    ) -> Salting:
+        """Find the keys that alone would half fill a task. There are about 1,000 at most.
+
+        The ``expected`` key values count as a third of the rows each, unless they have more.
+        """
         tasks = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), max_tasks)
         hashes = facts.select(key_hash(keys).alias("key_hash"))
         hot = frequent_values(hashes, ["key_hash"], max(0.5 / tasks, _LEAST_HOT_SHARE)).collect()
-        salts = {int(key.key_value): math.ceil(key.share * tasks * _SALTS_PER_TASK) for key in hot}
+        shares = {int(key.key_value): key.share for key in hot}
+        if expected:
+            named = (F.struct(*map(F.lit, values)) for values in expected)
+            one_row = facts.sparkSession.range(1, numPartitions=1)
+            rows = one_row.select(F.inline(F.array(*named))).toDF(*keys)
+            for (hashed,) in rows.select(key_hash(keys)).collect():
+                shares[hashed] = max(shares.get(hashed, 0), _EXPECTED_SHARE)
+        salts = {key: math.ceil(share * tasks * _SALTS_PER_TASK) for key, share in shares.items()}
         _log.info("Joining on %s in %d tasks, with %d hot keys salted", keys, tasks, len(salts))
         return cls(tuple(keys), salts, tasks)
 

@@ -1,6 +1,5 @@
 """Taking a delivery of landed lines into an existing lake, without rebuilding it."""
 
-import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -11,24 +10,22 @@ from lakeflume import scratch
 from lakeflume.functions.csv_text import field_at, field_count, has_fields, is_well_quoted
 from lakeflume.functions.parsing import parse
 from lakeflume.functions.text import is_blank
-from lakeflume.operators.cleaning import conform, normalize_text, refine, require_not_null, stack
+from lakeflume.operators.cleaning import conform, normalize_text, stack
 from lakeflume.operators.joins import narrowed_to
-from lakeflume.operators.means import mean_columns, merge_totals, merged_totals, total_names
-from lakeflume.operators.merging import compare_rows, unseen_rows, without_keys
-from lakeflume.plans.summaries import pair_totals
+from lakeflume.operators.merging import compare_rows, without_keys
+from lakeflume.parallel import per_table
+from lakeflume.plans.gold import GoldTable
+from lakeflume.plans.silver import SilverResults
 from lakeflume.schemas import (
     ATHLETE_SCHEMA,
     ATHLETES,
-    CONTEST_KEYS,
-    GROUP_KEYS,
     LINE_POSITION,
-    MEASURES,
     RESULT_SCHEMA,
     RESULTS,
     TABLE_SCHEMAS,
 )
 from lakeflume.sources.line_archive import body_lines, latest_records, records
-from lakeflume.sources.parquet import KeyedTable, Lake, Layer, ParquetTable
+from lakeflume.sources.parquet import Lake, Layer, ParquetTable
 
 
 def line_fault(line: Column, schema: StructType) -> Column:
@@ -62,56 +59,51 @@ def load_strictly(lines: Mapping[str, DataFrame], bronze: Layer, quarantine: Par
     quarantine.replace(stack(rejected, "source_table"))
 
 
-def merge_athletes(table: ParquetTable, lines: DataFrame) -> None:
+def merge_athletes(table: ParquetTable, lines: DataFrame, note_actions: bool = True) -> None:
     """Upsert landed athletes into their silver table; an id's newest record replaces all its rows.
 
-    Column ``merge_action`` says whether this merge ``kept``, ``replaced`` or ``inserted`` a row.
+    With ``note_actions``, column ``merge_action`` says whether this merge ``kept``, ``replaced`` or
+    ``inserted`` a row.
     """
-    stored = conform(table.read(), ATHLETE_SCHEMA).select(*ATHLETE_SCHEMA.names)
+    stored = conform(table.recover().read(), ATHLETE_SCHEMA).select(*ATHLETE_SCHEMA.names)
     newest = normalize_text(latest_records(lines, ATHLETE_SCHEMA, "athlete_id"))
-    with scratch.staged(newest, "athlete-delivery") as delivered:
-        known = stored.select("athlete_id").distinct().withColumn("merge_action", F.lit("replaced"))
-        changed = delivered.join(known, "athlete_id", "left").fillna({"merge_action": "inserted"})
-        kept = without_keys(stored, delivered, "athlete_id")
-        table.rewrite(kept.withColumn("merge_action", F.lit("kept")).unionByName(changed))
+    with scratch.staged(newest, "athlete-delivery") as changed:
+        kept = without_keys(stored, changed, "athlete_id")
+        if note_actions:
+            known = stored.select("athlete_id", F.lit("replaced").alias("merge_action")).distinct()
+            changed = changed.join(known, "athlete_id", "left").fillna({"merge_action": "inserted"})
+            kept = kept.withColumn("merge_action", F.lit("kept"))
+        table.rewrite(kept.unionByName(changed))
 
 
-def supersede_athletes(table: ParquetTable, delivered: DataFrame) -> None:
-    """Put all delivered rows, uncleaned, in the place of the stored rows with their ids."""
-    stored = table.read()
-    with scratch.cached(delivered.select(*stored.columns)) as rows:
-        table.rewrite(without_keys(stored, rows, "athlete_id").unionByName(rows))
-
-
-class EditionTable:
-    """Silver results in one folder per year of the games, so that a year can be replaced alone.
+def apply_delivery(lines: Mapping[str, DataFrame], lake: Lake) -> None:
+    """Merge the landed athletes, replace the landed years of results, and rebuild gold.
 
-    Rows are written by the tasks that dropped their repeats. That takes one shuffle and shares a
-    large year among all tasks, at the price of one file per task and year.
+    A revised athlete can change groups of any year, so gold is computed anew from silver. Every
+    step gives the same when it is repeated, so after a failure the job is simply run again.
     """
+    years = records(lines[RESULTS], RESULT_SCHEMA)
+    updates = {
+        ATHLETES: lambda: merge_athletes(lake.silver.table(ATHLETES), lines[ATHLETES], False),
+        RESULTS: lambda: SilverResults.of(lake.silver).replace_years(years),
+    }
+    per_table(lake.silver.spark, updates, lambda table: updates[table]())
+    GoldTable(lake.silver, lake.gold).rebuild()
 
-    def __init__(self, silver: Layer, name: str = "results_by_edition") -> None:
-        self.stored = silver.table(name, RESULT_SCHEMA, partition_by=["edition_year"])
 
-    def read(self) -> DataFrame:
-        """The results of all years."""
-        return self.stored.read()
-
-    def load(self, results: DataFrame) -> None:
-        """Replace the whole table with raw results, refined."""
-        self.stored.replace(refine(conform(results, RESULT_SCHEMA)))
-
-    def replace_years(self, results: DataFrame) -> None:
-        """Replace the years that these raw results cover. Results without a year are skipped."""
-        dated = require_not_null(conform(results, RESULT_SCHEMA), ["edition_year"])
-        self.stored.replace_partitions(refine(dated))
+def supersede_athletes(table: ParquetTable, delivered: DataFrame) -> None:
+    """Put all delivered rows, uncleaned, in the place of the stored rows with their ids."""
+    stored = table.recover().read()
+    with scratch.cached(delivered.select(*stored.columns)) as rows:
+        table.rewrite(without_keys(stored, rows, "athlete_id").unionByName(rows))
 
 
 def delivery_effects(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per year that a delivery covers, what taking it in would do. Takes cleaned results.
 
     Of the distinct delivered rows, ``new_rows`` would be added and ``known_rows`` are stored
-    already. ``undelivered_rows`` are the stored ones that replacing the year would lose.
+    already. ``undelivered_rows`` are the stored ones that replacing the year would lose. Rows
+    without a year are never replaced, so none of those are lost.
     """
     is_delivered, is_stored = F.col("is_delivered"), F.col("is_stored")
     return (
@@ -120,71 +112,7 @@ def delivery_effects(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .agg(
             F.count_if(~is_stored).alias("new_rows"),
             F.count_if(is_delivered & is_stored).alias("known_rows"),
-            F.count_if(~is_delivered).alias("undelivered_rows"),
+            F.count_if(~is_delivered & F.col("edition_year").isNotNull()).alias("undelivered_rows"),
         )
         .where(F.col("new_rows") + F.col("known_rows") > 0)
     )
-
-
-class IncrementalGold:
-    """Gold averages stored with their totals, so that new results can simply be added in.
-
-    Silver and gold cannot be written in one step. Gold therefore notes which silver files it
-    stands for, as its last act. If they differ at the next refresh, because a run broke off or
-    another job changed silver, it is rebuilt first.
-    """
-
-    def __init__(self, lake: Lake, name: str = "group_totals") -> None:
-        self.athletes = lake.silver.table(ATHLETES)
-        self.results = lake.silver.table(RESULTS)
-        self.totals = KeyedTable(lake.gold.spark, lake.gold.path(name), GROUP_KEYS)
-        self.basis = lake.gold.table(f"{name}_basis", StructType().add("silver_files", "string"))
-
-    def read(self) -> DataFrame:
-        """The means per group. ``new_pair_count`` is what the last refresh to reach it added."""
-        counts = ["pair_count", "new_pair_count"]
-        return self.totals.read().select(*GROUP_KEYS, *counts, *mean_columns(MEASURES))
-
-    def rebuild(self) -> None:
-        """Compute all groups from the whole of silver."""
-        groups = _group_totals(self.athletes.read(), self.results.read())
-        self.totals.replace(groups.withColumn("new_pair_count", F.lit(0).cast("long")))
-        self._note_basis()
-
-    def refresh(self, results: DataFrame) -> None:
-        """Append to silver those raw results that it lacks, and upsert the groups they change."""
-        if not self._is_current():
-            self.rebuild()
-        with scratch.cached(normalize_text(results)) as delivered:
-            unseen = unseen_rows(delivered, self.results.read(), CONTEST_KEYS)
-            with scratch.staged(unseen, "new-results") as added:
-                self.results.append(added)
-                self.totals.upsert(self._changed_groups(added))
-        self._note_basis()
-
-    def _changed_groups(self, added: DataFrame) -> DataFrame:
-        athletes = conform(self.athletes.read(), [ATHLETE_SCHEMA["athlete_id"]])
-        gains = _group_totals(narrowed_to(athletes, added, ["athlete_id"]), added)
-        before = self.totals.read().select(*GROUP_KEYS, *total_names(MEASURES))
-        return (
-            gains.withColumn("new_pair_count", F.col("pair_count"))
-            .unionByName(before, allowMissingColumns=True)
-            .groupBy(*GROUP_KEYS)
-            .agg(*merged_totals(MEASURES), F.sum("new_pair_count").alias("new_pair_count"))
-            .where(F.col("new_pair_count") > 0)
-        )
-
-    def _silver_files(self) -> str:
-        files = sorted(self.athletes.read().inputFiles() + self.results.read().inputFiles())
-        return hashlib.sha256("\n".join(files).encode()).hexdigest()
-
-    def _is_current(self) -> bool:
-        return self.basis.exists() and self.basis.read().first() == (self._silver_files(),)
-
-    def _note_basis(self) -> None:
-        one_row = self.basis.spark.range(1, numPartitions=1)
-        self.basis.replace(one_row.select(F.lit(self._silver_files()).alias("silver_files")))
-
-
-def _group_totals(athletes: DataFrame, results: DataFrame) -> DataFrame:
-    return merge_totals(pair_totals(athletes, results), GROUP_KEYS, MEASURES)

@@ -5,15 +5,16 @@ run alone and run again.
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField
 
-from lakeflume.operators.cleaning import refine
+from lakeflume.operators.cleaning import conform, refine
 from lakeflume.parallel import per_table
-from lakeflume.plans.summaries import gold_averages
-from lakeflume.schemas import ATHLETES, GOLD, RESULTS
+from lakeflume.plans.gold import GoldTable
+from lakeflume.plans.silver import SilverResults
+from lakeflume.schemas import ATHLETE_SCHEMA, ATHLETES, GOLD, RESULTS
 from lakeflume.sources.console import show
 from lakeflume.sources.csv_files import BACKSLASH_ESCAPED, Dialect, landed_path, read_csv
 from lakeflume.sources.parquet import Lake, Layer
@@ -51,21 +52,37 @@ def load_bronze(
         path = landed_path(bronze.spark, landing, table)
         return read_csv(bronze.spark, path, (schemas or {}).get(table, ()), dialect)
 
-    return _store(per_table(bronze.spark, tables, read), bronze)
+    return _shown(bronze.replace(per_table(bronze.spark, tables, read)), bronze)
 
 
 def refine_silver(
     bronze: Layer, silver: Layer, tables: Sequence[str] = TABLES
 ) -> dict[str, DataFrame]:
     """Clean the text of bronze tables with any columns, drop their repeats, and return them."""
-    refined = per_table(bronze.spark, tables, lambda table: refine(bronze.table(table).read()))
-    return _store(refined, silver)
+    return _shown(store_silver(lambda table: bronze.table(table).read(), silver, tables), silver)
+
+
+def store_silver(
+    read: Callable[[str], DataFrame], silver: Layer, tables: Sequence[str] = TABLES
+) -> dict[str, DataFrame]:
+    """Replace each silver table with the refined rows that ``read`` gives, with 64-bit ids."""
+
+    def store(name: str) -> DataFrame:
+        rows = read(name)
+        if name == RESULTS:
+            (table := SilverResults.of(silver)).load(rows)
+        else:
+            ids = [ATHLETE_SCHEMA[column] for column in rows.columns if column == "athlete_id"]
+            (table := silver.table(name)).replace(refine(conform(rows, ids)))
+        return table.read()
+
+    return per_table(silver.spark, tables, store)
 
 
 def summarize_gold(silver: Layer, gold: Layer) -> DataFrame:
     """Write the averages of the two silver tables, and return them."""
-    averages = gold_averages(silver.table(ATHLETES).read(), silver.table(RESULTS).read())
-    return _store({GOLD: averages}, gold)[GOLD]
+    (table := GoldTable(silver, gold)).rebuild()
+    return _shown({GOLD: table.averages()}, gold)[GOLD]
 
 
 def build_lake(
@@ -87,11 +104,10 @@ def build_lake(
             stages[stage]()
         except Exception as error:
             raise StageFailed(stage) from error
-    return lake.gold.table(GOLD).read()
+    return GoldTable(lake.silver, lake.gold).averages()
 
 
-def _store(contents: Mapping[str, DataFrame], layer: Layer) -> dict[str, DataFrame]:
-    written = layer.replace(contents)
+def _shown(written: dict[str, DataFrame], layer: Layer) -> dict[str, DataFrame]:
     for name, rows in written.items():
         show(rows, layer.path(name))
     return written

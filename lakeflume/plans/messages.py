@@ -11,12 +11,36 @@ from lakeflume.schemas import RESULT_PAYLOAD, SUMMARY_PAYLOAD
 from lakeflume.sources.tables import Table
 from lakeflume.sources.topics import Topic
 
+_BUNDLE_MESSAGES = 256
+
 
 def publish_results(results: DataFrame, topic: Topic) -> None:
     """Send each result row as a JSON object of athlete, sport and medal, keyed by its contest."""
     topic.publish(encode(results, "result_id", RESULT_PAYLOAD.names))
 
 
+def publish_missing_results(results: DataFrame, topic: Topic) -> None:
+    """Send each result as often as the table holds it more than the topic does.
+
+    Messages are compared by key and fields, with their escapes intact, so a second run sends
+    nothing. Both sides go through one aggregate, which shrinks a hot result before the shuffle.
+    """
+    fields, shortfall = RESULT_PAYLOAD.names, F.col("shortfall")
+    sent = decode(topic.read(), RESULT_PAYLOAD, unwrap_exactly)
+    lacking = (
+        results.select(F.col("result_id").cast("string"), *fields, F.lit(1).alias("balance"))
+        .union(sent.select(F.col("msg_key").cast("string"), *fields, F.lit(-1)))
+        .groupBy("result_id", *fields)
+        .agg(F.sum("balance").alias("shortfall"))
+        .where(shortfall > 0)
+    )
+    # A large shortfall is dealt out in bundles before it becomes single messages.
+    bundle_starts = F.sequence(F.lit(0), shortfall - 1, F.lit(_BUNDLE_MESSAGES))
+    bundles = lacking.withColumn("sent", F.explode(bundle_starts)).hint("rebalance")
+    size = F.least(shortfall - F.col("sent"), F.lit(_BUNDLE_MESSAGES))
+    publish_results(bundles.withColumn("copy", F.explode(F.sequence(F.lit(1), size))), topic)
+
+
 def publish_summary(summary: DataFrame, topic: Topic) -> None:
     """Send each group of a summary as an unkeyed JSON object of all its columns."""
     topic.publish(encode(summary))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeflume.functions.measures import is_plausible
 from lakeflume.functions.medals import won_medal
-from lakeflume.operators.cleaning import require_not_null
+from lakeflume.operators.cleaning import refine, require_not_null
 from lakeflume.operators.joins import counted_join, lookup_join
 from lakeflume.plans.athletes import numeric_measures, plausible_athletes
 from lakeflume.schemas import MEASURES
@@ -75,9 +75,10 @@ def medal_chances(
 ) -> DataFrame:
     """Score the entries from ``first_scored_year`` on, by a logistic regression on earlier ones.
 
-    Categories are hashed, so the model has a fixed size and takes unseen and null values.
+    Categories are hashed, so the model has a fixed size and takes unseen and null values. Takes
+    silver athletes and raw results.
     """
-    entries = results.select(
+    entries = refine(results).select(
         "result_id", "athlete_id", "edition_year", *_ENTRY_TRAITS, won_medal().alias("won_medal")
     )
     bodies = plausible_athletes(athletes).select("athlete_id", "sex", *MEASURES)
@@ -86,7 +87,9 @@ def medal_chances(
 
     cases = materialize(_training_cases(entries.where(is_past), bodies), "training-cases")
     columns = ["result_id", "athlete_id", "edition_year", *CATEGORIES, *MEASURES, "won_medal"]
-    later = lookup_join(entries.where(~is_past), bodies, ["athlete_id"]).select(*columns)
+    later = lookup_join(
+        entries.where(~is_past), bodies, ["athlete_id"], typical=lambda: results.where(~is_past)
+    ).select(*columns)
 
     medal_rate = cases.agg(F.avg("label")).first()[0]
     if medal_rate in (None, 0, 1):

@@ -34,13 +34,17 @@ def offset_gaps(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def with_newest_before(messages: DataFrame) -> DataFrame:
+    """Add ``newest_before``, the greatest ``msg_time`` ahead of the message in its partition."""
+    partition, block = ["msg_partition"], _block_of(F.col("msg_offset"))
+    return preceding_max(messages, partition, ["msg_offset"], block, "msg_time", "newest_before")
+
+
 def late_messages(messages: DataFrame, after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """The messages made more than ``after_seconds`` before one ahead of them in their partition."""
-    times = messages.select(*MESSAGE_POSITION, "msg_time")
-    block = _block_of(F.col("msg_offset"))
     delay = micros_between("msg_time", "newest_before")
     return (
-        preceding_max(times, ["msg_partition"], ["msg_offset"], block, "msg_time", "newest_before")
+        with_newest_before(messages.select(*MESSAGE_POSITION, "msg_time"))
         .where(delay > after_seconds * MICROS_PER_SECOND)
         .withColumn("late_seconds", F.floor(delay / MICROS_PER_SECOND))
     )

@@ -7,6 +7,8 @@ from lakeflume.operators.cleaning import conform, normalize_text, refine, stack
 from lakeflume.operators.inference import infer_types
 from lakeflume.parallel import per_table
 from lakeflume.plans import deliveries, medallion
+from lakeflume.plans.gold import GoldTable, compare_gold
+from lakeflume.plans.silver import SilverResults
 from lakeflume.queries import sql_fragments as sql
 from lakeflume.queries.workspace import Workspace
 from lakeflume.schemas import (
@@ -31,8 +33,11 @@ LANDED_SCHEMAS = {
 }
 
 
-def _fill_silver(work: Workspace) -> None:
-    work.lake.silver.replace({name: refine(rows) for name, rows in work.data.raw_tables().items()})
+def _fill_lake(work: Workspace) -> GoldTable:
+    """Store the dataset's tables as silver, and their averages as gold."""
+    medallion.store_silver(work.data.raw, work.lake.silver)
+    (gold := GoldTable(work.lake.silver, work.lake.gold)).rebuild()
+    return gold
 
 
 def landing_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,7 +80,7 @@ SELECT 'athlete_event_results' AS source_table, * FROM {sql.SILVER_RESULTS}
 def silver_to_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store both tables as silver, and write their mean height and weight per group as gold."""
     work = Workspace(spark, sf_dir, "gold")
-    _fill_silver(work)
+    medallion.store_silver(work.data.raw, work.lake.silver)
     return medallion.summarize_gold(work.lake.silver, work.lake.gold)
 
 
@@ -173,10 +178,9 @@ UNION ALL SELECT *, 'inserted' FROM delivered ANTI JOIN stored USING (athlete_id
 def refresh_gold_incrementally(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add the landed results that silver lacks to silver and gold, and return gold."""
     work = Workspace(spark, sf_dir, "gold-refresh")
-    _fill_silver(work)
-    gold = deliveries.IncrementalGold(work.lake)
+    gold = _fill_lake(work)
     gold.refresh(records(work.data.lines(RESULTS), RESULT_SCHEMA))
-    return gold.read()
+    return gold.counted()
 
 
 REFRESHED_GOLD_SQL = f"""
@@ -191,7 +195,7 @@ FROM {sql.batch_pairs(results="results")} GROUP BY ALL
 def replace_landed_editions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store silver results by year, replace the years that have landed, and return the table."""
     work = Workspace(spark, sf_dir, "editions")
-    editions = deliveries.EditionTable(work.lake.silver)
+    editions = SilverResults.of(work.lake.silver)
     editions.load(work.data.raw(RESULTS))
     editions.replace_years(records(work.data.lines(RESULTS), RESULT_SCHEMA))
     return editions.read()
@@ -206,6 +210,28 @@ FROM {sql.SILVER_RESULTS} ANTI JOIN delivered USING (edition_year)
 """
 
 
+def apply_delivery_to_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Carry the landed athletes and results through to gold; return its groups before and after."""
+    work = Workspace(spark, sf_dir, "delivery")
+    gold = _fill_lake(work)
+    before = materialize(gold.counted(), "earlier-gold")
+    deliveries.apply_delivery({table: work.data.lines(table) for table in TABLE_SCHEMAS}, work.lake)
+    return compare_gold(before, gold.counted())
+
+
+GOLD_BEFORE_AND_AFTER_SQL = f"""
+SELECT {sql.GROUP}, count(*) FILTER (is_old) AS old_pair_count,
+       avg(height) FILTER (is_old) AS old_avg_height, avg(weight) FILTER (is_old) AS old_avg_weight,
+       count(*) FILTER (NOT is_old) AS pair_count,
+       avg(height) FILTER (NOT is_old) AS avg_height, avg(weight) FILTER (NOT is_old) AS avg_weight
+FROM (SELECT *, true AS is_old FROM {sql.batch_pairs()}
+      UNION ALL BY NAME
+      SELECT *, false AS is_old
+      FROM {sql.batch_pairs(f"({MERGED_ATHLETES_SQL})", f"({REPLACED_EDITIONS_SQL})")})
+GROUP BY ALL
+"""
+
+
 def preview_delivery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count per year what the landed results would add, and what replacing the year would lose."""
     data = Dataset(spark, sf_dir)
@@ -222,6 +248,6 @@ WITH stored AS {sql.SILVER_RESULTS},
          UNION ALL SELECT edition_year, 'undelivered' FROM (FROM stored EXCEPT FROM delivered))
 SELECT edition_year, count(*) FILTER (effect = 'new') AS new_rows,
        count(*) FILTER (effect = 'known') AS known_rows,
-       count(*) FILTER (effect = 'undelivered') AS undelivered_rows
+       count(edition_year) FILTER (effect = 'undelivered') AS undelivered_rows
 FROM compared GROUP BY edition_year HAVING new_rows + known_rows > 0
 """

@@ -1,9 +1,9 @@
-"""The live summary and its variants, each run until it has drained the dataset's messages.
+"""The live summary and its variants, each run until it has taken all of the messages.
 
 ``max_messages`` limits the size of a micro-batch, and never changes a result.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +11,30 @@ from pyspark.sql import functions as F
 
 from lakeflume.operators.cleaning import stack
 from lakeflume.plans.deliveries import supersede_athletes
+from lakeflume.plans.messages import publish_results
 from lakeflume.queries import sql_fragments as sql
-from lakeflume.queries.topics import RESULT_MESSAGES_SQL
-from lakeflume.queries.workspace import Workspace
+from lakeflume.queries.topics import RESULT_JSON_SQL, RESULT_MESSAGES_SQL
+from lakeflume.queries.workspace import CUTOVER, Workspace
 from lakeflume.schemas import (
     ATHLETE_SCHEMA,
     ATHLETES,
     GROUP_KEYS,
+    JOURNAL_SCHEMA,
     MEASURES,
     RESULTS,
     SUMMARY_PAYLOAD,
 )
 from lakeflume.sources.dataset import RESULT_TOPIC
 from lakeflume.sources.line_archive import records
-from lakeflume.sources.parquet import KeyedTable
+from lakeflume.sources.parquet import KeyedTable, ParquetTable
 from lakeflume.streaming import drills, journal, replay, summary
 from lakeflume.streaming.feed import ResultFeed
-from lakeflume.streaming.replay import CUTOVER
+from lakeflume.streaming.runner import stopping
 
 COUNTED_MEANS = (*GROUP_KEYS, "pair_count", "avg_height", "avg_weight")
+# The years of the games with which the second and each later wave of results begin.
+WAVE_STARTS = (1980, 1990, 2000, 2010)
+JOURNAL_PERIOD = timedelta(days=4)
 
 _IS_EARLY = f"msg_time < TIMESTAMP '{CUTOVER:%Y-%m-%d %H:%M:%S}'"
 
@@ -38,7 +43,7 @@ def _drain(
     work: Workspace, feed: ResultFeed, athletes: DataFrame, count_once: bool = False
 ) -> DataFrame:
     """Run the live summary to the end of the feed, and return the table's last snapshot."""
-    topic, table = work.topic("summaries"), work.table("summary")
+    topic, table = work.topic("summaries"), work.history("summary")
     summary.start_live_summary(feed, athletes, topic, table, count_once).awaitTermination()
     return summary.last_stored_snapshot(table)
 
@@ -58,7 +63,7 @@ def publish_and_summarize(
     """Publish the results table, stream it into the live summary, and return its last state."""
     work = Workspace(spark, sf_dir, "replayed-summary", max_messages)
     results, athletes = work.data.raw(RESULTS), work.data.raw(ATHLETES)
-    feed, topic, table = work.feed(work.inbox()), work.topic("summaries"), work.table("summary")
+    feed, topic, table = work.feed(work.inbox()), work.topic("summaries"), work.history("summary")
     summary.start_replayed_summary(results, feed, athletes, topic, table).awaitTermination()
     return summary.last_stored_snapshot(table).select(*SUMMARY_PAYLOAD.names)
 
@@ -70,6 +75,46 @@ SELECT {sql.GROUP}, {sql.MEANS} FROM {sql.stream_pairs("results")} GROUP BY ALL
 """
 
 
+def live_summary_until_stopped(
+    spark: SparkSession, sf_dir: str, max_messages: int | None = None
+) -> DataFrame:
+    """Run the live summary as a service while the results are published in waves of years.
+
+    Returns the newest snapshot after each wave, as each of the two sinks holds it.
+    """
+    work = Workspace(spark, sf_dir, "summary-service", max_messages)
+    results, athletes = work.data.raw(RESULTS), work.data.raw(ATHLETES)
+    inbox, topic, table = work.inbox(), work.topic("summaries"), work.history("summary")
+    wave = sum(F.when(F.col("edition_year") >= start, 1).otherwise(0) for start in WAVE_STARTS)
+
+    summary.show_inputs(athletes, results)
+    feed, last_batches = work.feed(inbox, until_stopped=True), []
+    with stopping(summary.start_live_summary(feed, athletes, topic, table)) as stream:
+        for number in range(len(WAVE_STARTS) + 1):
+            publish_results(results.where(wave == number), inbox)
+            stream.processAllAvailable()
+            last_batches.append(table.last_day().agg(F.max("batch_id")).first()[0])
+
+    waves = (F.when(F.col("batch_id") == last, no) for no, last in enumerate(last_batches, 1))
+    wave_no = F.explode(F.array_compact(F.array(*waves))).alias("wave_no")
+    sinks = stack({"topic": summary.published_snapshots(topic), "table": table.read()}, "sink")
+    return sinks.select("sink", wave_no, *COUNTED_MEANS, "timestamp")
+
+
+MEANS_PER_WAVE_SQL = f"""
+WITH published AS (
+         SELECT encode({RESULT_JSON_SQL}) AS msg_value,
+                1 + len([s FOR s IN {list(WAVE_STARTS)} IF edition_year >= s]) AS wave
+         FROM athlete_event_results),
+     results AS (
+         SELECT {sql.RESULT_FIELDS}, unnest(range(wave, {len(WAVE_STARTS) + 2}))::INT AS wave_no
+         FROM {sql.stripped_bodies("published")})
+SELECT unnest(['topic', 'table']) AS sink, *
+FROM (SELECT wave_no, {sql.GROUP}, {sql.COUNT_AND_MEANS}
+      FROM {sql.stream_pairs("results")} GROUP BY ALL)
+"""
+
+
 def live_summary_restart(
     spark: SparkSession, sf_dir: str, max_messages: int | None = None, cutover: datetime = CUTOVER
 ) -> DataFrame:
@@ -97,7 +142,7 @@ def live_summary_sink_retry(
 ) -> DataFrame:
     """Fail the live summary between its sinks, restart it, and return both sinks' last snapshot."""
     work = Workspace(spark, sf_dir, "recovered-summary", max_messages)
-    topic, table = work.topic("summaries"), work.table("summary")
+    topic, table = work.topic("summaries"), work.history("summary")
     drills.rehearse_table_outage(work.feed(), work.data.raw(ATHLETES), topic, table)
     sinks = {
         "topic": summary.last_published_snapshot(topic),
@@ -177,19 +222,40 @@ SELECT {sql.GROUP}, {sql.COUNT_AND_MEANS} FROM pairs GROUP BY ALL
 def live_summary_snapshot_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the running summary after every five messages in a topic and a table; return the table.
 
-    A snapshot is stored as the groups that it changes. See ``lakeflume.streaming.journal``.
+    A snapshot is stored as the groups that it changes; see ``lakeflume.streaming.journal``. One
+    running stream gets the topic as it arrived, a few days at a time, and is then stopped.
     """
     work = Workspace(spark, sf_dir, "summary-journal")
-    topic, table = work.topic("summaries"), work.table("journal")
-    journal.start_journal(work.feed(), work.data.raw(ATHLETES), topic, table).awaitTermination()
+    inbox, topic = work.inbox(), work.topic("summaries")
+    table = ParquetTable(spark, work.empty_folder("journal"), JOURNAL_SCHEMA)
+    arrivals = replay.in_periods(work.data.messages(RESULT_TOPIC), JOURNAL_PERIOD)
+    feed = work.feed(inbox, until_stopped=True)
+    with stopping(journal.start_journal(feed, work.data.raw(ATHLETES), topic, table)) as stream:
+        replay.play(arrivals, inbox, stream)
     return table.read()
 
 
 SUMMARY_JOURNAL_SQL = f"""
-SELECT 0::BIGINT AS batch_id, step_offset, msg_partition, {sql.GROUP},
-       count(*) OVER so_far AS pair_count,
-       avg(height) OVER so_far AS avg_height, avg(weight) OVER so_far AS avg_weight
-FROM (SELECT *, msg_offset // 5 * 5 AS step_offset FROM {sql.STREAM_PAIRS})
-WINDOW so_far AS (PARTITION BY {sql.GROUP} ORDER BY step_offset, msg_partition)
-QUALIFY row_number() OVER (PARTITION BY {sql.GROUP}, step_offset, msg_partition) = 1
+WITH batched AS (
+         SELECT *, msg_offset // 5 * 5 AS step_offset,
+                dense_rank() OVER (ORDER BY greatest(
+                    floor(epoch(newest_before) / {JOURNAL_PERIOD.total_seconds()}),
+                    floor(epoch(msg_time) / {JOURNAL_PERIOD.total_seconds()}) - 1)) - 1 AS batch_id
+         FROM {sql.CLOCKED_RESULTS}),
+     pairs AS {sql.stream_pairs("batched")},
+     starts AS (
+         SELECT batch_id, epoch_ms(n + max(last_ms - n) OVER (
+                    ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS earliest
+         FROM (SELECT batch_id, epoch_us(max(msg_time)) // 1000 AS last_ms,
+                      row_number() OVER (ORDER BY batch_id) AS n
+               FROM pairs GROUP BY batch_id)),
+     stamped AS (
+         SELECT *, greatest(earliest, max(msg_time) OVER (
+                    PARTITION BY batch_id, msg_partition ORDER BY step_offset)) AS "timestamp"
+         FROM pairs JOIN starts USING (batch_id))
+SELECT {sql.GROUP}, avg(height) OVER so_far AS avg_height, avg(weight) OVER so_far AS avg_weight,
+       "timestamp", count(*) OVER so_far AS pair_count, batch_id, msg_partition, step_offset
+FROM stamped
+WINDOW so_far AS (PARTITION BY {sql.GROUP} ORDER BY "timestamp", msg_partition, step_offset)
+QUALIFY row_number() OVER (PARTITION BY {sql.GROUP}, batch_id, msg_partition, step_offset) = 1
 """

@@ -25,7 +25,7 @@ FROM (SELECT athlete_id, sex, height, if(weight BETWEEN 25 AND 250, weight, NULL
 def predict_medals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from the games before 2012 who wins medals, and score the entries of later games."""
     data = Dataset(spark, sf_dir)
-    return models.medal_chances(data.silver(ATHLETES), data.silver(RESULTS))
+    return models.medal_chances(data.silver(ATHLETES), data.raw(RESULTS))
 
 
 LATER_ENTRIES_SQL = f"""

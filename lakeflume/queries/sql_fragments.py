@@ -146,6 +146,15 @@ DECODED_RESULTS = f"""(
            decode(msg_key) AS msg_key, {RESULT_FIELDS}
     FROM {stripped_bodies("result_messages")})"""
 STREAM_PAIRS = stream_pairs(DECODED_RESULTS)
+CLOCKED_RESULTS = f"""(
+    SELECT *, max(msg_time) OVER (PARTITION BY msg_partition ORDER BY msg_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+    FROM {DECODED_RESULTS})"""
+EXACT_RESULTS = f"""(
+    SELECT *, {RESULT_FIELDS}
+    FROM (SELECT *, {json_object("u")} AS body
+          FROM (SELECT *, CASE WHEN t NOT LIKE '"%' THEN t WHEN json_valid(t) THEN t->>'$' END AS u
+                FROM (SELECT *, decode(msg_value) AS t FROM result_messages))))"""
 
 DECODED_SUMMARIES = f"""(
     FROM (SELECT msg_partition, msg_offset, body->>'sport' AS sport, body->>'medal' AS medal,

@@ -1,11 +1,15 @@
 """The other streaming jobs, each run until it has drained the dataset's messages or files.
 
-``max_messages`` limits the size of a micro-batch, and never changes a result.
+``max_messages`` limits the size of a micro-batch, and changes nothing but the numbering of those.
 """
 
+import math
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeflume.operators.cleaning import stack
+from lakeflume.plans.silver import SilverResults
 from lakeflume.queries import sql_fragments as sql
 from lakeflume.queries.workspace import Workspace
 from lakeflume.schemas import (
@@ -18,18 +22,17 @@ from lakeflume.schemas import (
     RESULTS,
     SUMMARY_PAYLOAD,
 )
-from lakeflume.sources.dataset import RESULT_TOPIC, SUMMARY_TOPIC
+from lakeflume.sources.dataset import RESULT_TOPIC, SUMMARY_TOPIC, Dataset
 from lakeflume.sources.line_archive import latest_records, unpack
 from lakeflume.sources.parquet import KeyedTable
 from lakeflume.streaming import archive, landing, monitors, readers, replay, windows
-
-DAILY_DELIVERIES = 3
+from lakeflume.streaming.runner import stopping
 
 
 def read_summary(spark: SparkSession, sf_dir: str, max_messages: int | None = None) -> DataFrame:
     """Print the summary topic from its start, and return every message as a row of text."""
     work = Workspace(spark, sf_dir, "printed-summary")
-    topic, rows = work.data.topic(SUMMARY_TOPIC, max_messages), work.table("rows")
+    topic, rows = work.data.topic(SUMMARY_TOPIC), work.table("rows")
     readers.start_summary_printer(topic, max_messages, copy=rows).awaitTermination()
     return rows.read()
 
@@ -43,7 +46,7 @@ def stream_latest_summary(
 ) -> DataFrame:
     """Follow the summary topic, and return the newest averages of each group."""
     work = Workspace(spark, sf_dir, "latest-summary", max_messages)
-    topic = work.data.topic(SUMMARY_TOPIC, max_messages)
+    topic = work.data.topic(SUMMARY_TOPIC)
     table = KeyedTable(spark, work.path("latest"), GROUP_KEYS)
     readers.start_latest_summary(topic, table, work.settings).awaitTermination()
     return table.read()
@@ -69,6 +72,21 @@ def stream_decode_results(
 RESULT_ARCHIVE_SQL = f"SELECT * FROM {sql.DECODED_RESULTS}"
 
 
+def stream_backlog_in_batches(
+    spark: SparkSession, sf_dir: str, max_messages: int | None = None
+) -> DataFrame:
+    """Work off the result topic as it stands, and return which micro-batch took each message.
+
+    By default a micro-batch takes at most a tenth of the backlog, or five messages if that is more.
+    """
+    if max_messages is None:
+        max_messages = max(math.ceil(Dataset(spark, sf_dir).messages(RESULT_TOPIC).count() / 10), 5)
+    work = Workspace(spark, sf_dir, "backlog", max_messages)
+    ledger = archive.ledger_table(spark, work.empty_folder("ledger"))
+    archive.start_ledger(work.feed(), ledger).awaitTermination()
+    return ledger.read()
+
+
 def stream_enrich(spark: SparkSession, sf_dir: str, max_messages: int | None = None) -> DataFrame:
     """Attach sex, home country and measures to each result message as it arrives."""
     work = Workspace(spark, sf_dir, "enriched-stream", max_messages)
@@ -95,19 +113,12 @@ def stream_decode_lossless(
 
 
 MESSAGE_STATUSES_SQL = f"""
-WITH texts AS (SELECT *, decode(msg_value) AS t FROM result_messages),
-     unwrapped AS (
-         SELECT *, CASE WHEN t NOT LIKE '"%' THEN t WHEN json_valid(t) THEN t->>'$' END AS u
-         FROM texts),
-     fields AS (
-         SELECT *, {sql.RESULT_FIELDS}
-         FROM (SELECT *, {sql.json_object("u")} AS body FROM unwrapped))
 SELECT msg_partition, msg_offset,
        CASE WHEN regexp_full_match(coalesce(t, ''), '{sql.WHITE_SPACE}') THEN 'empty'
             WHEN body IS NULL THEN 'malformed'
             WHEN athlete_id IS NULL THEN 'no_athlete' ELSE 'ok' END AS status,
        athlete_id, sport, medal
-FROM fields
+FROM {sql.EXACT_RESULTS}
 """
 
 
@@ -137,7 +148,7 @@ WHERE m.athlete_id IS NOT NULL
 def stream_landing_to_silver(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stream result files into silver as they land, over a stop and a restart; return silver."""
     work = Workspace(spark, sf_dir, "silver-intake")
-    folder, silver = work.path("landing"), work.lake.silver.table(RESULTS)
+    folder, silver = work.path("landing"), SilverResults.of(work.lake.silver)
     for arrival in replay.older_and_newer_files(work.data.lines(RESULTS)):
         unpack(arrival, RESULT_SCHEMA, folder)
         landing.start_silver_intake(folder, silver, work.settings).awaitTermination()
@@ -220,33 +231,27 @@ FROM (SELECT *, unnest([0, 6, 12, 18]) AS back FROM {sql.STREAM_PAIRS}) GROUP BY
 """
 
 
-def stream_daily_summary_final(
-    spark: SparkSession, sf_dir: str, deliveries: int = DAILY_DELIVERIES
-) -> DataFrame:
+def stream_daily_summary_final(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each day's averages once, six hours after it ends, and return the closed days.
 
-    What is late depends on what came before, so the topic is replayed in its order of arrival, in
-    ``deliveries`` runs. The day that is still open at the end stays in the checkpoint.
+    One running stream gets the topic as it arrived, from closing time to closing time. It so drops
+    exactly the messages that came after their own partition had passed their day's close. The day
+    that is still open at the end stays in the checkpoint.
     """
     work = Workspace(spark, sf_dir, "daily-summary")
     inbox, athletes, table = work.inbox(), work.data.raw(ATHLETES), work.table("days")
-    for arrivals in replay.in_arrival_order(work.data.messages(RESULT_TOPIC), deliveries):
-        inbox.append(arrivals)
-        windows.start_daily_summary(work.feed(inbox), athletes, table).awaitTermination()
+    days = replay.in_periods(work.data.messages(RESULT_TOPIC), timedelta(days=1), windows.GRACE)
+    feed = work.feed(inbox, until_stopped=True)
+    with stopping(windows.start_daily_summary(feed, athletes, table)) as stream:
+        replay.play(days, inbox, stream)
     return table.read()
 
 
 CLOSED_DAY_MEANS_SQL = f"""
-WITH delivered AS (
-         SELECT *, msg_time::DATE + INTERVAL 30 HOURS AS closes_at,
-                floor((msg_offset - min(msg_offset) OVER p)
-                      / (max(msg_offset) OVER p - min(msg_offset) OVER p + 1)
-                      * {DAILY_DELIVERIES})::INT AS delivery
-         FROM {sql.DECODED_RESULTS} WINDOW p AS (PARTITION BY msg_partition)),
-     newest AS (SELECT delivery, max(msg_time) AS msg_time FROM delivered GROUP BY delivery),
-     in_time AS (
-         FROM delivered m
-         WHERE delivery <= (SELECT min(delivery) FROM newest WHERE msg_time >= m.closes_at))
+WITH in_time AS (
+    SELECT *, msg_time::DATE + INTERVAL 30 HOURS AS closes_at FROM {sql.CLOCKED_RESULTS}
+    WHERE coalesce(newest_before < closes_at, true)
+      AND closes_at <= (SELECT max(timezone('UTC', msg_time)) FROM result_messages))
 SELECT msg_time::DATE AS msg_day, {sql.GROUP}, {sql.COUNT_AND_MEANS}
 FROM {sql.stream_pairs("in_time")} GROUP BY ALL
 """

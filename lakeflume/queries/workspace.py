@@ -1,14 +1,20 @@
 """The throwaway lake, topics and tables of one run of a query."""
 
+from dataclasses import replace
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 from lakeflume import scratch
 from lakeflume.sources.dataset import RESULT_TOPIC, Dataset
-from lakeflume.sources.parquet import Lake, ParquetTable
+from lakeflume.sources.parquet import HistoryTable, Lake, ParquetTable
 from lakeflume.sources.topics import FileTopic, Topic
 from lakeflume.streaming.feed import ResultFeed
 from lakeflume.streaming.runner import StreamSettings
 
+# Where a query that replays a topic in two phases divides the messages, unless told otherwise.
+CUTOVER = datetime(2025, 3, 10, tzinfo=UTC)
+
 
 class Workspace:
     """A dataset to read and a new working folder to write.
@@ -29,19 +35,28 @@ class Workspace:
         """A path in the working folder."""
         return f"{self.folder}/{name}"
 
+    def empty_folder(self, name: str) -> str:
+        """Like ``path``, but made if it is missing, so that it can be read before any write."""
+        scratch.make_folder(self.spark, self.path(name))
+        return self.path(name)
+
     def table(self, name: str) -> ParquetTable:
         """A table in the working folder."""
         return ParquetTable(self.spark, self.path(name))
 
+    def history(self, name: str) -> HistoryTable:
+        """A table of snapshots in the working folder."""
+        return HistoryTable(self.spark, self.path(name))
+
     def topic(self, name: str) -> FileTopic:
         """A topic in the working folder, for a job to write."""
         return FileTopic(self.spark, self.path(name))
 
     def inbox(self) -> FileTopic:
-        """A topic in the working folder, for a stream to read once it has been filled."""
-        return FileTopic(self.spark, self.path("inbox"), self.settings.max_messages)
+        """A topic in the working folder, for a stream to read. It is empty at first."""
+        return FileTopic(self.spark, self.empty_folder("inbox"), self.settings.max_messages)
 
-    def feed(self, topic: Topic | None = None) -> ResultFeed:
+    def feed(self, topic: Topic | None = None, until_stopped: bool = False) -> ResultFeed:
         """A checkpointed feed from a topic, by default the dataset's result topic."""
-        source = topic or self.data.topic(RESULT_TOPIC, self.settings.max_messages)
-        return ResultFeed(source, self.settings)
+        settings = replace(self.settings, until_stopped=until_stopped)
+        return ResultFeed(topic or self.data.topic(RESULT_TOPIC), settings)

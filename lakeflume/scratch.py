@@ -1,6 +1,7 @@
 """Keeping intermediate rows: in working folders that every executor can reach, or in the cache."""
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,12 +30,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def staged(df: DataFrame, label: str) -> Iterator[DataFrame]:
+def staged(df: DataFrame, label: str, parent: str | None = None) -> Iterator[DataFrame]:
     """Like ``materialize``, but remove the working table when the block has succeeded.
 
-    After a failure the table stays, as it may be the only whole copy of the rows.
+    After a failure the table stays, as it may be the only whole copy of the rows. It is made in
+    ``parent`` if that is given.
     """
-    folder = _unused_path(df.sparkSession, label)
+    folder = _unused_path(df.sparkSession, label, parent)
     rows = _store(df, folder)
     try:
         yield rows
@@ -60,20 +62,38 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def has_content(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds anything but the hidden files that a broken-off write leaves."""
+def entries(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, without the hidden ones that Spark's writers leave."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return False
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
-            return True
-    return False
+    if file_system.exists(location):
+        listing = file_system.listStatusIterator(location)
+        while listing.hasNext():
+            if not (name := listing.next().getPath().getName()).startswith(("_", ".")):
+                yield name
 
 
-def _unused_path(spark: SparkSession, label: str) -> str:
-    return f"{_shared_folder(spark).rstrip('/')}/lakeflume-{label}-{uuid.uuid4().hex}"
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Give a file a modification time later than that of any file touched before."""
+    time.sleep(0.001)
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, time.time_ns() // 1_000_000, -1)
+
+
+def reveal(spark: SparkSession, prepared: str, path: str) -> None:
+    """Put a folder that this run has prepared at a new path, where all its files appear at once."""
+    file_system, location = _locate(spark, prepared)
+    if exists(spark, path) or not file_system.rename(location, _locate(spark, path)[1]):
+        raise OSError(f"{prepared} could not be renamed to {path}")
+
+
+def _unused_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    return f"{(parent or _shared_folder(spark)).rstrip('/')}/lakeflume-{label}-{uuid.uuid4().hex}"
 
 
 def _shared_folder(spark: SparkSession) -> str:

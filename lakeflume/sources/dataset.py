@@ -59,11 +59,6 @@ class Dataset:
         """All messages of a topic."""
         return self.topic(topic).read()
 
-    def topic(self, topic: str, max_messages: int | None = None) -> FileTopic:
-        """A topic; with ``max_messages``, a copy that can be streamed in steps of that size."""
-        stored = FileTopic(self.spark, self.layer.path(topic))
-        if max_messages is None:
-            return stored
-        segmented = FileTopic(self.spark, scratch.new_folder(self.spark, topic), max_messages)
-        segmented.append(stored.read())
-        return segmented
+    def topic(self, topic: str) -> FileTopic:
+        """A topic as it is stored."""
+        return FileTopic(self.spark, self.layer.path(topic))

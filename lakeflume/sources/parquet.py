@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import posixpath
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,15 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeflume import scratch
+from lakeflume.functions.times import utc_day_number
 from lakeflume.parallel import per_table
 from lakeflume.sources.tables import writers_for
 
+_WHOLE, _PARTITIONS = "static", "dynamic"
+_SETTLED = "_SETTLED"
+
 
 class ParquetTable:
     """A table in one folder, with a subfolder per value of the ``partition_by`` columns.
 
     One job at a time may write it. It remembers the schema that it was given, or last read or
     written with, so that reading needs no look into the files and also works when there are none.
+
+    Parquet has no atomic replacement. Rows computed from the table itself are therefore first saved
+    in a hidden folder beside it, from which ``recover`` finishes a rewrite that broke off.
     """
 
     def __init__(
@@ -35,7 +43,7 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether a write to the table has ever been completed."""
-        return scratch.has_content(self.spark, self.path)
+        return any(scratch.entries(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The rows of the files that the table has now."""
@@ -47,28 +55,77 @@ class ParquetTable:
 
     def append(self, df: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
+        self.recover()
         self._write(df, "append")
 
     def replace(self, df: DataFrame) -> None:
         """Replace all rows with rows that do not come from this table."""
-        self._write(df, "overwrite", partitionOverwriteMode="static")
-
-    def rewrite(self, df: DataFrame) -> None:
-        """Replace all rows with rows computed from this table, by way of a working copy."""
-        with scratch.staged(df, "rewrite") as rows:
-            self.replace(rows)
+        self.recover()
+        self._write(df, "overwrite", _WHOLE)
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace the subfolders that ``df`` has rows for, once all tasks have succeeded."""
-        if not self.partition_by:
-            raise ValueError(f"the table at {self.path} has no partition columns")
-        self._write(df, "overwrite", partitionOverwriteMode="dynamic")
+        self.recover()
+        self._write(df, "overwrite", _PARTITIONS)
 
-    def _write(self, df: DataFrame, mode: str, **options: str) -> None:
-        df.write.options(**options).parquet(self.path, mode, self.partition_by or None)
+    def rewrite(self, df: DataFrame) -> None:
+        """Replace all rows with rows computed from this table after ``recover``."""
+        with scratch.staged(df, _WHOLE, self._redo_folder()) as rows:
+            self._write(rows, "overwrite", _WHOLE)
+
+    def rewrite_partitions(self, df: DataFrame, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Like ``rewrite``, for the subfolders of ``df``. ``arrange`` deals the rows to writers."""
+        with scratch.staged(df, _PARTITIONS, self._redo_folder()) as rows:
+            self._write(arrange(rows), "overwrite", _PARTITIONS)
+
+    def recover(self) -> ParquetTable:
+        """Finish a rewrite that broke off, if there is one, and return the table."""
+        for name in list(scratch.entries(self.spark, self._redo_folder())):
+            saved = f"{self._redo_folder()}/{name}"
+            is_whole = scratch.exists(self.spark, f"{saved}/_SUCCESS")
+            if is_whole and not scratch.exists(self.spark, f"{saved}/{_SETTLED}"):
+                scope = _PARTITIONS if _PARTITIONS in name else _WHOLE
+                self._write(self.spark.read.parquet(saved), "overwrite", scope)
+                scratch.make_folder(self.spark, f"{saved}/{_SETTLED}")
+        return self
+
+    def _redo_folder(self) -> str:
+        parent, name = posixpath.split(self.path.rstrip("/"))
+        return posixpath.join(parent, f"_{name}.redo")
+
+    def _write(self, df: DataFrame, mode: str, scope: str = _WHOLE) -> None:
+        if scope == _PARTITIONS and not self.partition_by:
+            raise ValueError(f"the table at {self.path} has no partition columns")
+        writer = df.write.option("partitionOverwriteMode", scope)
+        writer.parquet(self.path, mode, self.partition_by or None)
         self.schema = df.schema
 
 
+class HistoryTable:
+    """Stamped snapshots, with a subfolder per day so that the newest is cheap to find."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.stored = ParquetTable(spark, path, partition_by=["day"])
+
+    def read(self) -> DataFrame:
+        """The rows of all snapshots."""
+        return self.stored.read().drop("day")
+
+    def last_day(self) -> DataFrame:
+        """The rows of the last day that has any. The other days are not even listed."""
+        days = scratch.entries(self.stored.spark, self.stored.path)
+        last = max(days, key=lambda name: int(name.removeprefix("day=")), default=None)
+        if last is None:
+            return self.read()
+        path = f"{self.stored.path}/{last}"
+        subfolder = ParquetTable(self.stored.spark, path, self.stored.schema)
+        return subfolder.read().drop("day")
+
+    def append(self, df: DataFrame) -> None:
+        """Add rows whose ``timestamp`` is never null."""
+        self.stored.append(df.withColumn("day", utc_day_number("timestamp")))
+
+
 class MicroBatchTable:
     """A table that a stream appends to, with a subfolder per micro-batch.
 
@@ -114,23 +171,19 @@ class KeyedTable:
         """The current row of every key."""
         return self.stored.read().drop("shard")
 
-    def replace(self, df: DataFrame) -> None:
-        """Replace all rows."""
-        self.stored.replace(df.withColumn("shard", self.shard).hint("rebalance", "shard"))
-
     def upsert(self, changes: DataFrame) -> None:
         """Insert new keys and replace known ones, null matching null. A repeat is harmless."""
         with scratch.cached(changes.withColumn("shard", self.shard)) as rows:
             touched = dict(rows.groupBy("shard").count().collect())
             most_rows = sum(touched.values())
-            if self.stored.exists():
+            if self.stored.recover().exists():
                 self.stored.schema = rows.schema
                 old = self.stored.read().where(F.col("shard").isin(list(touched)))
                 most_rows += old.count()
                 rows = rows.unionByName(self._unchanged(old, rows))
             # Ranges keep a small shard in one file, and split a large one over many tasks.
-            by_shard = rows.repartitionByRange(writers_for(most_rows), "shard", F.hash(*self.keys))
-            self.stored.replace_partitions(by_shard)
+            ranges = writers_for(most_rows), "shard", F.hash(*self.keys)
+            self.stored.rewrite_partitions(rows, lambda saved: saved.repartitionByRange(*ranges))
 
     def _unchanged(self, old: DataFrame, changes: DataFrame) -> DataFrame:
         key = F.struct(*self.keys).alias("_key")

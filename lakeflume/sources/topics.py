@@ -18,13 +18,15 @@ from lakeflume.schemas import MESSAGE_SCHEMA
 
 _KAFKA_COLUMNS = ("partition", "offset", "timestamp", "key", "value")
 _TASK_MESSAGES = 5_000_000
-_GLIMPSE_SECONDS = 24 * 3600
+_GLIMPSE_MILLIS = 24 * 3600 * 1000
 _GLIMPSE_FILES = 64
 
 
 class Topic(Protocol):
     """A log of messages."""
 
+    spark: SparkSession
+
     def read(self) -> DataFrame:
         """The messages that the topic holds now, as a table."""
 
@@ -54,15 +56,18 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self) -> DataFrame:
-        return _as_messages(self.spark.read.load(format="kafka", **self._read_options()))
+        return self._read()
 
     def glimpse(self) -> DataFrame:
-        """The messages of the last day."""
-        options = self._read_options() | {
-            "startingTimestamp": str(int(time.time() - _GLIMPSE_SECONDS) * 1000),
+        """The topic's first and last day, where a new and a resumed stream begin."""
+        if (first := self.read().select(F.unix_millis("msg_time")).first()) is None:
+            return self.read()
+        first_day_end = (first[0] or 0) + _GLIMPSE_MILLIS
+        last_day = {
+            "startingTimestamp": str(max(int(time.time() * 1000) - _GLIMPSE_MILLIS, first_day_end)),
             "startingOffsetsByTimestampStrategy": "latest",
         }
-        return _as_messages(self.spark.read.load(format="kafka", **options))
+        return self._read(endingTimestamp=str(first_day_end)).union(self._read(**last_day))
 
     def stream(self, max_messages: int | None = None) -> DataFrame:
         options = self._read_options()
@@ -75,6 +80,9 @@ class KafkaTopic:
         records = messages.select("msg_key", "msg_value").toDF("key", "value")
         records.write.save(format="kafka", **options)
 
+    def _read(self, **limits: str) -> DataFrame:
+        return _as_messages(self.spark.read.load(format="kafka", **self._read_options() | limits))
+
     def _read_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
@@ -112,8 +120,8 @@ def _as_messages(records: DataFrame) -> DataFrame:
 class FileTopic:
     """A topic as Parquet files: the archive of a real one, or a stand-in where no broker exists.
 
-    A stream reads whole files. To allow for small micro-batches, write the topic with
-    ``segment_messages``, the most messages per file.
+    A stream reads whole files. A topic that is written with ``segment_messages``, the most messages
+    per file, can be read in small micro-batches directly; ``streaming.segments`` cuts up any other.
     """
 
     spark: SparkSession
@@ -123,6 +131,11 @@ class FileTopic:
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
+    def read_since(self, earlier: DataFrame) -> DataFrame:
+        """The messages that were added after ``read`` gave ``earlier``."""
+        added = set(self.read().inputFiles()) - set(earlier.inputFiles())
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*map(unquote, added))
+
     def glimpse(self) -> DataFrame:
         """The messages of a few files from all over the topic."""
         messages = self.read()
@@ -133,7 +146,9 @@ class FileTopic:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*files[::step])
 
     def stream(self, max_messages: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).option("ignoreMissingFiles", True)
+        # By default, a file that is moved in with a week-old modification time would be skipped.
+        options = {"ignoreMissingFiles": True, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**options)
         if max_messages is not None:
             reader = reader.option("maxFilesPerTrigger", self._files_holding(max_messages))
         return reader.parquet(self.path, recursiveFileLookup=True)
@@ -164,7 +179,8 @@ class FileTopic:
         if per_file > max_messages:
             raise ValueError(
                 f"a file of {self.path} holds up to {per_file} messages, more than the "
-                f"{max_messages} of a micro-batch; copy the topic into smaller segments"
+                f"{max_messages} of a micro-batch; only a stream that had a limit from its first "
+                "start cuts files into smaller segments"
             )
         return max_messages // per_file
 

@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeflume import scratch
 from lakeflume.operators.cleaning import require_not_null
+from lakeflume.operators.codec import as_text
 from lakeflume.operators.joins import lookup_join
 from lakeflume.plans.athletes import measured_athletes
 from lakeflume.plans.messages import decode_results_exactly
 from lakeflume.schemas import (
     JUDGED_RESULT_SCHEMA,
+    LEDGER_SCHEMA,
     LOCATED_RESULT_SCHEMA,
     MEASURES,
     MESSAGE_POSITION,
@@ -27,6 +29,21 @@ def start_archive(feed: ResultFeed, archive: ParquetTable) -> StreamingQuery:
     return start_appending(feed.results(), archive, feed.settings)
 
 
+def ledger_table(spark: SparkSession, path: str) -> MicroBatchTable:
+    """The table that ``start_ledger`` fills."""
+    return MicroBatchTable(spark, path, LEDGER_SCHEMA)
+
+
+def start_ledger(feed: ResultFeed, ledger: MicroBatchTable) -> StreamingQuery:
+    """Note each message's place, time and key with ``batch_no``, the micro-batch that took it."""
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        ledger.write_batch(batch.withColumn("batch_no", F.lit(batch_id + 1).cast("long")), batch_id)
+
+    messages = as_text(feed.messages()).drop("msg_value")
+    return start_batches(messages, deliver, "append", feed.settings)
+
+
 def start_enriching(feed: ResultFeed, athletes: DataFrame, table: ParquetTable) -> StreamingQuery:
     """Append each message with every measured row of its athlete. Other messages drop out."""
     details = ["sex", "country_noc", *MEASURES]
@@ -77,10 +94,10 @@ def retry_parked(parked: MicroBatchTable, arrivals: DataFrame, recovered: Parque
     recovering a message twice.
     """
     newcomers = arrivals.select("athlete_id", "sex", "country_noc", F.lit(True).alias("arrived"))
-    newcomers, waiting = scratch.materialize(newcomers, "newcomers"), parked.stored.read()
+    newcomers, waiting = scratch.materialize(newcomers, "newcomers"), parked.stored.recover().read()
     with scratch.staged(lookup_join(waiting, newcomers, ["athlete_id"], "left"), "retry") as tried:
         matched = tried.where("arrived").select(*_RESULT_COLUMNS, "sex", "country_noc")
         if recovered.exists():
             matched = matched.join(recovered.read(), list(MESSAGE_POSITION), "left_anti")
         recovered.append(matched)
-        parked.stored.replace(tried.where(F.col("arrived").isNull()).select(*waiting.columns))
+        parked.stored.rewrite(tried.where(F.col("arrived").isNull()).select(*waiting.columns))

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from lakeflume.operators.joins import lookup_join
 from lakeflume.plans.athletes import athlete_totals, measured_athletes
 from lakeflume.plans.messages import decode_results
+from lakeflume.schemas import PLACEHOLDER_IDS
 from lakeflume.scratch import materialize
 from lakeflume.sources.topics import Topic
 from lakeflume.streaming.runner import StreamSettings
+from lakeflume.streaming.segments import open_topic
 
 # The share of a glimpse of the topic that is decoded to learn which athletes are hot.
 _PROBE_SHARE = 0.02
@@ -25,7 +27,7 @@ class ResultFeed:
 
     def messages(self) -> DataFrame:
         """The stream of undecoded messages."""
-        return self.topic.stream(self.settings.max_messages)
+        return open_topic(self.topic, self.settings)
 
     def results(self) -> DataFrame:
         """The stream of decoded messages."""
@@ -34,21 +36,29 @@ class ResultFeed:
     def join(self, results: DataFrame, by_athlete: DataFrame, how: str = "inner") -> DataFrame:
         """Join decoded messages to a table with an ``athlete_id``.
 
-        A table in files is copied at the start. The stream would not see new files anyway, and
-        this way it neither shuffles the table for every micro-batch nor fails if it is replaced.
+        For a run of many micro-batches, a table in files is copied at the start. The stream would
+        not see new files anyway, and this way it neither shuffles the table for every micro-batch
+        nor fails if it is replaced.
 
         A stateful stream gets no adaptive skew handling. If the table is too large to broadcast,
-        the athletes that are hot in a glimpse of the topic at the start are therefore salted.
+        hot athletes are therefore salted: the placeholder ids and those that the settings name,
+        even if the topic is still empty, and any others that are hot in a glimpse of it.
         """
 
         def typical() -> DataFrame:
             return decode_results(self.topic.glimpse().sample(_PROBE_SHARE, seed=0))
 
         is_fixed = self.settings.cache_athletes or bool(by_athlete.inputFiles())
-        if is_fixed:
-            by_athlete = materialize(by_athlete, "athletes")
-        pin = is_fixed and self.settings.has_many_batches
-        return lookup_join(results, by_athlete, ["athlete_id"], how, typical=typical, pin=pin)
+        is_reused = is_fixed and self.settings.has_many_batches
+        return lookup_join(
+            results,
+            materialize(by_athlete, "athletes") if is_reused else by_athlete,
+            ["athlete_id"],
+            how,
+            typical=typical,
+            expected=[(hot,) for hot in (*PLACEHOLDER_IDS, *self.settings.hot_athletes)],
+            pinned=self.settings.supports.caches if is_reused else None,
+        )
 
     def pairs(
         self,

@@ -3,17 +3,22 @@
 ``start_live_summary`` with ``max_messages=5`` keeps such a history literally, at the price of one
 Spark job per five messages and one row per group and snapshot. The journal takes micro-batches of
 any size, cuts them into steps of five offsets and records only the groups that each step changes.
-``snapshot_at`` gives back the whole summary as of any step.
+Steps are ordered and stamped by the time at which they arrived, and ``snapshot_at`` gives back the
+whole summary as of any time.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeflume.operators.means import mean_columns, merge_totals, total_names
+from lakeflume.operators.means import mean_columns, merged_totals, total_names
 from lakeflume.operators.merging import latest_per_key
-from lakeflume.operators.ordered import running_sums
-from lakeflume.schemas import GROUP_KEYS, MEASURES
+from lakeflume.operators.ordered import running_max, running_sums
+from lakeflume.schemas import GROUP_KEYS, JOURNAL_SCHEMA, MEASURES
+from lakeflume.scratch import cached
 from lakeflume.sources.parquet import Layer
 from lakeflume.sources.tables import Table
 from lakeflume.sources.topics import Topic
@@ -21,9 +26,10 @@ from lakeflume.streaming.feed import ResultFeed
 from lakeflume.streaming.runner import deliver_summary, fan_out, start_batches
 
 STEP_MESSAGES = 5
-# Snapshots are ordered by these columns, so within a micro-batch the partitions take turns.
-SNAPSHOT_ID = ("batch_id", "step_offset", "msg_partition")
-_BLOCK_BITS = 16
+# Snapshots are ordered by these columns.
+SNAPSHOT_ID = ("timestamp", "msg_partition", "step_offset")
+# Steps are sorted in blocks of 2 ** 16 offsets, and then in blocks of 2 ** 12 seconds.
+_OFFSET_BLOCK_BITS, _TIME_BLOCK_BITS = 16, 12
 
 
 def start_journal(
@@ -39,43 +45,59 @@ def start_journal(
     on. The totals that a micro-batch ends with are kept in the checkpoint folder. Two tables take
     turns, so that one delivered again still finds those that it started from.
     """
-    totals = total_names(MEASURES)
-    step = SNAPSHOT_ID[1:]
+    totals, step = total_names(MEASURES), SNAPSHOT_ID[1:]
     carried = Layer(athletes.sparkSession, f"{feed.settings.checkpoint}/carried")
 
     def record(steps: DataFrame, batch_id: int) -> None:
-        block = F.shiftright("step_offset", _BLOCK_BITS)
+        block = F.shiftright(F.unix_seconds("timestamp"), _TIME_BLOCK_BITS)
         entries = (
-            running_sums(steps, GROUP_KEYS, step, block, totals)
+            running_sums(steps, GROUP_KEYS, SNAPSHOT_ID, block, totals)
             .where(F.col("step_offset").isNotNull())
             .withColumns({name: F.col(f"{name}_so_far") for name in totals})
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .select(*SNAPSHOT_ID, *GROUP_KEYS, "pair_count", *mean_columns(MEASURES))
+            .select("*", *mean_columns(MEASURES))
         )
-        deliver_summary(entries, topic, table)
+        deliver_summary(entries.select(*JOURNAL_SCHEMA.names), topic, table)
 
     def deliver(pairs: DataFrame, batch_id: int) -> None:
-        steps = merge_totals(pairs, [*GROUP_KEYS, *step], MEASURES)
         opening, closing = (carried.table(str(number % 2)) for number in (batch_id - 1, batch_id))
-        if batch_id > 0:
-            # The opening totals have no step, and so sort before all steps of their group.
-            steps = steps.unionByName(opening.read(), allowMissingColumns=True)
-        fan_out(
-            steps,
-            lambda rows: record(rows, batch_id),
-            lambda rows: closing.replace(merge_totals(rows, GROUP_KEYS, MEASURES)),
-        )
+        with cached(_summed(pairs, [*GROUP_KEYS, *step], "msg_time")) as changes:
+            steps = _stamped(changes)
+            if batch_id > 0:
+                steps = _following(opening.read(), steps)
+            fan_out(
+                steps,
+                lambda rows: record(rows, batch_id),
+                lambda rows: closing.replace(_summed(rows, GROUP_KEYS, "timestamp")),
+            )
 
     step_offset = F.col("msg_offset") - F.pmod("msg_offset", F.lit(step_messages))
     pairs = feed.pairs(feed.results(), athletes).withColumn("step_offset", step_offset)
-    stream = pairs.select(*GROUP_KEYS, *step, *totals)
+    stream = pairs.select(*GROUP_KEYS, *step, *totals, "msg_time")
     return start_batches(stream, deliver, "append", feed.settings)
 
 
-def snapshot_at(
-    journal: DataFrame, batch_id: int, step_offset: int, msg_partition: int
-) -> DataFrame:
-    """All groups as they stood after the given step."""
-    wanted = F.array(*(F.lit(part).cast("long") for part in (batch_id, step_offset, msg_partition)))
-    so_far = journal.where((F.col("batch_id") <= batch_id) & (F.array(*SNAPSHOT_ID) <= wanted))
-    return latest_per_key(so_far, GROUP_KEYS, SNAPSHOT_ID).drop(*SNAPSHOT_ID)
+def snapshot_at(journal: DataFrame, moment: datetime) -> DataFrame:
+    """All groups as they stood after the last step up to ``moment``."""
+    latest = latest_per_key(journal.where(F.col("timestamp") <= moment), GROUP_KEYS, SNAPSHOT_ID)
+    return latest.drop("batch_id", *SNAPSHOT_ID)
+
+
+def _summed(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*merged_totals(MEASURES), F.max(time).alias(time))
+
+
+def _stamped(changes: DataFrame) -> DataFrame:
+    """Stamp each step with the newest time that its partition has counted by the step's end."""
+    order = ["step_offset", F.desc("msg_time")]
+    block = F.shiftright("step_offset", _OFFSET_BLOCK_BITS)
+    stamped = running_max(changes, ["msg_partition"], order, block, "msg_time", "timestamp")
+    return stamped.drop("msg_time")
+
+
+def _following(opening: DataFrame, steps: DataFrame) -> DataFrame:
+    """The opening totals, which have no step, and the steps, all stamped later than those."""
+    last = opening.agg(F.unix_millis(F.max("timestamp"))).first()[0]
+    earliest = F.timestamp_millis(F.lit(last).cast("long") + 1)
+    later = steps.withColumn("timestamp", F.greatest("timestamp", earliest))
+    return later.unionByName(opening, allowMissingColumns=True)

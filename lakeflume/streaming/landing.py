@@ -3,31 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeflume.operators.cleaning import deduplicate, normalize_text
-from lakeflume.operators.merging import unseen_rows
-from lakeflume.schemas import CONTEST_KEYS, RESULT_SCHEMA
+from lakeflume.operators.cleaning import normalize_text
+from lakeflume.plans.silver import SilverResults
+from lakeflume.schemas import RESULT_SCHEMA
 from lakeflume.scratch import cached
 from lakeflume.sources.csv_files import stream_csv
-from lakeflume.sources.parquet import ParquetTable
 from lakeflume.streaming.runner import StreamSettings, start_batches
 
 
 def start_silver_intake(
-    folder: str, silver: ParquetTable, settings: StreamSettings, max_files: int | None = None
+    folder: str, silver: SilverResults, settings: StreamSettings, max_files: int | None = None
 ) -> StreamingQuery:
     """Append to silver the cleaned results that it lacks, from each new file in the folder.
 
-    The checkpoint remembers the files. Rows are compared with silver itself rather than with a
-    copy of it in the stream's state, so rows from other jobs count too, and a micro-batch that is
-    delivered again adds nothing.
+    The checkpoint remembers the files. Rows are compared with silver itself, in the years that
+    they cover, rather than with a copy of it in the stream's state. So rows from other jobs count
+    too, and a micro-batch that is delivered again adds nothing.
     """
 
     def deliver(batch: DataFrame, _batch_id: int) -> None:
-        if silver.exists():
-            with cached(batch):
-                silver.append(unseen_rows(batch, silver.read(), CONTEST_KEYS))
-        else:
-            silver.append(deduplicate(batch))
+        with cached(batch):
+            silver.append(silver.unseen(batch))
 
-    results = normalize_text(stream_csv(silver.spark, folder, RESULT_SCHEMA, max_files))
+    results = normalize_text(stream_csv(silver.stored.spark, folder, RESULT_SCHEMA, max_files))
     return start_batches(results, deliver, "append", settings)

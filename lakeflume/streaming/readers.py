@@ -4,15 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeflume import scratch
+from lakeflume.operators.cleaning import require_not_null
 from lakeflume.operators.codec import decode
 from lakeflume.operators.merging import latest_per_key
-from lakeflume.plans.messages import decode_summaries
-from lakeflume.schemas import GROUP_KEYS, MESSAGE_POSITION, SUMMARY_PAYLOAD, text_schema
+from lakeflume.schemas import (
+    GROUP_KEYS,
+    MESSAGE_POSITION,
+    SNAPSHOT_SCHEMA,
+    SUMMARY_PAYLOAD,
+    text_schema,
+)
 from lakeflume.sources.console import show
 from lakeflume.sources.parquet import KeyedTable
 from lakeflume.sources.tables import Table
 from lakeflume.sources.topics import Topic
 from lakeflume.streaming.runner import StreamSettings, start_batches, start_upserting
+from lakeflume.streaming.segments import open_topic
 
 
 def start_summary_printer(
@@ -22,15 +29,15 @@ def start_summary_printer(
 
     Every call starts from the earliest message. All rows also go to ``copy`` if one is given.
     """
+    from_the_start = StreamSettings(scratch.new_folder(topic.spark, "printer"), max_messages)
     fields = SUMMARY_PAYLOAD.names
-    rows = decode(topic.stream(max_messages), text_schema(fields)).select(*fields)
+    rows = decode(open_topic(topic, from_the_start), text_schema(fields)).select(*fields)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         show(batch, f"Batch {batch_id}")
         if copy is not None:
             copy.append(batch)
 
-    from_the_start = StreamSettings(scratch.new_folder(rows.sparkSession, "printer"))
     return start_batches(rows, deliver, "append", from_the_start)
 
 
@@ -40,8 +47,10 @@ def start_latest_summary(
     """Keep each group's newest averages in a table keyed by ``GROUP_KEYS``.
 
     The snapshot's own timestamp decides, so an old snapshot that is sent again replaces nothing.
+    Between equal timestamps, a higher ``pair_count`` marks the later state of a running summary.
     """
-    published = decode_summaries(topic.stream(settings.max_messages))
-    rows = published.select(*SUMMARY_PAYLOAD.names, *MESSAGE_POSITION)
-    latest = latest_per_key(rows, GROUP_KEYS, ["timestamp", *MESSAGE_POSITION])
-    return start_upserting(latest.drop(*MESSAGE_POSITION), table, settings)
+    published = decode(open_topic(topic, settings), SNAPSHOT_SCHEMA)
+    tie_breakers = ["pair_count", *MESSAGE_POSITION]
+    rows = require_not_null(published, ["timestamp"]).select(*SUMMARY_PAYLOAD.names, *tie_breakers)
+    latest = latest_per_key(rows, GROUP_KEYS, ["timestamp", *tie_breakers])
+    return start_upserting(latest.drop(*tie_breakers), table, settings)

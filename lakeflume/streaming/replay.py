@@ -1,34 +1,54 @@
 """Cutting a stored topic or line archive into the deliveries in which a stream is to meet it."""
 
-from datetime import UTC, datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-# Where a replay in two phases divides the messages, unless told otherwise.
-CUTOVER = datetime(2025, 3, 10, tzinfo=UTC)
+from lakeflume import scratch
+from lakeflume.plans.topic_audits import with_newest_before
+from lakeflume.sources.topics import FileTopic
 
 
-def before_and_after(messages: DataFrame, moment: datetime) -> list[DataFrame]:
-    """The messages made before ``moment``, and the rest."""
-    is_earlier = F.col("msg_time") < F.lit(moment)
-    return [messages.where(is_earlier), messages.where(~is_earlier)]
+def with_arrival_time(messages: DataFrame) -> DataFrame:
+    """Add ``arrived_at``: the time that the message's partition has reached with it.
+
+    A stored topic only says when its messages were made. This clock never falls along a partition,
+    and runs alike in all partitions, however fast their offsets grow.
+    """
+    arrival = F.greatest("newest_before", "msg_time")
+    return with_newest_before(messages).withColumn("arrived_at", arrival)
 
 
-def in_arrival_order(messages: DataFrame, parts: int) -> list[DataFrame]:
-    """All messages in ``parts`` deliveries, each with the next stretch of every partition.
+def in_periods(messages: DataFrame, length: timedelta, shift: timedelta = timedelta()) -> DataFrame:
+    """Add ``delivery``, the period in which a message arrived. Periods begin ``shift`` past 0:00.
 
-    Only the two end offsets of each partition are fetched, as a broker's client would.
+    The message that carries a partition into a period is the last of the delivery before. A
+    stream's watermark has then passed the border by the time that the next delivery comes.
     """
-    ends = messages.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
-    if not ends:
-        return [messages]
-    partitions, firsts, lasts = (F.lit(list(values)).cast("array<long>") for values in zip(*ends))
-    first = F.map_from_arrays(partitions, firsts)[F.col("msg_partition")]
-    last = F.map_from_arrays(partitions, lasts)[F.col("msg_partition")]
-    progress = (F.col("msg_offset") - first) / (last - first + 1)
-    part = F.least(F.floor(progress * parts), F.lit(parts - 1))
-    return [messages.where(part == number) for number in range(parts)]
+
+    def period(time: str) -> Column:
+        return F.floor((F.unix_seconds(time) - shift.total_seconds()) / length.total_seconds())
+
+    delivery = F.greatest(period("newest_before"), period("msg_time") - 1)
+    return with_newest_before(messages).select(*messages.columns, delivery.alias("delivery"))
+
+
+def play(deliveries: DataFrame, inbox: FileTopic, stream: StreamingQuery) -> None:
+    """Let a running stream find the messages in its inbox, one ``delivery`` per micro-batch."""
+    folder = scratch.new_folder(inbox.spark, "deliveries")
+    deliveries.write.parquet(folder, "append", "delivery")
+    numbers = (int(name.removeprefix("delivery=")) for name in scratch.entries(inbox.spark, folder))
+    for number in sorted(numbers):
+        scratch.reveal(inbox.spark, f"{folder}/delivery={number}", f"{inbox.path}/{number}")
+        stream.processAllAvailable()
+
+
+def before_and_after(messages: DataFrame, moment: datetime) -> list[DataFrame]:
+    """The messages made before ``moment``, and the rest."""
+    is_earlier = F.col("msg_time") < F.lit(moment)
+    return [messages.where(is_earlier), messages.where(~is_earlier)]
 
 
 def older_and_newer_files(lines: DataFrame) -> list[DataFrame]:

@@ -2,9 +2,9 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -29,6 +29,49 @@ _LARGE_STATE = {
 }
 
 
+@dataclass
+class Supports:
+    """What a stream holds while it runs: other streams that feed it, and cached tables."""
+
+    feeders: list[StreamingQuery] = field(default_factory=list)
+    caches: list[DataFrame] = field(default_factory=list)
+
+    def release(self) -> None:
+        """Stop the feeders and free the caches."""
+        while self.feeders:
+            self.feeders.pop().stop()
+        while self.caches:
+            self.caches.pop().unpersist()
+
+
+class SupportedQuery(StreamingQuery):
+    """A running stream that fails with its feeders, and releases its supports when it ends."""
+
+    def __init__(self, query: StreamingQuery, supports: Supports) -> None:
+        super().__init__(query._jsq)
+        self._supports = supports
+
+    def processAllAvailable(self) -> None:
+        for feeder in self._supports.feeders:
+            feeder.processAllAvailable()
+        super().processAllAvailable()
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        try:
+            while timeout is None and not super().awaitTermination(1):
+                if errors := [error for f in self._supports.feeders if (error := f.exception())]:
+                    self.stop()
+                    raise errors[0]
+            return super().awaitTermination(timeout)
+        finally:
+            if not self.isActive:
+                self._supports.release()
+
+    def stop(self) -> None:
+        super().stop()
+        self._supports.release()
+
+
 @dataclass(frozen=True)
 class StreamSettings:
     """How one streaming job runs.
@@ -40,12 +83,15 @@ class StreamSettings:
             everything that was there at its start.
         cache_athletes: Read the athletes from their database once instead of for every
             micro-batch. Changes then only show after a restart, as those to files always do.
+        hot_athletes: Ids that may come to hold much of the stream, beside the placeholder ids.
     """
 
     checkpoint: str
     max_messages: int | None = None
     until_stopped: bool = False
     cache_athletes: bool = False
+    hot_athletes: Sequence[int] = ()
+    supports: Supports = field(default_factory=Supports, init=False, repr=False, compare=False)
 
     @property
     def has_many_batches(self) -> bool:
@@ -95,6 +141,15 @@ def start_upserting(
     return start_batches(groups, upsert, "update", settings, large_state)
 
 
+@contextmanager
+def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop a running stream at the end of a block, also if the block fails."""
+    try:
+        yield query
+    finally:
+        query.stop()
+
+
 def fan_out(batch: DataFrame, *sinks: Callable[[DataFrame], None]) -> None:
     """Give one micro-batch to several sinks in order, computing it only once."""
     with cached(batch):
@@ -119,8 +174,13 @@ def _start(
     defaults = {_SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
     if large_state:
         defaults |= _LARGE_STATE
-    with _session_defaults(spark, defaults):
-        return writer.option("checkpointLocation", settings.checkpoint).start()
+    try:
+        with _session_defaults(spark, defaults):
+            query = writer.option("checkpointLocation", settings.checkpoint).start()
+    except Exception:
+        settings.supports.release()
+        raise
+    return SupportedQuery(query, settings.supports)
 
 
 @contextmanager

@@ -13,9 +13,11 @@ from lakeflume.functions.json_text import unwrap_exactly
 from lakeflume.operators.codec import decode
 from lakeflume.operators.means import group_means, mean_columns, merged_totals
 from lakeflume.operators.merging import first_occurrences, latest_per_key
+from lakeflume.plans.athletes import measured_athletes
 from lakeflume.plans.messages import publish_results
 from lakeflume.schemas import GROUP_KEYS, MEASURES, RESULT_PAYLOAD, SNAPSHOT_SCHEMA
-from lakeflume.sources.parquet import KeyedTable
+from lakeflume.sources.console import show
+from lakeflume.sources.parquet import HistoryTable, KeyedTable
 from lakeflume.sources.tables import Table
 from lakeflume.sources.topics import Topic
 from lakeflume.streaming.feed import ResultFeed
@@ -47,6 +49,12 @@ def start_live_summary(
     return start_batches(stamped, deliver, "complete", feed.settings, large_state=count_once)
 
 
+def show_inputs(athletes: DataFrame, results: DataFrame) -> None:
+    """Print a few of the athletes that the stream will use, and a few results."""
+    show(measured_athletes(athletes), "Athletes with both measures")
+    show(results, "Results")
+
+
 def start_replayed_summary(
     results: DataFrame,
     feed: ResultFeed,
@@ -55,11 +63,12 @@ def start_replayed_summary(
     table: Table,
     count_once: bool = False,
 ) -> StreamingQuery:
-    """Publish a whole results table to the feed's topic, then start the live summary on it.
+    """Show the inputs, publish all results to the feed's topic, and start the live summary on it.
 
     To resume, call ``start_live_summary``. Publishing again would count every result twice,
     unless ``count_once`` is set.
     """
+    show_inputs(athletes, results)
     publish_results(results, feed.topic)
     return start_live_summary(feed, athletes, topic, table, count_once)
 
@@ -77,14 +86,19 @@ def start_current_summary(
     return start_upserting(groups, table, feed.settings)
 
 
-def last_stored_snapshot(table: Table) -> DataFrame:
+def last_stored_snapshot(table: HistoryTable) -> DataFrame:
     """The newest snapshot in the summary table, with each group once."""
-    return _newest_snapshot(table.read()).dropDuplicates(list(GROUP_KEYS))
+    return _newest_snapshot(table.last_day()).dropDuplicates(list(GROUP_KEYS))
+
+
+def published_snapshots(topic: Topic) -> DataFrame:
+    """The messages of the summary topic with their fields, read back exactly as they were sent."""
+    return decode(topic.read(), SNAPSHOT_SCHEMA, unwrap_exactly)
 
 
 def last_published_snapshot(topic: Topic) -> DataFrame:
     """The newest snapshot in the summary topic, with each group as it was last sent."""
-    published = _newest_snapshot(decode(topic.read(), SNAPSHOT_SCHEMA, unwrap_exactly))
+    published = _newest_snapshot(published_snapshots(topic))
     rows = published.select(*SNAPSHOT_SCHEMA.names, "msg_time")
     return latest_per_key(rows, GROUP_KEYS, ["msg_time"]).drop("msg_time")
 

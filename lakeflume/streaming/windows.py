@@ -1,5 +1,7 @@
 """Averages over windows of the time at which the messages were made. Windows follow UTC."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,6 +14,8 @@ from lakeflume.sources.parquet import KeyedTable, ParquetTable
 from lakeflume.streaming.feed import ResultFeed
 from lakeflume.streaming.runner import start_appending, start_upserting
 
+GRACE = timedelta(hours=6)
+
 
 def recent_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``start_recent_summary`` keeps."""
@@ -39,14 +43,15 @@ def start_recent_summary(
 
 
 def start_daily_summary(
-    feed: ResultFeed, athletes: DataFrame, table: ParquetTable, grace: str = "6 hours"
+    feed: ResultFeed, athletes: DataFrame, table: ParquetTable, grace: timedelta = GRACE
 ) -> StreamingQuery:
     """Append each day's means per group once, when the day closes, and forget the day.
 
     A day closes when a message made ``grace`` after its end has been read. Its messages that come
     after that are dropped, so the state never holds more than the open days.
     """
-    results = decode_results(feed.messages().withWatermark("msg_time", grace))
+    messages = feed.messages().withWatermark("msg_time", f"{grace.total_seconds():.0f} seconds")
+    results = decode_results(messages)
     day = F.window("msg_time", "1 day")
     days = merge_totals(feed.pairs(results, athletes), [day, *GROUP_KEYS], MEASURES)
     means = days.select(

@@ -1,11 +1,13 @@
 """The commands, run the way a team would chain them. All hosts and logins here are made up."""
 
 from dataclasses import replace
+from datetime import UTC, date, datetime
 
 import pytest
 
 from lakeflume.cli import main
 from lakeflume.cli.connections import Connections
+from lakeflume.plans.messages import decode_summaries
 from lakeflume.schemas import RESULTS, SUMMARY_PAYLOAD, TABLE_SCHEMAS
 from lakeflume.sources.database import KeyCuts, KeyRanges, embedded_table
 from lakeflume.streaming.journal import snapshot_at
@@ -43,7 +45,7 @@ def test_gold_can_be_published_printed_and_stored_again(spark, home, tmp_path, c
         assert_same_rows(spark.read.parquet(table).select(*MEANS), EXAMPLE_GOLD)
 
 
-def test_the_streaming_job_runs_from_a_database_back_into_it(spark, home, tmp_path):
+def test_the_streaming_job_runs_from_a_database_back_into_it(spark, home, tmp_path, capsys):
     output = embedded_table(spark)
     athletes, results = (replace(output, name=name) for name in TABLE_SCHEMAS)
     for name, table in zip(TABLE_SCHEMAS, (athletes, results)):
@@ -56,6 +58,8 @@ def test_the_streaming_job_runs_from_a_database_back_into_it(spark, home, tmp_pa
     run(f"--connections {file} replay-summary --results db:{results.name} {options}")
     run(f"--connections {file} live-summary {options}")
     assert_same_rows(output.read().select(*MEANS), EXAMPLE_LIVE)
+    shown = capsys.readouterr().out
+    assert "Gus" in shown and "Fencing" in shown and "Flo" not in shown
 
 
 @pytest.mark.parametrize(
@@ -92,8 +96,58 @@ def test_the_journal_ends_with_the_live_averages(spark, home, tmp_path):
     run(f"""summary-journal --result-topic {home}/topic --athletes {home}/bronze/athlete_bio
         --summary-topic {tmp_path}/topic --summary-table {tmp_path}/journal
         --checkpoint {tmp_path}/state""")
-    last = snapshot_at(spark.read.parquet(f"{tmp_path}/journal"), 1, 0, 0)
+    last = snapshot_at(spark.read.parquet(f"{tmp_path}/journal"), datetime.now(UTC))
     assert_same_rows(last.select(*MEANS), EXAMPLE_LIVE)
+    run(f"""latest-summary --summary-topic {tmp_path}/topic --output {tmp_path}/latest
+        --checkpoint {tmp_path}/following""")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/latest").select(*MEANS), EXAMPLE_LIVE)
+
+
+def test_a_limit_cuts_an_ordinary_topic_into_small_micro_batches(spark, home, tmp_path):
+    stream = f"--result-topic {home}/topic --max-messages 4"
+    run(f"batch-ledger {stream} --output {tmp_path}/ledger --checkpoint {tmp_path}/noting")
+    sizes = spark.read.parquet(f"{tmp_path}/ledger").groupBy("batch_no").count()
+    assert_same_rows(sizes, [(1, 4), (2, 4), (3, 3)])
+    run(f"""live-summary {stream} --athletes {home}/bronze/athlete_bio --hot-athletes 2 5
+        --summary-topic {tmp_path}/topic --summary-table {tmp_path}/all
+        --checkpoint {tmp_path}/state""")
+    last = spark.read.parquet(f"{tmp_path}/all").where("batch_id = 2")
+    assert_same_rows(last.select(*MEANS), EXAMPLE_LIVE)
+
+
+def test_the_daily_summary_writes_a_day_that_has_closed(spark, home, tmp_path):
+    messages = datasets.result_messages((1, 0), (2, 60), (1, 31 * 60))
+    topic = f"{datasets.write(tmp_path, result_messages=messages)}/result_messages.parquet"
+    run(f"""daily-summary --result-topic {topic} --athletes {home}/bronze/athlete_bio
+        --output {tmp_path}/days --checkpoint {tmp_path}/state""")
+    day = (date(2025, 3, 8), "Judo", None, "Male", "USA", 2, 185.0, 85.0)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/days"), [day])
+
+
+def test_only_results_that_the_topic_lacks_are_published(spark, home, tmp_path):
+    results, topic = f"{home}/bronze/{RESULTS}", f"--result-topic {tmp_path}/topic"
+    spark.read.parquet(results).where("result_id < 14").distinct().write.parquet(f"{tmp_path}/some")
+    run(f"publish-results --results {tmp_path}/some {topic}")
+    for _ in range(2):
+        run(f"publish-missing --results {results} {topic}")
+    topics = (spark.read.parquet(f"{folder}/topic") for folder in (tmp_path, home))
+    sent = (messages.select("msg_key", "msg_value") for messages in topics)
+    assert_same_rows(*sent)
+
+
+def test_deliveries_to_a_lake_with_inferred_types_reach_the_published_gold(spark, home, tmp_path):
+    landed = datasets.land(tmp_path / "new", athlete_event_results=["19,2,Rowing,Gold,USA,2004"])
+    lake = f"--lake {tmp_path}"
+    run(f"build-lake --landing {home}/landing {lake}")
+    run(f"refresh-gold --landing {landed} {lake}")
+    run(f"publish-gold {lake} --summary-topic {tmp_path}/topic")
+    published = decode_summaries(spark.read.parquet(f"{tmp_path}/topic")).select(*MEANS)
+    assert_same_rows(published, [("rowing", "gold", "male", "usa", 185.0, 85.0), *EXAMPLE_GOLD[1:]])
+
+    run(f"replace-editions --landing {landed} {lake}")
+    run(f"gold {lake}")
+    rebuilt = spark.read.parquet(f"{tmp_path}/gold/avg_stats")
+    assert_same_rows(rebuilt.select(*MEANS), EXAMPLE_GOLD[:1])
 
 
 def test_a_delivery_is_taken_in_by_every_incremental_command(spark, home, tmp_path):
@@ -106,16 +160,17 @@ def test_a_delivery_is_taken_in_by_every_incremental_command(spark, home, tmp_pa
     run(f"merge-athletes {delivery} {lake}")
     run(f"refresh-gold {delivery} {lake}")
     run(f"silver-intake {delivery} {lake} --checkpoint {tmp_path}/intake")
-    run(f"replace-editions {delivery} {lake}")
+    assert (count(f"silver/{RESULTS}"), count("gold/avg_stats")) == (10, 5)
+    run(f"apply-delivery {delivery} {lake}")
+    run(f"compact-silver --silver-results {tmp_path}/silver/{RESULTS} --file-rows 1000")
     run(f"strict-bronze {delivery} {lake} --quarantine {tmp_path}/rejected")
     run(f"""park-results --result-topic {home}/topic --athletes {home}/bronze/athlete_bio
         --parking {tmp_path}/parked --checkpoint {tmp_path}/parking""")
     run(f"retry-parked {delivery} --parking {tmp_path}/parked --output {tmp_path}/recovered")
     expected = {
         "silver/athlete_bio": 8,
-        f"silver/{RESULTS}": 10,
-        "gold/group_totals": 5,
-        "silver/results_by_edition": 5,
+        f"silver/{RESULTS}": 5,
+        "gold/avg_stats": 2,
         "bronze/athlete_bio": 1,
         "rejected": 1,
         "recovered": 1,

@@ -94,6 +94,11 @@ def test_a_table_that_compresses_well_is_measured_before_a_broadcast(spark):
     assert not fits_broadcast(ten_megabytes, max_bytes=9_000_000)
 
 
+def test_a_dimension_measured_as_too_large_is_not_broadcast_by_spark(spark, monkeypatch):
+    monkeypatch.setattr("lakeflume.operators.joins.fits_broadcast", lambda df: False)
+    assert "Broadcast" not in plan_of(counted_join(spark.range(10**9), spark.range(9), "id"))
+
+
 def test_the_facts_are_not_broadcast_in_place_of_a_large_dimension(spark, facts):
     large = spark.range(10**9).toDF("key")
     assert "Broadcast" not in plan_of(lookup_join(facts, large, ["key"]))

@@ -1,11 +1,16 @@
 """The batch job and deliveries: repeating them, failing them and resuming them."""
 
 import json
+import math
 import re
+from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from lakeflume.plans import deliveries, medallion
+from lakeflume.plans.gold import GoldTable
+from lakeflume.plans.silver import SilverResults
 from lakeflume.queries import topics
 from lakeflume.queries.lake import GOLD_MEANS_SQL
 from lakeflume.schemas import (
@@ -18,7 +23,10 @@ from lakeflume.schemas import (
     SUMMARY_PAYLOAD,
     TABLE_SCHEMAS,
 )
-from lakeflume.sources.parquet import KeyedTable, Lake
+from lakeflume.sources.line_archive import landed_lines
+from lakeflume.sources.parquet import Lake, ParquetTable
+from lakeflume.streaming.landing import start_silver_intake
+from lakeflume.streaming.runner import StreamSettings
 from tests import datasets
 from tests.datasets import EXAMPLE, EXAMPLE_GOLD
 from tests.support import assert_same_rows, frame, rows_of, sql_rows
@@ -48,6 +56,31 @@ def fail(*_):
     raise OSError("failure made up for the test")
 
 
+def die_while_swapping(monkeypatch, table: str) -> None:
+    """Make a replacement of the table fail after the old files went, before the new ones come."""
+    write = ParquetTable._write
+
+    def lose_files(self, df, mode, *scope):
+        if mode == "append" or not self.path.endswith(table):
+            return write(self, df, mode, *scope)
+        for file in Path(self.path).rglob("*.parquet"):
+            file.unlink()
+        fail()
+
+    monkeypatch.setattr(ParquetTable, "_write", lose_files)
+
+
+def assert_compact(numbered, file_rows: int) -> None:
+    """Each year's files are few, none is too large, and they follow on in contest order."""
+    years = defaultdict(list)
+    for row in numbered.orderBy("result_id", "file_no").collect():
+        years[row.edition_year].append(row.file_no)
+    for numbers in years.values():
+        assert numbers == sorted(numbers) and set(numbers) == set(range(1, numbers[-1] + 1))
+        assert numbers[-1] <= math.ceil(2 * len(numbers) / file_rows)
+        assert max(Counter(numbers).values()) <= 2 * file_rows
+
+
 def test_a_second_run_with_inferred_types_replaces_the_first(landing, refined_lake, capsys):
     gold = medallion.build_lake(landing, refined_lake)
     assert_same_rows(gold.drop("timestamp"), EXAMPLE_GOLD)
@@ -76,19 +109,19 @@ def test_a_failed_stage_stops_the_run_and_can_be_resumed(landing, lake, monkeypa
 
 def test_refreshing_gold_twice_counts_new_results_once(spark, refined_lake):
     for _ in range(2):
-        gold = deliveries.IncrementalGold(refined_lake)
+        gold = GoldTable(refined_lake.silver, refined_lake.gold)
         gold.refresh(frame(spark, RESULT_SCHEMA, NEW_RESULTS))
-        assert_same_rows(gold.read().drop("pair_count", "new_pair_count"), REFRESHED_GOLD)
+        assert_same_rows(gold.counted().drop("pair_count", "new_pair_count"), REFRESHED_GOLD)
     assert refined_lake.silver.table(RESULTS).read().count() == 10
 
 
 def test_a_refresh_that_broke_off_after_silver_is_made_good(spark, refined_lake, monkeypatch):
-    gold = deliveries.IncrementalGold(refined_lake)
+    gold = GoldTable(refined_lake.silver, refined_lake.gold)
     with monkeypatch.context() as broken, pytest.raises(OSError, match="made up"):
-        broken.setattr(KeyedTable, "upsert", fail)
+        broken.setattr(ParquetTable, "rewrite", fail)
         gold.refresh(frame(spark, RESULT_SCHEMA, NEW_RESULTS))
     gold.refresh(frame(spark, RESULT_SCHEMA, NEW_RESULTS))
-    assert_same_rows(gold.read().drop("pair_count", "new_pair_count"), REFRESHED_GOLD)
+    assert_same_rows(gold.counted().drop("pair_count", "new_pair_count"), REFRESHED_GOLD)
 
 
 def test_merging_the_same_athletes_again_changes_only_the_action(spark, refined_lake):
@@ -107,7 +140,7 @@ def test_replacing_a_year_leaves_the_files_of_other_years_untouched(spark, lake)
     def results(*rows):
         return frame(spark, RESULT_SCHEMA, [{"result_id": n, "edition_year": y} for n, y in rows])
 
-    editions = deliveries.EditionTable(lake.silver)
+    editions = SilverResults.of(lake.silver)
     editions.load(results((1, 2000), (2, 2004), (3, 2004), (4, None)))
     others = {file for file in editions.read().inputFiles() if "edition_year=2004" not in file}
     for _ in range(2):
@@ -117,6 +150,73 @@ def test_replacing_a_year_leaves_the_files_of_other_years_untouched(spark, lake)
     assert others < set(stored.inputFiles())
 
 
+def test_the_preview_counts_the_rows_that_a_replacement_really_loses(spark, refined_lake):
+    silver = SilverResults.of(refined_lake.silver)
+    landed = [(12, 2, "rowing", "gold", "usa", 2004), (19, 2, "judo", None, "usa", 2004), (20, 2)]
+    delivered, before = frame(spark, RESULT_SCHEMA, landed), set(silver.read().collect())
+    effects = rows_of(deliveries.delivery_effects(silver.read(), delivered))
+    silver.replace_years(delivered)
+    assert_same_rows(effects, [(2004, 1, 1, 4), (None, 1, 0, 0)])
+    assert [row.edition_year for row in before - set(silver.read().collect())] == [2004] * 4
+
+
+def test_a_delivery_of_one_year_reads_no_other_years_files(spark, refined_lake, tmp_path):
+    gold = GoldTable(refined_lake.silver, refined_lake.gold)
+    gold.rebuild()
+    for file in Path(gold.results.stored.path).rglob("*.parquet"):
+        if file.parent.name != "edition_year=2004":
+            file.write_bytes(b"damaged for the test, so that any read of it fails")
+
+    gold.refresh(frame(spark, RESULT_SCHEMA, NEW_RESULTS))
+    assert_same_rows(gold.averages().drop("timestamp"), REFRESHED_GOLD)
+    lines = ["19,2,Rowing,Gold,USA,2004", "20,2,Judo,,USA,2004"]
+    folder = datasets.land(tmp_path / "new", athlete_event_results=lines)
+    settings = StreamSettings(str(tmp_path / "state"))
+    start_silver_intake(f"{folder}/{RESULTS}", gold.results, settings).awaitTermination()
+    assert gold.results.read().where("edition_year = 2004").count() == 7
+
+
+def test_a_delivery_reaches_gold_although_its_first_run_lost_a_table(
+    spark, refined_lake, tmp_path, monkeypatch
+):
+    landed = {ATHLETES: ["1,Ann,Male,,160,60,USA,"], RESULTS: ["19,7,Judo,,GER,2004"]}
+    folder = datasets.land(tmp_path / "new", **landed)
+    lines = {table: landed_lines(spark, folder, table) for table in landed}
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="made up"):
+        die_while_swapping(broken, ATHLETES)
+        deliveries.apply_delivery(lines, refined_lake)
+    for _ in range(2):
+        deliveries.apply_delivery(lines, refined_lake)
+        assert_same_rows(
+            GoldTable(refined_lake.silver, refined_lake.gold).averages().drop("timestamp"),
+            [
+                ("rowing", "gold", "male", "usa", 160.0, 60.0),
+                ("judo", None, "male", "ger", 175.0, 70.0),
+            ],
+        )
+    athletes = refined_lake.silver.table(ATHLETES).read()
+    assert (athletes.columns, athletes.count()) == (ATHLETE_SCHEMA.names, 7)
+
+
+def test_compaction_orders_and_bounds_the_files_and_survives_a_failure(spark, lake, monkeypatch):
+    def result(n: int) -> dict:
+        contest = 7 if n % 3 == 0 else n % 90 or None
+        year = {0: None, 1: 1999}.get(n % 50, 2000)
+        return {"result_id": contest, "athlete_id": n, "edition_year": year}
+
+    silver = SilverResults.of(lake.silver)
+    rows = frame(spark, RESULT_SCHEMA, map(result, range(900)))
+    for part in ("athlete_id % 2 = 0", "athlete_id % 2 = 1"):
+        silver.append(rows.where(part))
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="made up"):
+        die_while_swapping(broken, RESULTS)
+        silver.compact(100)
+    silver.compact(100)
+    assert_same_rows(silver.read(), rows)
+    assert_compact(silver.read_with_file_numbers(), 100)
+    assert len(silver.read().inputFiles()) == 9 + 1 + 1
+
+
 def test_published_gold_is_one_unkeyed_json_object_per_group(spark, any_dataset):
     published = rows_of(topics.publish_gold(spark, any_dataset))
     assert_same_rows([row[:6] for row in published], sql_rows(any_dataset, GOLD_MEANS_SQL))

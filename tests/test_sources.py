@@ -187,24 +187,42 @@ def test_appends_to_a_database_keep_earlier_rows_and_values_it_cannot_store(spar
     assert_same_rows(table.read(), rows * 2)
 
 
-@pytest.mark.parametrize(("spoiled_attempts", "stored"), [(2, [(0,), (1,), (1,)]), (3, [(0,)])])
-def test_a_task_that_commits_twice_adds_no_rows(spark, monkeypatch, spoiled_attempts, stored):
-    write, spoiled = DatabaseTable._write, iter([True] * spoiled_attempts)
+@pytest.mark.parametrize("columns", [None, ["id"]])
+@pytest.mark.parametrize(("spoiled_attempts", "stored"), [(2, 5), (3, 1)])
+def test_a_task_that_commits_twice_adds_no_rows(
+    spark, monkeypatch, spoiled_attempts, stored, columns
+):
+    write, sent = DatabaseTable._write, []
 
-    def write_with_a_repeated_task(self, rows, name, mode):
-        write(self, rows, name, mode)
-        if mode == "overwrite" and next(spoiled, False):
-            write(self, rows, name, "append")
+    def write_with_a_repeated_task(self, rows, *target):
+        write(self, rows, *target)
+        if count := rows.count():
+            sent.append(count)
+            if len(sent) <= spoiled_attempts:
+                write(self, rows.where("id > 2"), *target)
 
-    table = embedded_table(spark)
-    table.append(frame(spark, "id int", [(0,)]))
+    table = replace(embedded_table(spark), columns=columns)
+    table.append(spark.range(1))
     monkeypatch.setattr(DatabaseTable, "_write", write_with_a_repeated_task)
-    with pytest.raises(RuntimeError, match="staged") if len(stored) == 1 else nullcontext():
-        table.append(frame(spark, "id int", [(1,), (1,)]))
-    assert_same_rows(table.read(), stored)
+    with pytest.raises(RuntimeError, match="exactly once") if stored == 1 else nullcontext():
+        table.append(spark.range(1, 5, numPartitions=2))
+    assert_same_rows(table.read(), spark.range(stored))
+    assert sent == [4, 2, 2]
     assert replace(table, name="sys.systables").read().where("tabletype = 'T'").count() == 1
 
 
+def test_an_append_evaluates_its_input_once(spark):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            evaluated.add(batch.num_rows)
+            yield batch
+
+    embedded_table(spark).append(spark.range(9, numPartitions=1).mapInArrow(tally, "id long"))
+    assert evaluated.value == 9
+
+
 @pytest.mark.parametrize("direct", [False, True])
 def test_a_database_table_can_keep_a_layout_with_fewer_columns(spark, direct):
     table = replace(embedded_table(spark), columns=["id", "mean"], direct=direct)
@@ -246,9 +264,10 @@ def test_a_kafka_topic_gives_the_connector_its_options_and_columns(spark, monkey
     assert messages.schema == MESSAGE_SCHEMA and rows_of(messages) == [(1, 42, None, b"7", b"{}")]
     shared = {"format": "kafka", "kafka.bootstrap.servers": "broker.invalid:9092", **login}
     assert all(shared.items() <= call.items() for call in calls)
-    streamed, glimpsed, published = calls
+    streamed, _, first_day, last_day, published = calls
     assert (streamed["subscribe"], published["topic"]) == ("results", "results")
     assert (streamed["startingOffsets"], streamed["failOnDataLoss"]) == ("earliest", "false")
-    assert streamed["maxOffsetsPerTrigger"] == "5" and "startingTimestamp" in glimpsed
+    assert streamed["maxOffsetsPerTrigger"] == "5"
+    assert "endingTimestamp" in first_day and "startingTimestamp" in last_day
     assert login["kafka.sasl.jaas.config"].endswith(r'username="ann" password="made\"up";')
     assert "made" not in repr(topic)

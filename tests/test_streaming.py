@@ -1,20 +1,34 @@
 """Streams over many micro-batches, restarts and failures."""
 
+import math
 import os
+from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeflume.operators.codec import decode
 from lakeflume.queries import live, streams
+from lakeflume.queries.sql_fragments import DECODED_RESULTS
 from lakeflume.queries.workspace import Workspace
-from lakeflume.schemas import MESSAGE_SCHEMA, RESULTS, SNAPSHOT_SCHEMA
+from lakeflume.schemas import MESSAGE_POSITION, MESSAGE_SCHEMA, RESULTS, SNAPSHOT_SCHEMA
+from lakeflume.scratch import materialize
 from lakeflume.sources.database import embedded_table
 from lakeflume.streaming import archive, drills, journal, landing, monitors, summary, windows
 from lakeflume.streaming.feed import ResultFeed
+from lakeflume.streaming.runner import start_appending, start_batches, stopping
 from tests import datasets
-from tests.support import NO_BROADCAST, assert_matches_sql, assert_same_rows, frame, settings
+from tests.support import (
+    NO_BROADCAST,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    settings,
+)
 
 ATHLETE_COLUMNS = "athlete_id long, sex string, country_noc string, height string, weight string"
 SHORT, TALL = (1, "Male", "AAA", "160", "60"), (2, "Male", "AAA", "190", "90")
@@ -30,11 +44,14 @@ class Rig(Workspace):
         self.summaries, self.output = self.topic("summaries"), self.table("output")
         self.sent = 0
 
-    def send(self, *sent: tuple) -> None:
-        """Add one file to the topic, with a message per ``(athlete_id, minutes[, key])``."""
+    def send(self, *sent: tuple) -> str:
+        """Add a file with a message per ``(athlete_id, minutes[, key])``, and return its path."""
+        earlier = set(Path(self.inbox().path).glob("part-*"))
         messages = datasets.result_messages(*sent, first_offset=self.sent)
         self.inbox().append(frame(self.spark, MESSAGE_SCHEMA, messages).coalesce(1))
         self.sent += len(sent)
+        [added] = set(Path(self.inbox().path).glob("part-*")) - earlier
+        return str(added)
 
     def results(self, **changes) -> ResultFeed:
         return ResultFeed(self.inbox(), replace(self.settings, **changes))
@@ -157,17 +174,115 @@ def test_a_restarted_archive_adds_only_new_messages(rig):
     assert_same_rows(rig.output.read().select("msg_offset", "athlete_id"), [(0, 1), (1, 2)])
 
 
-def test_the_journal_gives_back_the_summary_as_of_any_step(rig):
-    for arrivals in ([(1, 0)] * 5 + [(2, 0)] * 5, [(1, 0)] * 2):
+def test_a_file_that_arrives_with_an_old_date_is_archived(rig):
+    for athlete_id, modified in [(1, None), (2, (1, 1))]:
+        os.utime(rig.send((athlete_id, 0)), modified)
+        archive.start_archive(rig.results(), rig.output).awaitTermination()
+    assert_same_rows(rig.output.read().select("athlete_id"), [(1,), (2,)])
+
+
+def test_a_stream_carries_on_over_a_file_that_is_lost_before_its_turn(rig):
+    _, lost, _ = (rig.send((athlete_id, 0)) for athlete_id in (1, 2, 3))
+    feed = replace(rig.results(max_messages=1), topic=replace(rig.inbox(), segment_messages=1))
+
+    def deliver(batch, batch_id):
+        if batch_id == 0:
+            os.remove(lost)
+        rig.output.append(batch)
+
+    start_batches(feed.results(), deliver, "append", feed.settings).awaitTermination()
+    assert_same_rows(rig.output.read().select("athlete_id"), [(1,), (3,)])
+
+
+def test_large_files_are_taken_in_small_steps_over_restarts_and_while_running(rig):
+    ledger = archive.ledger_table(rig.spark, rig.path("ledger"))
+    rig.send(*[(1, 0)] * 3)
+    for _ in range(2):
+        archive.start_ledger(rig.results(max_messages=2), ledger).awaitTermination()
+    feed = rig.results(max_messages=2, until_stopped=True)
+    with stopping(archive.start_ledger(feed, ledger)) as stream:
+        rig.send(*[(1, 0)] * 3)
+        stream.processAllAvailable()
+    taken = ledger.read().select("msg_offset", "batch_no")
+    assert_same_rows(taken, enumerate([1, 1, 2, 3, 3, 4]))
+    assert not rig.spark.streams.active
+
+
+def test_a_backlog_is_worked_off_in_order_and_in_bounded_batches(spark, any_dataset):
+    taken = streams.stream_backlog_in_batches(spark, any_dataset)
+    places = f"SELECT msg_partition, msg_offset, msg_time, msg_key FROM {DECODED_RESULTS}"
+    assert_matches_sql(taken.drop("batch_no"), any_dataset, places)
+    in_order = rows_of(taken.orderBy(*MESSAGE_POSITION).select("msg_partition", "batch_no"))
+    sizes = Counter(batch_no for _, batch_no in in_order)
+    assert in_order == sorted(in_order) and set(sizes) == set(range(1, len(sizes) + 1))
+    assert all(size <= max(math.ceil(len(in_order) / 10), 5) for size in sizes.values())
+
+
+def test_a_service_delivers_a_snapshot_after_each_wave(spark, any_dataset):
+    snapshots = live.live_summary_until_stopped(spark, any_dataset)
+    assert_matches_sql(snapshots.drop("timestamp"), any_dataset, live.MEANS_PER_WAVE_SQL)
+    stamps = rows_of(snapshots.select("wave_no", "timestamp").distinct().orderBy("timestamp"))
+    assert [wave_no for wave_no, _ in stamps] in ([], [1, 2, 3, 4, 5])
+
+
+def test_the_placeholder_athlete_is_spread_although_the_topic_began_empty(rig):
+    feed = rig.results(until_stopped=True)
+    session = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}
+    with settings(rig.spark, NO_BROADCAST | session):
+        pairs = feed.pairs(feed.results(), materialize(rig.athletes, "athletes"))
+        [pinned] = feed.settings.supports.caches
+        tasks = pairs.select(F.spark_partition_id().alias("task"))
+        with stopping(start_appending(tasks, rig.output, feed.settings)) as stream:
+            rig.send(*[(1 if n % 3 == 0 else 100 + n, 0) for n in range(1200)])
+            stream.processAllAvailable()
+    sizes = Counter(rows_of(rig.output.read()))
+    assert sizes.total() == 400 and len(sizes) == 8 and max(sizes.values()) < 100
+    assert not pinned.storageLevel.useMemory
+
+
+def two_partitions(folder, *partitions: list[tuple]) -> str:
+    """A dataset whose partitions, with first offsets far apart, hold ``(athlete_id, minutes)``."""
+    messages = [
+        message | {"msg_partition": number}
+        for number, sent in enumerate(partitions)
+        for message in datasets.result_messages(*sent, first_offset=1000 * number)
+    ]
+    columns = ("athlete_id", "sex", "country_noc", "height", "weight")
+    athletes = [dict(zip(columns, athlete)) for athlete in (SHORT, TALL)]
+    return datasets.write(folder, athlete_bio=athletes, result_messages=messages)
+
+
+def test_the_journal_follows_arrival_time_over_several_micro_batches(spark, tmp_path):
+    # The opening message of each partition is of an unknown athlete, and makes up micro-batch 0.
+    first = [(9, 0), *[(1, 20)] * 4, (9, 6 * DAY), *[(1, 0)] * 4]
+    second = [(9, 0), *[(2, 10)] * 4, *[(2, 30)] * 4]
+    entries = live.live_summary_snapshot_history(spark, two_partitions(tmp_path, first, second))
+    steps = entries.orderBy(*journal.SNAPSHOT_ID).select("batch_id", "step_offset", "avg_height")
+    assert rows_of(steps) == [(1, 1000, 190.0), (1, 0, 175.0), (1, 1005, 180.0), (3, 5, 175.0)]
+
+
+def test_a_restarted_journal_gives_back_the_summary_as_of_any_time(rig):
+    for arrivals in ([(1, 0)] * 5 + [(2, 10)] * 5, [(1, 20)] * 2):
         rig.send(*arrivals)
         stream = journal.start_journal(rig.results(), rig.athletes, rig.summaries, rig.output)
         stream.awaitTermination()
     assert_same_rows(rig.published_history(), [(0, 5, 160.0), (0, 10, 175.0), (1, 12, 172.5)])
-    for batch_id, step_offset, height in [(0, 0, 160.0), (0, 5, 175.0), (1, 10, 172.5)]:
-        snapshot = journal.snapshot_at(rig.output.read(), batch_id, step_offset, msg_partition=0)
+    for minutes, height in [(9, 160.0), (10, 175.0), (20, 172.5)]:
+        moment = datasets.START + timedelta(minutes=minutes)
+        snapshot = journal.snapshot_at(rig.output.read(), moment)
         assert_same_rows(snapshot.select("avg_height"), [(height,)])
 
 
+def test_a_fast_partition_closes_no_day_that_a_slow_one_is_still_sending(spark, tmp_path):
+    # The short athlete's messages are all in time, and the tall one's all come after the close.
+    fast = [(1, 0), (1, 3 * DAY + 7 * HOUR), (2, HOUR), (2, DAY + HOUR)]
+    slow = [*((1, minute) for minute in range(20)), (1, DAY + 6 * HOUR - 1), (1, 30)]
+    slow += [(1, DAY + 6 * HOUR), (2, 31), (1, DAY + 1)]
+    days = streams.stream_daily_summary_final(spark, two_partitions(tmp_path, fast, slow))
+    expected = [(date(2025, 3, 8), 22, 160.0), (date(2025, 3, 9), 3, 160.0)]
+    assert_same_rows(days.select("msg_day", "pair_count", "avg_height"), expected)
+
+
 def test_a_day_is_written_once_and_its_later_messages_are_dropped(rig):
     in_time, closing, too_late = (2, 5 * HOUR), (1, DAY + 7 * HOUR), (2, 6 * HOUR)
     for arrivals in ([(1, 0), (1, DAY + 5 * HOUR)], [in_time, closing], [too_late, (1, 3 * DAY)]):
