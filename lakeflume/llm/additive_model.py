@@ -17,11 +17,11 @@ SMOOTHING = 2.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """Tables are learnt in ``rounds`` cycles over the features, then over the best ``pairs``."""
+    """Tables are learnt in ``cycles`` over the features, then over the best ``pairs``."""
 
     bins: int = 128
     pairs: int = 6
-    rounds: int = 60
+    cycles: int = 60
     depth: int = 2
     learning_rate: float = 0.08
 
@@ -71,7 +71,7 @@ def fit(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting(
 
     def boost(terms: list[tuple[int, ...]]) -> None:
         places = {term: model.cells(bins, term) for term in terms}
-        for term in terms * boosting.rounds:
+        for term in terms * boosting.cycles:
             sums = histograms(term, places[term])
             tree = _line_tree(*sums, boosting.depth) if len(term) == 1 else _quadrant_tree(*sums)[0]
             step = boosting.learning_rate * tree

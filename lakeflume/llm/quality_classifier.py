@@ -61,17 +61,19 @@ def train(
 ) -> AdditiveModel:
     """Fit a model to the ``quality`` (0 or 1) that ``labels`` gives per ``doc_id``.
 
-    Of more than ``max_rows`` labelled documents, that many are taken by the hash of their ids.
-    Labels with a null are ignored, repeated ones count once, and conflicting ones by their mean.
+    The model sees at most ``max_rows`` labelled documents, which are drawn by the hash of their
+    ids. Labels with a null are ignored, repeated ones count once, and conflicting ones by their
+    mean.
     """
+    usable = labels.where(F.col("quality").isin(0, 1))
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(usable.count() or 1))
+    drawn = usable.where(draw < max_rows).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
     sample = (
-        labels.where(F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("quality"))
-        .join(measured, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "features")
-        .limit(max_rows)
+        measured.join(F.broadcast(drawn.orderBy(draw, "doc_id").limit(max_rows)), "doc_id")
+        .groupBy("doc_id", "quality")
+        .agg(F.min("features").alias("features"))
         .toArrow()
+        .sort_by("doc_id")
     )
     return fit(_matrix(sample["features"].combine_chunks()), sample["quality"].to_numpy(), boosting)
 
