@@ -2,7 +2,6 @@
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +40,10 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page may be used, and by which rule."""
-    hosts, paths, verdicts = zip(*URL_RULES)
-    rules = spark.createDataFrame(pa.table({"host": hosts, "path": paths, "verdict": verdicts}))
-    listed = spark.createDataFrame(pa.table({"url": LISTED_URLS}))
+    one_row = spark.range(1, numPartitions=1)
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = one_row.select(F.inline(rows)).toDF("host", "path", "verdict")
+    listed = one_row.select(F.explode(F.lit(list(LISTED_URLS))).alias("url"))
     judged = url_filter.filter_urls(read_table(spark, sf_dir, "pages"), rules, listed)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
