@@ -158,8 +158,9 @@ def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
 
 def _scan(texts: pa.Array, min_score: float) -> pa.Array:
-    suspects = pc.if_else(pc.match_substring_regex(texts, ANY_SIGN), texts, None).to_pylist()
-    return pa.array([find_secrets(text, min_score) if text else [] for text in suspects], SPANS)
+    signed = zip(texts, pc.match_substring_regex(texts, ANY_SIGN).to_pylist())
+    spans = [find_secrets(text.as_py(), min_score) if has_sign else [] for text, has_sign in signed]
+    return pa.array(spans, SPANS)
 
 
 def _add_operand(constant: Constant, operand: re.Match, known: dict[str, Constant]) -> None:

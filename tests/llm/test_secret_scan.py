@@ -54,6 +54,11 @@ def test_hostile_repetition_takes_linear_time(unit):
     assert len(find_secrets('a = "Zq!x81#kf"\n' + unit * 20_000)) <= 1
 
 
+def test_secrets_are_found_in_every_slice_of_a_batch(spark):
+    docs = documents(spark, [(n, f"{prose(n, 20_000)} {HEX}") for n in range(12)]).coalesce(1)
+    assert [len(row.secrets) for row in scan_secrets(docs).collect()] == [1] * 12
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(1, 100_000)
     rows = [(1, None), (2, ""), (None, HEX), (None, HEX), (3, f"{long} {ACCESS}"), (4, long)]
