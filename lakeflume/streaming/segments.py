@@ -34,7 +34,9 @@ def open_topic(topic: Topic, settings: StreamSettings) -> DataFrame:
     scratch.make_folder(spark, folder)
 
     def cut(messages: DataFrame, batch_id: int) -> None:
-        if not scratch.exists(spark, f"{folder}/{batch_id}") and not messages.isEmpty():
+        # Even an empty topic gets a first micro-batch, in which the job creates its tables.
+        is_needed = batch_id == 0 or not messages.isEmpty()
+        if is_needed and not scratch.exists(spark, f"{folder}/{batch_id}"):
             scratch.reveal(spark, _write_segments(messages, folder, size), f"{folder}/{batch_id}")
 
     relaying = StreamSettings(f"{settings.checkpoint}/relay", until_stopped=settings.until_stopped)
