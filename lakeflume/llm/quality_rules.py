@@ -33,23 +33,40 @@ def _in_repeated_lines(text: Column, amount: Callable[[Column], Column]) -> Colu
     return bound(lines, lambda each: amount(each) - amount(F.array_distinct(each)))
 
 
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key`` another has too. Sorting must bring equal keys together."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return bound(F.sort_array(items), among)
+
+
 def _repeat_words(words: Column) -> Column:
-    """The number of words inside three-word windows that occur more than once."""
+    """The number of words inside three-word windows that occur more than once.
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            neighbours = (F.get(windows, rank + step)["words"] for step in (-1, 1))
-            return window["words"].isin(*neighbours)
+    Windows are first sorted as numbers, a hash above a place. Only those that share their hash are
+    then compared as text.
+    """
 
-        return F.filter(windows, has_twin)["start"]
+    def tag(start: Column) -> Column:
+        hashed = F.hash(words[start], words[start + 1], words[start + 2])
+        return F.shiftleft(hashed.cast("long"), 32).bitwiseOR(start)
 
-    def window_at(start: Column) -> Column:
-        joined = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+    def window(tagged: Column) -> Column:
+        start = tagged.bitwiseAND(2**32 - 1).cast("int")
+        joined = F.array_join(F.slice(words, start + 1, 3), " ")
         return F.struct(joined.alias("words"), start.alias("start"))
 
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window_at))
-    covered = F.transform(bound(windows, repeated_starts), lambda at: F.array(at, at + 1, at + 2))
-    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+    tags = F.transform(F.sequence(F.lit(0), F.size(words) - 3), tag)
+    suspects = F.transform(_with_twins(tags, lambda tagged: F.shiftright(tagged, 32)), window)
+    starts = _with_twins(suspects, lambda suspect: suspect["words"])["start"]
+    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
 MEASURES: dict[str, Callable[[Column], Column]] = {
@@ -149,8 +166,9 @@ def order_rules(profiles: dict[Rule, tuple[float, set[int]]]) -> list[Rule]:
 
 
 def plan_cascade(docs: DataFrame, rules: Sequence[Rule], sample_rows: int) -> Sequence[Rule]:
-    """The rules in the best order for the first ``sample_rows`` documents."""
-    return order_rules(profile_rules(docs.limit(sample_rows), rules)) or rules
+    """The rules in the best order for a random sample of about ``sample_rows`` documents."""
+    sample = docs.sample(sample_rows / max(docs.count(), sample_rows), seed=0)
+    return order_rules(profile_rules(sample, rules)) or rules
 
 
 def judge_quality(
