@@ -1,16 +1,13 @@
 """Removal of repeated and nearly repeated lines by a segment-partition edit join (Pass-Join).
 
-A line is split into one more segment than edits are allowed, so a near copy keeps one of them
-whole. Segments are indexed under their number and the line's length class. Every line then probes
-that index with the few substrings to which edits could have moved a segment.
-
-Only hashes are shuffled to find the buckets that hold two different lines. The lines of those are
-fetched and verified with a banded bit-parallel edit distance.
+Lines are indexed and probed under the keys of their ``segments``. Only these hashes are shuffled to
+find the buckets that hold two different lines. The lines of those buckets are then fetched, and
+verified with a banded bit-parallel edit distance. No list of pairs is ever written.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,25 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeflume.llm.arrays import (
-    RangeHasher,
-    bounds_of,
-    length_class,
-    mix,
-    ragged,
-    run_heads,
-    slices,
-    text_bytes,
-)
+from lakeflume.llm.arrays import bounds_of, ragged, run_heads, slices
 from lakeflume.llm.edit_distance import BandedVerifier
 from lakeflume.llm.frames import bound, document_key, map_groups, spread, type_of
+from lakeflume.llm.segments import Segmenter, code_points
+from lakeflume.operators.ordered import top_per_group
 from lakeflume.scratch import materialize
 
 # A sample with about this many lines per block tells which buckets to split. It changes only how
 # the work is dealt out, never the result.
 SAMPLED_PER_BLOCK = 16
 MAX_HOT_KEYS = 200_000
-# Each round of a split bucket reaches this many times more blocks than the one before.
+# Each pass over a split bucket reaches this many times more blocks than the one before.
 REACH_GROWTH = 32
 VERIFIED_PAIRS = 1 << 15
 
@@ -46,12 +36,14 @@ VERIFIED_PAIRS = 1 << 15
 class LineMatching:
     """Lines of ``min_length`` characters or more match within ``max_edits``, others if equal.
 
-    A bucket is split into blocks of about ``block_lines`` lines.
+    A bucket is split into blocks of about ``block_lines`` lines, and is first recut if that would
+    take ``recut_blocks`` or more.
     """
 
     max_edits: int = 3
     min_length: int = 32
     block_lines: int = 512
+    recut_blocks: int = 8
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits <= min(15, self.min_length // 4):
@@ -121,19 +113,12 @@ def _near_copies(
     keyed: DataFrame, lines: DataFrame, firsts: DataFrame, matching: LineMatching
 ) -> DataFrame:
     """``owner`` and ``number`` of the first occurrences that are near an earlier line."""
-
-    def segments(of: DataFrame) -> DataFrame:
-        cut = partial(_segment_batches, matching=matching)
-        fields = "key long, line_id long, indexed boolean"
-        return of.select("line_id", "line").mapInArrow(cut, fields)
-
-    sampled = segments(lines.sample(min(SAMPLED_PER_BLOCK / matching.block_lines, 1.0), seed=0))
-    hot = materialize(_hot_keys(sampled, min(SAMPLED_PER_BLOCK, matching.block_lines)), "hot-keys")
+    segmenter, hot = _plan_buckets(lines, matching)
 
     # A hot bucket is dealt out by line and passes as it is. Others pass if they hold two lines.
     salt = F.when(F.col("blocks").isNull(), 0).otherwise(F.col("line_id")).alias("salt")
     members = map_groups(
-        segments(lines).join(F.broadcast(hot), "key", "left"),
+        _entries(lines, segmenter).join(F.broadcast(hot), "key", "left"),
         ["key"],
         _shared_buckets,
         "key long, line_id long, indexed boolean, blocks int",
@@ -156,28 +141,56 @@ def _near_copies(
     )
     candidates = fetched.select("owner", "number", "line", F.inline("buckets"))
     most_blocks = hot.agg(F.max("blocks")).first()[0] or 1
-    return _match_in_rounds(candidates, most_blocks, matching.max_edits)
-
-
-def _hot_keys(sampled: DataFrame, per_block: int) -> DataFrame:
-    """The keys that fill a good part of a block, and how many ``blocks`` their lines need."""
-    return (
-        sampled.groupBy("key")
-        .agg(F.count("*").alias("rows"), F.count_distinct("line_id").alias("lines"))
-        .where(F.col("rows") > per_block / 2)
-        .orderBy(F.desc("rows"), "key")
-        .limit(MAX_HOT_KEYS)
-        .select("key", F.ceil(F.col("lines") / per_block).cast("int").alias("blocks"))
-    )
+    return _match_in_passes(candidates, most_blocks, matching.max_edits)
+
+
+def _entries(lines: DataFrame, segmenter: Segmenter) -> DataFrame:
+    fields = "key long, line_id long, indexed boolean"
+    return lines.select("line_id", "line").mapInArrow(segmenter.entries, fields)
+
+
+def _plan_buckets(lines: DataFrame, matching: LineMatching) -> tuple[Segmenter, DataFrame]:
+    """A segmenter that recuts the crowded buckets, and the hot keys that are left after that.
+
+    A key is hot if it fills a good part of a block. It comes with the ``blocks`` that it needs.
+    """
+    per_block = min(SAMPLED_PER_BLOCK, matching.block_lines)
+    sample = lines.sample(per_block / matching.block_lines, seed=0).select("line_id", "line")
+    sample = materialize(sample, "line-sample")
+
+    def hot_keys(entries: DataFrame) -> DataFrame:
+        return materialize(
+            entries.groupBy("key")
+            .agg(F.count("*").alias("rows"), F.count_distinct("line_id").alias("lines"))
+            .where(F.col("rows") > per_block / 2)
+            .orderBy(F.desc("rows"), "key")
+            .limit(MAX_HOT_KEYS)
+            .select("key", F.ceil(F.col("lines") / per_block).cast("int").alias("blocks")),
+            "hot-keys",
+        )
+
+    segmenter = Segmenter(matching.max_edits, matching.min_length)
+    hot = hot_keys(entries := _entries(sample, segmenter))
+    crowded = hot.where(F.col("blocks") >= matching.recut_blocks)
+    if crowded.isEmpty():
+        return segmenter, hot
+
+    members = entries.join(F.broadcast(crowded), "key").select("key", "line_id").distinct()
+    examples = top_per_group(members, ["key"], ["line_id"], SAMPLED_PER_BLOCK, "place")
+    examples = examples.join(sample.distinct(), "line_id")
+    learnt = map_groups(examples, ["key"], segmenter.learn_cuts, "key long, cuts array<long>")
+    keys, cuts = learnt.toArrow().sort_by("key").columns
+    segmenter = replace(segmenter, recut_keys=keys.to_numpy(), cuts=np.stack(cuts.to_numpy()))
+    return segmenter, hot_keys(_entries(sample, segmenter))
 
 
-def _match_in_rounds(candidates: DataFrame, most_blocks: int, max_edits: int) -> DataFrame:
+def _match_in_passes(candidates: DataFrame, most_blocks: int, max_edits: int) -> DataFrame:
     """Let every line seek an earlier partner in its own block, then in ever more of the others.
 
     A line stops seeking once it has a partner, so few lines of a dense bucket travel far.
     """
-    rounds = math.ceil(math.log(most_blocks, REACH_GROWTH)) + 1
-    reaches = [0, *(REACH_GROWTH**power for power in range(rounds - 1)), most_blocks]
+    passes = math.ceil(math.log(most_blocks, REACH_GROWTH)) + 1
+    reaches = [0, *(REACH_GROWTH**power for power in range(passes - 1)), most_blocks]
     rows = candidates.withColumn("matched", F.lit(False))
     for low, high in zip(reaches, reaches[1:]):
         seeks = ~F.col("matched") & (F.col("blocks") > low)
@@ -196,59 +209,6 @@ def _match_in_rounds(candidates: DataFrame, most_blocks: int, max_edits: int) ->
     return rows.where("matched").select("owner", "number")
 
 
-def _code_points(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    content = text_bytes(lines)[0].tobytes().decode().encode("utf-32-le")
-    return np.frombuffer(content, np.uint32), bounds_of(pc.utf8_length(lines).to_numpy())
-
-
-def _probe_layout(max_edits: int) -> np.ndarray:
-    """Columns of (counted from the end, number of the segment, shift).
-
-    Half of the segments are counted from each end. In one of the halves, some segment is whole and
-    has no more edits between it and that end than its number, which bounds its shift.
-    """
-    halves = ((0, max_edits // 2 + 1), (1, (max_edits + 1) // 2))
-    return np.array(
-        [
-            (from_end, number, shift)
-            for from_end, count in halves
-            for number in range(count)
-            for shift in range(-number, number + 1)
-        ]
-    ).T
-
-
-def _segment_batches(
-    batches: Iterable[pa.RecordBatch], matching: LineMatching
-) -> Iterator[pa.RecordBatch]:
-    """The keys that each line probes, in its own class and in those of shorter partners."""
-    from_end, number, shift = _probe_layout(matching.max_edits)
-    for batch in batches:
-        distinct = batch.take(np.unique(batch["line_id"].to_numpy(), return_index=True)[1])
-        for part in slices(text_bytes(distinct["line"])[1]):
-            data, bounds = _code_points(distinct["line"][part])
-            partners = np.diff(bounds)[:, None] - np.arange(matching.max_edits + 1)
-            classes = length_class(partners)
-            is_new = np.diff(classes, axis=1, prepend=-1) != 0
-            line, shortfall = np.nonzero(is_new & (partners >= matching.min_length))
-
-            least = classes[line, shortfall][:, None]
-            width = least // (matching.max_edits + 1)
-            inset = number * width + shift
-            start = np.where(
-                from_end, bounds[line + 1, None] - inset - width, bounds[line, None] + inset
-            )
-            slot = (least << 6 | number << 1 | from_end).astype(np.uint64)
-            keys = RangeHasher(data)(start, start + width) + mix(slot)
-            yield pa.record_batch(
-                {
-                    "key": keys.ravel().view(np.int64),
-                    "line_id": distinct["line_id"][part].take(np.repeat(line, len(shift))),
-                    "indexed": ((shortfall[:, None] == 0) & (shift == 0)).ravel(),
-                }
-            )
-
-
 def _shared_buckets(rows: pa.RecordBatch) -> pa.RecordBatch:
     heads = np.flatnonzero(run_heads(rows["key"].to_numpy()))
     ids, indexed = rows["line_id"].to_numpy(), rows["indexed"].to_numpy(zero_copy_only=False)
@@ -283,7 +243,7 @@ def _match_blocks(rows: pa.RecordBatch, first_step: int, max_edits: int) -> pa.R
     cursor = np.searchsorted(listed, own_list + np.flatnonzero(heads)[np.cumsum(heads) - 1])
     before = np.searchsorted(listed, own_list + np.arange(len(rows)))
 
-    measure = BandedVerifier(*_code_points(rows["line"]), max_edits)
+    measure = BandedVerifier(*code_points(rows["line"]), max_edits)
     seekers, stride = np.flatnonzero(step >= first_step), 1
     while (seekers := seekers[~matched[seekers] & (cursor[seekers] < before[seekers])]).size:
         counts = np.minimum(before[seekers] - cursor[seekers], stride)
