@@ -107,7 +107,7 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     )
 
     distinct = sketched.dropDuplicates(["digest"]).join(nodes, "digest")
-    members = _distinct_buckets(distinct.select("node", F.explode("keys").alias("key")))
+    members = _merged_buckets(distinct.select("node", F.explode("keys").alias("key")))
     wanted = members.groupBy("node").agg(F.collect_list("key").alias("keys")).join(nodes, "node")
     candidates = materialize(
         texts.join(wanted.hint("shuffle_hash"), F.col("owner") == F.col("least"))
@@ -128,17 +128,15 @@ def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:
     )
 
 
-def _distinct_buckets(entries: DataFrame) -> DataFrame:
-    """The entries of buckets with several nodes. Of buckets with the same nodes, one stays."""
-    fingerprints = (F.bit_xor(F.xxhash64("node", F.lit(n))).alias(f"print{n}") for n in (0, 1))
-    buckets = (
-        entries.groupBy("key")
-        .agg(F.count("*").alias("size"), *fingerprints)
-        .where(F.col("size") > 1)
-        .groupBy("print0", "print1")
-        .agg(F.min("key").alias("key"))
-    )
-    return entries.join(buckets.hint("shuffle_hash"), "key", "left_semi")
+def _merged_buckets(entries: DataFrame) -> DataFrame:
+    """The members of the buckets with several nodes, keyed by the least node, the bucket's hub.
+
+    A group of near copies fills a bucket for each sketch. Most of these have one hub and so become
+    one, which saves sending and verifying the same texts many times.
+    """
+    hubs = entries.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
+    shared = hubs.where(F.col("size") > 1).drop("size").hint("shuffle_hash")
+    return join_totals(entries, shared, "key").select(F.col("hub").alias("key"), "node").distinct()
 
 
 def _components(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -147,7 +145,7 @@ def _components(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
     load = F.greatest(F.count("*") / method.block_docs, F.sum("bytes") / method.block_bytes)
     crowded = materialize(
         members.groupBy("key")
-        .agg(F.least(F.ceil(load), F.count("*") - 1).alias("blocks"), F.min("node").alias("hub"))
+        .agg(F.least(F.ceil(load), F.count("*") - 1).alias("blocks"))
         .where(F.col("blocks") > 1),
         "crowded",
     )
@@ -156,11 +154,11 @@ def _components(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
         return connected_components(nodes, _links(members.withColumn("block", F.lit(0)), method))
 
     # The hub of a split bucket sits in all its blocks, which ties a dense bucket together at once.
-    home = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
+    home = F.pmod(F.xxhash64("node"), F.col("blocks"))
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    seats = F.when(F.col("node") == F.col("hub"), everywhere).otherwise(F.array(home))
-    seated = members.join(crowded, "key", "left").withColumn("block", F.explode(seats))
-    links = _links(seated, method)
+    seats = F.when(F.col("node") == F.col("key"), everywhere).otherwise(F.array(home))
+    sized = members.join(crowded, "key", "left").fillna({"blocks": 1})
+    links = _links(sized.withColumn("block", F.explode(seats)), method)
     components = materialize(connected_components(nodes, links), "components")
 
     split = members.join(crowded, "key").join(components, "node")
