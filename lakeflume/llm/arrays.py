@@ -63,9 +63,9 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return heads
 
 
-def length_class(lengths: np.ndarray) -> np.ndarray:
-    """Lengths rounded down to three leading bits, which takes off less than a fifth."""
-    dropped_bits = np.maximum(np.frexp(lengths)[1] - 3, 0)
+def length_class(lengths: np.ndarray, bits: int) -> np.ndarray:
+    """Lengths rounded down to their leading ``bits``."""
+    dropped_bits = np.maximum(np.frexp(lengths)[1] - bits, 0)
     return lengths >> dropped_bits << dropped_bits
 
 

@@ -133,7 +133,7 @@ class PassageIndex:
         table_bits = min(int(lengths.sum()).bit_length() + 6, MAX_TABLE_BITS)
         self._slot_shift = np.uint64(64 - table_bits)
         self._classes_by_slot = np.zeros(1 << table_bits, np.uint16)
-        self._classes, widths = [], length_class(lengths)
+        self._classes, widths = [], length_class(lengths, bits=3)
         for number, width in enumerate(np.unique(widths).tolist()):
             members, bit = np.flatnonzero(widths == width), np.uint16(1 << number % 16)
             self._classes.append((bit, _LengthClass(width, members, self._passages, search)))

@@ -9,11 +9,12 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeflume.llm.arrays import bounds_of, ragged, run_heads, slices
@@ -31,19 +32,21 @@ MAX_HOT_KEYS = 200_000
 REACH_GROWTH = 32
 VERIFIED_PAIRS = 1 << 15
 
+PLACE = ("owner", "number")
+
 
 @dataclass(frozen=True)
 class LineMatching:
     """Lines of ``min_length`` characters or more match within ``max_edits``, others if equal.
 
-    A bucket is split into blocks of about ``block_lines`` lines, and is first recut if that would
+    A bucket's index is split into blocks of about ``block_lines``, and is first recut if that would
     take ``recut_blocks`` or more.
     """
 
     max_edits: int = 3
     min_length: int = 32
     block_lines: int = 512
-    recut_blocks: int = 8
+    recut_blocks: int = 4
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits <= min(15, self.min_length // 4):
@@ -74,7 +77,7 @@ def dedup_lines(
     )
 
     # Two hashes, 96 bits together, decide that lines are equal.
-    place = F.struct("owner", "number").alias("place")
+    place = F.struct(*PLACE).alias("place")
     places = materialize(lines.select("line_id", F.hash("line").alias("check"), place), "lines")
     firsts = materialize(
         places.groupBy("line_id", "check").agg(
@@ -121,23 +124,22 @@ def _near_copies(
         _entries(lines, segmenter).join(F.broadcast(hot), "key", "left"),
         ["key"],
         _shared_buckets,
-        "key long, line_id long, indexed boolean, blocks int",
+        "key long, line_id long, indexed boolean, blocks int, copies int",
         salt=salt,
-    )
+    ).fillna({"blocks": 1, "copies": 1})
     requests = (
         members.groupBy("line_id")
-        .agg(F.collect_set(F.struct("key", "indexed", "blocks")).alias("buckets"))
+        .agg(F.collect_set(F.struct("key", "indexed", "blocks", "copies")).alias("buckets"))
         .hint("shuffle_hash")
         .join(firsts, "line_id")
         .groupBy("first.owner")
         .agg(F.collect_list(F.struct("first.number", "buckets")).alias("requests"))
     )
-    # All columns go along unused, so that this join and the last one share one shuffle of the
-    # texts.
+    # All columns go along unused, so that this join and the last share one shuffle of the texts.
     fetched = keyed.join(requests.hint("shuffle_hash"), "owner").mapInArrow(
         _fetch_lines,
         f"owner {type_of(keyed, 'owner')}, number int, line string,"
-        " buckets array<struct<key: long, indexed: boolean, blocks: int>>",
+        " buckets array<struct<key: long, indexed: boolean, blocks: int, copies: int>>",
     )
     candidates = fetched.select("owner", "number", "line", F.inline("buckets"))
     most_blocks = hot.agg(F.max("blocks")).first()[0] or 1
@@ -152,20 +154,25 @@ def _entries(lines: DataFrame, segmenter: Segmenter) -> DataFrame:
 def _plan_buckets(lines: DataFrame, matching: LineMatching) -> tuple[Segmenter, DataFrame]:
     """A segmenter that recuts the crowded buckets, and the hot keys that are left after that.
 
-    A key is hot if it fills a good part of a block. It comes with the ``blocks`` that it needs.
+    A key is hot if it fills a good part of a block. It comes with the ``blocks`` that its indexed
+    lines need, and the ``copies`` of each block among which the probing lines are shared.
     """
     per_block = min(SAMPLED_PER_BLOCK, matching.block_lines)
     sample = lines.sample(per_block / matching.block_lines, seed=0).select("line_id", "line")
     sample = materialize(sample, "line-sample")
 
     def hot_keys(entries: DataFrame) -> DataFrame:
+        blocks = F.greatest(F.ceil(F.count_if("indexed") / per_block), F.lit(1)).cast("int")
+        copies = F.ceil(F.count("*") / per_block / blocks).cast("int")
         return materialize(
-            entries.groupBy("key")
-            .agg(F.count("*").alias("rows"), F.count_distinct("line_id").alias("lines"))
+            entries.groupBy("key", "line_id", "indexed")
+            .count()
+            .groupBy("key")
+            .agg(F.sum("count").alias("rows"), blocks.alias("blocks"), copies.alias("copies"))
             .where(F.col("rows") > per_block / 2)
             .orderBy(F.desc("rows"), "key")
             .limit(MAX_HOT_KEYS)
-            .select("key", F.ceil(F.col("lines") / per_block).cast("int").alias("blocks")),
+            .drop("rows"),
             "hot-keys",
         )
 
@@ -175,7 +182,7 @@ def _plan_buckets(lines: DataFrame, matching: LineMatching) -> tuple[Segmenter,
     if crowded.isEmpty():
         return segmenter, hot
 
-    members = entries.join(F.broadcast(crowded), "key").select("key", "line_id").distinct()
+    members = entries.where("indexed").join(F.broadcast(crowded), "key", "left_semi").distinct()
     examples = top_per_group(members, ["key"], ["line_id"], SAMPLED_PER_BLOCK, "place")
     examples = examples.join(sample.distinct(), "line_id")
     learnt = map_groups(examples, ["key"], segmenter.learn_cuts, "key long, cuts array<long>")
@@ -185,28 +192,42 @@ def _plan_buckets(lines: DataFrame, matching: LineMatching) -> tuple[Segmenter,
 
 
 def _match_in_passes(candidates: DataFrame, most_blocks: int, max_edits: int) -> DataFrame:
-    """Let every line seek an earlier partner in its own block, then in ever more of the others.
+    """Let every line seek an earlier partner in one block of each bucket, then in ever more.
 
-    A line stops seeking once it has a partner, so few lines of a dense bucket travel far.
+    A line stops seeking once it has a partner anywhere, so few lines of a dense bucket travel far.
     """
     passes = math.ceil(math.log(most_blocks, REACH_GROWTH)) + 1
     reaches = [0, *(REACH_GROWTH**power for power in range(passes - 1)), most_blocks]
-    rows = candidates.withColumn("matched", F.lit(False))
-    for low, high in zip(reaches, reaches[1:]):
-        seeks = ~F.col("matched") & (F.col("blocks") > low)
-        visits = F.when(seeks, F.sequence(F.lit(low), F.least(F.lit(high), "blocks") - 1))
-        steps = F.array_union(F.array(F.lit(0)), F.coalesce(visits, F.array()))
-        home = F.pmod(F.xxhash64("owner", "number"), F.col("blocks"))
-        dealt = rows.withColumn("step", F.explode(steps)).withColumn(
-            "block", (home + F.col("step")) % F.col("blocks")
-        )
+    rows = candidates.withColumns({"matched": F.lit(False), "settled": F.lit(False)})
+    for low, high in pairwise(reaches):
+        seated = _seat(rows, low, high)
         match = partial(_match_blocks, first_step=low, max_edits=max_edits)
-        rows = map_groups(dealt, ["key", "block"], match, rows.schema, order=["owner", "number"])
+        rows = map_groups(seated, ["key", "block"], match, seated.schema, order=PLACE)
         if high < most_blocks:
-            is_open = F.col("blocks") > high
-            rows = rows.where(is_open | F.col("matched"))
-            rows = rows.withColumn("line", F.when(is_open, F.col("line")).otherwise(""))
-    return rows.where("matched").select("owner", "number")
+            is_open = (F.col("blocks") > high) & (F.col("step") == 0)
+            rows = (
+                rows.where(is_open | F.col("matched"))
+                .withColumn("line", F.when(is_open, F.col("line")).otherwise(""))
+                .withColumn("indexed", is_open & F.col("indexed"))
+                .withColumn("settled", F.bool_or("matched").over(Window.partitionBy(*PLACE)))
+                .where(F.col("indexed") | F.col("matched") | ~F.col("settled"))
+            )
+    return rows.where("matched").select(*PLACE)
+
+
+def _seat(rows: DataFrame, low: int, high: int) -> DataFrame:
+    """Repeat each row for the ``block`` of every ``step`` that it takes in one pass.
+
+    Step 0 is its home. Steps from ``low`` to below ``high`` visit the blocks after that, and
+    negative steps put an indexed line into the other copies of its home.
+    """
+    blocks, copies, step = F.col("blocks"), F.col("copies"), F.col("step")
+    stays = F.sequence(F.when(F.col("indexed"), 1 - copies).otherwise(0), F.lit(0))
+    visits = F.sequence(F.lit(low), F.least(F.lit(high), blocks) - 1)
+    steps = F.when(F.col("settled"), stays).otherwise(F.array_union(stays, visits))
+    block = F.pmod(F.hash(*PLACE).cast("long") + F.greatest(step, F.lit(0)), blocks)
+    copy = F.pmod(F.xxhash64(*PLACE) % copies + F.least(step, F.lit(0)), copies)
+    return rows.withColumn("step", F.explode(steps)).withColumn("block", copy * blocks + block)
 
 
 def _shared_buckets(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -215,8 +236,7 @@ def _shared_buckets(rows: pa.RecordBatch) -> pa.RecordBatch:
     has_two = np.minimum.reduceat(ids, heads) < np.maximum.reduceat(ids, heads)
     is_shared = has_two & np.logical_or.reduceat(indexed, heads)
     is_hot = rows["blocks"].is_valid().to_numpy(zero_copy_only=False)
-    kept = rows.filter(np.repeat(is_shared, np.diff(heads, append=len(rows))) | is_hot)
-    return kept.drop_columns("blocks").append_column("blocks", kept["blocks"].fill_null(1))
+    return rows.filter(np.repeat(is_shared, np.diff(heads, append=len(rows))) | is_hot)
 
 
 def _fetch_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,20 +251,15 @@ def _fetch_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _match_blocks(rows: pa.RecordBatch, first_step: int, max_edits: int) -> pa.RecordBatch:
-    """Compare each seeker with the earlier lines at home in its block, unless both only probe.
-
-    Returns the lines at home, and the visitors that found a partner.
-    """
+    """Compare each seeking line with the earlier indexed lines of its block, until one is near."""
     indexed, matched, step = (np.array(rows[name]) for name in ("indexed", "matched", "step"))
     heads = run_heads(rows["key"].to_numpy(), rows["block"].to_numpy())
-    # Two lists of partners, end to end: one for lines that only probe, one for indexed lines.
-    listed = np.flatnonzero([indexed & (step == 0), step == 0])
-    partners, own_list = listed % len(rows), indexed * len(rows)
-    cursor = np.searchsorted(listed, own_list + np.flatnonzero(heads)[np.cumsum(heads) - 1])
-    before = np.searchsorted(listed, own_list + np.arange(len(rows)))
+    partners = np.flatnonzero(indexed & (step <= 0))
+    before = np.searchsorted(partners, np.arange(len(rows)))
+    cursor = before[heads][np.cumsum(heads) - 1]
 
     measure = BandedVerifier(*code_points(rows["line"]), max_edits)
-    seekers, stride = np.flatnonzero(step >= first_step), 1
+    seekers, stride = np.flatnonzero((step >= first_step) & ~np.array(rows["settled"])), 1
     while (seekers := seekers[~matched[seekers] & (cursor[seekers] < before[seekers])]).size:
         counts = np.minimum(before[seekers] - cursor[seekers], stride)
         for part in slices(bounds_of(counts), VERIFIED_PAIRS):
@@ -255,7 +270,4 @@ def _match_blocks(rows: pa.RecordBatch, first_step: int, max_edits: int) -> pa.R
             matched[seeker[(distances > 0) & (distances <= max_edits)]] = True
         cursor[seekers] += counts
         stride *= 4
-
-    columns = {name: rows[name] for name in rows.schema.names if name not in ("step", "block")}
-    updated = pa.record_batch(columns | {"matched": matched})
-    return updated.filter(matched | (step == 0))
+    return rows.set_column(rows.schema.get_field_index("matched"), "matched", pa.array(matched))

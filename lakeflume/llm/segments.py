@@ -69,7 +69,7 @@ class Segmenter:
         return pa.record_batch({"key": examples["key"].filter(heads), "cuts": rows})
 
     def _even(self, hasher: RangeHasher, bounds: np.ndarray) -> Entries:
-        """Segments of equal width, in the line's own length class and those of shorter partners.
+        """Segments of equal width, in the line's own length class and those of its partners.
 
         Half of the segments are counted from each end, which halves the shifts to be tried.
         """
@@ -77,35 +77,45 @@ class Segmenter:
         number, shift = np.concatenate([front, back], axis=1)
         from_end = np.arange(len(number)) >= front.shape[1]
 
-        partners = np.diff(bounds)[:, None] - np.arange(self.max_edits + 1)
-        classes = length_class(partners)
+        lengths = np.diff(bounds)
+        partners = lengths[:, None] + np.arange(self.max_edits, -self.max_edits - 1, -1)
+        classes = length_class(partners, bits=2)
         is_new = np.diff(classes, axis=1, prepend=-1) != 0
-        line, shortfall = np.array(np.nonzero(is_new & (partners >= self.min_length)))[..., None]
+        is_long = np.minimum(partners, lengths[:, None]) >= self.min_length
+        line, partner = np.array(np.nonzero(is_new & is_long))[..., None]
 
-        width = classes[line, shortfall] // (self.max_edits + 1)
+        least = classes[line, partner]
+        width = least // (self.max_edits + 1)
         inset = number * width + shift
         start = np.where(from_end, bounds[line + 1] - inset - width, bounds[line] + inset)
-        slot = (classes[line, shortfall] << 6 | number << 1 | from_end).astype(np.uint64)
+        slot = (least << 6 | number << 1 | from_end).astype(np.uint64)
         keys = hasher(start, start + width) + mix(slot)
-        return _flat(line, keys.view(np.int64), (shortfall == 0) & (shift == 0))
+        is_own = least == classes[line, self.max_edits]
+        return _flat(line, keys.view(np.int64), is_own & (shift == 0))
 
     def _recut(self, hasher: RangeHasher, bounds: np.ndarray, entries: Entries) -> Entries:
-        """The entries, with those of a recut bucket replaced by one per new segment and shift."""
+        """The entries, with those of a recut bucket replaced by one per new segment and shift.
+
+        Buckets with the same cuts, as those of one template mostly have, share their new keys.
+        """
         if not self.recut_keys.size:
             return entries
         row = np.searchsorted(self.recut_keys, entries[1])
         is_recut = self.recut_keys.take(row, mode="clip") == entries[1]
-        line, key, indexed = (values[is_recut, None] for values in entries)
+        layouts, layout = np.unique(self.cuts[row[is_recut]], axis=0, return_inverse=True)
+        chosen = [entries[0][is_recut], layout, entries[2][is_recut]]
+        line, layout, indexed = np.unique(chosen, axis=1)[..., None]
 
         number, shift = _shifts(self.max_edits + 1)
         beyond = bounds[-1] + self.max_edits
-        borders = np.pad(self.cuts[row[is_recut]], [(0, 0), (1, 1)], constant_values=(0, beyond))
+        borders = np.pad(layouts, [(0, 0), (1, 1)], constant_values=(0, beyond))
         start, end = (
-            (bounds[line] + borders[:, border] + shift).clip(bounds[line], bounds[line + 1])
+            (bounds[line] + borders[layout, border] + shift).clip(bounds[line], bounds[line + 1])
             for border in (number, number + 1)
         )
-        keys = hasher(start, end) + mix((key + number).view(np.uint64))
-        added = _flat(line, keys.view(np.int64), indexed & (shift == 0))
+        slot = mix(layouts.view(np.uint64)).sum(axis=1)[layout] + number.view(np.uint64)
+        keys = hasher(start, end) + mix(slot)
+        added = _flat(line, keys.view(np.int64), (indexed > 0) & (shift == 0))
         return tuple(np.concatenate([old[~is_recut], new]) for old, new in zip(entries, added))
 
 

@@ -1,4 +1,7 @@
-"""Rules and listings decide as a plain search would, whatever the Bloom filter lets through."""
+"""Rules and listings decide as a plain search would, whatever the Bloom filter lets through.
+
+All addresses and logins here are made up for the test.
+"""
 
 import random
 import re
