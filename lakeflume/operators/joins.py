@@ -21,7 +21,7 @@ def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     Spark's statistics rule out a large table, or one of unknown size, without reading it. They go
     by compressed files and can be far too low, so a table that passes is then measured.
     """
-    if not _looks_small(df):
+    if not looks_small(df):
         return False
     texts = (column(f.name) for f in df.schema if not isinstance(f.dataType, NumericType))
     lengths = (F.zeroifnull(F.octet_length(text.cast("string"))) for text in texts)
@@ -29,7 +29,8 @@ def fits_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
 
 
-def _looks_small(df: DataFrame) -> bool:
+def looks_small(df: DataFrame) -> bool:
+    """Whether Spark's statistics put ``df`` within the session's broadcast threshold."""
     threshold = df.sparkSession._jconf.autoBroadcastJoinThreshold()
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
@@ -83,7 +84,7 @@ def counted_join(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     dimension ``fits_broadcast``; for small ones, measuring it would cost more than it saves.
     """
     counted = facts.groupBy(*facts.columns).agg(F.count("*").alias("repeats"))
-    if _looks_small(facts):
+    if looks_small(facts):
         return counted.join(dimension, key)
     if fits_broadcast(dimension):
         return facts.withColumn("repeats", F.lit(1).cast("long")).join(F.broadcast(dimension), key)
@@ -109,7 +110,7 @@ def narrowed_to(
     a key are skipped by the scan. If it has at most ``max_hashes`` different keys, their hashes are
     broadcast to drop nearly all other rows too. ``delivered`` is read twice.
     """
-    if _looks_small(stored):
+    if looks_small(stored):
         return stored
     ranges = (F.array(F.min(key), F.max(key)) for key in keys)
     hash_count, *ends = delivered.agg(F.count_distinct(key_hash(keys)), *ranges).first()

@@ -44,13 +44,19 @@ class GoldTable:
         self.stored.replace(_as_stored(groups, _version(*silver)))
 
     def refresh(self, results: DataFrame) -> None:
-        """Append to silver those raw results that it lacks, and upsert the groups they change."""
+        """Append to silver those raw results that it lacks, and upsert the groups they change.
+
+        Only the delivered years of silver are read. Gold itself has one row per combination of a
+        few categories, and is written whole.
+        """
         if not self._is_current():
             self.rebuild()
         with scratch.cached(normalize_text(results)) as delivered:
             with scratch.staged(self.results.unseen(delivered), "new-results") as added:
-                self.results.append(added)
-                self.stored.rewrite(_as_stored(self._with_gains(added), _version(*self._silver())))
+                if not added.isEmpty():
+                    self.results.append(added)
+                    version = _version(*self._silver())
+                    self.stored.rewrite(_as_stored(self._with_gains(added), version))
 
     def _with_gains(self, added: DataFrame) -> DataFrame:
         athletes = conform(self.athletes.read(), [ATHLETE_SCHEMA["athlete_id"]])

@@ -18,6 +18,7 @@ from lakeflume.schemas import ATHLETE_SCHEMA, ATHLETES, GOLD, RESULTS
 from lakeflume.sources.console import show
 from lakeflume.sources.csv_files import BACKSLASH_ESCAPED, Dialect, landed_path, read_csv
 from lakeflume.sources.parquet import Lake, Layer
+from lakeflume.sources.tables import Table
 
 TABLES = (ATHLETES, RESULTS)
 STAGES = ("bronze", "silver", "gold")
@@ -59,22 +60,23 @@ def refine_silver(
     bronze: Layer, silver: Layer, tables: Sequence[str] = TABLES
 ) -> dict[str, DataFrame]:
     """Clean the text of bronze tables with any columns, drop their repeats, and return them."""
-    return _shown(store_silver(lambda table: bronze.table(table).read(), silver, tables), silver)
+    stored = store_silver(lambda table: bronze.table(table).read(), silver, tables)
+    return _shown({name: table.read() for name, table in stored.items()}, silver)
 
 
 def store_silver(
     read: Callable[[str], DataFrame], silver: Layer, tables: Sequence[str] = TABLES
-) -> dict[str, DataFrame]:
+) -> dict[str, Table]:
     """Replace each silver table with the refined rows that ``read`` gives, with 64-bit ids."""
 
-    def store(name: str) -> DataFrame:
+    def store(name: str) -> Table:
         rows = read(name)
         if name == RESULTS:
             (table := SilverResults.of(silver)).load(rows)
         else:
             ids = [ATHLETE_SCHEMA[column] for column in rows.columns if column == "athlete_id"]
             (table := silver.table(name)).replace(refine(conform(rows, ids)))
-        return table.read()
+        return table
 
     return per_table(silver.spark, tables, store)
 

@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeflume.operators.cleaning import conform, refine, require_not_null
-from lakeflume.operators.joins import group_join, lookup_join
+from lakeflume.operators.cleaning import conform, deduplicate, normalize_text, require_not_null
+from lakeflume.operators.joins import group_join, looks_small, lookup_join
 from lakeflume.operators.merging import unseen_rows
 from lakeflume.operators.ordered import running_sums
 from lakeflume.schemas import CONTEST_KEYS, RESULT_SCHEMA, RESULTS
@@ -47,12 +47,12 @@ class SilverResults:
         if YEAR not in results.columns:
             self.stored.partition_by = []
         known = [field for field in RESULT_SCHEMA if field.name in results.columns]
-        self.stored.replace(_in_contest_order(refine(conform(results, known))))
+        self.stored.replace(_refined(conform(results, known)))
 
     def replace_years(self, results: DataFrame) -> None:
         """Replace the years that these raw results cover. Results without a year are skipped."""
         dated = require_not_null(conform(results, RESULT_SCHEMA), [YEAR])
-        self.stored.replace_partitions(_in_contest_order(refine(dated)))
+        self.stored.replace_partitions(_refined(dated))
 
     def unseen(self, delivered: DataFrame) -> DataFrame:
         """The distinct rows of a cleaned delivery that the table lacks. Reads only their years."""
@@ -105,6 +105,14 @@ class SilverResults:
         return numbered.select(*self.stored.schema.names, "file_no")
 
 
+def _refined(results: DataFrame) -> DataFrame:
+    """The distinct cleaned rows. A small table is shuffled by year alone, for one file each."""
+    cleaned = normalize_text(results)
+    if YEAR in results.columns and looks_small(results):
+        cleaned = cleaned.repartition(YEAR)
+    return _in_contest_order(deduplicate(cleaned))
+
+
 def _in_contest_order(rows: DataFrame) -> DataFrame:
     keys = [key for key in CONTEST_KEYS if key in rows.columns]
     return rows.sortWithinPartitions(*keys) if keys else rows
