@@ -29,7 +29,7 @@ from lakeflume.streaming.landing import start_silver_intake
 from lakeflume.streaming.runner import StreamSettings
 from tests import datasets
 from tests.datasets import EXAMPLE, EXAMPLE_GOLD
-from tests.support import assert_same_rows, frame, rows_of, sql_rows
+from tests.support import assert_same_rows, die_while_swapping, frame, rows_of, sql_rows
 
 NEW_RESULTS = [(19, 2, " ROWING", "Gold", "USA", 2004), (12, 2, "Rowing", "Gold", "USA", 2004)]
 REFRESHED_GOLD = [("rowing", "gold", "male", "usa", 185.0, 85.0), *EXAMPLE_GOLD[1:]]
@@ -56,20 +56,6 @@ def fail(*_):
     raise OSError("failure made up for the test")
 
 
-def die_while_swapping(monkeypatch, table: str) -> None:
-    """Make a replacement of the table fail after the old files went, before the new ones come."""
-    write = ParquetTable._write
-
-    def lose_files(self, df, mode, *scope):
-        if mode == "append" or not self.path.endswith(table):
-            return write(self, df, mode, *scope)
-        for file in Path(self.path).rglob("*.parquet"):
-            file.unlink()
-        fail()
-
-    monkeypatch.setattr(ParquetTable, "_write", lose_files)
-
-
 def assert_compact(numbered, file_rows: int) -> None:
     """Each year's files are few, none is too large, and they follow on in contest order."""
     years = defaultdict(list)

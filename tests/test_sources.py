@@ -20,9 +20,9 @@ from lakeflume.schemas import MESSAGE_SCHEMA, text_schema
 from lakeflume.sources.csv_files import DOUBLED_QUOTES, read_csv, write_csv
 from lakeflume.sources.database import DatabaseTable, KeyCuts, KeyRanges, embedded_table
 from lakeflume.sources.line_archive import pack, records
-from lakeflume.sources.parquet import KeyedTable, MicroBatchTable, ParquetTable
+from lakeflume.sources.parquet import HistoryTable, KeyedTable, MicroBatchTable, ParquetTable
 from lakeflume.sources.topics import FileTopic, KafkaTopic, plain_login
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, die_while_swapping, frame, rows_of, settings
 
 
 def test_each_csv_column_gets_the_narrowest_type_that_fits_all_files(spark, tmp_path):
@@ -119,6 +119,23 @@ def test_an_upsert_makes_files_by_rows_not_by_tasks(
     assert len(table.read().inputFiles()) in files
 
 
+def test_an_upsert_that_died_while_swapping_files_loses_no_shard(spark, tmp_path, monkeypatch):
+    table, schema = KeyedTable(spark, str(tmp_path / "t"), ["id"], shards=1), "id int, total int"
+    table.upsert(frame(spark, schema, [(1, 1), (2, 1)]))
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="made up"):
+        die_while_swapping(broken, "t")
+        table.upsert(frame(spark, schema, [(2, 5)]))
+    table.upsert(frame(spark, schema, [(2, 5)]))
+    assert_same_rows(table.read(), [(1, 1), (2, 5)])
+
+
+def test_the_newest_snapshots_are_found_without_the_files_of_earlier_days(spark, tmp_path):
+    moments = [(datetime(1970, 1, day, 12),) for day in (9, 11, 10)]
+    HistoryTable(spark, str(tmp_path / "t")).append(frame(spark, "timestamp timestamp", moments))
+    newest = HistoryTable(spark, str(tmp_path / "t")).last_day()
+    assert rows_of(newest) == [moments[1]] and len(newest.inputFiles()) == 1
+
+
 def test_a_micro_batch_that_is_delivered_again_is_stored_once(spark, tmp_path):
     table = MicroBatchTable(spark, str(tmp_path / "t"), spark.range(0).schema)
     for batch_id in (0, 1, 1):

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeflume.operators.codec import decode
+from lakeflume.plans.silver import SilverResults
 from lakeflume.queries import live, streams
 from lakeflume.queries.sql_fragments import DECODED_RESULTS
 from lakeflume.queries.workspace import Workspace
@@ -111,6 +112,7 @@ def test_both_sinks_get_a_snapshot_after_every_five_messages(rig):
 
 
 def test_after_a_table_outage_only_the_topic_has_the_snapshot_twice(rig):
+    rig.output = rig.history("output")
     rig.send((1, 0))
     rig.send((2, 0))
     feed = rig.results(max_messages=1)
@@ -313,6 +315,7 @@ def test_a_retry_leaves_only_the_waiting_messages_parked(rig):
 
 
 def test_the_intake_reads_each_file_once_and_adds_only_unseen_rows(rig, tmp_path):
+    rig.output = SilverResults.of(rig.lake.silver)
     for lines in (["1,1,Judo", "1,1,JUDO"], [], ["1,1, judo", "2,1,Judo"]):
         if lines:
             datasets.land(tmp_path, athlete_event_results=lines)
@@ -323,6 +326,7 @@ def test_the_intake_reads_each_file_once_and_adds_only_unseen_rows(rig, tmp_path
 
 
 def test_the_intake_takes_a_file_that_lands_with_an_old_date(rig, tmp_path):
+    rig.output = SilverResults.of(rig.lake.silver)
     for result_id in range(2):
         datasets.land(tmp_path, athlete_event_results=[f"{result_id},1,Judo"])
         if result_id:
