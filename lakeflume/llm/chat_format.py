@@ -5,7 +5,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import Any
 
@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from lakeflume.llm.frames import text_or_empty, type_of
 from lakeflume.llm.templates import compile_template
+from lakeflume.operators.joins import lookup_join
+from lakeflume.scratch import materialize
 
 # A conversation is cut into parts at every multiple of this turn number, which deals a huge one
 # over many tasks, and wherever a part has reached this many characters.
@@ -87,43 +89,36 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Returns ``conv_id``, ``part``, ``formatted`` and ``loss_spans`` (``start`` and ``end`` in code
-    points). Most conversations are one row. A very long one is cut between turns into parts that
-    are each rendered on their own and sort by ``part``; a single text is never cut.
+    Returns ``conv_id``, ``part``, ``is_whole``, ``formatted`` and ``loss_spans`` (``start`` and
+    ``end`` in code points). Most conversations are one row, which ``is_whole``. A very long one is
+    cut between turns into parts that are each rendered on their own and sort by ``part``; a single
+    text is never cut.
 
     A null role or text is empty, null turns come last, and null ids form one conversation. Rows
     with the same turn are all kept, ordered by role and text. An empty table gives no rows, and
     further columns are ignored. A faulty template raises ``TemplateError`` at once.
     """
     render = compile_template(chat_format.template, chat_format.constants)
-    escape = chat_format.escaper()
+    escape, section_of = chat_format.escaper(), itemgetter("conv_id", "section", "is_only")
 
     def format_sections(rows: Iterator[Row]) -> Iterator[Row]:
-        for (conv_id, section), group in groupby(rows, itemgetter("conv_id", "section")):
+        for (conv_id, section, is_only), group in groupby(rows, section_of):
             messages = ({"role": escape(row["role"]), "text": escape(row["text"])} for row in group)
-            for piece, part in enumerate(_bundles(messages, part_chars)):
+            parts = chain(_bundles(messages, part_chars), [None])
+            for piece, (part, following) in enumerate(pairwise(parts)):
                 rendering = render(messages=part)
                 yield {
                     "conv_id": conv_id,
                     "part": (section, piece),
+                    "is_whole": is_only and piece == 0 and following is None,
                     "formatted": rendering.text,
                     "loss_spans": rendering.generated,
                 }
 
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    ordered = (
-        turns.select(
-            "conv_id",
-            F.call_function("div", turn, F.lit(part_turns)).alias("section"),
-            turn.alias("turn"),
-            F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
-            F.make_valid_utf8(text_or_empty()).alias("text"),
-        )
-        .repartition("conv_id", "section")
-        .sortWithinPartitions("conv_id", "turn", "role", "text")
-    )
+    dealt = _in_sections(turns, part_turns).repartition("conv_id", "section")
+    ordered = dealt.sortWithinPartitions("conv_id", "turn", "role", "text")
     fields = (
-        "part struct<section: long, piece: int>, formatted string,"
+        "part struct<section: long, piece: int>, is_whole boolean, formatted string,"
         " loss_spans array<struct<start: long, end: long>>"
     )
     return _map_rows(ordered, format_sections, fields)
@@ -156,8 +151,24 @@ def read_back(parts: DataFrame) -> DataFrame:
         "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
         " formatted_chars long"
     )
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part")
-    return _map_rows(ordered, digest, fields)
+    cut = parts.where(~F.col("is_whole")).repartition("conv_id")
+    ordered = parts.where("is_whole").union(cut.sortWithinPartitions("conv_id", "part"))
+    return _map_rows(ordered.drop("part"), digest, fields)
+
+
+def _in_sections(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The turns without nulls, with their ``section`` and whether it surely ``is_only``."""
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    rows = turns.select(
+        "conv_id",
+        F.call_function("div", turn, F.lit(part_turns)).alias("section"),
+        turn.alias("turn"),
+        F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
+        F.make_valid_utf8(text_or_empty()).alias("text"),
+    )
+    long = rows.where(F.col("section") != 0).select("conv_id", F.lit(False).alias("is_only"))
+    marked = lookup_join(rows, materialize(long.distinct(), "long-chats"), ["conv_id"], "left")
+    return marked.withColumn("is_only", F.coalesce("is_only", F.col("conv_id").isNotNull()))
 
 
 def _bundles(rows: Iterable[Row], chars: int) -> Iterator[list[Row]]:
