@@ -25,10 +25,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that copy an earlier one, and drop the documents left without a word."""
-    cleaned = dedup_lines(docs, counted=False)
-    return cleaned.where(F.col("text").rlike(r"\S")).withColumn(
-        "n_chars", F.length("text").cast("long")
-    )
+    cleaned = dedup_lines(docs.drop("n_chars"), counted=False).where(F.col("text").rlike(r"\S"))
+    return cleaned.withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
