@@ -90,8 +90,10 @@ def drop_near_duplicates(docs: DataFrame, method: OrderMinHash = OrderMinHash())
     """One row, with its columns unchanged, of the first document of each class."""
     owner = unused_name(docs, "owner")
     firsts = _classes(docs, method).select(F.col("first").alias(owner)).distinct()
-    keyed = docs.withColumn(owner, document_key()).dropDuplicates([owner])
-    return keyed.join(firsts.hint("shuffle_hash"), owner, "left_semi").drop(owner)
+    # With the stored key's exact type, the join needs no shuffle beyond that for repeated rows.
+    key = document_key().cast(firsts.schema[owner].dataType)
+    keyed = docs.withColumn(owner, key).dropDuplicates([owner])
+    return keyed.join(firsts.hint("shuffle_hash"), owner).drop(owner)
 
 
 def _classes(docs: DataFrame, method: OrderMinHash) -> DataFrame:

@@ -1,12 +1,14 @@
 """Each stage of the pipeline takes effect on what the one before it kept."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lakeflume.scratch import materialize
 from tests.llm.support import documents, prose, with_clashes
-from tests.support import frame
+from tests.support import NO_BROADCAST, frame, plan_of, settings
 
 FOOTER = "Subscribe to our made-up newsletter for more of the same"
 ITEM = prose(100, 30, line_words=30)
@@ -59,3 +61,16 @@ def test_a_run_packs_what_all_filters_kept(spark, tmp_path, rows, packed):
     pieces = corpus_pipeline.run(spark, write_dataset(spark, tmp_path, rows)).collect()
     assert {piece.doc_id for piece in pieces} == packed
     assert all(piece.offset + piece.length <= 1024 for piece in pieces)
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup"])
+def test_the_last_job_of_a_stage_shuffles_the_texts_once(spark, tmp_path, name):
+    folder = write_dataset(spark, tmp_path, ROWS[:5])
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "n_chars")
+    with settings(spark, NO_BROADCAST):
+        kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+        kept.collect()
+    final_plan = plan_of(kept).partition("Initial Plan")[0]
+    above_the_scan = final_plan.partition("FileScan parquet [doc_id")[0]
+    assert final_plan.count("FileScan parquet [doc_id") == 1
+    assert len(re.findall(r"\bExchange\b", above_the_scan)) == 1
