@@ -1,5 +1,6 @@
 """Keeping intermediate rows: in working folders that every executor can reach, or in the cache."""
 
+import posixpath
 import tempfile
 import time
 import uuid
@@ -92,6 +93,14 @@ def reveal(spark: SparkSession, prepared: str, path: str) -> None:
         raise OSError(f"{prepared} could not be renamed to {path}")
 
 
+def publish(df: DataFrame, path: str) -> None:
+    """Write a new table that appears at ``path`` only once it is whole."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    prepared = posixpath.join(parent, f"_{name}-{uuid.uuid4().hex}")
+    df.write.parquet(prepared, mode="errorifexists")
+    reveal(df.sparkSession, prepared, path)
+
+
 def _unused_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
     return f"{(parent or _shared_folder(spark)).rstrip('/')}/lakeflume-{label}-{uuid.uuid4().hex}"
 

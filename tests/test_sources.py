@@ -155,6 +155,19 @@ def test_staged_rows_outlive_only_a_failure(spark):
     assert rows.count() == 3
 
 
+def test_a_published_table_appears_only_whole_and_replaces_nothing(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    dies_late = F.assert_true(F.col("id") < 9, "made-up failure").isNull()
+    with pytest.raises(Exception, match="made-up failure"):
+        scratch.publish(spark.range(10).where(dies_late), path)
+    assert not scratch.exists(spark, path)
+
+    scratch.publish(spark.range(2), path)
+    with pytest.raises(OSError):
+        scratch.publish(spark.range(5), path)
+    assert_same_rows(spark.read.parquet(path), [(0,), (1,)])
+
+
 def test_working_folders_lie_in_the_shared_folder_that_the_session_names(spark):
     folder = scratch.new_folder(spark, "rows")
     assert os.path.dirname(folder) == spark.conf.get("spark.checkpoint.dir")
