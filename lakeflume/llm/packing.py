@@ -37,10 +37,14 @@ def cut_pieces(
     32-bit). All pieces of a document but its first are full. A null or empty text is the end id
     alone. Rows with a null or repeated id are cut like any other, and further columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = BatchEncoder(definition.value)
+        # A Python worker keeps its copy of a broadcast between tasks, and so the words it knows.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = BatchEncoder(shared.value["definition"])
+        encode = shared.value["encoder"]
         for batch in batches:
             for part in slices(text_bytes(batch["text"])[1], ENCODED_BYTES):
                 ids, bounds = encode(batch["text"][part])

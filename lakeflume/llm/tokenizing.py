@@ -2,6 +2,7 @@
 
 import os
 from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from lakeflume.llm.arrays import bounds_of, byte_class, text_bytes
 
 # The first bytes of all characters that Unicode counts as white space, and of control characters.
 MAY_START_WHITE_SPACE = byte_class(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
-SPACE = ord(" ")
+BREAKS, STOPS = " \n", ".,"
+IS_BREAK, IS_STOP, IS_LETTER = (byte_class(x.encode()) for x in (BREAKS, STOPS, ascii_letters))
 
 MAX_KNOWN_WORDS = 1_500_000
 WORDS_PER_CALL = 128
@@ -22,8 +24,9 @@ WORDS_PER_CALL = 128
 class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, faster.
 
-    A byte-level tokenizer never merges across a space that is followed by a visible character.
-    Texts are cut there into words, whose ids are remembered. Other tokenizers get whole texts.
+    A byte-level tokenizer always starts a token at a space or line break that is followed by a
+    visible character, and at a full stop or comma after a letter. Texts are cut there into words,
+    whose ids are remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -35,6 +38,10 @@ class BatchEncoder:
         self._by_word = _keeps_words_apart(self._tokenizer)
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token or "") for token in tokens])
+        # Added tokens are split off first, so white space before one counts as the end of a text.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        may_start_added = byte_class(bytes(token.content.encode()[0] for token in added))
+        self._is_visible = ~(MAY_START_WHITE_SPACE | may_start_added)
         self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -42,14 +49,25 @@ class BatchEncoder:
         if not self._by_word:
             return self._encode(texts)
         data, bounds = text_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: len(data) - 1] = (data[:-1] == SPACE) & ~MAY_START_WHITE_SPACE.take(data[1:])
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._word_bounds(data, bounds)
         words = _strings(data, cuts).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
+    def _word_bounds(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        marks = np.flatnonzero(data[1:-1] <= ord(max(BREAKS + STOPS))) + 1
+        before, mark, after = (data.take(marks + step) for step in (-1, 0, 1))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[marks] = self._starts_word(mark, after) | IS_STOP.take(mark) & IS_LETTER.take(before)
+        # What follows the last byte of a text belongs to the next one.
+        is_cut[bounds - 1] = False
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
+
+    def _starts_word(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Whether a token starts at these two bytes, whatever comes before them."""
+        return IS_BREAK.take(first) & self._is_visible.take(second)
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.large_list(pa.uint32()))
@@ -57,11 +75,14 @@ class BatchEncoder:
     def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._words) > MAX_KNOWN_WORDS:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the batch's words, which are far fewer than the known ones.
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places, known = np.full(len(words), -1), np.flatnonzero(found >= 0)
+        places[found[known]] = known
         new = np.flatnonzero(places < 0)
         data, bounds = text_bytes(words.take(new))
         first, second = data[bounds[:-1]], data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
-        can_follow = (first == SPACE) & ~MAY_START_WHITE_SPACE[second]
+        can_follow = self._starts_word(first, second)
         for chosen, per_call in ((new[can_follow], WORDS_PER_CALL), (new[~can_follow], 1)):
             places[chosen] = len(self._words) + np.arange(len(chosen))
             self._learn(words.take(chosen), per_call)
@@ -89,7 +110,9 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(
-            token.content.isascii() and not (" " in token.content or token.lstrip or token.rstrip)
+            token.content.isascii()
+            and set(token.content).isdisjoint(BREAKS + STOPS)
+            and not (token.lstrip or token.rstrip)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )

@@ -8,16 +8,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lakeflume.llm import packing
+from lakeflume.llm import packing, tokenizing
 from lakeflume.llm.queries import TOKENIZER_FILE
 from lakeflume.llm.tokenizing import BatchEncoder
 from tests.llm.support import CLASHING, documents, prose, with_clashes
 
-FRAGMENTS = ["Word", "'s", *"  \n\t\xa0 \x1faéя7!😀"]
+FRAGMENTS = ["Word", "'s", *"  \n\t\xa0 \x1faéя7!.,'😀"]
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +33,8 @@ def encoders(request) -> tuple[BatchEncoder, Tokenizer]:
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>"])).map("".join), min_size=1))
+@example(["Word\n\n<|endoftext|>", "\xa0 \xa0 <|endoftext|>", "Word.'s,\n\nWord"])
+@example(["Word\n\n", "", "Word", ".", "\n\n", "a"])
 def test_encoding_by_word_gives_the_tokenizers_own_ids(encoders, texts):
     encode, tokenizer = encoders
     ids, bounds = encode(pa.array(texts))
@@ -40,6 +42,15 @@ def test_encoding_by_word_gives_the_tokenizers_own_ids(encoders, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_ids_stay_right_when_the_known_words_are_forgotten(encoders, monkeypatch):
+    encode, tokenizer = encoders
+    monkeypatch.setattr(tokenizing, "MAX_KNOWN_WORDS", 300)
+    for seed in range(10):
+        text = prose(seed, 200).replace("\n", ".\n\n")
+        ids, _ = encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_each_item_goes_where_the_sum_of_squares_becomes_smallest():
     def squares(gaps: dict[int, int]) -> int:
         return sum(count**2 for gap, count in Counter(gaps.values()).items() if gap)
