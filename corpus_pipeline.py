@@ -4,8 +4,16 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given, further ones included. A document with a
 null or empty text goes in the first stage, repeated rows become one in the third, and an empty
 table stays empty. The operators' own docstrings define the other odd cases.
+
+As a command, it keeps each stage's table, and goes on from the last whole one when run again:
+
+    spark-submit corpus_pipeline.py --dataset corpus --output prepared
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +23,7 @@ from lakeflume.llm.near_dedup import drop_near_duplicates
 from lakeflume.llm.packing import pack_pieces
 from lakeflume.llm.quality_rules import keep_quality
 from lakeflume.llm.queries import checksummed_pieces, read_table
+from lakeflume.llm.stages import run_stages
 from lakeflume.scratch import materialize
 
 
@@ -59,3 +68,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages into a folder. The master and all Spark settings come from the launcher."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument(
+        "--dataset", required=True, help="folder with documents.parquet and benchmark.parquet"
+    )
+    parser.add_argument(
+        "--output", required=True, help="folder for one table per stage; use it again to resume"
+    )
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lakeflume").setLevel(logging.INFO)
+    spark = SparkSession.builder.appName("lakeflume corpus pipeline").getOrCreate()
+    docs = read_table(spark, options.dataset, "documents")
+    run_stages(docs, STAGES, options.dataset, options.output)
+
+
+if __name__ == "__main__":
+    main()
