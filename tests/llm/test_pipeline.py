@@ -63,6 +63,14 @@ def test_a_run_packs_what_all_filters_kept(spark, tmp_path, rows, packed):
     assert all(piece.offset + piece.length <= 1024 for piece in pieces)
 
 
+def test_the_command_leaves_one_table_per_stage(spark, tmp_path):
+    output = tmp_path / "prepared"
+    dataset = write_dataset(spark, tmp_path, ROWS)
+    corpus_pipeline.main(["--dataset", dataset, "--output", str(output)])
+    tables = [spark.read.parquet(str(table)) for table in sorted(output.iterdir())]
+    assert [table.select("doc_id").distinct().count() for table in tables] == [8, 7, 6, 5, 5]
+
+
 @pytest.mark.parametrize("name", ["line_dedup", "near_dedup"])
 def test_the_last_job_of_a_stage_shuffles_the_texts_once(spark, tmp_path, name):
     folder = write_dataset(spark, tmp_path, ROWS[:5])
