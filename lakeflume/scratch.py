@@ -6,26 +6,46 @@ import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_step: ContextVar[list[str]] = ContextVar("made_in_step")
+
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Make an empty folder in the session's shared folder, to last until the application ends."""
+    """Make an empty folder in the shared one, to last until the ``step`` or application ends."""
     folder = _unused_path(spark, label)
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made_in_step.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def step(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the working folders and tables that this thread made in it.
+
+    A job of many steps then needs room for the working tables of one step, not of all. The block
+    has to write its result to a place that was chosen outside it.
+    """
+    token = _made_in_step.set(made := [])
+    try:
+        yield
+    finally:
+        _made_in_step.reset(token)
+        for folder in made:
+            _remove(spark, folder)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a working table and return that table.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the planner the
-    size of the rows. The table is read lazily, so it stays until the application ends.
+    size of the rows. The table is read lazily, so it stays until the ``step`` or application ends.
     """
     return _store(df, f"{new_folder(df.sparkSession, label)}/rows")
 
@@ -44,8 +64,7 @@ def staged(df: DataFrame, label: str, parent: str | None = None) -> Iterator[Dat
     except Exception as error:
         error.add_note(f"The staged rows are kept in {folder}")
         raise
-    file_system, location = _locate(df.sparkSession, folder)
-    file_system.delete(location, True)
+    _remove(df.sparkSession, folder)
 
 
 @contextmanager
@@ -119,6 +138,11 @@ def _store(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

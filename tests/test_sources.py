@@ -143,6 +143,20 @@ def test_a_micro_batch_that_is_delivered_again_is_stored_once(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
+def test_a_step_removes_its_own_working_tables_and_no_others(spark):
+    before = scratch.new_folder(spark, "before")
+    with scratch.step(spark):
+        outer = scratch.materialize(spark.range(3), "outer")
+        with pytest.raises(OSError), scratch.step(spark):
+            inner = scratch.new_folder(spark, "inner")
+            raise OSError("failure made up for the test")
+        assert not scratch.exists(spark, inner)
+        outer.write.parquet(f"{before}/result")
+    after = scratch.materialize(spark.range(2), "after")
+    assert not any(scratch.exists(spark, file) for file in outer.inputFiles())
+    assert (spark.read.parquet(f"{before}/result").count(), after.count()) == (3, 2)
+
+
 def test_staged_rows_outlive_only_a_failure(spark):
     with scratch.staged(spark.range(3), "succeeding") as rows:
         file = rows.inputFiles()[0]
