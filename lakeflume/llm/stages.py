@@ -20,6 +20,8 @@ def run_stages(
     A table appears under that name only when it is whole, so the same call after a failure goes on
     with the first stage that has none. Nothing in ``output`` is ever replaced: other documents or
     settings need a new folder, and a table that follows a missing one is an error.
+
+    A stage's working tables are removed as soon as its result is written.
     """
     spark = docs.sparkSession
     tables = [f"{output}/{number}_{name}" for number, (name, _) in enumerate(stages, 1)]
@@ -30,7 +32,8 @@ def run_stages(
 
     for (name, stage), table, is_finished in zip(stages, tables, finished):
         if not is_finished:
-            scratch.publish(stage(spark, docs, dataset), table)
+            with scratch.step(spark):
+                scratch.publish(stage(spark, docs, dataset), table)
         docs = spark.read.parquet(table)
         log.info("%s %s %d rows in %s", name, "had" if is_finished else "put", docs.count(), table)
     return docs

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lakeflume import scratch
 from lakeflume.llm.stages import run_stages
 from tests.llm.support import documents
 from tests.support import assert_same_rows
@@ -40,6 +41,20 @@ def test_a_table_after_a_missing_one_is_neither_used_nor_replaced(spark, tmp_pat
     assert_same_rows(spark.read.parquet(f"{tmp_path}/2_edit"), ROWS)
 
 
+def test_the_working_tables_of_a_stage_are_gone_before_the_next_starts(spark, tmp_path):
+    files = []
+
+    def through_a_table(spark, docs, dataset):
+        assert not any(scratch.exists(spark, file) for file in files)
+        table = scratch.materialize(docs, "copy")
+        files.extend(table.inputFiles())
+        return table
+
+    stages = [("one", through_a_table), ("two", through_a_table)]
+    assert_same_rows(run_stages(documents(spark, ROWS), stages, "", str(tmp_path)), ROWS)
+    assert files and not any(scratch.exists(spark, file) for file in files)
+
+
 def test_a_stage_may_keep_nothing(spark, tmp_path):
     stages = [("filter", with_text), ("edit", shouted)]
     assert run_stages(documents(spark, ROWS[2:]), stages, "", str(tmp_path)).collect() == []
