@@ -24,7 +24,7 @@ from lakeflume.llm.packing import pack_pieces
 from lakeflume.llm.quality_rules import keep_quality
 from lakeflume.llm.queries import checksummed_pieces, read_table
 from lakeflume.llm.stages import run_stages
-from lakeflume.scratch import materialize
+from lakeflume.scratch import new_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +65,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the dataset's documents, writing each result to the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    return run_stages(docs, STAGES, sf_dir, new_folder(spark, "corpus"))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
