@@ -14,6 +14,8 @@ QUICK_START = {
     "spark.sql.ui.explainMode": "simple",
 }
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+# The tests of recovery follow each task, and lose shuffle output more often than any cluster.
+MANY_LOSSES = {"spark.stage.maxConsecutiveAttempts": "100", "spark.ui.liveUpdate.period": "0"}
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.checkpoint.dir", str(home / "shared"))
         .config("spark.sql.session.timeZone", "UTC")
-        .config(map=QUICK_START)
+        .config(map=QUICK_START | MANY_LOSSES)
         .config("spark.sql.shuffle.partitions", "3")
         .config("spark.sql.warehouse.dir", str(home))
         .config("spark.ui.enabled", "false")

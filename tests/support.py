@@ -1,7 +1,9 @@
 """Comparing results, and running a query's SQL definition in DuckDB."""
 
 import math
+import threading
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -16,6 +18,10 @@ from lakeflume.sources.parquet import ParquetTable
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+MORE_TASKS_THAN_CORES = {
+    "spark.sql.shuffle.partitions": "12",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
@@ -103,6 +109,36 @@ def die_while_swapping(monkeypatch, table: str) -> None:
     monkeypatch.setattr(ParquetTable, "_write", lose_files)
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Keep making Spark forget all shuffle output, as it does that of an executor that is lost.
+
+    Each job is struck at most once, when some of its tasks are done. The others then read a second
+    computation of their input, which loses or repeats rows unless it is dealt out like the first.
+    """
+    local, status = spark.sparkContext._jsc.sc().env(), spark.sparkContext.statusTracker()
+    is_over, struck = threading.Event(), set()
+
+    def is_under_way() -> bool:
+        stages = filter(None, map(status.getStageInfo, status.getActiveStageIds()))
+        return any(0 < stage.numCompletedTasks < stage.numTasks for stage in stages)
+
+    def strike() -> None:
+        while not is_over.wait(0.005):
+            if (jobs := set(status.getActiveJobsIds()) - struck) and is_under_way():
+                local.mapOutputTracker().removeOutputsOnExecutor(local.executorId())
+                struck.update(jobs)
+
+    with settings(spark, NO_BROADCAST | MORE_TASKS_THAN_CORES), ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield
+        finally:
+            is_over.set()
+    striking.result()
+    assert struck
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]
