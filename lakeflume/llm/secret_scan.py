@@ -3,19 +3,24 @@
 The lexer reads assignments in source code and configuration files as pairs of a name and the
 literals behind it, following names, concatenation and ``${NAME}`` to earlier constants. A literal
 is a secret if it reaches a name that calls for one, however harmless its own name is.
+
+Beside ``=`` and ``:``, it knows XML elements, entries with a name and a value, ``#define`` and
+``ENV`` lines, and calls of setters.
 """
 
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeflume.llm.frames import per_text, spread
 
@@ -34,7 +39,7 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "literal")
 # Every pattern and every assignment needs one of these, so other texts are not looked at twice.
-ANY_SIGN = "[:=]|AKIA|[0-9a-f]{24}"
+ANY_SIGN = r"""[:=]|</|\(["']|#define|ENV|AKIA|[0-9a-f]{24}"""
 
 # How surely the words of a name announce a secret; the first pattern that fits counts.
 NAME_WEIGHTS = (
@@ -51,16 +56,27 @@ MIN_LENGTH = 6
 FULL_BITS = 64
 # Constants can double in length with each assignment, so their score rests on this many characters.
 SCORED_CHARS = 256
+MASK = "<redacted>"
 
+# Each form of assignment has one group, the name, and ends where the value begins.
 TARGET = re.compile(
-    r"""(?<![\w.-]) -* (?P<name>[A-Za-z_][\w.-]*+) ["']? \]? [ \t]*+
-        (?: :[ \t]*+ [A-Za-z][\w\[\]]*+ [ \t]++ (?==) )?  # a declared type
-        (?: := | => | =(?!=) | :(?![:/]) ) [ \t]*+""",
-    re.VERBOSE,
+    r"""(?<![\w.-]) (?:
+            (?i: name | key ) ["']? [ \t]*+ [:=] [ \t]*+ ["']? (?P<entry>[\w.-]++) ["']? ,? \s*+
+            ["']? (?i: value ) ["']? [ \t]*+ [:=] [ \t]*+
+          | ^ (?: \#define | ENV ) [ \t]++ (?P<directive>\w++) [ \t]++ (?!=)
+          | -* (?P<variable>[A-Za-z_][\w.-]*+) ["']? \]? [ \t]*+
+            (?: :[ \t]*+ [A-Za-z][\w\[\]]*+ [ \t]++ (?==) )?  # a declared type
+            (?: := | => | =(?!=) | :(?![:/]) ) [ \t]*+
+        )
+      | <name> (?P<property>[\w.-]++) </name> \s*+ <value>
+      | < (?P<element>[\w.-]++) > (?= [^<\s]++ </ )
+      | \b set (?P<setter>[A-Z_]\w*+) \( (?=["'])""",
+    re.VERBOSE | re.MULTILINE,
 )
 OPERAND = re.compile(
-    r"""[bfru]? (?P<quote>["'`]) (?P<quoted>(?: \\. | (?!(?P=quote))[^\\\n] )*+) (?P=quote)
-      | (?P<bare>(?: \$\{\w+\} | [^\s"'`,;&(){}\[\]] )++) (?![(\[])  # not a call or a lookup""",
+    r"""[bfru]? (?P<fence>"{3}|'{3}) (?P<fenced>(?: (?!(?P=fence))[\s\S] )*+) (?P=fence)
+      | [bfru]? (?P<quote>["'`]) (?P<quoted>(?: \\. | (?!(?P=quote))[^\\\n] )*+) (?P=quote)
+      | (?P<bare>(?: \$\{\w+\} | (?!</)[^\s"'`,;&(){}\[\]] )++) (?![(\[])  # no call or lookup""",
     re.VERBOSE,
 )
 CONCATENATION = re.compile(r"[ \t]*+[+.][ \t]*+")
@@ -111,8 +127,8 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
             _add_operand(constant, operand, known)
             bare_until = operand.end("bare")
             separator = CONCATENATION.match(text, operand.end())
-        known[target["name"]] = constant
-        yield target["name"], constant
+        known[name := target[target.lastgroup]] = constant
+        yield name, constant
 
 
 def score(name: str, value: str) -> float:
@@ -127,22 +143,21 @@ def score(name: str, value: str) -> float:
 
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[tuple[str, int, int]]:
     """Kind, start and end of a text's secrets, by start and then in the order of ``KINDS``."""
-    spans = [
-        (kind, *match.span())
-        for kind, (pattern, group, least) in PATTERNS.items()
-        for match in pattern.finditer(text)
-        if len(match[group]) >= least
-    ]
-    matched = np.zeros(len(text), bool)
-    for _, start, end in spans:
-        matched[start:end] = True
-    for name, constant in assignments(text):
-        if score(name, constant.value) >= min_score:
-            places = constant.take_literals()
-            spans += [("literal", *place) for place in places if not matched[slice(*place)].all()]
+    spans = [(kind, *match.span()) for kind, match, _ in _pattern_matches(text)]
+    matched = _covered(text, (span[1:] for span in spans))
+    literals = _sensitive_literals(text, min_score)
+    spans += [("literal", *place) for place in literals if not matched[slice(*place)].all()]
     return sorted(set(spans), key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
+def redact(text: str, min_score: float = MIN_SCORE, mask: str = MASK) -> str:
+    """The text with one ``mask`` for each run of secret characters. The assigned names stay."""
+    values = (match.span(group) for _, match, group in _pattern_matches(text))
+    is_secret = _covered(text, chain(values, _sensitive_literals(text, min_score)))
+    edges = [0, *np.flatnonzero(np.diff(is_secret, prepend=False, append=False)), len(text)]
+    return mask.join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
 def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` (code points, exclusive) of each find.
 
@@ -157,17 +172,53 @@ def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     return spread(docs).withColumn("secrets", spans)
 
 
+def redact_secrets(docs: DataFrame, min_score: float = MIN_SCORE, mask: str = MASK) -> DataFrame:
+    """Put ``mask`` in ``text`` for the values that ``scan_secrets`` finds.
+
+    A null text stays null. All rows and all other columns pass through.
+    """
+    masked = per_text(partial(_mask, min_score=min_score, mask=mask), "string")
+    return spread(docs).withColumn("text", F.when(F.col("text").isNotNull(), masked))
+
+
 def _scan(texts: pa.Array, min_score: float) -> pa.Array:
     signed = zip(texts, pc.match_substring_regex(texts, ANY_SIGN).to_pylist())
     spans = [find_secrets(text.as_py(), min_score) if has_sign else [] for text, has_sign in signed]
     return pa.array(spans, SPANS)
 
 
+def _mask(texts: pa.Array, min_score: float, mask: str) -> pa.Array:
+    has_sign = pc.match_substring_regex(texts, ANY_SIGN)
+    masked = [redact(text, min_score, mask) for text in texts.filter(has_sign).to_pylist()]
+    return pc.replace_with_mask(texts, has_sign, pa.array(masked, texts.type))
+
+
+def _pattern_matches(text: str) -> Iterator[tuple[str, re.Match, int]]:
+    """Each match that is long enough, with its kind and the group that holds the secret."""
+    for kind, (pattern, group, least) in PATTERNS.items():
+        for match in pattern.finditer(text):
+            if len(match[group]) >= least:
+                yield kind, match, group
+
+
+def _sensitive_literals(text: str, min_score: float) -> Iterator[tuple[int, int]]:
+    for name, constant in assignments(text):
+        if score(name, constant.value) >= min_score:
+            yield from constant.take_literals()
+
+
+def _covered(text: str, places: Iterable[tuple[int, int]]) -> np.ndarray:
+    is_covered = np.zeros(len(text), bool)
+    for start, end in places:
+        is_covered[start:end] = True
+    return is_covered
+
+
 def _add_operand(constant: Constant, operand: re.Match, known: dict[str, Constant]) -> None:
     if operand["bare"] in known:
         constant.add_constant(known[operand["bare"]])
         return
-    start, end = operand.span("bare" if operand["bare"] else "quoted")
+    start, end = max(map(operand.span, ("fenced", "quoted", "bare")))
     for reference in INTERPOLATION.finditer(operand.string, start, end):
         if source := known.get(reference[1] or reference[2]):
             constant.add_literal(operand.string, start, reference.start())

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lakeflume.llm.secret_scan import find_secrets, scan_secrets
+from lakeflume.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 from tests.llm.support import CLASHING, documents, prose, with_clashes
 from tests.support import assert_same_rows
 
@@ -49,7 +49,47 @@ def test_literals_that_reach_a_sensitive_name(text, literals):
     assert found(text) == [("literal", literal) for literal in literals]
 
 
-@pytest.mark.parametrize("unit", ["a = a + a\npwd = a\n", "a=", "a:'", "-", "a=b(", "a: b "])
+OTHER_FORMS = {
+    "<server><login>builder1</login><passphrase>Zq!x81#kf</passphrase></server>": ["Zq!x81#kf"],
+    "<name>store.secret.key</name>\n  <value>Zq!x81#kf</value>": ["Zq!x81#kf"],
+    '<add key="DbPwd" value="Zq!x81#kf"/><add key="Theme" value="Zq!x81#aa"/>': ["Zq!x81#kf"],
+    "- name: DB_PASS\n  value: Zq!x81#kf\n- name: DB_HOST\n  value: db.host.test": ["Zq!x81#kf"],
+    '{"Name": "AUTH", "Value": "Zq!x81#kf"}': ["Zq!x81#kf"],
+    '#define HALF "Zq!x81#kf"\n#define WIFI_PASS HALF': ["Zq!x81#kf"],
+    "FROM base\nENV DB_PASS Zq!x81#kf": ["Zq!x81#kf"],
+    'source.setPassphrase("Zq!x81#kf"); source.setPassphrase(typedByUser)': ["Zq!x81#kf"],
+    'signing_key = """Zq!x81\n"#kf09"""': ['Zq!x81\n"#kf09'],
+    "<passphrase>${UNSET}</passphrase> the ENV secret remains unknown": [],
+}
+HOSTILE = ["a = a + a\npwd = a\n", "a=", "a:'", "-", "a=b(", "a: b ", "<a>", "name:a ", "setA"]
+
+
+def test_assignments_in_markup_directives_and_calls(spark):
+    scanned = scan_secrets(documents(spark, enumerate(OTHER_FORMS))).collect()
+    assert {row.text: [row.text[a:b] for _, a, b in row.secrets] for row in scanned} == OTHER_FORMS
+
+
+def test_redaction_masks_the_values_and_leaves_nothing_to_find(spark):
+    long = prose(1, 100_000)
+    masked = {
+        None: None,
+        "": "",
+        "no sign": "no sign",
+        "a sign: but no secret": "a sign: but no secret",
+        HEX: "<redacted>",
+        f"é😀 api_key='{HEX}' {ACCESS}.": "é😀 api_key='<redacted>' <redacted>.",
+        'password = "Zq9x81#kf"': 'password = "<redacted>"',
+        'a = "Zq!x"\npwd = a + "81#kf"': 'a = "<redacted>"\npwd = a + "<redacted>"',
+        f"{long} {ACCESS}": f"{long} <redacted>",
+    }
+    rows = [(None, text) for text in masked] * 2
+    redacted = redact_secrets(with_clashes(documents(spark, rows)).coalesce(1))
+    assert_same_rows(redacted, [(None, masked[text], *CLASHING) for _, text in rows])
+    assert scan_secrets(redacted).where("size(secrets) > 0").isEmpty()
+    assert redact_secrets(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("unit", HOSTILE)
 def test_hostile_repetition_takes_linear_time(unit):
     assert len(find_secrets('a = "Zq!x81#kf"\n' + unit * 20_000)) <= 1
 
