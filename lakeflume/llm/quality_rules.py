@@ -1,17 +1,18 @@
 """Quality rules as a short-circuit cascade, in Spark expressions only.
 
-A sample tells what each rule costs and which documents it rejects. The rules are then chained in
-one ``CASE``, most rejections per cost first, so a document pays for no rule after the one that
+A sample tells what each rule costs and which documents it rejects. The rules are then chained as
+``CASE`` branches, most rejections per cost first, so a document pays for no rule after the one that
 rejects it. The order changes the time alone, never the verdict.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeflume.llm.frames import bound, spread, text_or_empty
+from lakeflume.llm.frames import bound, spread, text_or_empty, with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -23,6 +24,10 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def _with_words(body: Callable[[Column], Column]) -> Column:
+    return bound(_words(text_or_empty()), body)
+
+
 def _chars(strings: Column) -> Column:
     return F.length(F.array_join(strings, ""))
 
@@ -69,22 +74,24 @@ def _repeat_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
 
-MEASURES: dict[str, Callable[[Column], Column]] = {
+TEXT_MEASURES: dict[str, Callable[[Column], Column]] = {
     "text_chars": F.length,
-    "n_words": lambda text: F.size(_words(text)),
-    "word_chars": lambda text: _chars(_words(text)),
     "n_symbols": lambda text: F.regexp_count(text, F.lit(SYMBOL)),
     "n_capitals": lambda text: F.regexp_count(text, F.lit(r"\p{Lu}")),
     "n_digits": lambda text: F.regexp_count(text, F.lit("[0-9]")),
     "n_dup_lines": lambda text: _in_repeated_lines(text, F.size),
     "dup_line_chars": lambda text: _in_repeated_lines(text, _chars),
-    "n_repeat_words": lambda text: bound(_words(text), _repeat_words),
+}
+WORD_MEASURES: dict[str, Callable[[Column], Column]] = {
+    "n_words": F.size,
+    "word_chars": _chars,
+    "n_repeat_words": _repeat_words,
 }
 
 
 @dataclass(frozen=True)
 class Rule:
-    """Rejects a document if ``rejects``, given the named ``MEASURES`` in order, is true."""
+    """Rejects a document if ``rejects``, given the named text or word measures in order, is true."""
 
     name: str
     measures: tuple[str, ...]
@@ -114,18 +121,31 @@ RULES = (
 )
 
 
-def measure(name: str) -> Column:
-    """One of the ``MEASURES`` of the column ``text``."""
-    return MEASURES[name](text_or_empty()).cast("long")
+def measure(name: str, words: Column | None = None) -> Column:
+    """A text or word measure of the column ``text``, whose ``words`` may be known already."""
+    if name in TEXT_MEASURES:
+        return TEXT_MEASURES[name](text_or_empty()).cast("long")
+    if words is None:
+        return _with_words(partial(measure, name))
+    return WORD_MEASURES[name](words).cast("long")
 
 
 def fails_any(rules: Sequence[Rule], measured: Sequence[str] = ()) -> Column:
-    """Whether a rule rejects the row. Measures named in ``measured`` are read from its columns."""
-    cascade = F.when(F.lit(False), False)
-    for rule in rules:
-        inputs = (F.col(name) if name in measured else measure(name) for name in rule.measures)
-        cascade = cascade.when(rule.rejects(*inputs), True)
-    return cascade.otherwise(False)
+    """Whether a rule rejects the row. Measures named in ``measured`` are read from its columns.
+
+    A text is split into words when it reaches the first rule that needs them, and only once.
+    """
+
+    def cascade(first: int, words: Column | None) -> Column:
+        branches = F.when(F.lit(False), False)
+        for at, rule in enumerate(rules[first:], first):
+            if words is None and (WORD_MEASURES.keys() - measured) & set(rule.measures):
+                return branches.otherwise(_with_words(partial(cascade, at)))
+            inputs = (F.col(m) if m in measured else measure(m, words) for m in rule.measures)
+            branches = branches.when(rule.rejects(*inputs), True)
+        return branches.otherwise(False)
+
+    return cascade(0, None)
 
 
 def profile_rules(sample: DataFrame, rules: Sequence[Rule]) -> dict[Rule, tuple[float, set[int]]]:
@@ -183,7 +203,8 @@ def judge_quality(
     are each judged, and an empty table stays empty. Other columns pass through, null or not, unless
     they have the name of an added one.
     """
-    measured = spread(docs).withColumns({name: measure(name) for name in report})
+    record = _with_words(lambda words: F.struct(*(measure(m, words).alias(m) for m in report)))
+    measured = with_fields(spread(docs), record)
     return measured.withColumn("kept", ~fails_any(plan_cascade(docs, rules, sample_rows), report))
 
 

@@ -77,6 +77,14 @@ def test_no_rule_runs_after_one_has_rejected(spark):
         docs.where(quality_rules.fails_any([trap, RULES[0]])).count()
 
 
+def test_all_rules_and_reported_measures_share_one_split_into_words(spark, tmp_path):
+    documents(spark, [(1, prose(1, 60))]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    for judged in (keep_quality(docs), judge_quality(docs, report=REPORTED_MEASURES)):
+        above_the_scan = plan_of(judged).partition("FileScan")[0]
+        assert above_the_scan.count(f"{quality_rules.WORD}, 0)") == 1
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None), (2, ""), (None, prose(1, 60)), (3, prose(2, 60)), (3, prose(2, 60))]
     kept = keep_quality(with_clashes(documents(spark, rows)))
