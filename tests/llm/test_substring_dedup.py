@@ -4,11 +4,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from lakeflume.llm.substring_dedup import STEP, remove_repeats
+from lakeflume.llm.arrays import text_bytes
+from lakeflume.llm.substring_dedup import STEP, _anchors, _hot_spans, remove_repeats
 from tests.llm.support import documents, edited, prose, with_clashes
-from tests.support import NO_BROADCAST, assert_same_rows, plan_of, settings
+from tests.support import NO_BROADCAST, assert_same_rows, frame, plan_of, settings
 
 
 def brute_force(rows: list[tuple], length: int) -> list[tuple]:
@@ -58,6 +61,15 @@ def test_copies_edits_and_periodic_text_match_brute_force(spark, length, bucket)
     assert_same_rows(results_of(found), brute_force(rows, length))
 
 
+def test_copies_do_not_multiply_the_spans_that_their_near_copies_share(spark):
+    passage = prose(0, 120).encode()
+    contents = [passage] * 40 + [passage[:at] + b"#" + passage[at:] for at in range(0, 800, 50)]
+    texts = frame(spark, "owner long, bytes binary", enumerate(contents))
+    stretches = _anchors(*text_bytes(pa.array(contents)), 400, 133)
+    keys = np.concatenate([found["key"] for _, found in stretches])
+    assert 40 <= _hot_spans(texts, np.unique(keys), 400, 133, 1000).count() <= len(keys)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = prose(3, STEP // 6)
     rows = [(1, None), (2, ""), (None, prose(1, 90)), (None, prose(2, 90)), (5, prose(2, 80))]
