@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeflume.operators.cleaning import conform, deduplicate, normalize_text, require_not_null
@@ -14,6 +15,7 @@ from lakeflume.operators.ordered import running_sums
 from lakeflume.schemas import CONTEST_KEYS, RESULT_SCHEMA, RESULTS
 from lakeflume.scratch import materialize
 from lakeflume.sources.parquet import Layer, ParquetTable
+from lakeflume.sources.tables import ROWS_PER_WRITER
 
 YEAR = "edition_year"
 # A year's contests are counted up in blocks of 2 ** 16 ids.
@@ -71,20 +73,18 @@ class SilverResults:
 
         The rows are shuffled once. Only their counts per contest decide where the files are cut,
         and a contest is spread over its stretch of the year by hash, so a huge one fills many
-        files.
+        files. A task sorts about ``ROWS_PER_WRITER`` rows at most, or one file if that is larger.
         """
         rows = self.stored.recover().read()
         block = F.shiftright("result_id", _BLOCK_BITS)
         counts = rows.groupBy(*CONTEST_KEYS).count()
         contests = running_sums(counts, [YEAR], ["result_id"], block, ["count"])
         contests = materialize(contests, "contests")
-        largest_year = contests.agg(F.max("count_overall")).first()[0] or 0
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        writers = max(math.ceil(largest_year / file_rows), cores)
+        writers, earlier_files = _file_layout(contests, file_rows)
 
         def one_file_per_year_and_writer(saved: DataFrame) -> DataFrame:
             place = F.col("count_so_far") - 1 - F.pmod(F.xxhash64(*saved.columns), F.col("count"))
-            writer = F.pmod(F.floor(place / file_rows) + F.hash(YEAR), F.lit(writers)).cast("int")
+            writer = F.pmod(F.floor(place / file_rows) + earlier_files, F.lit(writers)).cast("int")
             dealt = group_join(saved, contests, CONTEST_KEYS).repartitionById(writers, writer)
             return _in_contest_order(dealt.select(*saved.columns))
 
@@ -94,17 +94,35 @@ class SilverResults:
         """All rows with ``file_no``, which counts the files of a year in the order of contests."""
         scan = self.stored.spark.read.schema(self.stored.schema).parquet(self.stored.path)
         rows = scan.withColumn("file", F.col("_metadata.file_path"))
-        contest = F.struct("result_id")
+        # Null is the least contest. Extremes of a struct would say so too, but sort all rows.
+        first = F.when(F.every(F.col("result_id").isNotNull()), F.min("result_id"))
         in_year = Window.partitionBy(YEAR).orderBy("first", "last", "file")
         files = (
             rows.groupBy(YEAR, "file")
-            .agg(F.min(contest).alias("first"), F.max(contest).alias("last"))
+            .agg(first.alias("first"), F.max("result_id").alias("last"))
             .select("file", F.row_number().over(in_year).alias("file_no"))
         )
         numbered = lookup_join(rows, materialize(files, "files"), ["file"])
         return numbered.select(*self.stored.schema.names, "file_no")
 
 
+def _file_layout(contests: DataFrame, file_rows: int) -> tuple[int, Column]:
+    """How many tasks take the files in turn, and how many files come before those of a row's year.
+
+    No year has more files than there are tasks, since a task writes only one file per year.
+    """
+    sizes = contests.groupBy(YEAR).sum("count").orderBy(YEAR).collect()
+    files = {year: math.ceil(size / file_rows) for year, size in sizes}
+    files_per_writer = max(ROWS_PER_WRITER // file_rows, 1)
+    cores = contests.sparkSession.sparkContext.defaultParallelism
+    writers = max(math.ceil(sum(files.values()) / files_per_writer), cores, *files.values())
+
+    earlier = dict(zip(files, accumulate(files.values(), initial=0)))
+    earlier.pop(None, None)
+    years, counts = (F.lit(list(side)).cast("array<int>") for side in (earlier, earlier.values()))
+    return writers, F.zeroifnull(F.map_from_arrays(years, counts)[F.col(YEAR)])
+
+
 def _refined(results: DataFrame) -> DataFrame:
     """The distinct cleaned rows. A small table is shuffled by year alone, for one file each."""
     cleaned = normalize_text(results)

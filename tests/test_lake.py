@@ -23,13 +23,14 @@ from lakeflume.schemas import (
     SUMMARY_PAYLOAD,
     TABLE_SCHEMAS,
 )
+from lakeflume.scratch import materialize
 from lakeflume.sources.line_archive import landed_lines
 from lakeflume.sources.parquet import Lake, ParquetTable
 from lakeflume.streaming.landing import start_silver_intake
 from lakeflume.streaming.runner import StreamSettings
 from tests import datasets
 from tests.datasets import EXAMPLE, EXAMPLE_GOLD
-from tests.support import assert_same_rows, die_while_swapping, frame, rows_of, sql_rows
+from tests.support import assert_same_rows, die_while_swapping, frame, plan_of, rows_of, sql_rows
 
 NEW_RESULTS = [(19, 2, " ROWING", "Gold", "USA", 2004), (12, 2, "Rowing", "Gold", "USA", 2004)]
 REFRESHED_GOLD = [("rowing", "gold", "male", "usa", 185.0, 85.0), *EXAMPLE_GOLD[1:]]
@@ -203,6 +204,36 @@ def test_compaction_orders_and_bounds_the_files_and_survives_a_failure(spark, la
     assert len(silver.read().inputFiles()) == 9 + 1 + 1
 
 
+def test_compacting_many_years_gives_no_task_more_than_its_share(spark, lake, monkeypatch):
+    monkeypatch.setattr("lakeflume.plans.silver.ROWS_PER_WRITER", 20, raising=False)
+    years = [None, *range(2000, 2011)]
+    results = ({"result_id": n, "edition_year": year} for year in years for n in range(20))
+    silver = SilverResults.of(lake.silver)
+    silver.append(frame(spark, RESULT_SCHEMA, results))
+    silver.compact(10)
+    names = spark.read.parquet(silver.stored.path).select("_metadata.file_name").collect()
+    rows_per_task = Counter(name.split("-")[1] for (name,) in names)
+    assert list(rows_per_task.values()) == [20] * 12
+
+
+def test_files_are_numbered_with_nulls_first_without_sorting_their_rows(spark, lake, monkeypatch):
+    def recording(df, label):
+        plans.append(plan_of(df))
+        return materialize(df, label)
+
+    plans, silver = [], SilverResults.of(lake.silver)
+    monkeypatch.setattr("lakeflume.plans.silver.materialize", recording)
+    files = {3: [-5, -5], 1: [None, None], 4: [-5, 8], 2: [None, -5]}
+    for contests in files.values():
+        results = ({"result_id": contest, "edition_year": 2000} for contest in contests)
+        silver.append(frame(spark, RESULT_SCHEMA, results))
+    assert_same_rows(
+        silver.read_with_file_numbers().select("file_no", "result_id"),
+        [(number, contest) for number, contests in files.items() for contest in contests],
+    )
+    assert plans and not any("SortAggregate" in plan for plan in plans)
+
+
 def test_published_gold_is_one_unkeyed_json_object_per_group(spark, any_dataset):
     published = rows_of(topics.publish_gold(spark, any_dataset))
     assert_same_rows([row[:6] for row in published], sql_rows(any_dataset, GOLD_MEANS_SQL))
