@@ -18,7 +18,7 @@ from lakeflume.sources.parquet import Layer, ParquetTable
 from lakeflume.sources.tables import ROWS_PER_WRITER
 
 YEAR = "edition_year"
-# A year's contests are counted up in blocks of 2 ** 16 ids.
+# A year's contests are counted up, and looked up, in blocks of 2 ** 16 ids.
 _BLOCK_BITS = 16
 
 
@@ -71,21 +71,26 @@ class SilverResults:
     def compact(self, file_rows: int) -> None:
         """Rewrite each year as files of about ``file_rows`` rows that follow on in contest order.
 
-        The rows are shuffled once. Only their counts per contest decide where the files are cut,
-        and a contest is spread over its stretch of the year by hash, so a huge one fills many
-        files. A task sorts about ``ROWS_PER_WRITER`` rows at most, or one file if that is larger.
+        Only the counts per contest decide where the files are cut, and a contest is spread over its
+        stretch of the year by hash, so a huge one fills many files. The rows are shuffled once,
+        unless the stretches are too many to broadcast. A task sorts about ``ROWS_PER_WRITER`` rows
+        at most, or one file if that is larger.
         """
         rows = self.stored.recover().read()
         block = F.shiftright("result_id", _BLOCK_BITS)
         counts = rows.groupBy(*CONTEST_KEYS).count()
         contests = running_sums(counts, [YEAR], ["result_id"], block, ["count"])
-        contests = materialize(contests, "contests")
-        writers, earlier_files = _file_layout(contests, file_rows)
+        stretches = _stretches(contests.withColumn("block", block), file_rows)
+        stretches = materialize(stretches, "stretches")
+        writers, earlier_files = _file_layout(stretches, file_rows)
 
         def one_file_per_year_and_writer(saved: DataFrame) -> DataFrame:
+            contest = F.col("result_id")
+            is_within = contest.isNull() | contest.between(F.col("first"), F.col("last"))
+            in_block = group_join(saved.withColumn("block", block), stretches, [YEAR, "block"])
             place = F.col("count_so_far") - 1 - F.pmod(F.xxhash64(*saved.columns), F.col("count"))
             writer = F.pmod(F.floor(place / file_rows) + earlier_files, F.lit(writers)).cast("int")
-            dealt = group_join(saved, contests, CONTEST_KEYS).repartitionById(writers, writer)
+            dealt = in_block.where(is_within).repartitionById(writers, writer)
             return _in_contest_order(dealt.select(*saved.columns))
 
         self.stored.rewrite_partitions(rows, one_file_per_year_and_writer)
@@ -106,15 +111,35 @@ class SilverResults:
         return numbered.select(*self.stored.schema.names, "file_no")
 
 
-def _file_layout(contests: DataFrame, file_rows: int) -> tuple[int, Column]:
+def _stretches(contests: DataFrame, file_rows: int) -> DataFrame:
+    """Merge a block's contests that lie wholly in the same file, from ``first`` to ``last`` id.
+
+    A contest that is cut between files stays by itself, as does the null contest in its null block.
+    That leaves at most two rows per file, and one more per year and block.
+    """
+    first_file = F.floor((F.col("count_so_far") - F.col("count")) / file_rows)
+    last_file = F.floor((F.col("count_so_far") - 1) / file_rows)
+    return (
+        contests.groupBy(YEAR, "block", first_file.alias("from_file"), last_file.alias("to_file"))
+        .agg(
+            F.min("result_id").alias("first"),
+            F.max("result_id").alias("last"),
+            F.sum("count").alias("count"),
+            F.max("count_so_far").alias("count_so_far"),
+        )
+        .drop("from_file", "to_file")
+    )
+
+
+def _file_layout(stretches: DataFrame, file_rows: int) -> tuple[int, Column]:
     """How many tasks take the files in turn, and how many files come before those of a row's year.
 
     No year has more files than there are tasks, since a task writes only one file per year.
     """
-    sizes = contests.groupBy(YEAR).sum("count").orderBy(YEAR).collect()
+    sizes = stretches.groupBy(YEAR).sum("count").orderBy(YEAR).collect()
     files = {year: math.ceil(size / file_rows) for year, size in sizes}
     files_per_writer = max(ROWS_PER_WRITER // file_rows, 1)
-    cores = contests.sparkSession.sparkContext.defaultParallelism
+    cores = stretches.sparkSession.sparkContext.defaultParallelism
     writers = max(math.ceil(sum(files.values()) / files_per_writer), cores, *files.values())
 
     earlier = dict(zip(files, accumulate(files.values(), initial=0)))

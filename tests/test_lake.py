@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from lakeflume.plans import deliveries, medallion
 from lakeflume.plans.gold import GoldTable
@@ -30,7 +32,16 @@ from lakeflume.streaming.landing import start_silver_intake
 from lakeflume.streaming.runner import StreamSettings
 from tests import datasets
 from tests.datasets import EXAMPLE, EXAMPLE_GOLD
-from tests.support import assert_same_rows, die_while_swapping, frame, plan_of, rows_of, sql_rows
+from tests.support import (
+    NO_BROADCAST,
+    assert_same_rows,
+    die_while_swapping,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    sql_rows,
+)
 
 NEW_RESULTS = [(19, 2, " ROWING", "Gold", "USA", 2004), (12, 2, "Rowing", "Gold", "USA", 2004)]
 REFRESHED_GOLD = [("rowing", "gold", "male", "usa", 185.0, 85.0), *EXAMPLE_GOLD[1:]]
@@ -216,6 +227,43 @@ def test_compacting_many_years_gives_no_task_more_than_its_share(spark, lake, mo
     assert list(rows_per_task.values()) == [20] * 12
 
 
+def test_compacting_more_contests_than_fit_a_broadcast_shuffles_once(spark, lake, monkeypatch):
+    def recording(table, df, *how):
+        plans.append(plan_of(df))
+        write(table, df, *how)
+
+    plans, write, silver = [], ParquetTable._write, SilverResults.of(lake.silver)
+    results = ({"result_id": n, "edition_year": 2000} for n in range(20_000))
+    silver.append(frame(spark, RESULT_SCHEMA, results))
+    monkeypatch.setattr(ParquetTable, "_write", recording)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        silver.compact(5000)
+    (plan,) = plans
+    assert len(re.findall(r"\bExchange ", plan)) == 1
+    assert_compact(silver.read_with_file_numbers(), 5000)
+
+
+@pytest.mark.parametrize("session", [{}, NO_BROADCAST])
+def test_compaction_puts_each_row_in_the_file_of_its_place_in_the_year(spark, lake, session):
+    sizes = {None: 13, -(2**63): 1, -1: 6, 0: 10, 1: 2, 2: 3, 5: 37, 8: 1, 9: 1, 2**63 - 1: 2}
+    sizes |= {contest: 2 for contest in range(2**16 - 3, 2**16 + 3)}
+    results = (
+        {"result_id": contest, "athlete_id": n // 2 or None, "edition_year": year}
+        for year in (None, 2000)
+        for contest, size in sizes.items()
+        for n in range(size)
+    )
+    silver, rows = SilverResults.of(lake.silver), frame(spark, RESULT_SCHEMA, results)
+    silver.append(rows)
+    with settings(spark, session):
+        silver.compact(10)
+
+    so_far = F.count("*").over(Window.partitionBy("edition_year").orderBy("result_id"))
+    in_contest = F.count("*").over(Window.partitionBy("edition_year", "result_id"))
+    place = so_far - 1 - F.pmod(F.xxhash64(*rows.columns), in_contest)
+    assert_same_rows(silver.read_with_file_numbers(), rows.select("*", F.floor(place / 10) + 1))
+
+
 def test_files_are_numbered_with_nulls_first_without_sorting_their_rows(spark, lake, monkeypatch):
     def recording(df, label):
         plans.append(plan_of(df))
