Shuffle narrower rows when reconciling batch and stream

Symptom: reconcile_batch_and_stream shuffled 307 MB for 0.05 GB of input.
Evidence: 177 MB of that went into dropping repeated results and athletes, carrying names, events and other columns that the report never shows.
Fix: Send those columns through the shuffle as one fingerprint, 128 bits of the SHA-256 of their cleaned values. Rows are still dealt out by the whole row, and nothing more is broadcast.
Effect: at 1 GB of input CPU 798 -> 879 s, shuffle 3.38 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 570 -> 470 MB; at 6 GB of input CPU 5379 -> 3457 s, shuffle 20.13 -> 15.42 GB, spill 6.39 -> 0.00 GB, read 3.57 -> 3.57 GB, longest task 106 -> 35 s, peak JVM execution memory of a task 906 -> 839 MB; with hot keys, at 1 GB of input CPU 925 -> 755 s, shuffle 3.25 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 570 -> 470 MB.

@@ -22,3 +22,13 @@ def is_blank(text: Column) -> Column:
 def digest(text: Column) -> Column:
     """32 bytes that stand in for a text of any length where only equality matters."""
     return F.unhex(F.sha2(text, 256))
+
+
+def fingerprint(*values: Column) -> Column:
+    """16 bytes that stand in for several values where only their equality as texts matters.
+
+    The values are written as a JSON array, so that null differs from any text and no text runs into
+    its neighbour. Two different arrays share a fingerprint with a chance of 2 ** -128.
+    """
+    texts = F.array(*(value.cast("string") for value in values))
+    return F.substring(digest(F.to_json(texts)), 1, 16)

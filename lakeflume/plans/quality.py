@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeflume.functions.measures import measure_status
-from lakeflume.functions.text import clean_text, digest
+from lakeflume.functions.text import clean_text, column, digest, fingerprint
 from lakeflume.operators.cleaning import (
     cells,
     normalize_text,
@@ -18,7 +18,7 @@ from lakeflume.operators.cleaning import (
 from lakeflume.operators.joins import counted_join, lookup_join
 from lakeflume.operators.means import means_where
 from lakeflume.plans.athletes import known_athletes, match_outcomes, measured_athletes
-from lakeflume.plans.summaries import pair_totals
+from lakeflume.plans.summaries import RESULT_TRAITS, pair_totals
 from lakeflume.schemas import GROUP_KEYS, MEASURES, PLACEHOLDER_IDS
 from lakeflume.scratch import materialize
 
@@ -213,7 +213,10 @@ def batch_beside_stream(athletes: DataFrame, results: DataFrame) -> DataFrame:
     The streaming rules keep repeats, need both measures and group by the home country. Both sides
     go through one aggregate, in place of a full outer join on keys that may be null.
     """
-    batch = pair_totals(refine(athletes, discard=["description"]), refine(results))
+    batch = pair_totals(
+        _silver_columns(athletes, ["athlete_id", "sex", *MEASURES]),
+        _silver_columns(results, ["athlete_id", *RESULT_TRAITS]),
+    )
     stream = pair_totals(
         normalize_text(measured_athletes(athletes)),
         normalize_text(results),
@@ -230,3 +233,13 @@ def batch_beside_stream(athletes: DataFrame, results: DataFrame) -> DataFrame:
             *(figures[side][m].alias(f"{side}_avg_{m}") for m in MEASURES for side in sides),
         )
     )
+
+
+def _silver_columns(raw: DataFrame, used: Sequence[str]) -> DataFrame:
+    """The ``used`` columns of each row that silver keeps of a raw table.
+
+    The other columns only tell rows apart, so they cross the shuffle as one fingerprint.
+    """
+    texts, others = text_columns(raw), raw.drop(*used).columns
+    cleaned = (clean_text(column(name)) if name in texts else column(name) for name in others)
+    return refine(raw.select(*used, fingerprint(*cleaned).alias("_others"))).select(*used)

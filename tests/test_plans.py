@@ -57,6 +57,13 @@ def test_gold_reads_only_its_columns_and_skips_null_ids_in_the_scan(spark, odd_d
     assert plan.count("PushedFilters: [IsNotNull(athlete_id)]") == 2
 
 
+def test_reconciling_shuffles_no_column_that_only_tells_rows_apart(spark, odd_dataset):
+    plan = plan_of(quality.reconcile_batch_and_stream(spark, odd_dataset))
+    shuffles = "\n".join(re.findall("Exchange hashpartitioning.*", plan))
+    assert "athlete_id" in shuffles
+    assert not re.search("result_id|event_name|entrant|full_name|born|description", shuffles)
+
+
 def test_a_message_is_parsed_only_once(spark, odd_dataset):
     assert plan_of(topics.backfill_summary_history(spark, odd_dataset)).count("from_json") == 1
 

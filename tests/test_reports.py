@@ -3,7 +3,7 @@
 import pytest
 
 from lakeflume.plans import networks, quality, rankings, summaries, topic_audits
-from lakeflume.schemas import MESSAGE_SCHEMA, RESULT_SCHEMA
+from lakeflume.schemas import ATHLETE_SCHEMA, MESSAGE_SCHEMA, RESULT_SCHEMA
 from tests import datasets
 from tests.support import assert_same_rows, frame
 
@@ -77,3 +77,24 @@ def test_the_cube_tells_a_missing_medal_from_all_medals(spark, athletes):
     expected += [(15, None, 3, 520 / 3, 75.0)]
     assert_same_rows(by_medal, expected)
     assert cube.count() == 4 * (3 + 2 + 2 + 1)
+
+
+def test_the_batch_rules_tell_rows_apart_by_columns_that_are_not_reported(spark):
+    athletes = [
+        (2, "Bo", "Male", None, "160", "60", "AAA", "Left-handed"),
+        (2, " BO", "male", None, "160", "60", "aaa", "left-handed "),
+        (2, "Bo", "Male", None, "160", "60", "AAA", None),
+        (2, "Bo", "Male", None, "190", None, "AAA", None),
+        (None, "No id", "Male", None, "200", "100", "AAA", None),
+    ]
+    names = [("ab", "c"), ("a", "bc"), ('a","b', "c"), ("a", 'b","c'), ("a", None), (None, "a")]
+    names += [("a", ""), ("a", "null"), (None, None)]
+    repeats = [(" AB", "C "), (None, None)]
+    results = [(10, 2, "Judo", None, "AAA", 2000, *pair) for pair in names + repeats]
+    results += [(None, 2, "Judo", None, "AAA", 2000), (10, None, "Judo", None, "AAA", 2000)]
+    bodies, entries = frame(spark, ATHLETE_SCHEMA, athletes), frame(spark, RESULT_SCHEMA, results)
+    assert_same_rows(
+        quality.batch_beside_stream(bodies, entries),
+        [("judo", None, "male", "aaa", 10 * 3, 12 * 3, 170.0, 160.0, 60.0, 60.0)],
+    )
+    assert_same_rows(quality.batch_beside_stream(bodies, entries.limit(0)), [])
